@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+#: Settings that suit this library's jobs. No result depends on them.
+RECOMMENDED_SETTINGS = {
+    # Joins on a hot key rely on adaptive execution to split it.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Loops and micro-batches repeat the same plans, whose compiled code should stay cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column takes longer than planning does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def get_session(app_name: str = "reelmine") -> SparkSession:
-    """Get or start a session. The master and all sizing come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    """The active session, or a new one. The master and all sizing come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
