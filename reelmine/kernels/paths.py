@@ -91,13 +91,13 @@ def path_links(roots: pa.Table, edges: pa.Table, split: str) -> pa.Table:
     return pa.table([np.concatenate(column) for column in zip(*pieces)], names=names)
 
 
-def arc_credits(roots: pa.Table, edges: pa.Table, split: str) -> pa.Table:
-    """``parent, child, credit`` of both directions of every edge, summed over the roots."""
+def summed_credits(roots: pa.Table, edges: pa.Table, split: str) -> pa.Table:
+    """The edges with the credit that they pass ``to_src`` and ``to_dst``, summed over the roots."""
     arcs = _Arcs(edges)
     credit = np.zeros(len(arcs.head))
     for batch in arcs.batches(roots):
         for level in arcs.levels(batch, split):
             np.add.at(credit, level.arc, level.credit)
-    return pa.table(
-        {"parent": arcs.vertices[arcs.tail], "child": arcs.vertices[arcs.head], "credit": credit}
-    )
+    to_src, to_dst = np.bincount(arcs.order, credit).reshape(2, -1)
+    edges = edges.select(["component_id", "src", "dst"])
+    return edges.append_column("to_src", [to_src]).append_column("to_dst", [to_dst])

@@ -30,9 +30,20 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     Each task contracts what it sees to local roots. A vertex that got several roots links them,
     and that much smaller graph is contracted in turn, until what is left fits one task.
     """
-    arcs = both_directions(materialize(edges))
-    by_vertex = arcs.repartitionByRange(parallelism(edges), "src", "dst").sortWithinPartitions("src")
-    sightings = materialize(_local_roots(by_vertex))
+    components = _contract(materialize(edges)).toDF("vertex", "component_id")
+    if vertices is None:
+        return components
+    return vertices.join(components, "vertex", "left").withColumn(
+        "component_id", F.expr("coalesce(component_id, vertex)")
+    )
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    ranges = both_directions(edges).repartitionByRange(parallelism(edges), "src", "dst")
+    sightings = materialize(_local_roots(ranges.sortWithinPartitions("src")))
+    if sightings.count() <= TASK_ROWS.of(edges):
+        return _local_roots(sightings.toDF("src", "dst").coalesce(1))
+
     lowest = sightings.groupBy("vertex").agg(F.expr("min(root) AS lowest"))
     links = materialize(
         lookup(sightings, lowest, "vertex")
@@ -40,17 +51,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
         .selectExpr("root AS src", "lowest AS dst")
         .distinct()
     )
-    if links.count() <= TASK_ROWS.of(edges):
-        merged = _local_roots(links.coalesce(1))
-    else:
-        merged = connected_components(links)
-    components = lookup(lowest, merged.toDF("lowest", "root"), "lowest", "left").selectExpr(
-        "vertex", "coalesce(root, lowest) AS component_id"
-    )
-    if vertices is None:
-        return components
-    return vertices.join(components, "vertex", "left").withColumn(
-        "component_id", F.expr("coalesce(component_id, vertex)")
+    fits = links.count() <= TASK_ROWS.of(edges)
+    merged = _local_roots(links.coalesce(1)) if fits else _contract(links)
+    return lookup(lowest, merged.toDF("lowest", "root"), "lowest", "left").selectExpr(
+        "vertex", "coalesce(root, lowest) AS root"
     )
 
 

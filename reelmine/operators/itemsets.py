@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelmine.functions.arrays import id_list
 from reelmine.kernels.itemsets import mine
 from reelmine.operators.baskets import basket_stats
-from reelmine.operators.overlap import overlaps, rarer_first, shared_keys
+from reelmine.operators.overlap import overlaps, shared_keys
 from reelmine.plans.joins import lookup, union_all
 from reelmine.plans.ranking import top_per_group
 from reelmine.plans.scratch import materialize
@@ -39,7 +39,6 @@ def frequent_items(baskets: DataFrame, support: int, strict: bool = False) -> Da
 def _frequent_entries(baskets: DataFrame, support: int, strict: bool = False) -> DataFrame:
     """The entries of frequent items, with items as entities and baskets as their keys."""
     require_positive(support=support)
-    baskets = materialize(baskets)
     kept = lookup(baskets, frequent_items(baskets, support, strict), "item")
     return materialize(kept.selectExpr("item AS entity", "basket AS key", "support AS size"))
 

@@ -8,7 +8,7 @@ comes out twice, suffixed ``_a`` and ``_b``.
 Joining entries on their key would pair up the whole audience of a blockbuster. Instead, keys are
 ordered by popularity and each entity *sets aside* its few most crowded ones (prefix filtering;
 Chaudhuri, Ganti and Kaushik 2006). Two entities that share more keys than they set aside must
-still meet on one that both kept. What they share among the keys set aside is then looked up for
+still *meet* on one that both kept. What they share among the keys set aside is then looked up for
 that pair alone, so every key counts in the result but the most crowded ones nominate no pairs.
 """
 
@@ -30,9 +30,8 @@ EITHER_WANTED = "wanted_a OR wanted_b"
 # Each key set aside costs one more lookup per pair.
 _MAX_SET_ASIDE = 3
 
-# What one shared key adds to the statistics of a pair.
-_COUNT_TERMS = {"n_common": "1"}
-_VALUE_TERMS = {
+# What one shared key adds to the sums of a pair.
+_VALUE_SUMS = {
     "sum_a": "value_a",
     "sum_b": "value_b",
     "sum_aa": "value_a * value_a",
@@ -51,13 +50,15 @@ def overlaps(
     the attributes of the two entities that discards pairs before they are shuffled.
     """
     require_positive(min_common=min_common)
-    if min_common == 1:
-        meetings = tiled_pairs(entries, ["key", *scope], "entity").where(where)
-        return _sum_by_pair(meetings, entries, scope)
-    n_aside = min(min_common - 1, _MAX_SET_ASIDE)
-    crowded = crowded_entries(entries, scope)
-    pairs = nominated_pairs(entries, crowded, n_aside, min_common - n_aside, scope, where)
-    return pairs.where(F.col("n_common") >= min_common)
+    key_sizes = None
+    if min_common > 1:
+        search = PrefixSearch(entries, min(min_common - 1, _MAX_SET_ASIDE), scope)
+        if not search.crowded.isEmpty():
+            return search.pairs(min_common, where)
+        key_sizes = search.crowded.limit(0).withColumnRenamed("crowd", "count")
+    # Here either every meeting is part of the result, or no key is crowded.
+    meetings = tiled_pairs(entries, ["key", *scope], "entity", key_sizes).where(where)
+    return _sum_by_pair(meetings, entries, scope).where(f"n_common >= {min_common}")
 
 
 def around(entries: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -71,115 +72,142 @@ def around(entries: DataFrame, wanted: DataFrame) -> DataFrame:
     return materialize(lookup(flagged, keys, "key", "left_semi"))
 
 
-def crowded_entries(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The entries of crowded keys, with the number of entries on that key as ``crowd``."""
-    crowds = (
-        entries.groupBy("key", *scope)
-        .agg(F.expr("count(*) AS crowd"))
-        .where(f"crowd > {CROWDED_KEY_ROWS.of(entries)}")
-    )
-    return materialize(lookup(entries, crowds, ["key", *scope]))
-
+def _value_sums(entries: DataFrame) -> dict[str, str]:
+    return _VALUE_SUMS if "value" in entries.columns else {}
 
-def nominated_pairs(
-    entries: DataFrame,
-    crowded: DataFrame,
-    n_aside: int = 1,
-    min_meetings: int = 1,
-    scope: Sequence[str] = (),
-    where: str = "true",
-) -> DataFrame:
-    """Exact statistics, as in ``overlaps``, of the pairs that share ``min_meetings`` kept keys."""
-    slots = range(1, n_aside + 1)
-    held = [name for name in ("key", "value") if name in entries.columns]
-    owner = ["entity", *scope]
-    aside = (
-        top_per_group(crowded, owner, [F.desc("crowd"), F.desc("key")], n_aside, "slot")
-        .groupBy(*owner)
-        .agg(
-            F.expr(f"max(if(slot = {n_aside}, crowd, NULL)) AS last_crowd"),
-            *(F.expr(f"max(if(slot = {i}, {name}, NULL)) {name}{i}") for i in slots for name in held),
-        )
-    )
 
-    def kept(rows: DataFrame) -> DataFrame:
-        is_kept = " AND ".join(f"NOT key <=> key{i}" for i in slots)
-        return lookup(rows, aside, owner, "left").where(is_kept)
-
-    # Of two entities, the one whose keys set aside reach further down the popularity order leads:
-    # every common key on which they did not meet is among those that it set aside.
-    a_leads = f"struct(last_crowd_a, key{n_aside}_a) <= struct(last_crowd_b, key{n_aside}_b)"
-    probes = [f"{name}{i}" for i in slots for name in held]
-    meetings = (
-        tiled_pairs(kept(entries), ["key", *scope], "entity", large=kept(crowded))
-        .where(where)
-        .selectExpr("*", f"{a_leads} AS a_leads")
-        .selectExpr("*", *(f"if(a_leads, {name}_a, {name}_b) AS {name}" for name in probes))
-    )
-    pairs = _sum_by_pair(meetings, entries, scope, carry=["a_leads", *probes])
-    pairs = pairs.where(f"n_common >= {min_meetings}")
-    for slot in slots:
-        pairs = _add_key_set_aside(pairs, crowded, slot, scope)
-    return pairs.drop("a_leads", *probes)
-
-
-def _terms(entries: DataFrame) -> dict[str, str]:
-    return _COUNT_TERMS | (_VALUE_TERMS if "value" in entries.columns else {})
+def _attributes(entries: DataFrame, scope: Sequence[str]) -> list[str]:
+    return [name for name in entries.columns if name not in ("entity", "key", "value", *scope)]
 
 
 def _sum_by_pair(
     meetings: DataFrame, entries: DataFrame, scope: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
-    attributes = [name for name in entries.columns if name not in ("entity", "key", "value", *scope)]
-    constant = [*carry, *(f"{name}_{side}" for name in attributes for side in "ab")]
+    attributes = [f"{name}_{side}" for name in _attributes(entries, scope) for side in "ab"]
     return meetings.groupBy(*scope, "entity_a", "entity_b").agg(
-        *(F.expr(f"sum({term}) AS {name}") for name, term in _terms(entries).items()),
-        *(F.expr(f"max({name}) AS {name}") for name in constant),
+        F.expr("count(key) AS n_common"),
+        *(F.expr(f"sum({term}) AS {name}") for name, term in _value_sums(entries).items()),
+        *(F.expr(f"max({name}) AS {name}") for name in [*attributes, *carry]),
     )
 
 
-def _add_key_set_aside(
-    pairs: DataFrame, crowded: DataFrame, slot: int, scope: Sequence[str]
-) -> DataFrame:
-    """Count the leading entity's key in ``slot`` for the pairs whose other entity has it too."""
-    terms = _terms(crowded)
-    has_value = "value" in crowded.columns
-    holders = crowded.selectExpr(
-        *scope, "entity AS other", f"key AS key{slot}", "value found" if has_value else "1 found"
-    )
-    probed = lookup(
-        pairs.selectExpr("*", "if(a_leads, entity_b, entity_a) AS other"),
-        holders,
-        ["other", f"key{slot}", *scope],
-        "left",
-    )
-    if has_value:
-        probed = probed.selectExpr(
-            "*",
-            f"if(a_leads, value{slot}, found) AS value_a",
-            f"if(a_leads, found, value{slot}) AS value_b",
+class PrefixSearch:
+    """A pair search in which each entity sets aside up to ``n_aside`` crowded keys.
+
+    An entity carries them in numbered slots: ``key1, value1, key2, ...``, most crowded first.
+    """
+
+    def __init__(self, entries: DataFrame, n_aside: int = 1, scope: Sequence[str] = ()) -> None:
+        self._entries, self._scope = entries, list(scope)
+        self._slots = range(1, n_aside + 1)
+        self._held = [name for name in ("key", "value") if name in entries.columns]
+        crowds = (
+            entries.groupBy("key", *scope)
+            .agg(F.expr("count(*) AS crowd"))
+            .where(f"crowd > {CROWDED_KEY_ROWS.of(entries)}")
+        )
+        #: The entries of crowded keys, with the number of entries on that key as ``crowd``.
+        self.crowded = materialize(lookup(entries, crowds, ["key", *scope]))
+        popularity = [F.desc("crowd"), F.desc("key")]
+        self._aside = top_per_group(self.crowded, ["entity", *scope], popularity, n_aside, "slot")
+
+    def pairs(
+        self, min_common: int = 1, where: str = "true", invited: DataFrame | None = None
+    ) -> DataFrame:
+        """Exact statistics, as in ``overlaps``, of the pairs that meet or are ``invited``.
+
+        Invited pairs are rows of ``entity_a < entity_b`` that share a crowded key; they may repeat.
+        """
+        meetings = self._meetings()
+        if invited is not None:
+            meetings = meetings.unionByName(self._with_slots(invited), allowMissingColumns=True)
+
+        # The entity whose slots reach further down the popularity order leads: every common key on
+        # which the two did not meet is among those that it set aside.
+        last = f"key{self._slots[-1]}"
+        a_leads = f"reach_a = 0 OR reach_a < reach_b OR reach_a = reach_b AND {last}_a < {last}_b"
+        probes = [f"{name}{slot}" for slot in self._slots for name in self._held]
+        meetings = (
+            meetings.where(where)
+            .selectExpr("*", f"coalesce({a_leads}, reach_a IS NULL) AS a_leads")
+            .selectExpr("*", *(f"if(a_leads, {name}_a, {name}_b) AS {name}" for name in probes))
+        )
+        n_probes = " + ".join(f"int(key{slot} IS NOT NULL)" for slot in self._slots)
+        pairs = _sum_by_pair(meetings, self._entries, self._scope, ["a_leads", *probes])
+        pairs = pairs.where(f"n_common + {n_probes} >= {min_common}")
+        for slot in self._slots:
+            pairs = self._probe(pairs, slot)
+        return pairs.drop("a_leads", *probes).where(f"n_common >= {min_common}")
+
+    def _slot_table(self, *attributes: str) -> DataFrame:
+        """Each entity's slots, and as ``reach`` the crowd of the last one, or 0 if it is empty."""
+        return self._aside.groupBy("entity", *self._scope, *attributes).agg(
+            F.expr(f"max(if(slot = {self._slots[-1]}, crowd, 0)) AS reach"),
+            *(
+                F.expr(f"max(if(slot = {slot}, {name}, NULL)) AS {name}{slot}")
+                for slot in self._slots
+                for name in self._held
+            ),
+        )
+
+    def _meetings(self) -> DataFrame:
+        key = ["key", *self._scope]
+        is_kept = " AND ".join(f"NOT key <=> key{slot}" for slot in self._slots)
+        slotted = lookup(self._entries, self._slot_table(), ["entity", *self._scope], "left")
+        n_kept = (
+            self.crowded.selectExpr(*key, "1 AS n")
+            .union(self._aside.selectExpr(*key, "-1"))
+            .groupBy(*key)
+            .agg(F.expr("sum(n) AS count"))
+        )
+        return tiled_pairs(slotted.where(is_kept), key, "entity", n_kept)
+
+    def _with_slots(self, pairs: DataFrame) -> DataFrame:
+        slots = self._slot_table(*_attributes(self._entries, self._scope))
+        own = [name for name in slots.columns if name not in self._scope]
+        for side in "ab":
+            named = slots.withColumnsRenamed({name: f"{name}_{side}" for name in own})
+            pairs = lookup(pairs, named, [f"entity_{side}", *self._scope])
+        return pairs
+
+    def _probe(self, pairs: DataFrame, slot: int) -> DataFrame:
+        """Count the leader's key in ``slot`` for the pairs whose other entity has it too."""
+        sums = _value_sums(self._entries)
+        holders = self.crowded.selectExpr(
+            *self._scope, "entity AS other", f"key AS key{slot}", f"{self._held[-1]} AS found"
+        )
+        probed = lookup(
+            pairs.selectExpr("*", "if(a_leads, entity_b, entity_a) AS other"),
+            holders,
+            ["other", f"key{slot}", *self._scope],
+            "left",
+        )
+        if sums:
+            probed = probed.selectExpr(
+                "*",
+                f"if(a_leads, value{slot}, found) AS value_a",
+                f"if(a_leads, found, value{slot}) AS value_b",
+            )
+        terms = {"n_common": "1"} | sums
+        return probed.selectExpr(
+            *(name for name in pairs.columns if name not in terms),
+            *(f"nvl({name}, 0) + nvl2(found, {term}, 0) AS {name}" for name, term in terms.items()),
         )
-    return probed.selectExpr(
-        *(name for name in pairs.columns if name not in terms),
-        *(f"{name} + if(found IS NULL, 0, {term}) AS {name}" for name, term in terms.items()),
-    )
 
 
-def rarer_first(pairs: DataFrame, entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def rarer_first(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``rare`` and ``other``: each pair's two entities, the one with fewer entries first.
 
     Pairs with an entity that has no entry drop out.
     """
-    sizes = entries.groupBy(*scope, "entity").agg(F.expr("count(*) AS size"))
+    sizes = entries.groupBy("entity").count()
     sized = pairs
     for side in "ab":
-        named = sizes.selectExpr(*scope, f"entity AS entity_{side}", f"size AS _size_{side}")
-        sized = lookup(sized, named, [f"entity_{side}", *scope])
-    a_first = "_size_a < _size_b OR _size_a = _size_b AND entity_a < entity_b"
+        sized = lookup(sized, sizes.toDF(f"entity_{side}", f"_size_{side}"), f"entity_{side}")
     return sized.selectExpr(
         *pairs.columns,
-        f"if({a_first}, entity_a, entity_b) AS rare",
-        f"if({a_first}, entity_b, entity_a) AS other",
+        "if(_size_a <= _size_b, entity_a, entity_b) AS rare",
+        "if(_size_a <= _size_b, entity_b, entity_a) AS other",
     )
 
 

@@ -19,17 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.kernels.paths import arc_credits, path_links
+from reelmine.kernels.paths import path_links, summed_credits
 from reelmine.operators.components import both_directions
 from reelmine.operators.graph import Graph
 from reelmine.plans.joins import apply_in_shards, lookup, union_all
 from reelmine.plans.ranking import numbered, top_per_group
-from reelmine.plans.scratch import materialize, scratch_path, scratch_scope, store
+from reelmine.plans.scratch import iterate, materialize
 from reelmine.settings import TASK_ROWS, parallelism, require_positive
 
 SPLITS = ("paths", "equal", "scaled")
 
 _LINKS = "root long, parent long, child long, depth int, n_paths double, credit double"
+_CREDITS = "component_id long, src long, dst long, to_src double, to_dst double"
 _ROOTS_PER_TASK = 256
 # Joins stream their rows, so a task can take this many times more than it could hold.
 _STREAMED_ROWS_FACTOR = 64
@@ -62,8 +63,7 @@ def edge_betweenness(graph: Graph, split: str = "paths") -> DataFrame:
     two agree wherever shortest paths are unique.
     """
     roots = graph.vertices.selectExpr("vertex AS root", "component_id")
-    credit = "if(parent < child, credit, 0)" if split == "equal" else "credit / 2"
-    return _sum_by_edge(graph, _summed_credits(graph, roots, split), credit)
+    return _betweenness_from(graph, roots, split)
 
 
 def estimate_betweenness(graph: Graph, n_roots: int = 64, seed: int = 0) -> DataFrame:
@@ -74,11 +74,10 @@ def estimate_betweenness(graph: Graph, n_roots: int = 64, seed: int = 0) -> Data
     require_positive(n_roots=n_roots)
     shuffled = [F.xxhash64("vertex", F.lit(seed)), "vertex"]
     roots = top_per_group(graph.vertices, ["component_id"], shuffled, n_roots)
-    credits = _summed_credits(graph, roots.selectExpr("vertex AS root", "component_id"), "scaled")
+    sampled = _betweenness_from(graph, roots.selectExpr("vertex AS root", "component_id"), "scaled")
     scales = graph.vertices.groupBy("component_id").agg(
         F.expr(f"greatest(count(*) / {n_roots}, 1D) AS scale")
     )
-    sampled = _sum_by_edge(graph, credits, "credit / 2")
     return lookup(sampled, scales, "component_id").selectExpr(
         "src", "dst", "betweenness * scale AS betweenness", "component_id"
     )
@@ -103,12 +102,6 @@ def _located(graph: Graph, roots: DataFrame | None) -> DataFrame:
     return chosen.selectExpr("vertex AS root", "component_id")
 
 
-def _sum_by_edge(graph: Graph, credits: DataFrame, credit: str) -> DataFrame:
-    ends = F.expr("least(parent, child) AS src"), F.expr("greatest(parent, child) AS dst")
-    scores = credits.groupBy(*ends).agg(F.expr(f"sum({credit}) AS betweenness"))
-    return lookup(scores, graph.vertices.withColumnRenamed("vertex", "src"), "src")
-
-
 def _search_in_tasks(
     roots: DataFrame,
     edges: DataFrame,
@@ -140,29 +133,43 @@ def _links(graph: Graph, roots: DataFrame, split: str) -> DataFrame:
     return union_all([links, *_search_by_joins(large_roots, arcs, split)])
 
 
-def _summed_credits(graph: Graph, roots: DataFrame, split: str) -> DataFrame:
-    """``parent, child, credit`` rows that add up to the credit of all the roots."""
+def _betweenness_from(graph: Graph, roots: DataFrame, split: str) -> DataFrame:
     small_roots, large_roots = graph.divide(roots)
     small_edges, large_edges = graph.divide(graph.edges)
-    schema = "parent long, child long, credit double"
-    totals = _search_in_tasks(small_roots, small_edges, arc_credits, split, schema)
-    if large_edges is None:
-        return totals
+    credits = _search_in_tasks(small_roots, small_edges, summed_credits, split, _CREDITS)
+    if large_edges is not None:
+        credits = credits.unionByName(_credits_by_joins(large_roots, large_edges, split))
+    score = "to_src" if split == "equal" else "(to_src + to_dst) / 2"
+    return (
+        credits.groupBy("src", "dst", "component_id")
+        .agg(F.expr(f"sum({score}) AS betweenness"))
+        .select("src", "dst", "betweenness", "component_id")
+    )
+
 
-    # A search keeps a row per root and edge, so the roots go in waves that bound its tables.
-    spark = roots.sparkSession
-    arcs, large_roots = materialize(both_directions(large_edges)), materialize(large_roots)
-    most_roots = large_roots.groupBy("component_id").count().agg(F.max("count")).first()[0]
+def _credits_by_joins(roots: DataFrame, edges: DataFrame, split: str) -> DataFrame:
+    """A search keeps a row per root and edge, so the roots go in waves that bound its tables."""
+    arcs, roots = materialize(both_directions(edges)), materialize(roots)
+    most_roots = roots.groupBy("component_id").count().agg(F.max("count")).first()[0]
     wave_rows = parallelism(arcs) * TASK_ROWS.of(arcs) * _STREAMED_ROWS_FACTOR
     n_waves = min(most_roots, math.ceil(most_roots * arcs.count() / wave_rows))
-    for wave in range(n_waves):
-        path = scratch_path(spark, "credits")
-        with scratch_scope(spark):
-            some_roots = large_roots.where(f"pmod(xxhash64(root), {n_waves}) = {wave}")
-            levels = _search_by_joins(some_roots, arcs, split)
-            credits = union_all(rows.select(*totals.columns) for rows in [totals, *levels])
-            totals = store(credits.groupBy("parent", "child").agg(F.expr("sum(credit) credit")), path)
-    return totals
+
+    def add_wave(totals: DataFrame, wave: int) -> DataFrame:
+        some_roots = roots.where(f"pmod(xxhash64(root), {n_waves}) = {wave}")
+        credits = (
+            links.selectExpr(
+                "NULL AS component_id",
+                "least(parent, child) AS src",
+                "greatest(parent, child) AS dst",
+                "if(parent < child, credit, 0) AS to_src",
+                "if(parent < child, 0, credit) AS to_dst",
+            )
+            for links in _search_by_joins(some_roots, arcs, split)
+        )
+        sums = "max(component_id) AS component_id", "sum(to_src) AS to_src", "sum(to_dst) AS to_dst"
+        return union_all([totals, *credits]).groupBy("src", "dst").agg(*map(F.expr, sums))
+
+    return iterate(edges.selectExpr("*", "0D AS to_src", "0D AS to_dst"), add_wave, n_waves)
 
 
 def _search_by_joins(roots: DataFrame, arcs: DataFrame, split: str) -> list[DataFrame]:

@@ -34,7 +34,7 @@ def current_ratings(log: DataFrame, order: str = "rating_id") -> DataFrame:
 
 def cohort_ratings(log: DataFrame, users: DataFrame, gender: str) -> DataFrame:
     """The rows of users listed with exactly this gender. A user listed twice doubles nothing."""
-    cohort = users.where(F.col("gender") == gender).select("user_id")
+    cohort = users.where(F.col("gender") == gender).select("user_id").distinct()
     return lookup(log.where("user_id IS NOT NULL"), cohort, "user_id", "left_semi")
 
 

@@ -95,10 +95,11 @@ def as_entries(ratings: DataFrame, by: str, with_profiles: bool = False) -> Data
     if "rating" in ratings.columns:
         columns.append("rating AS value")
         profile += ["sum(value) AS total", "sum(value * value) AS squares"]
-    entries = materialize(ratings).selectExpr(*columns)
     if not with_profiles:
-        return entries
-    return lookup(entries, entries.groupBy("entity").agg(*map(F.expr, profile)), "entity")
+        return materialize(ratings).selectExpr(*columns)
+    entries = ratings.selectExpr(*columns)
+    profiles = entries.groupBy("entity").agg(*map(F.expr, profile))
+    return materialize(lookup(entries, profiles, "entity"))
 
 
 def _named(pairs: DataFrame, by: str) -> DataFrame:

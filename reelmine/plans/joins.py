@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.plans.scratch import materialize
 from reelmine.settings import TILE_SIDE, parallelism
 
 
@@ -38,7 +39,7 @@ def lookup(
 
 
 def tiled_pairs(
-    members: DataFrame, group: Sequence[str], member: str, large: DataFrame | None = None
+    members: DataFrame, group: Sequence[str], member: str, sizes: DataFrame | None = None
 ) -> DataFrame:
     """Pair up the rows of each group, spreading a large group over tiles of bounded size.
 
@@ -46,14 +47,13 @@ def tiled_pairs(
     its own, so no task sees more than two blocks of it at a time. The result has the ``group``
     columns and all others twice, suffixed ``_a`` and ``_b``, with ``member`` rising from a to b.
 
-    ``large`` may give a subset of ``members`` known to hold all large groups, to count them in.
+    A caller who knows the ``count`` of the large groups can pass it as ``sizes``.
     """
-    n_blocks = (
-        (members if large is None else large)
-        .groupBy(*group)
-        .agg(F.expr(f"int(ceil(count(*) / {TILE_SIDE.of(members)})) AS _blocks"))
-        .where("_blocks > 1")
-    )
+    side = TILE_SIDE.of(members)
+    is_large = f"count > {side}"
+    if sizes is None:
+        sizes = materialize(members.groupBy(*group).count().where(is_large))
+    n_blocks = sizes.where(is_large).selectExpr(*group, f"int(ceil(count / {side})) AS _blocks")
     tile = [*group, "_low", "_high"]
     own = [name for name in members.columns if name not in group] + ["_block"]
     placed = (

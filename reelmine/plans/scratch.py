@@ -8,7 +8,7 @@ size of the table when it chooses between a broadcast and a shuffle.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -16,9 +16,9 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmine.sources import files
+from reelmine.sources.files import OwnFolder
 
-_own_folders: dict[str, str] = {}
+_own_folders: dict[str, OwnFolder] = {}
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _plain_scans: WeakSet[DataFrame] = WeakSet()
 
@@ -40,8 +40,9 @@ def _current_folder(spark: SparkSession) -> str:
         return scope
     shared = shared_folder(spark)
     if shared not in _own_folders:
-        _own_folders[shared] = files.folder_until_exit(spark, shared)
-    return _own_folders[shared]
+        _own_folders[shared] = OwnFolder(spark, shared)
+        _own_folders[shared].remove_on_exit()
+    return _own_folders[shared].path
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -52,12 +53,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediates made inside the block when it ends. Write results before that."""
-    with files.temporary_folder(spark, _current_folder(spark)) as folder:
-        token = _open_scope.set(folder)
-        try:
-            yield
-        finally:
-            _open_scope.reset(token)
+    folder = OwnFolder(spark, _current_folder(spark))
+    token = _open_scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
+        folder.remove()
 
 
 def store(frame: DataFrame, path: str) -> DataFrame:
@@ -81,3 +83,16 @@ def materialize_split(frame: DataFrame, flag: str) -> tuple[DataFrame, DataFrame
     sides = table.where(flag).drop(flag), table.where(f"NOT {flag}").drop(flag)
     _plain_scans.update(sides)
     return sides
+
+
+def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], times: int) -> DataFrame:
+    """Replace ``state`` by ``step(state, pass number)`` repeatedly, keeping only the last on disk."""
+    spark, previous = state.sparkSession, None
+    for number in range(times):
+        folder = OwnFolder(spark, _current_folder(spark))
+        with scratch_scope(spark):
+            state = store(step(state, number), f"{folder.path}/state")
+        if previous:
+            previous.remove()
+        previous = folder
+    return state

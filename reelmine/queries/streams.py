@@ -10,8 +10,8 @@ from reelmine.queries.itemsets import FREQUENT_PAIRS_CTE
 from reelmine.queries.predictions import ITEM_BASED_CTES
 from reelmine.queries.summaries import DESCRIBED_CTE
 from reelmine.sources.tables import read_table
-from reelmine.streaming.current import CurrentRatings, UserMeans
-from reelmine.streaming.means import MonthlyGenresMeans, MovieGenderMeans
+from reelmine.streaming.current import CurrentRatings
+from reelmine.streaming.means import MonthlyGenresMeans, MovieGenderMeans, UserMeans
 from reelmine.streaming.models import PredictionService
 from reelmine.streaming.pairs import CoratingEdges, FrequentMoviePairs
 

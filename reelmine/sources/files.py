@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -49,22 +48,18 @@ def concatenate(spark: SparkSession, sources: list[str], target: str) -> None:
                 copy_bytes(part, output, _COPY_BUFFER_BYTES, False)
 
 
-def folder_until_exit(spark: SparkSession, parent: str) -> str:
-    """Make a new folder inside ``parent`` that is removed when the application ends."""
-    folder = f"{parent}/reelmine-{uuid4().hex}"
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+class OwnFolder:
+    """A new, uniquely named folder inside ``parent``: the only kind of path that is ever removed."""
 
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/reelmine-{uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder inside ``parent`` that is removed when the block ends."""
-    folder = f"{parent}/temporary-{uuid4().hex}"
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        file_system.delete(location, True)
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._file_system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._file_system.deleteOnExit(self._location)

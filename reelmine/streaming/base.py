@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,8 @@ from reelmine.sources import files
 from reelmine.sources.batch_table import BatchTable
 from reelmine.sources.tables import SCHEMAS
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 class StreamJob(ABC):
     """Keeps its tables and its stream checkpoint in ``folder``, which must be shared storage.
@@ -23,7 +27,8 @@ class StreamJob(ABC):
     """
 
     input_schema = SCHEMAS["ratings"]
-    output_mode = "append"
+    #: Columns on which Spark drops repeated rows, across all batches, before ``apply`` sees them.
+    unique_by: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
@@ -32,10 +37,6 @@ class StreamJob(ABC):
         """One of the job's stored tables."""
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, key)
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose output ``apply`` receives."""
-        return arrivals
-
     @abstractmethod
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Store the effect of a batch. It must depend only on tables as they were before it."""
@@ -52,14 +53,16 @@ class StreamJob(ABC):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.prepare(reader.parquet(inbox))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._apply_and_tidy)
-            .trigger(**trigger)
-            .start()
-        )
+        arrivals = reader.parquet(inbox)
+        if self.unique_by:
+            arrivals = arrivals.dropDuplicates(self.unique_by)
+        with _state_on_disk(self.spark) if self.unique_by else nullcontext():
+            return (
+                arrivals.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+                .foreachBatch(self._apply_and_tidy)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """Process the files that have arrived since the last run, and return the result."""
@@ -76,4 +79,20 @@ class StreamJob(ABC):
 
     def _apply_and_tidy(self, batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(self.spark):
+            if self.unique_by:
+                # Reading the rows back leaves the stateful plan, which has no adaptive execution.
+                path = scratch_path(self.spark, "batch")
+                batch.write.parquet(path)
+                batch = self.spark.read.schema(self.input_schema).parquet(path)
             self.apply(batch, batch_no)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB if it would be on the heap."""
+    configured = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, configured.replace("HDFSBackedStateStore", "RocksDBStateStore"))
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, configured)

@@ -1,4 +1,4 @@
-"""The current rating of every user and movie, and each user's mean over them."""
+"""The current rating of every user and movie, kept up to date from the rating log."""
 
 from __future__ import annotations
 
@@ -42,47 +42,12 @@ class CurrentRatings(StreamJob):
                 F.expr("max_by(rated_at, rating_id) AS rated_at"),
             )
         )
-        stored = self.ratings.read(before=batch_no, keys=batch.select(*PAIR)).selectExpr(
+        stored = self.ratings.read(before=batch_no, keys=newest.select(*PAIR)).selectExpr(
             *PAIR, "rating_id AS stored_id", "rating AS replaced_rating"
         )
-        winners = newest.join(stored, PAIR, "left").where("stored_id IS NULL OR rating_id > stored_id")
-        return self.ratings.commit(batch_no, winners.drop("stored_id"))
+        compared = newest.join(stored, PAIR, "left")
+        winners = compared.where("stored_id IS NULL OR rating_id > stored_id").drop("stored_id")
+        return self.ratings.commit(batch_no, winners)
 
     def result(self) -> DataFrame:
         return self.ratings.read().drop("replaced_rating")
-
-
-class UserMeans(StreamJob):
-    """``user_id, n_ratings, mean_rating, last_rating_id`` over each user's current ratings.
-
-    State is one row per pair and one per user, never a user's whole profile. A batch adds the
-    difference that its changes make to the totals of the users concerned.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.current = CurrentRatings(spark, folder)
-        schema = "user_id long, n_ratings long, total double, last_rating_id long, mean_rating double"
-        self.means = self.table("means", schema, "user_id")
-
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        changes = self.current.merge(batch, batch_no).selectExpr(
-            "user_id",
-            "if(replaced_rating IS NULL, 1L, 0L) AS n_ratings",
-            "rating - coalesce(replaced_rating, 0) AS total",
-            "rating_id AS last_rating_id",
-        )
-        stored = self.means.read(before=batch_no, keys=changes.select("user_id").distinct())
-        totals = (
-            changes.unionByName(stored.drop("mean_rating"))
-            .groupBy("user_id")
-            .agg(
-                F.expr("sum(n_ratings) AS n_ratings"),
-                F.expr("sum(total) AS total"),
-                F.expr("max(last_rating_id) AS last_rating_id"),
-            )
-        )
-        self.means.commit(batch_no, totals.selectExpr("*", "total / n_ratings AS mean_rating"))
-
-    def result(self) -> DataFrame:
-        return self.means.read().select("user_id", "n_ratings", "mean_rating", "last_rating_id")

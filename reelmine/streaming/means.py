@@ -1,4 +1,8 @@
-"""Running mean ratings by gender, as streaming aggregations against static users and movies."""
+"""Mean ratings that are kept up to date as ratings arrive. Users and movies are static.
+
+The joins and sums run inside each micro-batch, where adaptive execution can split a hot user or
+movie; Spark switches it off in the plan of a stateful stream.
+"""
 
 from __future__ import annotations
 
@@ -6,58 +10,101 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.operators.summaries import with_gender, with_genres
+from reelmine.plans.scratch import materialize
 from reelmine.streaming.base import StreamJob
+from reelmine.streaming.current import CurrentRatings
 
 
 class _RunningMeans(StreamJob):
-    """Spark keeps a count and a sum per key, and each batch stores the means that it changed."""
+    """A stored count, total and mean per key. A batch rewrites only the keys that it changes."""
 
-    output_mode = "update"
+    #: The key columns with their types.
+    key: dict[str, str]
+    #: Long columns that hold the highest value seen for a key.
+    maxima: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, folder: str, **key: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        columns = ", ".join(f"{name} {sql_type}" for name, sql_type in key.items())
-        self.means = self.table("means", f"{columns}, n_ratings long, mean_rating double", *key)
+        columns = self.key | {"n_ratings": "long", "total": "double", "mean_rating": "double"}
+        columns |= dict.fromkeys(self.maxima, "long")
+        schema = ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
+        self.means = self.table("means", schema, *self.key)
+
+    def add(self, changes: DataFrame, batch_no: int) -> None:
+        """Add rows of ``n_ratings`` and ``total`` to those of their keys."""
+        sums = [F.sum(name).alias(name) for name in ("n_ratings", "total")]
+        sums += [F.max(name).alias(name) for name in self.maxima]
+        changes = materialize(changes.groupBy(*self.key).agg(*sums))
+        stored = self.means.read(before=batch_no, keys=changes.select(*self.key))
+        totals = changes.unionByName(stored.drop("mean_rating")).groupBy(*self.key).agg(*sums)
+        self.means.commit(batch_no, totals.selectExpr("*", "total / n_ratings AS mean_rating"))
 
-    def averaged(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.means.key).agg(
-            F.expr("count(*) AS n_ratings"), F.expr("avg(rating) AS mean_rating")
-        )
+    def result(self) -> DataFrame:
+        return self.means.read().drop("total")
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self.means.commit(batch_no, batch)
 
-    def result(self) -> DataFrame:
-        return self.means.read()
+class UserMeans(_RunningMeans):
+    """``user_id, n_ratings, mean_rating, last_rating_id`` over each user's current ratings.
+
+    The state is one row per pair and one per user, never a user's whole profile. A rating that
+    replaces another changes the total by their difference.
+    """
+
+    key = {"user_id": "long"}
+    maxima = ("last_rating_id",)
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.current = CurrentRatings(spark, folder)
+
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        changes = self.current.merge(batch, batch_no).selectExpr(
+            "user_id",
+            "if(replaced_rating IS NULL, 1, 0) AS n_ratings",
+            "rating - coalesce(replaced_rating, 0) AS total",
+            "rating_id AS last_rating_id",
+        )
+        self.add(changes, batch_no)
 
 
 class MovieGenderMeans(_RunningMeans):
     """``movie_id, gender, n_ratings, mean_rating``. Every row counts, repeats included."""
 
+    key = {"movie_id": "long", "gender": "string"}
+
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame) -> None:
-        super().__init__(spark, folder, movie_id="long", gender="string")
+        super().__init__(spark, folder)
         self.users = users
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return self.averaged(with_gender(arrivals.where("movie_id IS NOT NULL"), self.users))
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        ratings = with_gender(batch.where("movie_id IS NOT NULL"), self.users)
+        self.add(ratings.selectExpr(*self.key, "1 AS n_ratings", "rating AS total"), batch_no)
 
 
 class MonthlyGenresMeans(_RunningMeans):
     """``rating_month, genres, gender, n_ratings, mean_rating`` by the UTC month of ``rated_at``.
 
     Each ``rating_id`` counts once. There is no watermark, because a row that is a year late must
-    still reach its month. The ids seen therefore stay in the state store, which should be RocksDB.
+    still reach its month, and a redelivery must be recognised however late it comes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, users: DataFrame, movies: DataFrame) -> None:
-        super().__init__(spark, folder, rating_month="string", genres="string", gender="string")
+    key = {"rating_month": "string", "genres": "string", "gender": "string"}
+    unique_by = ("rating_id",)
+
+    def __init__(
+        self, spark: SparkSession, folder: str, users: DataFrame, movies: DataFrame
+    ) -> None:
+        super().__init__(spark, folder)
         self.users, self.movies = users, movies
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        in_utc = "timestampadd(MICROSECOND, unix_micros(rated_at), TIMESTAMP_NTZ '1970-01-01')"
-        ratings = (
-            arrivals.where("rated_at IS NOT NULL AND rating IS NOT NULL")
-            .dropDuplicates(["rating_id"])
-            .selectExpr("*", f"date_format(date({in_utc}), 'yyyy-MM') AS rating_month")
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        dated = batch.where("rated_at IS NOT NULL")
+        utc_day = "date_from_unix_date(int(floor(unix_seconds(rated_at) / 86400)))"
+        changes = with_genres(with_gender(dated, self.users), self.movies).selectExpr(
+            f"date_format({utc_day}, 'yyyy-MM') AS rating_month",
+            "genres",
+            "gender",
+            "1 AS n_ratings",
+            "rating AS total",
         )
-        return self.averaged(with_genres(with_gender(ratings, self.users), self.movies))
+        self.add(changes, batch_no)

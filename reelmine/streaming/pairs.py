@@ -10,56 +10,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.operators.graph import MIN_COMMON_MOVIES
+from reelmine.operators.itemsets import frequent_pairs
 from reelmine.operators.overlap import EITHER_WANTED, around, overlaps
-from reelmine.operators.ratings import PAIR, distinct_pairs, sides
+from reelmine.operators.ratings import PAIR, distinct_pairs
+from reelmine.plans.joins import lookup
+from reelmine.plans.scratch import materialize
 from reelmine.streaming.base import StreamJob
 
 
-class _GrowingOverlaps(StreamJob):
-    def __init__(self, spark: SparkSession, folder: str, by: str, min_common: int) -> None:
+class _RatedSoFar(StreamJob):
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.by, self.min_common = by, min_common
         self.rated = self.table("rated", "user_id long, movie_id long")
 
-    def recounted(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Record the batch's new pairs, and return the overlaps of the entities that have any."""
+    def record(self, batch: DataFrame, batch_no: int) -> tuple[DataFrame, DataFrame]:
+        """Store the batch's new ``user_id, movie_id`` pairs; return them, and all pairs so far."""
         arrived = distinct_pairs(batch)
         known = self.rated.read(before=batch_no, keys=arrived)
         new = self.rated.commit(batch_no, arrived.join(known, PAIR, "left_anti"))
-        entity, key = sides(self.by)
-        entries = self.rated.read(before=batch_no + 1).selectExpr(f"{entity} entity", f"{key} key")
-        nearby = around(entries, new.selectExpr(f"{entity} AS entity"))
-        return overlaps(nearby, self.min_common, where=EITHER_WANTED)
+        return new, self.rated.read(before=batch_no + 1)
 
 
-class FrequentMoviePairs(_GrowingOverlaps):
+class FrequentMoviePairs(_RatedSoFar):
     """``movie_a, movie_b, support`` of the pairs that at least ``support`` users both rated."""
 
     def __init__(self, spark: SparkSession, folder: str, support: int) -> None:
-        super().__init__(spark, folder, "movie", support)
-        self.pairs = self.table("pairs", "movie_a long, movie_b long, support long", "movie_a", "movie_b")
+        super().__init__(spark, folder)
+        self.support = support
+        schema = "movie_a long, movie_b long, support long"
+        self.pairs = self.table("pairs", schema, "movie_a", "movie_b")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        counts = self.recounted(batch, batch_no)
+        new, rated = self.record(batch, batch_no)
+        # A support can have risen only between two movies of a basket that has just grown.
+        grown = lookup(rated, new.select("user_id").distinct(), "user_id", "left_semi")
+        movies = materialize(grown.select("movie_id").distinct())
+        baskets = lookup(rated, movies, "movie_id", "left_semi").toDF("basket", "item")
+        counts = frequent_pairs(baskets, self.support)
         self.pairs.commit(
-            batch_no, counts.selectExpr("entity_a movie_a", "entity_b movie_b", "n_common support")
+            batch_no, counts.selectExpr("items[0] AS movie_a", "items[1] AS movie_b", "support")
         )
 
     def result(self) -> DataFrame:
         return self.pairs.read()
 
 
-class CoratingEdges(_GrowingOverlaps):
-    """``src, dst`` of the co-rating graph. An edge is stored once, by the batch that completes it."""
+class CoratingEdges(_RatedSoFar):
+    """``src, dst`` of the co-rating graph. An edge is stored by the batch that completes it."""
 
-    def __init__(self, spark: SparkSession, folder: str, min_common: int = MIN_COMMON_MOVIES) -> None:
-        super().__init__(spark, folder, "user", min_common)
+    def __init__(
+        self, spark: SparkSession, folder: str, min_common: int = MIN_COMMON_MOVIES
+    ) -> None:
+        super().__init__(spark, folder)
+        self.min_common = min_common
         self.edges = self.table("edges", "src long, dst long")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        found = self.recounted(batch, batch_no).selectExpr("entity_a AS src", "entity_b AS dst")
+        new, rated = self.record(batch, batch_no)
+        # A new edge has an end at a user who has just rated something new.
+        nearby = around(rated.toDF("entity", "key"), new.selectExpr("user_id AS entity"))
+        found = overlaps(nearby, self.min_common, where=EITHER_WANTED)
+        edges = found.selectExpr("entity_a AS src", "entity_b AS dst")
         known = self.edges.read(before=batch_no)
-        self.edges.commit(batch_no, found.join(known, ["src", "dst"], "left_anti"))
+        self.edges.commit(batch_no, edges.join(known, ["src", "dst"], "left_anti"))
 
     def result(self) -> DataFrame:
         return self.edges.read()

@@ -3,7 +3,6 @@
 from collections import Counter
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -108,6 +107,15 @@ def test_pre_clustering_keeps_clouds_and_a_stray_point_apart(spark):
         assert_rows(linkage.cluster_points(points, 3, exact_points).drop("features"), expected)
 
 
+def test_clustering_by_angle_follows_rays_of_any_length(spark):
+    rng = np.random.default_rng(1)
+    rays = np.eye(3)[np.arange(300) % 3] + rng.normal(0, 0.05, (300, 3))
+    vectors = rays * rng.uniform(0.01, 50, (300, 1))
+    points = spark.createDataFrame(list(enumerate(vectors.tolist())), POINTS)
+    found = linkage.cluster_points(points, 3, exact_points=100, by_angle=True)
+    assert rows(found.drop("features")) == [(point, point % 3) for point in range(300)]
+
+
 def test_nearest_points_with_copies_ties_and_outliers(spark, any_limits):
     cloud = _cloud(4, 700, decimals=1) | {1000 + i: [0.1, -0.0, 0.1] for i in range(350)}
     cloud |= {-5: [0.1, 1e-11, 0.1], 2**60: [40.0, 40.0, 40.0], 5000: [0.1, 0.0, 0.1]}

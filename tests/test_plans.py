@@ -13,7 +13,7 @@ from reelmine.functions.numbers import plain_number, rounded
 from reelmine.plans.concurrent import run_together
 from reelmine.plans.joins import apply_in_shards, lookup, tiled_pairs
 from reelmine.plans.ranking import numbered, running_totals, top_per_group
-from reelmine.plans.scratch import materialize, scratch_scope, shared_folder
+from reelmine.plans.scratch import iterate, materialize, scratch_scope, shared_folder
 from reelmine.settings import TASK_ROWS
 from tests.helpers import configured, final_plan, rows
 
@@ -38,6 +38,17 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert outer.count() == 3
 
 
+def test_a_loop_keeps_only_its_last_table(spark):
+    seen = []
+
+    def double(state, _):
+        seen.extend(_files_of(state))
+        return state.selectExpr("2 * id AS id")
+
+    assert rows(iterate(spark.range(1, 2), double, 3)) == [(8,)]
+    assert seen and not any(path.exists() for path in seen)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

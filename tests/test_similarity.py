@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from reelmine.operators import neighbors, similarity
-from reelmine.operators.overlap import crowded_entries, nominated_pairs, overlaps
+from reelmine.operators.overlap import PrefixSearch, overlaps
 from reelmine.operators.similarity import Measure, as_entries
 from tests import brute_force
 from tests.helpers import PAIRS, assert_rows, ratings_frame, rows, skewed_ratings
@@ -43,8 +43,7 @@ def test_overlaps_count_the_keys_set_aside(spark, tiny_limits, by, min_common):
 def test_a_movie_that_everyone_rated_nominates_no_pairs(spark):
     users = spark.range(20_000)
     pairs = users.selectExpr("id AS user_id", "explode(array(-1, id DIV 2)) AS movie_id")
-    entries = as_entries(pairs, "user")
-    nominated = nominated_pairs(entries, crowded_entries(entries))
+    nominated = PrefixSearch(as_entries(pairs, "user")).pairs()
     assert rows(nominated.groupBy("n_common").count()) == [(2, 10_000)]
 
 

@@ -12,8 +12,8 @@ from pyspark.errors import StreamingQueryException
 from reelmine.operators.neighbors import item_model, movies_affected
 from reelmine.sources.batch_table import BatchTable
 from reelmine.sources.tables import SCHEMAS
-from reelmine.streaming.current import CurrentRatings, UserMeans
-from reelmine.streaming.means import MonthlyGenresMeans, MovieGenderMeans
+from reelmine.streaming.current import CurrentRatings
+from reelmine.streaming.means import MonthlyGenresMeans, MovieGenderMeans, UserMeans
 from reelmine.streaming.models import PredictionService, StoredItemModel
 from reelmine.streaming.pairs import CoratingEdges, FrequentMoviePairs
 from tests import brute_force
