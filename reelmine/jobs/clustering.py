@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from reelmine.jobs.common import FileOptions, JobResult, JobRun, TextInput
+from reelmine.jobs.common import FileOptions, Input, JobResult, JobRun, TextInput
 from reelmine.operators.clusters import name_clusters
 from reelmine.operators.linkage import cluster_points
-from reelmine.plans.scratch import materialize
+from reelmine.plans.scratch import materialize, materialize_and_measure
 from reelmine.sources.formats import points_format
 from reelmine.sources.lines import as_points
 from reelmine.sources.reports import write_clusters
@@ -26,7 +26,8 @@ def point_clusters(
     Labels play no part in the clustering. It is exact up to 2,000 points and pre-clustered beyond.
     """
     run = JobRun(spark, options, output)
-    rows = run.read("points", points, points_format(dimensions), numbered=True).rows
-    named = materialize(name_clusters(materialize(cluster_points(as_points(rows), k))))
+    [parsed] = run.read(Input("points", points, points_format(dimensions), numbered=True))
+    clustered = materialize(cluster_points(as_points(parsed.rows), k))
+    named, counts = materialize_and_measure(name_clusters(clustered), n_wrong="count_if(is_wrong)")
     write_clusters(named, output, options.single_file)
-    return run.finish(named, n_wrong=named.where("is_wrong").count())
+    return run.finish(named, n_wrong=counts.n_wrong)

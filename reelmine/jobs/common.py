@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmine.plans.concurrent import run_together
 from reelmine.sources import files
 from reelmine.sources.formats import LineFormat
 from reelmine.sources.lines import ParsedFile, parse_lines, read_lines
 
+#: The path of a text file, folder or glob, or a DataFrame of ``line_id, line``.
 TextInput = str | DataFrame
 
 logger = logging.getLogger("reelmine.jobs")
@@ -28,6 +31,17 @@ class FileOptions:
     encoding: str = "UTF-8"
 
 
+@dataclass(frozen=True)
+class Input:
+    """One of a job's input files, under the ``name`` that it has in the report."""
+
+    name: str
+    source: TextInput
+    line_format: LineFormat
+    #: Whether ``line_id`` must be the line's number, which takes one more pass over a text file.
+    numbered: bool = False
+
+
 @dataclass(frozen=True)
 class JobResult:
     """The rows behind a job's output, and figures about the run."""
@@ -37,27 +51,32 @@ class JobResult:
 
 
 class JobRun:
-    """One run of a job. It claims the outputs first, and counts the lines of each input."""
+    """One run of a job. It checks that its outputs are free, and counts the lines of each input."""
 
     def __init__(self, spark: SparkSession, options: FileOptions, *outputs: str) -> None:
         files.require_absent(spark, *outputs)
         self._spark, self._options, self._outputs = spark, options, list(outputs)
         self._lines: dict[str, dict[str, int]] = {}
 
-    def read(
-        self, name: str, source: TextInput, line_format: LineFormat, numbered: bool = False
-    ) -> ParsedFile:
-        """Parse an input. Ask for ``numbered`` lines if their order matters."""
-        if not isinstance(source, DataFrame):
-            numbered = numbered or self._options.strict
-            source = read_lines(self._spark, source, self._options.encoding, numbered)
-        parsed = parse_lines(source, line_format, self._options.strict)
-        self._lines[name] = parsed.counts
+    def read(self, *inputs: Input) -> list[ParsedFile]:
+        """Parse the inputs side by side."""
+        parsed = run_together(self._spark, [partial(self._parse, each) for each in inputs])
+        self._lines |= {each.name: file.counts for each, file in zip(inputs, parsed)}
         return parsed
 
     def finish(self, table: DataFrame, **figures: object) -> JobResult:
         """Log the report and return it with the result."""
-        skipped = sum(sum(counts.values()) - counts["ok"] for counts in self._lines.values())
-        report = {"outputs": self._outputs, "skipped_lines": skipped, "lines": self._lines, **figures}
+        report = {
+            "outputs": self._outputs,
+            "skipped_lines": sum(sum(n.values()) - n["ok"] for n in self._lines.values()),
+            "lines": self._lines,
+            **figures,
+        }
         logger.info("job finished: %s", report)
         return JobResult(table, report)
+
+    def _parse(self, file: Input) -> ParsedFile:
+        lines, strict = file.source, self._options.strict
+        if not isinstance(lines, DataFrame):
+            lines = read_lines(self._spark, lines, self._options.encoding, file.numbered or strict)
+        return parse_lines(lines, file.line_format, strict)

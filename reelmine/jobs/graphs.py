@@ -7,20 +7,21 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from reelmine.jobs.common import FileOptions, JobResult, JobRun, TextInput
+from reelmine.jobs.common import FileOptions, Input, JobResult, JobRun, TextInput
 from reelmine.operators.communities import best_communities, with_levels
 from reelmine.operators.graph import MIN_COMMON_MOVIES, Graph, corating_edges
 from reelmine.operators.paths import edge_betweenness
 from reelmine.operators.ratings import distinct_pairs
+from reelmine.plans.concurrent import run_together
 from reelmine.plans.joins import lookup
-from reelmine.plans.scratch import materialize
+from reelmine.plans.scratch import materialize, row_count
 from reelmine.sources.formats import PAIRS_CSV
 from reelmine.sources.reports import write_betweenness, write_communities
 
 
 def _read_graph(run: JobRun, ratings: TextInput, min_common: int) -> Graph:
-    pairs = distinct_pairs(run.read("ratings", ratings, PAIRS_CSV).rows)
-    return Graph.from_edges(corating_edges(pairs, min_common))
+    [parsed] = run.read(Input("ratings", ratings, PAIRS_CSV))
+    return Graph.from_edges(corating_edges(distinct_pairs(parsed.rows), min_common))
 
 
 def betweenness(
@@ -36,7 +37,7 @@ def betweenness(
     scores = edge_betweenness(_read_graph(run, ratings, min_common), split)
     scores = materialize(scores.select("src", "dst", "betweenness"))
     write_betweenness(scores, output, single_file=options.single_file)
-    return run.finish(scores)
+    return run.finish(scores, n_edges=row_count(scores))
 
 
 def communities(
@@ -47,7 +48,7 @@ def communities(
     split: str = "equal",
     options: FileOptions = FileOptions(),
 ) -> JobResult:
-    """Write the communities of the betweenness cut with the highest modularity, like ``[1,2,3]``."""
+    """Write the communities of the betweenness cut of highest modularity, like ``[1,2,3]``."""
     run = JobRun(spark, options, output)
     graph = _read_graph(run, ratings, min_common)
     membership = materialize(best_communities(graph, with_levels(edge_betweenness(graph, split))))
@@ -70,9 +71,14 @@ def betweenness_and_communities(
     run = JobRun(spark, options, betweenness_output, communities_output)
     graph = _read_graph(run, ratings, min_common)
     scored = with_levels(edge_betweenness(graph), truncate_to=1)
-    membership = materialize(best_communities(graph, scored))
     edges = scored.selectExpr("src", "dst", "CAST(level AS DECIMAL(20, 1)) AS betweenness")
-    write_betweenness(edges, betweenness_output, decimals=1, single_file=options.single_file)
+
+    def write_edges() -> None:
+        write_betweenness(edges, betweenness_output, decimals=1, single_file=options.single_file)
+
+    _, membership = run_together(
+        spark, [write_edges, lambda: materialize(best_communities(graph, scored))]
+    )
     write_communities(membership, communities_output, ", ", options.single_file)
     for end in ("src", "dst"):
         edges = lookup(edges, membership.toDF(end, f"{end}_community"), end)

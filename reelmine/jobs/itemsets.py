@@ -6,11 +6,11 @@ import math
 
 from pyspark.sql import SparkSession
 
-from reelmine.jobs.common import FileOptions, JobResult, JobRun, TextInput
+from reelmine.jobs.common import FileOptions, Input, JobResult, JobRun, TextInput
 from reelmine.operators.baskets import build_baskets
 from reelmine.operators.itemsets import frequent_itemsets, partitioned_itemsets
 from reelmine.operators.ratings import cohort_ratings
-from reelmine.plans.scratch import materialize
+from reelmine.plans.scratch import materialize, row_count
 from reelmine.sources import formats
 from reelmine.sources.reports import write_itemsets
 
@@ -37,15 +37,13 @@ def cohort_sets(
     gender, by = CASES[case]
     output = f"{output_folder}/frequent_sets.case{case}_{support}.txt"
     run = JobRun(spark, options, output)
-    cohort = cohort_ratings(
-        run.read("ratings", ratings, formats.PAIRS_DAT).rows,
-        run.read("users", users, formats.USERS_DAT).rows,
-        gender,
+    rated, listed = run.read(
+        Input("ratings", ratings, formats.PAIRS_DAT), Input("users", users, formats.USERS_DAT)
     )
-    itemsets = frequent_itemsets(build_baskets(cohort, by), support, strict_singletons=True)
-    itemsets = materialize(itemsets)
+    baskets = build_baskets(cohort_ratings(rated.rows, listed.rows, gender), by)
+    itemsets = materialize(frequent_itemsets(baskets, support, strict_singletons=True))
     write_itemsets(itemsets, output, single_file=options.single_file)
-    return run.finish(itemsets)
+    return run.finish(itemsets, n_sets=row_count(itemsets))
 
 
 def basket_sets(
@@ -57,17 +55,17 @@ def basket_sets(
     max_percent: float = 0.0,
     options: FileOptions = FileOptions(),
 ) -> JobResult:
-    """Find the frequent sets of a headerless ``user,movie`` file, with baskets by 'user' or 'movie'.
+    """Find the frequent sets of a headerless ``user,movie`` file, in baskets by 'user' or 'movie'.
 
     If ``max_percent`` is given, the support is lowered to at most that share of the baskets,
     rounded up, so that one setting serves small files too. An empty line follows each size.
     """
     run = JobRun(spark, options, output)
-    rows = run.read("pairs", pairs, formats.BASKETS_CSV).rows
-    baskets = materialize(build_baskets(rows, baskets_by))
+    [parsed] = run.read(Input("pairs", pairs, formats.BASKETS_CSV))
+    baskets = materialize(build_baskets(parsed.rows, baskets_by))
     if max_percent:
         n_baskets = baskets.select("basket").distinct().count()
         support = max(1, min(support, math.ceil(n_baskets * max_percent / 100)))
     itemsets = materialize(partitioned_itemsets(baskets, support))
     write_itemsets(itemsets, output, blank_lines=True, single_file=options.single_file)
-    return run.finish(itemsets, support=support)
+    return run.finish(itemsets, support=support, n_sets=row_count(itemsets))

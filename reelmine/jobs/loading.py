@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmine.jobs.common import FileOptions, JobResult, JobRun, TextInput
+from reelmine.jobs.common import FileOptions, Input, JobResult, JobRun, TextInput
 from reelmine.operators.audits import count_listings
 from reelmine.plans.scratch import store
 from reelmine.sources import formats
@@ -25,7 +25,7 @@ def load_ratings(
 ) -> JobResult:
     """Load ``user::movie::rating`` lines. The result lists every line with its status."""
     run = JobRun(spark, options, output)
-    parsed = run.read("ratings", ratings, formats.RATINGS_DAT, numbered=True)
+    [parsed] = run.read(Input("ratings", ratings, formats.RATINGS_DAT, numbered=True))
     _publish(parsed, parsed.rows, output, "ratings")
     return run.finish(parsed.lines.drop("line"))
 
@@ -35,7 +35,7 @@ def load_users(
 ) -> JobResult:
     """Load ``user::gender`` lines, with the number of times that each user is listed."""
     run = JobRun(spark, options, output)
-    parsed = run.read("users", users, formats.USERS_DAT, numbered=True)
+    [parsed] = run.read(Input("users", users, formats.USERS_DAT, numbered=True))
     return run.finish(_publish(parsed, count_listings(parsed.rows, "user_id"), output, "users"))
 
 
@@ -44,7 +44,7 @@ def load_movies(
 ) -> JobResult:
     """Load ``movie::title::genres`` lines, keeping both texts character for character."""
     run = JobRun(spark, options, output)
-    parsed = run.read("movies", movies, formats.MOVIES_DAT, numbered=True)
+    [parsed] = run.read(Input("movies", movies, formats.MOVIES_DAT, numbered=True))
     return run.finish(_publish(parsed, parsed.rows, output, "movies"))
 
 
@@ -60,8 +60,10 @@ def load_ratings_and_tests(
     The result holds the rows of both tables; test pairs have a null rating.
     """
     run = JobRun(spark, options, output)
-    rated = run.read("ratings", ratings, formats.RATINGS_CSV, numbered=True)
-    tested = run.read("tests", tests, formats.PAIRS_CSV, numbered=True)
+    rated, tested = run.read(
+        Input("ratings", ratings, formats.RATINGS_CSV, numbered=True),
+        Input("tests", tests, formats.PAIRS_CSV, numbered=True),
+    )
     rating_table = _publish(rated, rated.rows, output, "ratings")
     test_table = _publish(tested, tested.rows, output, "test_pairs")
     return run.finish(rating_table.unionByName(test_table, allowMissingColumns=True))
@@ -76,5 +78,5 @@ def load_points(
 ) -> JobResult:
     """Load lines of numbers and a label as ``point_id, features, label``; the id is the line's."""
     run = JobRun(spark, options, output)
-    parsed = run.read("points", points, formats.points_format(dimensions), numbered=True)
+    [parsed] = run.read(Input("points", points, formats.points_format(dimensions), numbered=True))
     return run.finish(_publish(parsed, as_points(parsed.rows), output, "points"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmine.jobs.common import FileOptions, JobResult, JobRun, TextInput
+from reelmine.jobs.common import FileOptions, Input, JobResult, JobRun, TextInput
 from reelmine.operators import summaries
 from reelmine.plans.scratch import materialize
 from reelmine.sources import formats
@@ -14,7 +14,8 @@ from reelmine.sources.reports import write_sorted_csv
 def _write_means(means: DataFrame, by: str, output: str, options: FileOptions) -> DataFrame:
     means = materialize(means)
     key = [by, "gender"]
-    write_sorted_csv(means.select(*key, "mean_rating"), output, key, single_file=options.single_file)
+    shown = means.select(*key, "mean_rating")
+    write_sorted_csv(shown, output, key, single_file=options.single_file)
     return means
 
 
@@ -27,10 +28,10 @@ def movie_means(
 ) -> JobResult:
     """Write ``movie,gender,mean`` lines, sorted by numeric movie id and then gender."""
     run = JobRun(spark, options, output)
-    means = summaries.movie_gender_means(
-        run.read("ratings", ratings, formats.RATINGS_DAT).rows,
-        run.read("users", users, formats.USERS_DAT).rows,
+    inputs = run.read(
+        Input("ratings", ratings, formats.RATINGS_DAT), Input("users", users, formats.USERS_DAT)
     )
+    means = summaries.movie_gender_means(*(parsed.rows for parsed in inputs))
     return run.finish(_write_means(means, "movie_id", output, options))
 
 
@@ -44,9 +45,10 @@ def genres_means(
 ) -> JobResult:
     """Write ``genres,gender,mean`` lines, sorted by the whole genres text and then gender."""
     run = JobRun(spark, options, output)
-    means = summaries.genres_gender_means(
-        run.read("ratings", ratings, formats.RATINGS_DAT).rows,
-        run.read("users", users, formats.USERS_DAT).rows,
-        run.read("movies", movies, formats.MOVIES_DAT).rows,
+    inputs = run.read(
+        Input("ratings", ratings, formats.RATINGS_DAT),
+        Input("users", users, formats.USERS_DAT),
+        Input("movies", movies, formats.MOVIES_DAT),
     )
+    means = summaries.genres_gender_means(*(parsed.rows for parsed in inputs))
     return run.finish(_write_means(means, "genres", output, options))

@@ -7,15 +7,18 @@ by band, over the test pairs that have a rating.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmine.jobs.common import FileOptions, JobResult, JobRun, TextInput
+from reelmine.jobs.common import FileOptions, Input, JobResult, JobRun, TextInput
 from reelmine.operators.evaluation import error_summary
 from reelmine.operators.factors import FactorSettings, predict_with_factors, train_factors
 from reelmine.operators.neighbors import item_model
 from reelmine.operators.predictors import is_outlier, predict_item_based, predict_user_based
-from reelmine.operators.ratings import PAIR, Holdout, current_ratings, holdout_split
-from reelmine.plans.scratch import materialize
+from reelmine.operators.ratings import PAIR, Holdout, holdout_from_log
+from reelmine.plans.concurrent import run_together
+from reelmine.plans.scratch import materialize, materialize_and_measure
 from reelmine.sources import formats
 from reelmine.sources.reports import write_sorted_csv
 
@@ -25,17 +28,24 @@ ITEM_BASED_HEADER = "User_Id,Movie_Id,Pred_Ratings"
 
 
 def _read_holdout(run: JobRun, ratings: TextInput, tests: TextInput) -> Holdout:
-    log = run.read("ratings", ratings, formats.RATINGS_CSV, numbered=True).rows
-    test_pairs = run.read("tests", tests, formats.PAIRS_CSV).rows
-    return holdout_split(current_ratings(log, order="line_id"), test_pairs)
+    log, test_pairs = run.read(
+        Input("ratings", ratings, formats.RATINGS_CSV, numbered=True),
+        Input("tests", tests, formats.PAIRS_CSV),
+    )
+    return holdout_from_log(log.rows, test_pairs.rows, order="line_id")
 
 
-def _write(scored: DataFrame, path: str, header: str, options: FileOptions) -> None:
-    write_sorted_csv(scored.select(*PAIR, "prediction"), path, PAIR, header, options.single_file)
+def _publish(
+    scored: DataFrame, outputs: dict[str, DataFrame], header: str, options: FileOptions
+) -> dict[str, object]:
+    """Write the predictions that belong at each path, and return the errors of ``scored``."""
 
+    def write(path: str) -> None:
+        shown = outputs[path].select(*PAIR, "prediction")
+        write_sorted_csv(shown, path, PAIR, header, options.single_file)
 
-def _errors(scored: DataFrame) -> dict[str, object]:
-    return error_summary(scored).first().asDict()
+    steps = [error_summary(scored).first, *(partial(write, path) for path in outputs)]
+    return run_together(scored.sparkSession, steps)[0].asDict()
 
 
 def factor_predictions(
@@ -52,8 +62,7 @@ def factor_predictions(
     model = train_factors(holdout.train, settings)
     scored = predict_with_factors(holdout.train, holdout.tests, model)
     scored = materialize(scored.select(*PAIR, "basis", "prediction", "actual"))
-    _write(scored, output, HEADER, options)
-    return run.finish(scored, errors=_errors(scored))
+    return run.finish(scored, errors=_publish(scored, {output: scored}, HEADER, options))
 
 
 def user_based_predictions(
@@ -68,8 +77,7 @@ def user_based_predictions(
     holdout = _read_holdout(run, ratings, tests)
     scored = predict_user_based(holdout.train, holdout.tests)
     scored = materialize(scored.select(*PAIR, "prediction", "actual"))
-    _write(scored, output, HEADER, options)
-    return run.finish(scored, errors=_errors(scored))
+    return run.finish(scored, errors=_publish(scored, {output: scored}, HEADER, options))
 
 
 def item_based_predictions(
@@ -91,10 +99,10 @@ def item_based_predictions(
     holdout = _read_holdout(run, ratings, tests)
     model = item_model(holdout.train, measure, n_neighbors, wanted=holdout.tests)
     scored = predict_item_based(holdout.train, holdout.tests, model)
-    scored = materialize(
-        scored.select(*PAIR, "prediction", is_outlier().alias("is_outlier"), "actual")
+    scored, counts = materialize_and_measure(
+        scored.select(*PAIR, "prediction", is_outlier().alias("is_outlier"), "actual"),
+        n_outliers="count_if(is_outlier)",
     )
-    outliers = scored.where("is_outlier")
-    _write(scored, output, ITEM_BASED_HEADER, options)
-    _write(outliers, outlier_path, ITEM_BASED_HEADER, options)
-    return run.finish(scored, n_outliers=outliers.count(), errors=_errors(scored))
+    outputs = {output: scored, outlier_path: scored.where("is_outlier")}
+    errors = _publish(scored, outputs, ITEM_BASED_HEADER, options)
+    return run.finish(scored, n_outliers=counts.n_outliers, errors=errors)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
 
 _BATCH_ROWS = 10_000
+_ITEMSETS = pa.schema({"items": pa.list_(pa.int64()), "support": pa.int64()})
 
 
 def mine(
@@ -22,9 +26,15 @@ def mine(
     )
     while batch := list(islice(found, _BATCH_ROWS)):
         items, counts = zip(*batch)
-        yield pa.record_batch(
-            {"items": pa.array(items, pa.list_(pa.int64())), "support": pa.array(counts, pa.int64())}
-        )
+        yield pa.record_batch([list(items), list(counts)], schema=_ITEMSETS)
+
+
+def count_support(candidates: pa.Table, entries: pa.Table) -> pa.Table:
+    """``items, support``: how many baskets of the ``basket, item`` rows hold each candidate."""
+    holders = defaultdict(int, _bitsets(entries, 1))
+    itemsets = candidates["items"].to_pylist()
+    counts = [reduce(and_, (holders[item] for item in items)).bit_count() for items in itemsets]
+    return pa.table([itemsets, counts], schema=_ITEMSETS)
 
 
 def _bitsets(entries: pa.Table, support: int) -> list[tuple[int, int]]:

@@ -1,7 +1,8 @@
-"""Shortest paths from a bounded batch of roots through a component of bounded size (Brandes 2001).
+"""Shortest paths from a batch of roots through a component of bounded size (Brandes 2001).
 
 All roots of a batch advance together. A *state* is one vertex as seen from one root, numbered
-``root position * number of vertices + vertex position``.
+``root position * number of vertices + vertex position``. If edges have a ``src_weight`` and a
+``dst_weight``, each vertex counts that many times, both as a root and as the end of a path.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ import pyarrow as pa
 from reelmine.kernels.forests import number_vertices
 
 # Roots are taken so many at a time that their states stay in the processor's cache.
-_BATCH_STATES = 1 << 15
+_BATCH_STATES = 1 << 14
 
 
 class _Level(NamedTuple):
-    """The shortest-path links into one depth: their arc, child state and the parent's path count."""
+    """The shortest-path links into one depth: arc, child state, parent's path count and credit."""
 
     depth: int
     arc: np.ndarray
@@ -33,59 +34,82 @@ class _Arcs:
 
     def __init__(self, edges: pa.Table) -> None:
         self.vertices, src, dst = number_vertices(edges)
+        self.weight = np.ones(len(self.vertices))
+        if "src_weight" in edges.column_names:
+            self.weight[src] = edges["src_weight"].to_numpy()
+            self.weight[dst] = edges["dst_weight"].to_numpy()
         self.order = np.argsort(np.concatenate([src, dst]), kind="stable")
         self.tail = np.concatenate([src, dst])[self.order]
         self.head = np.concatenate([dst, src])[self.order]
-        self.degree = np.bincount(self.tail)
-        self.first = np.cumsum(self.degree) - self.degree
+        self._reverse = np.roll(np.argsort(self.order), len(src))[self.order]
+        self._shift = self.head - self.tail
+        self._degree = np.bincount(self.tail)
+        self._end = np.cumsum(self._degree)
 
     def batches(self, roots: pa.Table) -> list[np.ndarray]:
+        """The positions of the vertices in column ``root``, a few at a time."""
         positions = np.searchsorted(self.vertices, roots["root"].to_numpy())
         step = max(1, _BATCH_STATES // len(self.vertices))
         return [positions[start : start + step] for start in range(0, len(positions), step)]
 
     def levels(self, roots: np.ndarray, split: str) -> Iterator[_Level]:
         """Search outwards from the roots, then pass credit back, the deepest level first."""
-        n = len(self.vertices)
-        n_paths = np.zeros(len(roots) * n)
-        frontier = np.arange(len(roots)) * n + roots
-        n_paths[frontier] = 1.0
-        shift = self.head - self.tail
-        links = []
-        while len(frontier):
-            unseen = n_paths == 0
-            degree = self.degree[frontier % n]
-            arc = np.repeat(self.first[frontier % n] + degree - np.cumsum(degree), degree)
-            arc += np.arange(len(arc))
-            child = np.repeat(frontier, degree) + shift[arc]
-            onward = np.flatnonzero(unseen[child])
-            arc, child = arc[onward], child[onward]
-            parent = child - shift[arc]
-            np.add.at(n_paths, child, n_paths[parent])
-            links.append((arc, parent, child))
-            frontier = np.flatnonzero(unseen & (n_paths > 0))
-
+        n_paths, links = self._search(roots)
+        worth = np.outer(self.weight[roots], self.weight).ravel()
         received = np.zeros(len(n_paths))
-        for depth in range(len(links) - 1, 0, -1):
-            arc, parent, child = links[depth - 1]
+        for depth, (arc, parent, child) in reversed(list(enumerate(links, 1))):
             through = n_paths[parent]
             share = 1 / np.bincount(child)[child] if split == "equal" else through / n_paths[child]
             own, scale = (1 / depth, 2 * depth - 1) if split == "scaled" else (1, 1)
-            passed = share * (own + received[child])
+            passed = share * (own * worth[child] + received[child])
             np.add.at(received, parent, passed)
             yield _Level(depth, arc, child, through, passed * scale)
 
+    def _search(self, roots: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+        """Each state's number of shortest paths, and the ``arc, parent, child`` links by depth.
+
+        A step starts from the frontier or from the states not yet reached, whichever are fewer
+        (Beamer, Asanović and Patterson 2012).
+        """
+        n_paths = np.zeros(len(roots) * len(self.vertices))
+        frontier = np.arange(len(roots)) * len(self.vertices) + roots
+        n_paths[frontier] = 1.0
+        n_unseen, links = len(n_paths) - len(frontier), []
+        while len(frontier) and n_unseen:
+            unseen = n_paths == 0
+            if len(frontier) <= n_unseen:
+                arc, parent, child = self._steps(frontier, unseen)
+            else:
+                back, child, parent = self._steps(np.flatnonzero(unseen), ~unseen)
+                arc = self._reverse[back]
+            np.add.at(n_paths, child, n_paths[parent])
+            links.append((arc, parent, child))
+            frontier = np.flatnonzero(unseen & (n_paths > 0))
+            n_unseen -= len(frontier)
+        return n_paths, links
+
+    def _steps(self, states: np.ndarray, is_goal: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The arc, start and end of every step from one of the states to a goal."""
+        vertex = states % len(self.vertices)
+        degree = self._degree[vertex]
+        arc = np.repeat(self._end[vertex] - np.cumsum(degree), degree)
+        arc += np.arange(len(arc))
+        end = np.repeat(states, degree) + self._shift[arc]
+        arrives = np.flatnonzero(is_goal[end])
+        arc, end = arc[arrives], end[arrives]
+        return arc, end - self._shift[arc], end
+
 
 def path_links(roots: pa.Table, edges: pa.Table, split: str) -> pa.Table:
-    """``root, parent, child, depth, n_paths, credit`` of every link on the roots' shortest paths."""
+    """``root, parent, child, depth, n_paths, credit`` of each link on the roots' shortest paths."""
     arcs = _Arcs(edges)
     ids, no_ids = arcs.vertices, np.zeros(0, dtype=np.int64)
     pieces = [(no_ids, no_ids, no_ids, np.zeros(0, dtype=np.int32), np.zeros(0), np.zeros(0))]
     for batch in arcs.batches(roots):
         for level in arcs.levels(batch, split):
-            root, parent, child = batch[level.child // len(ids)], arcs.tail, arcs.head
+            root = batch[level.child // len(ids)]
+            ends = ids[root], ids[arcs.tail[level.arc]], ids[arcs.head[level.arc]]
             depth = np.full(len(root), level.depth, dtype=np.int32)
-            ends = ids[root], ids[parent[level.arc]], ids[child[level.arc]]
             pieces.append((*ends, depth, level.n_paths, level.credit))
     names = ["root", "parent", "child", "depth", "n_paths", "credit"]
     return pa.table([np.concatenate(column) for column in zip(*pieces)], names=names)

@@ -20,7 +20,7 @@ from reelmine.operators.graph import Graph
 from reelmine.operators.sweep import BIG_INTEGER, level_effects
 from reelmine.plans.joins import lookup
 from reelmine.plans.ranking import running_totals
-from reelmine.plans.scratch import materialize
+from reelmine.plans.scratch import materialize, row_count
 from reelmine.settings import parallelism
 
 LEVEL_DECIMALS = 6
@@ -99,10 +99,11 @@ def _gain(n_edges: str) -> str:
 
 
 def _level_gains(graph: Graph, scored: DataFrame) -> DataFrame:
+    gain = _gain(f"{row_count(graph.edges)}L")
     return materialize(
         level_effects(graph, scored)
         .groupBy("level")
-        .agg(F.expr("sum(n_merges) AS n_splits"), F.expr(f"{_gain(f'{scored.count()}L')} AS gain"))
+        .agg(F.expr("sum(n_merges) AS n_splits"), F.expr(f"{gain} AS gain"))
     )
 
 
@@ -155,18 +156,15 @@ def modularity_sweep(graph: Graph, scored: DataFrame) -> DataFrame:
 
     ``threshold`` is the highest level that gives the cut, and null for the uncut graph.
     """
-    degree_sum = f"CAST(2 * count(*) AS {BIG_INTEGER})"
-    uncut = (
-        scored.groupBy("component_id")
-        .agg(F.expr("count(*) AS n_edges"), F.expr(f"{degree_sum} * {degree_sum} AS square"))
-        .selectExpr("count(*) AS n_components", "sum(n_edges) AS n_edges", "sum(square) AS squares")
-        .where("n_components > 0")
-    )
+    degree_sum = f"CAST(2 * n_edges AS {BIG_INTEGER})"
+    uncut = graph.sizes.selectExpr(
+        "count(*) AS n_components", "sum(n_edges)", f"sum({degree_sum} * {degree_sum})"
+    ).where("n_components > 0")
     n_components, n_edges, squares = uncut.first() or (0, 1, 0)
     scale = 4 * n_edges**2
     cuts = _cuts(_level_gains(graph, scored))
-    rows = cuts.select("level", "total_splits", "total_gain").union(uncut.selectExpr("NULL", "0", "0"))
-    return rows.select(
+    rows = cuts.select("level", "total_splits", "total_gain")
+    return rows.union(uncut.selectExpr("NULL", "0", "0")).select(
         F.expr(f"total_splits + {n_components} AS n_communities"),
         F.col("level").alias("threshold"),
         rounded(f"double(total_gain + {scale - int(squares)}BD) / {scale}D").alias("modularity"),
@@ -179,9 +177,8 @@ def best_communities_per_component(graph: Graph, scored: DataFrame) -> DataFrame
 
     In one huge graph, modularity would leave all small components uncut.
     """
-    sizes = scored.groupBy("component_id").agg(F.expr("count(*) AS n_edges"))
     gains = (
-        lookup(level_effects(graph, scored), sizes, "component_id")
+        lookup(level_effects(graph, scored), graph.sizes, "component_id")
         .groupBy("component_id", "level")
         .agg(F.expr(f"{_gain('max(n_edges)')} AS gain"))
     )

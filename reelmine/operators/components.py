@@ -12,7 +12,7 @@ from reelmine.kernels.batches import chunks
 from reelmine.kernels.forests import smallest_connected
 from reelmine.operators.ratings import PAIR
 from reelmine.plans.joins import lookup
-from reelmine.plans.scratch import materialize
+from reelmine.plans.scratch import materialize, row_count
 from reelmine.settings import TASK_ROWS, parallelism
 
 
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
 def _contract(edges: DataFrame) -> DataFrame:
     ranges = both_directions(edges).repartitionByRange(parallelism(edges), "src", "dst")
     sightings = materialize(_local_roots(ranges.sortWithinPartitions("src")))
-    if sightings.count() <= TASK_ROWS.of(edges):
+    if row_count(sightings) <= TASK_ROWS.of(edges):
         return _local_roots(sightings.toDF("src", "dst").coalesce(1))
 
     lowest = sightings.groupBy("vertex").agg(F.expr("min(root) AS lowest"))
@@ -51,7 +51,7 @@ def _contract(edges: DataFrame) -> DataFrame:
         .selectExpr("root AS src", "lowest AS dst")
         .distinct()
     )
-    fits = links.count() <= TASK_ROWS.of(edges)
+    fits = row_count(links) <= TASK_ROWS.of(edges)
     merged = _local_roots(links.coalesce(1)) if fits else _contract(links)
     return lookup(lowest, merged.toDF("lowest", "root"), "lowest", "left").selectExpr(
         "vertex", "coalesce(root, lowest) AS root"

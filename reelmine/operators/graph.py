@@ -7,11 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.components import both_directions, connected_components
+from reelmine.operators.components import (
+    both_directions,
+    connected_components,
+    with_component_sizes,
+)
 from reelmine.operators.overlap import overlaps
 from reelmine.operators.similarity import as_entries
 from reelmine.plans.joins import lookup
-from reelmine.plans.scratch import materialize
+from reelmine.plans.scratch import materialize, materialize_and_measure
 from reelmine.settings import TASK_ROWS
 
 #: Users are linked by default if they rated this many of the same movies.
@@ -55,28 +59,63 @@ class Graph:
     vertices: DataFrame
     #: ``src, dst, component_id``.
     edges: DataFrame
-    #: ``component_id`` of the large components, or ``None`` if there are none.
-    large_components: DataFrame | None
+    #: ``component_id, n_edges``.
+    sizes: DataFrame
+    #: The number of edges in the largest component.
+    most_edges: int
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> Graph:
         """Find the components of distinct ``src < dst`` edges."""
         edges = materialize(edges.select("src", "dst"))
         vertices = materialize(connected_components(edges))
-        edges = materialize(lookup(edges, vertices.withColumnRenamed("vertex", "src"), "src"))
-        large = (
-            edges.groupBy("component_id")
-            .agg(F.expr("count(*) AS n_edges"))
-            .where(f"n_edges > {TASK_ROWS.of(edges)}")
-            .select("component_id")
+        return cls._of(vertices, lookup(edges, vertices.withColumnRenamed("vertex", "src"), "src"))
+
+    @classmethod
+    def _of(cls, vertices: DataFrame, edges: DataFrame) -> Graph:
+        edges = materialize(edges)
+        sizes, largest = materialize_and_measure(
+            edges.groupBy("component_id").agg(F.expr("count(*) AS n_edges")),
+            most_edges="coalesce(max(n_edges), 0)",
         )
-        return cls(vertices, edges, None if large.isEmpty() else materialize(large))
+        return cls(vertices, edges, sizes, largest.most_edges)
 
     def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """Rows with a ``component_id`` as those of small components and, if any, of large ones."""
-        if self.large_components is None:
+        task_rows = TASK_ROWS.of(rows)
+        if self.most_edges <= task_rows:
             return rows, None
+        large = self.sizes.where(F.col("n_edges") > task_rows).select("component_id")
         return (
-            lookup(rows, self.large_components, "component_id", "left_anti"),
-            lookup(rows, self.large_components, "component_id", "left_semi"),
+            lookup(rows, large, "component_id", "left_anti"),
+            lookup(rows, large, "component_id", "left_semi"),
+        )
+
+    def split_at_hubs(self) -> Graph:
+        """The same edges, with each component divided into the pieces that only its hub connects.
+
+        The *hub* is the vertex with the most edges. One user who rated everything ties all groups
+        into a giant component, but every path between two of them runs through that user. So each
+        piece gets a copy of the hub that stands for all vertices outside it, and can be searched
+        on its own (Sariyüce, Kaya, Saule and Çatalyürek 2017). ``src_weight`` and ``dst_weight``
+        say how many vertices each end of an edge stands for.
+        """
+        hubs = materialize(
+            degrees(self.edges)
+            .join(self.vertices, "vertex")
+            .groupBy("component_id")
+            .agg(F.expr("max_by(vertex, degree) AS hub"), F.expr("count(*) AS n_vertices"))
+        )
+        edges = lookup(self.edges, hubs, "component_id").drop("component_id")
+        # Each edge of a hub turns into a loop at its other end, so that no vertex is lost.
+        inner_src, inner_dst = "if(src = hub, dst, src)", "if(dst = hub, src, dst)"
+        without_hubs = edges.selectExpr(f"{inner_src} AS src", f"{inner_dst} AS dst")
+        members = with_component_sizes(connected_components(without_hubs))
+        weights = (
+            f"if({end} = hub, n_vertices - component_size, 1) AS {end}_weight"
+            for end in ("src", "dst")
         )
+        placed = lookup(edges.withColumn("vertex", F.expr(inner_src)), members, "vertex")
+        pieces = materialize(placed.selectExpr("src", "dst", "component_id", *weights))
+        vertices = pieces.selectExpr("stack(2, src, dst) AS vertex", "component_id").distinct()
+        return self._of(materialize(vertices), pieces)

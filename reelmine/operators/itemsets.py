@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.arrays import id_list
-from reelmine.kernels.itemsets import mine
-from reelmine.operators.baskets import basket_stats
+from reelmine.kernels.itemsets import count_support, mine
 from reelmine.operators.overlap import overlaps, shared_keys
-from reelmine.plans.joins import lookup, union_all
+from reelmine.plans.joins import apply_in_shards, lookup, union_all
 from reelmine.plans.ranking import top_per_group
-from reelmine.plans.scratch import materialize
+from reelmine.plans.scratch import (
+    materialize,
+    materialize_and_measure,
+    materialize_split,
+    row_count,
+)
 from reelmine.settings import TASK_ROWS, parallelism, require_positive
 
 _ITEMSETS = "items array<long>, support long"
@@ -28,6 +32,8 @@ _ITEMSETS = "items array<long>, support long"
 _TASK_ITEMS = 1000
 # Below this local support nearly every subset of every basket would become a candidate.
 _MIN_CHUNK_SUPPORT = 3
+# Given sets of up to this many items are held as arrays, so that equal ones are counted once.
+_LISTED_ITEMS = 256
 
 
 def frequent_items(baskets: DataFrame, support: int, strict: bool = False) -> DataFrame:
@@ -76,15 +82,15 @@ def frequent_itemsets(
         found.append(
             pairs.selectExpr(f"sort_array({prefix} || array(rare, other)) AS items", "support")
         )
-        fits = f"sum(support) <= {TASK_ROWS.of(baskets)} AND count(*) <= {_TASK_ITEMS} AS fits"
-        classes = (
+        small, large = materialize_split(
             pairs.groupBy("rare", *scope)
-            .agg(F.expr("count(*) AS n_items"), F.expr(fits))
-            .where("n_items >= 2")
+            .agg(F.expr("count(*) AS n_items"), F.expr("sum(support) AS n_entries"))
+            .where("n_items >= 2"),
+            f"n_entries <= {TASK_ROWS.of(baskets)} AND n_items <= {_TASK_ITEMS}",
         )
-        small, large = classes.where("fits"), classes.where("NOT fits")
-        found.append(_mine_classes(_project(entries, pairs, small, scope, prefix), support))
-        if large.isEmpty():
+        if row_count(small):
+            found.append(_mine_classes(_project(entries, pairs, small, scope, prefix), support))
+        if not row_count(large):
             return union_all(found)
         entries = materialize(_project(entries, pairs, large, scope, prefix))
         scope, prefix = ["prefix"], "prefix"
@@ -117,36 +123,42 @@ def partitioned_itemsets(baskets: DataFrame, support: int, chunks: int | None =
     """The result of ``frequent_itemsets`` in two passes (Savasere, Omiecinski and Navathe 1995).
 
     Baskets are hashed into chunks. A frequent set reaches its share of the support in at least one
-    of them, so the chunks' frequent sets are all the candidates, and these are then counted exactly.
-    This suits many small baskets over few items. If chunks would be too large for a task, or their
-    share of the support too low, ``frequent_itemsets`` does the work instead.
+    of them, so the first pass mines each chunk for candidates, and the second counts all candidates
+    in every chunk. This suits many small baskets over few items. If chunks would be too large for a
+    task, or their share of the support too low, ``frequent_itemsets`` does the work instead.
     """
-    entries = _frequent_entries(baskets, support)
-    kept = entries.selectExpr("key AS basket", "entity AS item")
-    stats = basket_stats(kept).first()
+    require_positive(support=support)
+    baskets = materialize(baskets)
+    items, totals = materialize_and_measure(
+        frequent_items(baskets, support), n_entries="coalesce(sum(support), 0)"
+    )
     task_rows = TASK_ROWS.of(baskets)
-    needed = max(1, math.ceil(stats.n_entries / task_rows))
+    needed = max(2, math.ceil(totals.n_entries / task_rows))
     chunks = min(max(chunks or parallelism(baskets), needed), support // _MIN_CHUNK_SUPPORT)
-    n_items = kept.select("item").distinct().count()
-    if chunks < max(needed, 2) or n_items > _TASK_ITEMS:
-        return frequent_itemsets(kept, support)
+    if chunks < needed or row_count(items) > _TASK_ITEMS:
+        return frequent_itemsets(baskets, support)
     chunk_support = math.ceil(support / chunks)
 
     def mine_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from mine(pa.Table.from_batches(list(batches)), chunk_support, [])
 
-    candidates = materialize(
-        kept.withColumn("chunk", F.expr(f"int(pmod(xxhash64(basket), {chunks}))"))
-        .repartitionById(chunks, "chunk")
-        .groupBy("chunk")
-        .applyInArrow(mine_chunk, _ITEMSETS)
-        .select("items")
-        .distinct()
-        .withColumn("set_id", F.monotonically_increasing_id())
+    # There are at most _TASK_ITEMS items, as checked above.
+    chunked = baskets.join(F.broadcast(items), "item", "left_semi").withColumn(
+        "chunk", F.expr(f"int(pmod(xxhash64(basket), {chunks}))")
     )
-    members = candidates.selectExpr("set_id", "explode(items) AS item")
-    counted = _count_support(entries, members).where(F.col("support") >= support)
-    return candidates.join(counted, "set_id").select("items", "support")
+    mined = chunked.repartitionById(chunks, "chunk").groupBy("chunk")
+    candidates = materialize(mined.applyInArrow(mine_chunk, _ITEMSETS).select("items").distinct())
+    counts = apply_in_shards(
+        candidates.withColumn("chunk", F.expr(f"explode(sequence(0, {chunks - 1}))")),
+        chunked,
+        ["chunk"],
+        work_id="items",
+        shard_rows=task_rows,
+        task=count_support,
+        schema=_ITEMSETS,
+    )
+    counted = counts.groupBy("items").agg(F.sum("support").alias("support"))
+    return counted.where(F.col("support") >= support)
 
 
 def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -154,46 +166,54 @@ def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
 
     Null and repeated items are ignored. A set that lies in no basket has support 0.
     """
-    entries = materialize(baskets).selectExpr("item AS entity", "basket AS key")
-    return _count_support(entries, candidates.select("set_id", "item").dropna().distinct())
-
-
-def _count_support(entries: DataFrame, members: DataFrame) -> DataFrame:
-    """Anchor each set on its two rarest items, and check the rest only in the baskets of both."""
-    counts = entries.groupBy(F.col("entity").alias("item")).agg(F.expr("count(*) AS n_baskets"))
-    members = materialize(lookup(members, counts, "item", "left").fillna({"n_baskets": 0}))
+    baskets = materialize(baskets)
+    members = candidates.select("set_id", "item").dropna().distinct()
+    item_counts = frequent_items(baskets, 1).withColumnRenamed("support", "n_baskets")
+    members = materialize(lookup(members, item_counts, "item", "left").fillna({"n_baskets": 0}))
     sizes = members.groupBy("set_id").agg(F.expr("int(count(*)) AS set_size"))
     sets = materialize(
-        top_per_group(members, ["set_id"], ["n_baskets", "item"], 2)
+        top_per_group(members, ["set_id"], ["n_baskets", "item"], _LISTED_ITEMS)
         .groupBy("set_id")
         .agg(
-            F.expr("max(if(rank = 1, item, NULL)) AS rare"),
-            F.expr("max(if(rank = 2, item, NULL)) AS other"),
+            F.expr("sort_array(collect_list(struct(rank, item))).item AS rarest"),
             F.expr("min(n_baskets) AS n_rare"),
         )
         .join(sizes, "set_id")
+        .withColumn("longer_set", F.expr(f"if(set_size > {_LISTED_ITEMS}, set_id, 0)"))
+    )
+    content = ["rarest", "set_size", "longer_set"]
+    distinct_sets = materialize(
+        sets.groupBy(*content, "n_rare").agg(F.min("set_id").alias("set_id"))
+    )
+    supports = distinct_sets.join(_count_holders(baskets, distinct_sets, members), "set_id")
+    return lookup(sets, supports.select(*content, "support"), content, "left").selectExpr(
+        "set_id", "set_size", "coalesce(support, 0) AS support"
+    )
+
+
+def _count_holders(baskets: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Anchor each set on its two rarest items, and check the rest only in the baskets of both."""
+    entries, anchor = baskets.selectExpr("item AS entity", "basket AS key"), ["rare", "other"]
+    sets = sets.selectExpr(
+        "set_id", "set_size", "n_rare", "rarest[0] AS rare", "get(rarest, 1) AS other"
     )
-    anchor = ["rare", "other"]
     anchored = materialize(shared_keys(sets.select(*anchor).dropna().distinct(), entries))
     pair_support = anchored.groupBy(*anchor).agg(F.expr("count(*) AS support"))
     rest = lookup(members, sets, "set_id").where("item != rare AND item != other")
     complete_baskets = (
-        lookup(rest, anchored, anchor)
-        .join(entries.selectExpr("entity AS item", "key"), ["item", "key"], "left_semi")
-        .groupBy("set_id", "set_size", "key")
+        lookup(rest, anchored.withColumnRenamed("key", "basket"), anchor)
+        .join(baskets, ["item", "basket"], "left_semi")
+        .groupBy("set_id", "set_size", "basket")
         .agg(F.expr("count(*) AS n_held"))
         .where("n_held = set_size - 2")
     )
-    supports = union_all(
+    return union_all(
         [
             sets.where("set_size = 1").selectExpr("set_id", "n_rare AS support"),
             lookup(sets.where("set_size = 2"), pair_support, anchor).select("set_id", "support"),
             complete_baskets.groupBy("set_id").agg(F.expr("count(*) AS support")),
         ]
     )
-    return sets.join(supports, "set_id", "left").selectExpr(
-        "set_id", "set_size", "coalesce(support, 0) AS support"
-    )
 
 
 def sampled_itemsets(
@@ -253,4 +273,6 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
 def flatten_itemsets(itemsets: DataFrame, name: str) -> DataFrame:
     """Replace ``items`` by a comma-separated list called ``name`` and its ``set_size``."""
     measures = [column for column in itemsets.columns if column != "items"]
-    return itemsets.select(id_list("items").alias(name), F.size("items").alias("set_size"), *measures)
+    return itemsets.select(
+        id_list("items").alias(name), F.size("items").alias("set_size"), *measures
+    )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelmine.plans.joins import lookup, tiled_pairs
 from reelmine.plans.ranking import top_per_group
-from reelmine.plans.scratch import materialize
+from reelmine.plans.scratch import materialize, materialize_and_measure, row_count
 from reelmine.settings import CROWDED_KEY_ROWS, require_positive
 
 #: The ``where`` condition for entries that were narrowed by ``around``.
@@ -50,13 +50,12 @@ def overlaps(
     the attributes of the two entities that discards pairs before they are shuffled.
     """
     require_positive(min_common=min_common)
-    key_sizes = None
-    if min_common > 1:
-        search = PrefixSearch(entries, min(min_common - 1, _MAX_SET_ASIDE), scope)
-        if not search.crowded.isEmpty():
-            return search.pairs(min_common, where)
-        key_sizes = search.crowded.limit(0).withColumnRenamed("crowd", "count")
-    # Here either every meeting is part of the result, or no key is crowded.
+    crowds, n_crowded_meetings = _crowded_keys(entries, scope)
+    if min_common > 1 and n_crowded_meetings > row_count(entries):
+        n_aside = min(min_common - 1, _MAX_SET_ASIDE)
+        return PrefixSearch(entries, n_aside, scope, crowds).pairs(min_common, where)
+    # Here either every meeting is part of the result, or the crowded keys add too few to matter.
+    key_sizes = crowds.withColumnRenamed("crowd", "group_size")
     meetings = tiled_pairs(entries, ["key", *scope], "entity", key_sizes).where(where)
     return _sum_by_pair(meetings, entries, scope).where(f"n_common >= {min_common}")
 
@@ -72,6 +71,17 @@ def around(entries: DataFrame, wanted: DataFrame) -> DataFrame:
     return materialize(lookup(flagged, keys, "key", "left_semi"))
 
 
+def _crowded_keys(entries: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, float]:
+    """The crowded keys with their number of entries as ``crowd``, and the pairs these would make."""
+    crowds, totals = materialize_and_measure(
+        entries.groupBy("key", *scope)
+        .agg(F.expr("count(*) AS crowd"))
+        .where(f"crowd > {CROWDED_KEY_ROWS.of(entries)}"),
+        n_meetings="coalesce(sum(crowd / 2 * (crowd - 1)), 0)",
+    )
+    return crowds, totals.n_meetings
+
+
 def _value_sums(entries: DataFrame) -> dict[str, str]:
     return _VALUE_SUMS if "value" in entries.columns else {}
 
@@ -97,15 +107,18 @@ class PrefixSearch:
     An entity carries them in numbered slots: ``key1, value1, key2, ...``, most crowded first.
     """
 
-    def __init__(self, entries: DataFrame, n_aside: int = 1, scope: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        entries: DataFrame,
+        n_aside: int = 1,
+        scope: Sequence[str] = (),
+        crowds: DataFrame | None = None,
+    ) -> None:
         self._entries, self._scope = entries, list(scope)
         self._slots = range(1, n_aside + 1)
         self._held = [name for name in ("key", "value") if name in entries.columns]
-        crowds = (
-            entries.groupBy("key", *scope)
-            .agg(F.expr("count(*) AS crowd"))
-            .where(f"crowd > {CROWDED_KEY_ROWS.of(entries)}")
-        )
+        if crowds is None:
+            crowds, _ = _crowded_keys(entries, scope)
         #: The entries of crowded keys, with the number of entries on that key as ``crowd``.
         self.crowded = materialize(lookup(entries, crowds, ["key", *scope]))
         popularity = [F.desc("crowd"), F.desc("key")]
@@ -116,7 +129,7 @@ class PrefixSearch:
     ) -> DataFrame:
         """Exact statistics, as in ``overlaps``, of the pairs that meet or are ``invited``.
 
-        Invited pairs are rows of ``entity_a < entity_b`` that share a crowded key; they may repeat.
+        Invited pairs are rows of ``entity_a < entity_b`` that share a crowded key. They may repeat.
         """
         meetings = self._meetings()
         if invited is not None:
@@ -158,7 +171,7 @@ class PrefixSearch:
             self.crowded.selectExpr(*key, "1 AS n")
             .union(self._aside.selectExpr(*key, "-1"))
             .groupBy(*key)
-            .agg(F.expr("sum(n) AS count"))
+            .agg(F.expr("sum(n) AS group_size"))
         )
         return tiled_pairs(slotted.where(is_kept), key, "entity", n_kept)
 
@@ -195,15 +208,16 @@ class PrefixSearch:
         )
 
 
-def rarer_first(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+def rarer_first(pairs: DataFrame, entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``rare`` and ``other``: each pair's two entities, the one with fewer entries first.
 
     Pairs with an entity that has no entry drop out.
     """
-    sizes = entries.groupBy("entity").count()
+    sizes = entries.groupBy(*scope, "entity").count()
     sized = pairs
     for side in "ab":
-        sized = lookup(sized, sizes.toDF(f"entity_{side}", f"_size_{side}"), f"entity_{side}")
+        named = sizes.toDF(*scope, f"entity_{side}", f"_size_{side}")
+        sized = lookup(sized, named, [f"entity_{side}", *scope])
     return sized.selectExpr(
         *pairs.columns,
         "if(_size_a <= _size_b, entity_a, entity_b) AS rare",

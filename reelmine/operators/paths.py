@@ -20,17 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.kernels.paths import path_links, summed_credits
-from reelmine.operators.components import both_directions
 from reelmine.operators.graph import Graph
 from reelmine.plans.joins import apply_in_shards, lookup, union_all
 from reelmine.plans.ranking import numbered, top_per_group
-from reelmine.plans.scratch import iterate, materialize
-from reelmine.settings import TASK_ROWS, parallelism, require_positive
+from reelmine.plans.scratch import iterate, materialize, row_count
+from reelmine.settings import HUB_SPLIT_EDGES, TASK_ROWS, parallelism, require_positive
 
 SPLITS = ("paths", "equal", "scaled")
 
 _LINKS = "root long, parent long, child long, depth int, n_paths double, credit double"
 _CREDITS = "component_id long, src long, dst long, to_src double, to_dst double"
+# A vertex as seen from one root.
+_STATE = ["component_id", "root", "child"]
 _ROOTS_PER_TASK = 256
 # Joins stream their rows, so a task can take this many times more than it could hold.
 _STREAMED_ROWS_FACTOR = 64
@@ -45,7 +46,10 @@ def shortest_path_dag(graph: Graph, roots: DataFrame | None = None) -> DataFrame
     reached = (
         _links(graph, roots, "paths")
         .groupBy("root", F.col("child").alias("vertex"), "depth")
-        .agg(F.expr("sum(n_paths) AS n_paths"), F.expr("sort_array(collect_list(parent)) AS parents"))
+        .agg(
+            F.expr("sum(n_paths) AS n_paths"),
+            F.expr("sort_array(collect_list(parent)) AS parents"),
+        )
     )
     return reached.union(roots.selectExpr("root", "root", "0", "1D", "array()"))
 
@@ -62,8 +66,11 @@ def edge_betweenness(graph: Graph, split: str = "paths") -> DataFrame:
     use the edge. With ``equal`` it is the credit that ``dst`` passes to ``src``, not halved. The
     two agree wherever shortest paths are unique.
     """
-    roots = graph.vertices.selectExpr("vertex AS root", "component_id")
-    return _betweenness_from(graph, roots, split)
+    if graph.most_edges <= HUB_SPLIT_EDGES.of(graph.edges):
+        return _betweenness_from(graph, graph.vertices, split)
+    pieces = graph.split_at_hubs()
+    scores = _betweenness_from(pieces, pieces.vertices, split)
+    return scores.drop("component_id").join(graph.edges, ["src", "dst"])
 
 
 def estimate_betweenness(graph: Graph, n_roots: int = 64, seed: int = 0) -> DataFrame:
@@ -74,7 +81,7 @@ def estimate_betweenness(graph: Graph, n_roots: int = 64, seed: int = 0) -> Data
     require_positive(n_roots=n_roots)
     shuffled = [F.xxhash64("vertex", F.lit(seed)), "vertex"]
     roots = top_per_group(graph.vertices, ["component_id"], shuffled, n_roots)
-    sampled = _betweenness_from(graph, roots.selectExpr("vertex AS root", "component_id"), "scaled")
+    sampled = _betweenness_from(graph, roots, "scaled")
     scales = graph.vertices.groupBy("component_id").agg(
         F.expr(f"greatest(count(*) / {n_roots}, 1D) AS scale")
     )
@@ -85,7 +92,7 @@ def estimate_betweenness(graph: Graph, n_roots: int = 64, seed: int = 0) -> Data
 
 def bridge_edges(graph: Graph, percent: float = 1, n_roots: int = 64) -> DataFrame:
     """``src, dst, estimate`` of the top ``percent`` of edges, rounded up, by estimated betweenness."""
-    count = math.ceil(graph.edges.count() * percent / 100)
+    count = math.ceil(row_count(graph.edges) * percent / 100)
     # Every edge is the one shortest path between its own ends.
     estimates = estimate_betweenness(graph, n_roots).selectExpr(
         "src", "dst", "greatest(betweenness, 1D) AS estimate"
@@ -129,12 +136,11 @@ def _links(graph: Graph, roots: DataFrame, split: str) -> DataFrame:
     links = _search_in_tasks(small_roots, small_edges, path_links, split, _LINKS)
     if large_edges is None:
         return links
-    arcs = materialize(both_directions(large_edges))
-    return union_all([links, *_search_by_joins(large_roots, arcs, split)])
+    return union_all([links, *_search_by_joins(large_roots, _arcs(large_edges), split)])
 
 
-def _betweenness_from(graph: Graph, roots: DataFrame, split: str) -> DataFrame:
-    small_roots, large_roots = graph.divide(roots)
+def _betweenness_from(graph: Graph, vertices: DataFrame, split: str) -> DataFrame:
+    small_roots, large_roots = graph.divide(vertices.selectExpr("vertex AS root", "component_id"))
     small_edges, large_edges = graph.divide(graph.edges)
     credits = _search_in_tasks(small_roots, small_edges, summed_credits, split, _CREDITS)
     if large_edges is not None:
@@ -149,10 +155,10 @@ def _betweenness_from(graph: Graph, roots: DataFrame, split: str) -> DataFrame:
 
 def _credits_by_joins(roots: DataFrame, edges: DataFrame, split: str) -> DataFrame:
     """A search keeps a row per root and edge, so the roots go in waves that bound its tables."""
-    arcs, roots = materialize(both_directions(edges)), materialize(roots)
+    arcs, roots = _arcs(edges), materialize(roots)
     most_roots = roots.groupBy("component_id").count().agg(F.max("count")).first()[0]
     wave_rows = parallelism(arcs) * TASK_ROWS.of(arcs) * _STREAMED_ROWS_FACTOR
-    n_waves = min(most_roots, math.ceil(most_roots * arcs.count() / wave_rows))
+    n_waves = min(most_roots, math.ceil(most_roots * row_count(arcs) / wave_rows))
 
     def add_wave(totals: DataFrame, wave: int) -> DataFrame:
         some_roots = roots.where(f"pmod(xxhash64(root), {n_waves}) = {wave}")
@@ -169,41 +175,58 @@ def _credits_by_joins(roots: DataFrame, edges: DataFrame, split: str) -> DataFra
         sums = "max(component_id) AS component_id", "sum(to_src) AS to_src", "sum(to_dst) AS to_dst"
         return union_all([totals, *credits]).groupBy("src", "dst").agg(*map(F.expr, sums))
 
-    return iterate(edges.selectExpr("*", "0D AS to_src", "0D AS to_dst"), add_wave, n_waves)
+    no_credit = edges.selectExpr("src", "dst", "component_id", "0D AS to_src", "0D AS to_dst")
+    return iterate(no_credit, add_wave, n_waves)
 
 
-def _search_by_joins(roots: DataFrame, arcs: DataFrame, split: str) -> list[DataFrame]:
-    """The links of each depth, from one join per depth outwards and one per depth back."""
-    arcs = arcs.selectExpr("src AS parent", "dst AS child")
-    state = ["root", "child"]
-    frontier = behind = roots.selectExpr("root", "root AS child", "1D AS n_paths")
-    levels = []
-    while True:
-        # In an undirected graph a step leads at most one level back.
-        seen = frontier.select(*state).union(behind.select(*state))
-        steps = lookup(frontier.withColumnRenamed("child", "parent"), arcs, "parent")
-        links = materialize(lookup(steps, seen, state, "left_anti"))
-        if links.isEmpty():
-            break
-        levels.append(links)
-        behind, frontier = frontier, links.groupBy(*state).agg(F.expr("sum(n_paths) AS n_paths"))
+def _arcs(edges: DataFrame) -> DataFrame:
+    """Both directions of every edge, with the number of vertices that each end stands for."""
+    if "src_weight" not in edges.columns:
+        edges = edges.selectExpr("*", "1L AS src_weight", "1L AS dst_weight")
+    both_ways = """stack(2, src, src_weight, dst, dst_weight, dst, dst_weight, src, src_weight)
+        AS (parent, parent_weight, child, child_weight)"""
+    return materialize(edges.selectExpr("component_id", both_ways))
 
+
+def _search_by_joins(roots: DataFrame, arcs: DataFrame, split: str) -> list[DataFrame]:
+    """The credited links of each depth, from one join per depth outwards and one per depth back."""
+    levels = _links_by_depth(roots, arcs)
     claim = "1D" if split == "equal" else "n_paths"
-    received = roots.limit(0).selectExpr("root", "root AS child", "0D AS received")
+    received = roots.limit(0).selectExpr("*", "root AS child", "0D AS received")
     credited = []
-    for depth in range(len(levels), 0, -1):
-        links = levels[depth - 1]
+    for depth, links in reversed(list(enumerate(levels, 1))):
         own, scale = (1 / depth, 2 * depth - 1) if split == "scaled" else (1, 1)
-        children = (
-            links.groupBy(*state).agg(F.expr(f"sum({claim}) AS claims")).join(received, state, "left")
-        )
+        claims = links.groupBy(*_STATE).agg(F.expr(f"sum({claim}) AS claims"))
+        held = f"{own}D * root_weight * child_weight + coalesce(received, 0)"
         passed = materialize(
-            lookup(links, children, state).selectExpr(
-                *links.columns, f"{claim} / claims * ({own}D + coalesce(received, 0)) AS passed"
+            lookup(links, claims.join(received, _STATE, "left"), _STATE).selectExpr(
+                *_STATE, "parent", "n_paths", f"{claim} / claims * ({held}) AS passed"
             )
         )
-        received = passed.groupBy("root", F.col("parent").alias("child")).agg(
+        received = passed.groupBy("component_id", "root", F.col("parent").alias("child")).agg(
             F.expr("sum(passed) AS received")
         )
-        credited.append(passed.selectExpr(*links.columns, f"{depth} depth", f"passed * {scale} credit"))
+        shown = f"{depth} AS depth", "n_paths", f"passed * {scale} AS credit"
+        credited.append(passed.selectExpr("root", "parent", "child", *shown))
     return credited
+
+
+def _links_by_depth(roots: DataFrame, arcs: DataFrame) -> list[DataFrame]:
+    """Breadth-first search from all roots at once. A link has its parent's ``n_paths``."""
+    frontier = behind = roots.selectExpr(
+        "*", "root AS child", "1D AS n_paths", "CAST(NULL AS LONG) AS root_weight"
+    )
+    levels = []
+    while True:
+        # In an undirected graph a step leads at most one level back.
+        seen = frontier.select(*_STATE).union(behind.select(*_STATE))
+        parents = frontier.withColumnRenamed("child", "parent")
+        steps = lookup(parents, arcs, ["component_id", "parent"]).withColumn(
+            "root_weight", F.coalesce("root_weight", "parent_weight")
+        )
+        links = materialize(lookup(steps.drop("parent_weight"), seen, _STATE, "left_anti"))
+        if not row_count(links):
+            return levels
+        levels.append(links)
+        behind = frontier
+        frontier = links.groupBy(*_STATE, "root_weight").agg(F.expr("sum(n_paths) AS n_paths"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.plans.joins import lookup
-from reelmine.plans.scratch import materialize_split
+from reelmine.plans.scratch import materialize_split, select_stored
 
 PAIR = ["user_id", "movie_id"]
 HAS_PAIR = "user_id IS NOT NULL AND movie_id IS NOT NULL"
@@ -66,9 +66,21 @@ class Holdout:
 
 
 def holdout_split(ratings: DataFrame, test_pairs: DataFrame) -> Holdout:
-    """Hold the test pairs out of ``ratings``, which has one row per pair, in a single join."""
-    marked = ratings.join(distinct_pairs(test_pairs).withColumn("held", F.lit(True)), PAIR, "full")
-    tests, train = materialize_split(
-        marked.selectExpr(*PAIR, "rating", "held IS NOT NULL AS held"), "held"
+    """Hold the test pairs out of ``ratings``, which has one row per pair."""
+    return holdout_from_log(ratings, test_pairs, order="0")
+
+
+def holdout_from_log(log: DataFrame, test_pairs: DataFrame, order: str = "rating_id") -> Holdout:
+    """Find the ``current_ratings`` of a log and hold the test pairs out, in a single shuffle."""
+    rated = log.where(IS_COMPLETE).selectExpr(*PAIR, "rating", f"{order} AS place", "false AS held")
+    asked = test_pairs.where(HAS_PAIR).selectExpr(*PAIR, "true AS held")
+    marked = (
+        rated.unionByName(asked, allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(F.expr("max_by(rating, place) AS rating"), F.expr("bool_or(held) AS held"))
+    )
+    tests, train = materialize_split(marked, "held")
+    return Holdout(
+        train=select_stored(train, *PAIR, "rating"),
+        tests=select_stored(tests, *PAIR, "rating AS actual"),
     )
-    return Holdout(train, tests.withColumnRenamed("rating", "actual"))

@@ -11,7 +11,7 @@ from reelmine.operators.predictors import ITEM_BASED_ESTIMATE
 from reelmine.operators.ratings import PAIR
 from reelmine.plans.joins import lookup, union_all
 from reelmine.plans.ranking import numbered, top_per_group
-from reelmine.plans.scratch import materialize, materialize_split
+from reelmine.plans.scratch import materialize, materialize_split, row_count
 from reelmine.settings import CROWDED_KEY_ROWS, require_positive
 
 _RANKING_DECIMALS = 6
@@ -29,15 +29,13 @@ def recommend_item_based(ratings: DataFrame, model: DataFrame, count: int = 5) -
     """
     require_positive(count=count)
     ratings, model = materialize(ratings), materialize(model)
-    hubs = model.groupBy("neighbor_id").agg(
-        F.expr(f"count(*) > {CROWDED_KEY_ROWS.of(model)} AS is_hub")
-    )
-    links = lookup(model.select("movie_id", "neighbor_id", "similarity"), hubs, "neighbor_id")
-    hub_links, plain_links = materialize_split(links, "is_hub")
+    following = model.groupBy("neighbor_id").agg(F.expr("count(*) AS n_followers"))
+    links = lookup(model.select("movie_id", "neighbor_id", "similarity"), following, "neighbor_id")
+    hub_links, plain_links = materialize_split(links, f"n_followers > {CROWDED_KEY_ROWS.of(model)}")
 
     voters = ratings.selectExpr("user_id", "movie_id AS neighbor_id", "rating")
     votes = lookup(voters, plain_links, "neighbor_id").select(*_VOTE)
-    if not hub_links.isEmpty():
+    if row_count(hub_links):
         votes = votes.unionByName(_hub_votes(voters, plain_links, hub_links, count))
     candidates = (
         votes.groupBy(*PAIR)
@@ -61,8 +59,9 @@ def _hub_votes(
     first followers by falling id, if one more is taken for each contested one.
     """
     voter = ["user_id", "neighbor_id"]
-    followers = hub_links.select("movie_id").distinct()
-    hub_voters = lookup(voters, hub_links.select("neighbor_id").distinct(), "neighbor_id", "left_semi")
+    followers = materialize(hub_links.select("movie_id").distinct())
+    hubs = hub_links.select("neighbor_id").distinct()
+    hub_voters = materialize(lookup(voters, hubs, "neighbor_id", "left_semi"))
     contested = union_all(
         rows.select(*PAIR)
         for rows in (

@@ -16,7 +16,7 @@ from reelmine.functions.numbers import rounded
 from reelmine.operators.overlap import overlaps
 from reelmine.operators.ratings import sides
 from reelmine.plans.joins import lookup
-from reelmine.plans.scratch import materialize
+from reelmine.plans.scratch import materialize, select_stored
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def as_entries(ratings: DataFrame, by: str, with_profiles: bool = False) -> Data
         columns.append("rating AS value")
         profile += ["sum(value) AS total", "sum(value * value) AS squares"]
     if not with_profiles:
-        return materialize(ratings).selectExpr(*columns)
+        return select_stored(materialize(ratings), *columns)
     entries = ratings.selectExpr(*columns)
     profiles = entries.groupBy("entity").agg(*map(F.expr, profile))
     return materialize(lookup(entries, profiles, "entity"))

@@ -16,12 +16,11 @@ _MAX_THREADS = 8
 
 
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
-    """Call the steps in threads, so that one fills the cores that another's short stages leave idle.
+    """Call the steps in threads, so that each fills the cores that the others leave idle.
 
     The threads inherit the caller's job group, scheduler pool and scratch scope.
     """
-    with ThreadPoolExecutor(min(len(steps), _MAX_THREADS)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]

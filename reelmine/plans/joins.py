@@ -47,13 +47,16 @@ def tiled_pairs(
     its own, so no task sees more than two blocks of it at a time. The result has the ``group``
     columns and all others twice, suffixed ``_a`` and ``_b``, with ``member`` rising from a to b.
 
-    A caller who knows the ``count`` of the large groups can pass it as ``sizes``.
+    A caller who knows the ``group_size`` of the large groups can pass it as ``sizes``.
     """
-    side = TILE_SIDE.of(members)
-    is_large = f"count > {side}"
+    block_rows = TILE_SIDE.of(members)
+    is_large = f"group_size > {block_rows}"
     if sizes is None:
-        sizes = materialize(members.groupBy(*group).count().where(is_large))
-    n_blocks = sizes.where(is_large).selectExpr(*group, f"int(ceil(count / {side})) AS _blocks")
+        counted = members.groupBy(*group).agg(F.expr("count(*) AS group_size"))
+        sizes = materialize(counted.where(is_large))
+    n_blocks = sizes.where(is_large).selectExpr(
+        *group, f"int(ceil(group_size / {block_rows})) AS _blocks"
+    )
     tile = [*group, "_low", "_high"]
     own = [name for name in members.columns if name not in group] + ["_block"]
     placed = (
@@ -63,7 +66,9 @@ def tiled_pairs(
             f"int(pmod(xxhash64({member}), coalesce(_blocks, 1))) AS _block",
             "explode(sequence(0, coalesce(_blocks, 1) - 1)) AS _other",
         )
-        .selectExpr(*group, *own, "least(_block, _other) _low", "greatest(_block, _other) _high")
+        .selectExpr(
+            *group, *own, "least(_block, _other) AS _low", "greatest(_block, _other) AS _high"
+        )
         .repartition(parallelism(members), *tile)
     )
     left, right = (

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmine.plans.scratch import materialize
+from reelmine.plans.scratch import materialize_and_measure
 
 Order = Sequence[Column | str]
 
@@ -21,27 +21,29 @@ def running_totals(
     rows, and then adds what its group has in earlier ranges. ``order`` must leave no ties, and
     ``group`` columns must not be null.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    ranged, span = materialize_and_measure(
+        rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()),
+        has_several_ranges="min(_range) < max(_range)",
     )
     piece = [*group, "_range"]
+    sums = {name: F.expr(f"sum({amount})") for name, amount in amounts.items()}
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = ranged.withColumns({name: total.over(so_far) for name, total in sums.items()})
+    if not span.has_several_ranges:
+        return totals.drop("_range")
+
     earlier = (
         Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     )
     # Only the first group of a range can have begun earlier, so at most one row per range is left.
     carried = (
         ranged.groupBy(*piece)
-        .agg(*(F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()))
+        .agg(*(total.alias(name) for name, total in sums.items()))
         .select(*piece, *(F.sum(name).over(earlier).alias(f"_{name}") for name in amounts))
         .dropna("all", subset=[f"_{name}" for name in amounts])
     )
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranged.withColumns(
-            {name: F.expr(f"sum({amount})").over(so_far) for name, amount in amounts.items()}
-        )
-        .join(F.broadcast(carried), piece, "left")
-        .selectExpr(*rows.columns, *(f"{name} + coalesce(_{name}, 0) {name}" for name in amounts))
+    return totals.join(F.broadcast(carried), piece, "left").selectExpr(
+        *rows.columns, *(f"{name} + coalesce(_{name}, 0) AS {name}" for name in amounts)
     )
 
 

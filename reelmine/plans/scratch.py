@@ -2,7 +2,8 @@
 
 A result that is read twice, or that feeds the next pass of a loop, is written as Parquet and read
 back. That cuts the lineage, survives the loss of any executor, and gives the optimiser the true
-size of the table when it chooses between a broadcast and a shuffle.
+size of the table when it chooses between a broadcast and a shuffle. Rows are counted on their way
+to disk, so deciding what to do next takes no further pass over them.
 """
 
 from __future__ import annotations
@@ -11,16 +12,21 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from queue import Empty, SimpleQueue
+from threading import Thread
 from uuid import uuid4
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from reelmine.sources.files import OwnFolder
 
-_own_folders: dict[str, OwnFolder] = {}
+_OBSERVATION_TIMEOUT_SECONDS = 5
+
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
-_plain_scans: WeakSet[DataFrame] = WeakSet()
+_stored_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,10 +45,12 @@ def _current_folder(spark: SparkSession) -> str:
     if scope := _open_scope.get():
         return scope
     shared = shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = OwnFolder(spark, shared)
-        _own_folders[shared].remove_on_exit()
-    return _own_folders[shared].path
+    application = spark.sparkContext.applicationId, shared
+    if application not in _application_folders:
+        folder = OwnFolder(spark, shared)
+        folder.remove_on_exit()
+        _application_folders[application] = folder
+    return _application_folders[application].path
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -64,29 +72,46 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` to a new Parquet table at ``path`` and return that table."""
-    frame.write.parquet(path)
-    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    _plain_scans.add(table)
-    return table
+    return _store_and_measure(frame, path, {})[0]
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a scratch table. Doing so again costs nothing."""
-    if frame in _plain_scans:
+    if frame in _stored_row_counts:
         return frame
     return store(frame, scratch_path(frame.sparkSession, "table"))
 
 
-def materialize_split(frame: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
-    """Compute ``frame`` once and divide it into the rows where column ``flag`` is true or false."""
-    table = materialize(frame)
-    sides = table.where(flag).drop(flag), table.where(f"NOT {flag}").drop(flag)
-    _plain_scans.update(sides)
-    return sides
+def materialize_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
+    """A scratch table, and a row of ``n_rows`` and the given SQL aggregates over it."""
+    return _store_and_measure(frame, scratch_path(frame.sparkSession, "table"), aggregates)
+
+
+def materialize_split(frame: DataFrame, condition: str) -> tuple[DataFrame, DataFrame]:
+    """Compute ``frame`` once; return the rows that meet a SQL condition, and all the others."""
+    table, counts = materialize_and_measure(
+        frame.selectExpr("*", f"({condition}) IS TRUE AS _meets"), n_meeting="count_if(_meets)"
+    )
+    meeting, others = (table.where(side).drop("_meets") for side in ("_meets", "NOT _meets"))
+    _stored_row_counts[meeting] = counts.n_meeting
+    _stored_row_counts[others] = counts.n_rows - counts.n_meeting
+    return meeting, others
+
+
+def select_stored(table: DataFrame, *columns: str) -> DataFrame:
+    """Pick or rename columns of a stored table. The result counts as stored too."""
+    view = table.selectExpr(*columns)
+    _stored_row_counts[view] = _stored_row_counts[table]
+    return view
+
+
+def row_count(frame: DataFrame) -> int:
+    """The number of rows, which for a stored table is known without reading it."""
+    return _stored_row_counts[frame] if frame in _stored_row_counts else frame.count()
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], times: int) -> DataFrame:
-    """Replace ``state`` by ``step(state, pass number)`` repeatedly, keeping only the last on disk."""
+    """Replace ``state`` by ``step(state, pass number)`` repeatedly; only the last stays on disk."""
     spark, previous = state.sparkSession, None
     for number in range(times):
         folder = OwnFolder(spark, _current_folder(spark))
@@ -96,3 +121,26 @@ def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], times
             previous.remove()
         previous = folder
     return state
+
+
+def _store_and_measure(
+    frame: DataFrame, path: str, aggregates: dict[str, str]
+) -> tuple[DataFrame, Row]:
+    named = {"n_rows": "count(*)", **aggregates}
+    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in named.items()]
+    observation = Observation()
+    frame.observe(observation, *measures).write.parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    values = _wait_for(observation) or table.agg(*measures).first()
+    _stored_row_counts[table] = values.n_rows
+    return table, values
+
+
+def _wait_for(observation: Observation) -> Row | None:
+    """Observed values arrive as an event, which a busy cluster may drop, so the wait is limited."""
+    arrived: SimpleQueue[dict[str, object]] = SimpleQueue()
+    Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
+    try:
+        return Row(**arrived.get(timeout=_OBSERVATION_TIMEOUT_SECONDS))
+    except Empty:
+        return None

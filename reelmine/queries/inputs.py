@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmine.operators.ratings import Holdout, current_ratings, distinct_pairs, holdout_split
+from reelmine.operators.ratings import Holdout, current_ratings, distinct_pairs, holdout_from_log
 from reelmine.plans.scratch import scratch_path
 from reelmine.sources.tables import read_table
 
@@ -36,7 +36,8 @@ CURRENT_CTE = """latest AS (
 
 def read_holdout(spark: SparkSession, sf_dir: str) -> Holdout:
     """The current ratings with the ``test_pairs`` held out."""
-    return holdout_split(read_current(spark, sf_dir), read_table(spark, sf_dir, "test_pairs"))
+    log, test_pairs = (read_table(spark, sf_dir, name) for name in ("ratings", "test_pairs"))
+    return holdout_from_log(log, test_pairs)
 
 
 def _split_ctes(test_pairs: str) -> str:

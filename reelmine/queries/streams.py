@@ -9,7 +9,7 @@ from reelmine.queries.inputs import CURRENT_CTE, PAIRS_CTE, output_path, read_cu
 from reelmine.queries.itemsets import FREQUENT_PAIRS_CTE
 from reelmine.queries.predictions import ITEM_BASED_CTES
 from reelmine.queries.summaries import DESCRIBED_CTE
-from reelmine.sources.tables import read_table
+from reelmine.sources.tables import read_table, table_path
 from reelmine.streaming.current import CurrentRatings
 from reelmine.streaming.means import MonthlyGenresMeans, MovieGenderMeans, UserMeans
 from reelmine.streaming.models import PredictionService
@@ -20,11 +20,8 @@ def current_ratings_upsert(
     spark: SparkSession, sf_dir: str, batches: int = 3, output: str | None = None
 ) -> DataFrame:
     """Merge the whole log, batch by batch, into a stored table of one rating per user and movie."""
-    log = read_table(spark, sf_dir, "ratings")
-    table = CurrentRatings(spark, output_path(spark, output))
-    for batch in range(batches):
-        table.upsert(log.where(f"pmod(xxhash64(rating_id), {batches}) = {batch}"))
-    return table.result()
+    job = CurrentRatings(spark, output_path(spark, output))
+    return job.replay(table_path(sf_dir, "ratings"), batches)
 
 
 CURRENT_RATINGS_UPSERT_SQL = """
@@ -36,7 +33,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rating_id DES
 def stream_user_means(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Keep each user's mean up to date as new ratings replace old ones."""
     job = UserMeans(spark, output_path(spark, output))
-    return job.replay(read_table(spark, sf_dir, "ratings"))
+    return job.replay(table_path(sf_dir, "ratings"))
 
 
 STREAM_USER_MEANS_SQL = f"""
@@ -50,7 +47,7 @@ def stream_movie_gender_means(
 ) -> DataFrame:
     """Keep the mean rating per movie and gender up to date as ratings arrive."""
     job = MovieGenderMeans(spark, output_path(spark, output), read_table(spark, sf_dir, "viewers"))
-    return job.replay(read_table(spark, sf_dir, "ratings"))
+    return job.replay(table_path(sf_dir, "ratings"))
 
 
 STREAM_MOVIE_GENDER_MEANS_SQL = """
@@ -65,7 +62,7 @@ def stream_monthly_genres_means(
     """Follow mean ratings per month, genres value and gender, despite late and repeated rows."""
     users, movies = (read_table(spark, sf_dir, name) for name in ("viewers", "movies"))
     job = MonthlyGenresMeans(spark, output_path(spark, output), users, movies)
-    return job.replay(read_table(spark, sf_dir, "ratings"))
+    return job.replay(table_path(sf_dir, "ratings"))
 
 
 STREAM_MONTHLY_GENRES_MEANS_SQL = f"""
@@ -80,7 +77,7 @@ def stream_frequent_movie_pairs(
 ) -> DataFrame:
     """Keep the frequent movie pairs up to date as users' baskets grow."""
     job = FrequentMoviePairs(spark, output_path(spark, output), support)
-    return job.replay(read_table(spark, sf_dir, "ratings"))
+    return job.replay(table_path(sf_dir, "ratings"))
 
 
 STREAM_FREQUENT_MOVIE_PAIRS_SQL = (
@@ -91,7 +88,7 @@ STREAM_FREQUENT_MOVIE_PAIRS_SQL = (
 def stream_corating_edges(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Grow the co-rating graph, adding an edge when two users reach three common movies."""
     job = CoratingEdges(spark, output_path(spark, output))
-    return job.replay(read_table(spark, sf_dir, "ratings"))
+    return job.replay(table_path(sf_dir, "ratings"))
 
 
 STREAM_CORATING_EDGES_SQL = f"SELECT src, dst FROM ({CORATING_GRAPH_SQL})"
@@ -103,7 +100,7 @@ def stream_prediction_requests(
     """Answer a stream of requested pairs from an item-based model stored beforehand."""
     service = PredictionService(spark, output_path(spark, output))
     service.build(read_current(spark, sf_dir))
-    return service.replay(read_table(spark, sf_dir, "test_pairs"))
+    return service.replay(table_path(sf_dir, "test_pairs"))
 
 
 STREAM_PREDICTION_REQUESTS_SQL = f"""

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
 class Kind:
-    """What a field must look like in full, and the Spark type it is read as."""
+    """What a field must look like in full, and the Spark type it is read as.
+
+    In the pattern, ``<any>`` stands for a character at which no separator begins.
+    """
 
     pattern: str
     sql_type: str
 
 
 ID = Kind(" *[0-9]{1,18} *", "long")
-NUMBER = Kind(" *-?[0-9]{1,9}([.][0-9]+)? *", "double")
-TEXT = Kind("(?s).+", "string")
-ANYTHING = Kind("(?s).*", "string")
+NUMBER = Kind(" *-?[0-9]{1,9}(?:[.][0-9]+)? *", "double")
+TEXT = Kind("<any>++", "string")
+ANYTHING = Kind("<any>*+", "string")
 
 #: A line that does not parse and holds this word, in any ASCII case, is a header.
 HEADER_WORD = "userid"
@@ -31,6 +35,14 @@ class LineFormat:
     has_headers: bool = False
     allows_more_fields: bool = True
 
+    @property
+    def pattern(self) -> str:
+        """A Java regular expression that matches exactly the well-formed lines."""
+        separator = re.escape(self.separator)
+        needed = separator.join(kind.pattern for kind in self.fields.values())
+        end = rf"(?:{separator}|\z)" if self.allows_more_fields else r"\z"
+        return r"(?s)\A" + needed.replace("<any>", f"(?:(?!{separator}).)") + end
+
 
 _PAIR = {"user_id": ID, "movie_id": ID}
 _RATING = {**_PAIR, "rating": NUMBER}

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.plans.ranking import running_totals
-from reelmine.plans.scratch import materialize
+from reelmine.plans.scratch import materialize, materialize_and_measure
 from reelmine.sources.formats import HEADER_WORD, LineFormat
 
 STATUSES = ("ok", "empty", "header", "malformed")
@@ -65,30 +65,40 @@ def read_lines(
     return raw.join(shifts, block).selectExpr("position + shift AS line_id", "line")
 
 
+def read_rows(
+    spark: SparkSession,
+    path: str,
+    line_format: LineFormat,
+    strict: bool = False,
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """The well-formed lines of a text file, folder or glob, as ``line_id`` and typed fields."""
+    return parse_lines(read_lines(spark, path, encoding), line_format, strict).rows
+
+
 def classify_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """Add a ``status`` from ``STATUSES`` and the format's fields, which are null unless 'ok'."""
-    fields = line_format.fields
-    checks = [
-        f"get(_parts, {position}) RLIKE r'\\A{kind.pattern}\\z'"
-        for position, kind in enumerate(fields.values())
-    ]
-    if not line_format.allows_more_fields:
-        checks.append(f"size(_parts) = {len(fields)}")
-    status = f"""CASE
-        WHEN {" AND ".join(checks)} THEN 'ok'
-        WHEN line = '' THEN 'empty'
-        WHEN {line_format.has_headers} AND line RLIKE '(?i){HEADER_WORD}' THEN 'header'
-        ELSE 'malformed' END AS status"""
-    values = (
-        f"if(status = 'ok', try_cast(get(_parts, {position}) AS {kind.sql_type}), NULL) AS {name}"
-        for position, (name, kind) in enumerate(fields.items())
-    )
-    parts = F.split("line", re.escape(line_format.separator), len(fields) + 1)
-    return (
-        lines.withColumn("_parts", parts)
-        .selectExpr("*", status)
-        .selectExpr(*lines.columns, "status", *values)
-    )
+    line = F.col("line")
+    status = F.when(line.rlike(line_format.pattern), "ok").when(line == "", "empty")
+    if line_format.has_headers:
+        status = status.when(line.rlike(f"(?i){HEADER_WORD}"), "header")
+    classified = lines.withColumn("status", status.otherwise("malformed"))
+    return classified.select("*", *_field_values(line_format))
+
+
+def _field_values(line_format: LineFormat) -> Iterator[Column]:
+    """Leading numbers are cut out by position, which is twice as fast as splitting the line.
+
+    That would miscount next to a text, which may begin with part of a separator, as in ``a:::b``.
+    """
+    separator, only_numbers = line_format.separator, True
+    for position, (name, kind) in enumerate(line_format.fields.items(), 1):
+        only_numbers &= kind.sql_type != "string"
+        if only_numbers:
+            text = F.substring_index(F.substring_index("line", separator, position), separator, -1)
+        else:
+            text = F.split_part("line", F.lit(separator), F.lit(position))
+        yield F.when(F.expr("status = 'ok'"), text.try_cast(kind.sql_type)).alias(name)
 
 
 def parse_lines(lines: DataFrame, line_format: LineFormat, strict: bool = False) -> ParsedFile:
@@ -96,13 +106,12 @@ def parse_lines(lines: DataFrame, line_format: LineFormat, strict: bool = False)
 
     With ``strict``, a malformed line raises ``MalformedInputError``.
     """
-    table = materialize(
-        classify_lines(lines, line_format).withColumn(
-            "line", F.expr("if(status = 'malformed', line, NULL)")
-        )
+    kept_text = F.expr("if(status = 'malformed', line, NULL)")
+    table, counts = materialize_and_measure(
+        classify_lines(lines, line_format).withColumn("line", kept_text),
+        **{status: f"count_if(status = '{status}')" for status in STATUSES},
     )
-    counts = table.selectExpr(*(f"count_if(status = '{name}') AS {name}" for name in STATUSES))
-    parsed = ParsedFile(table, counts.first().asDict())
+    parsed = ParsedFile(table, {status: counts[status] for status in STATUSES})
     if strict and parsed.counts["malformed"]:
         first = parsed.malformed.orderBy("line_id").first()
         raise MalformedInputError(

@@ -31,9 +31,14 @@ LINE_TABLES = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies: one Parquet file, or a folder of them."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares a job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_file_lines(spark: SparkSession, folder: str, file_name: str) -> DataFrame:

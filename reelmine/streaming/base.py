@@ -11,12 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmine.plans.scratch import scratch_path, scratch_scope
-from reelmine.settings import parallelism, require_positive
+from reelmine.settings import require_positive
 from reelmine.sources import files
 from reelmine.sources.batch_table import BatchTable
 from reelmine.sources.tables import SCHEMAS
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_FILES_PER_BATCH = 4
+
+# State that grows with the log belongs on disk, and each batch should save only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -69,13 +78,23 @@ class StreamJob(ABC):
         self.start(inbox, files_per_batch).awaitTermination()
         return self.result()
 
-    def replay(self, history: DataFrame, batches: int = 3) -> DataFrame:
-        """Run a new job over a stored log, delivered unchanged in a number of batches."""
+    def replay(self, history: str, batches: int = 3) -> DataFrame:
+        """Run a new job over a stored Parquet log, in at least this many batches if rows allow.
+
+        The log's own files are the arrivals. Only a log with too few is first copied into more.
+        """
         require_positive(batches=batches)
-        inbox = scratch_path(self.spark, "inbox")
-        history.repartition(batches * parallelism(history)).write.parquet(inbox)
-        n_files = sum(name.startswith("part-") for name in files.list_names(self.spark, inbox))
-        return self.catch_up(inbox, math.ceil(n_files / batches))
+        reader = self.spark.read.schema(self.input_schema)
+        log = reader.parquet(history)
+        if len(log.inputFiles()) <= batches:
+            history = scratch_path(self.spark, "inbox")
+            file_rows = math.ceil(log.count() / (batches * _FILES_PER_BATCH))
+            log.write.option("maxRecordsPerFile", file_rows).parquet(history)
+        n_files = len(reader.parquet(history).inputFiles())
+        files_per_batch = math.ceil(n_files / batches)
+        if files_per_batch * (batches - 1) >= n_files:
+            files_per_batch -= 1
+        return self.catch_up(history, max(1, files_per_batch))
 
     def _apply_and_tidy(self, batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(self.spark):
@@ -89,10 +108,12 @@ class StreamJob(ABC):
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB if it would be on the heap."""
-    configured = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, configured.replace("HDFSBackedStateStore", "RocksDBStateStore"))
+    """Streams started in this block get each of the ``_STATE_SETTINGS`` that is not set already."""
+    missing = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, _STATE_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.set(_STATE_STORE, configured)
+        for key in missing:
+            spark.conf.unset(key)
