@@ -6,17 +6,20 @@ import argparse
 import inspect
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass
 from typing import get_type_hints
 
-from reelmine.jobs import clustering, graphs, itemsets, loading, means, predictions
+from reelmine.jobs import clustering, graphs, itemsets, loading, means, predictions, tables
+from reelmine.jobs.common import JobResult
 from reelmine.operators.paths import SPLITS
 from reelmine.operators.similarity import MEASURES
+from reelmine.queries.catalog import all_queries
 from reelmine.session import get_session
-from reelmine.sources.lines import MalformedInputError
 
-COMMANDS = {
+Job = Callable[..., JobResult]
+
+COMMANDS: dict[str, Job] = {
     "load-ratings": loading.load_ratings,
     "load-users": loading.load_users,
     "load-movies": loading.load_movies,
@@ -33,57 +36,92 @@ COMMANDS = {
     "betweenness": graphs.betweenness,
     "communities": graphs.communities,
     "betweenness-and-communities": graphs.betweenness_and_communities,
+    "query": tables.run_query,
+    "follow": tables.follow_inbox,
 }
 
 _CHOICES = {
-    "case": sorted(itemsets.CASES),
     "baskets_by": ["user", "movie"],
+    "case": sorted(itemsets.CASES),
     "measure": list(MEASURES),
+    "query": sorted(all_queries()),
     "split": list(SPLITS),
+    "stream": list(tables.STREAMS),
+}
+
+_HELP = {
+    "dimensions": "numbers on each line before the label",
+    "encoding": "character set of the inputs",
+    "interval": "time between batches, such as '1 minute'",
+    "iterations": "passes of alternating least squares",
+    "k": "number of clusters",
+    "max_percent": "lower the support to this share of the baskets; 0 never does",
+    "min_common": "movies that two users must share to be linked",
+    "n_neighbors": "nearest movies kept for each movie",
+    "rank": "factors per user and per movie",
+    "regularisation": "penalty on the factors, per rating",
+    "seed": "seed of the starting factors",
+    "single_file": "write one plain file instead of a folder of parts",
+    "strict": "fail on a malformed line instead of skipping it",
+    "support": "number of baskets that makes a set frequent",
+    "tables": "folder of <name>.parquet tables",
 }
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
+def _add_argument(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+    choices = _CHOICES.get(name)
+    about = f"one of {', '.join(map(str, choices))}" if choices else _HELP.get(name, "path")
     flag = "--" + name.replace("_", "-")
-    if isinstance(default, bool):
-        parser.add_argument(flag, action="store_true")
+    if default is inspect.Parameter.empty:
+        parser.add_argument(name, type=kind, choices=choices, metavar=name, help=about)
+    elif kind is bool:
+        parser.add_argument(flag, action="store_true", help=about)
     else:
-        kind, choices = type(default), _CHOICES.get(name)
-        parser.add_argument(flag, type=kind, default=default, choices=choices, help="%(default)s")
+        about += " (default: %(default)r)"
+        parser.add_argument(flag, type=kind, default=default, choices=choices, help=about)
+
+
+def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
+    """Required parameters become positional arguments; the others, and settings, become options."""
+    hints = get_type_hints(job)
+    _, *parameters = inspect.signature(job).parameters.values()
+    for parameter in parameters:
+        if is_dataclass(parameter.default):
+            for field in fields(parameter.default):
+                _add_argument(parser, field.name, type(field.default), field.default)
+        else:
+            kind = hints[parameter.name] if hints[parameter.name] in (int, float, bool) else str
+            _add_argument(parser, parameter.name, kind, parameter.default)
+
+
+def _gather_settings(job: Job, arguments: dict[str, object]) -> None:
+    """Put the options that belong to a settings object, such as ``FileOptions``, back into one."""
+    for parameter in inspect.signature(job).parameters.values():
+        if is_dataclass(parameter.default):
+            values = {field.name: arguments.pop(field.name) for field in fields(parameter.default)}
+            arguments[parameter.name] = type(parameter.default)(**values)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A job's required parameters become positional arguments, and all others options."""
+    """One command per job, described by the job's docstring and signature."""
     parser = argparse.ArgumentParser(prog="reelmine", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
-        _, *parameters = inspect.signature(job).parameters.values()
-        for parameter in parameters:
-            if parameter.default is parameter.empty:
-                kind = int if get_type_hints(job)[parameter.name] is int else str
-                command.add_argument(parameter.name, type=kind, choices=_CHOICES.get(parameter.name))
-            elif is_dataclass(parameter.default):
-                for field in fields(parameter.default):
-                    _add_option(command, field.name, field.default)
-            else:
-                _add_option(command, parameter.name, parameter.default)
+        about = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        _add_job_arguments(command, job)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Return 0 on success, and 1 if an output exists or strict reading fails."""
+    """Return 0 on success, and 1 for an existing output, a bad value or a strict-mode failure."""
     arguments = vars(build_parser().parse_args(argv))
     name = arguments.pop("command")
     job = COMMANDS[name]
-    for parameter in inspect.signature(job).parameters.values():
-        if is_dataclass(parameter.default):
-            values = {field.name: arguments.pop(field.name) for field in fields(parameter.default)}
-            arguments[parameter.name] = type(parameter.default)(**values)
     try:
+        _gather_settings(job, arguments)
         result = job(get_session(f"reelmine {name}"), **arguments)
-    except (FileExistsError, MalformedInputError) as error:
+    except (FileExistsError, ValueError) as error:
         print(f"reelmine: {error}", file=sys.stderr)
         return 1
     print(json.dumps(result.report, indent=2))

@@ -70,7 +70,7 @@ def merges_by_level(edges: pa.Table) -> pa.Table:
 def _first_common_merge(
     a: np.ndarray, b: np.ndarray, parent: np.ndarray, linked_at: np.ndarray
 ) -> np.ndarray:
-    """For each two vertices, climb over the earlier link until they meet; the last one united them."""
+    """The merge that united each two vertices: climb over the earlier link until they meet."""
     joined_at = np.zeros(len(a), dtype=np.int64)
     apart = np.arange(len(a))
     while len(apart):

@@ -18,7 +18,7 @@ _ITEMSETS = pa.schema({"items": pa.list_(pa.int64()), "support": pa.int64()})
 def mine(
     entries: pa.Table, support: int, prefix: list[int], min_added: int = 1
 ) -> Iterator[pa.RecordBatch]:
-    """``items, support`` of ``prefix`` extended by each frequent set of the ``basket, item`` rows."""
+    """``items, support`` of ``prefix`` plus each frequent set of the ``basket, item`` rows."""
     found = (
         (sorted(prefix + added), count)
         for added, count in _extend([], _bitsets(entries, support), support)

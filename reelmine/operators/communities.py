@@ -1,4 +1,4 @@
-"""Communities from cutting edges of high betweenness, judged by modularity (Newman and Girvan 2004).
+"""Communities from cutting edges of high betweenness (Newman and Girvan 2004).
 
 Betweenness is computed once. ``scored`` is the graph's edges with a ``level`` from ``with_levels``.
 A *cut* removes all edges at or above a threshold level; the components that remain are its
@@ -37,7 +37,8 @@ def with_levels(betweenness: DataFrame, truncate_to: int | None = None) -> DataF
 
 def cut_edges(scored: DataFrame, threshold: float | None) -> DataFrame:
     """Add ``kept``: whether the edge's level is below the threshold. ``None`` keeps all."""
-    return scored.withColumn("kept", F.lit(True) if threshold is None else F.col("level") < threshold)
+    kept = F.lit(True) if threshold is None else F.col("level") < threshold
+    return scored.withColumn("kept", kept)
 
 
 def communities_of(graph: Graph, cut: DataFrame) -> DataFrame:
@@ -93,8 +94,34 @@ def modularity(edges: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def describe_communities(edges: DataFrame, membership: DataFrame) -> DataFrame:
+    """How tight each community of ``vertex, community_id`` is.
+
+    The result has ``community_id, n_members, n_inner_edges, n_outer_edges``, the ``outer_share`` of
+    its members' edge ends that lead elsewhere, and its term of the graph's ``modularity``.
+    """
+    membership, all_ends = materialize(membership), max(1, 2 * row_count(edges))
+    for end in ("src", "dst"):
+        edges = lookup(edges, membership.selectExpr(f"vertex {end}", f"community_id {end}_id"), end)
+    ends = (
+        edges.selectExpr("stack(2, src_id, dst_id) AS community_id", "src_id != dst_id AS is_outer")
+        .groupBy("community_id")
+        .agg(F.expr("count(*) AS n_ends"), F.expr("count_if(is_outer) AS n_outer_edges"))
+    )
+    sizes = membership.groupBy("community_id").agg(F.expr("count(*) AS n_members"))
+    term = f"(n_ends - n_outer_edges) / {all_ends} - pow(n_ends / {all_ends}, 2)"
+    return sizes.join(ends, "community_id").select(
+        "community_id",
+        "n_members",
+        F.expr("(n_ends - n_outer_edges) DIV 2 AS n_inner_edges"),
+        "n_outer_edges",
+        F.expr("n_outer_edges / n_ends AS outer_share"),
+        rounded(term).alias("modularity"),
+    )
+
+
 def _gain(n_edges: str) -> str:
-    """By how much cutting a level raises modularity times ``4 m**2``, over its ``level_effects``."""
+    """By how much cutting a level raises modularity times ``4 m**2``, from its effects."""
     return f"sum(squares) - CAST(4 * {n_edges} AS {BIG_INTEGER}) * sum(n_inner)"
 
 
@@ -117,7 +144,7 @@ def _best_level(cuts: DataFrame) -> float | None:
 
 
 def best_threshold(graph: Graph, scored: DataFrame) -> float | None:
-    """The threshold of the cut with the highest modularity; ``None`` if no cut beats the uncut graph."""
+    """The threshold of the cut with the highest modularity, or ``None`` for the uncut graph."""
     return _best_level(_cuts(_level_gains(graph, scored)))
 
 

@@ -16,14 +16,14 @@ from reelmine.operators.overlap import overlaps
 from reelmine.operators.similarity import as_entries
 from reelmine.plans.joins import lookup
 from reelmine.plans.scratch import materialize, materialize_and_measure
-from reelmine.settings import TASK_ROWS
+from reelmine.settings import HUB_SPLIT_EDGES, TASK_ROWS
 
 #: Users are linked by default if they rated this many of the same movies.
 MIN_COMMON_MOVIES = 3
 
 
 def corating_edges(pairs: DataFrame, min_common: int = MIN_COMMON_MOVIES) -> DataFrame:
-    """``src, dst, n_common`` of users who share ``min_common`` movies among the distinct ``pairs``."""
+    """``src, dst, n_common`` of users who share ``min_common`` movies. ``pairs`` are distinct."""
     return overlaps(as_entries(pairs, "user"), min_common).selectExpr(
         "entity_a AS src", "entity_b AS dst", "n_common"
     )
@@ -97,9 +97,13 @@ class Graph:
         The *hub* is the vertex with the most edges. One user who rated everything ties all groups
         into a giant component, but every path between two of them runs through that user. So each
         piece gets a copy of the hub that stands for all vertices outside it, and can be searched
-        on its own (Sariyüce, Kaya, Saule and Çatalyürek 2017). ``src_weight`` and ``dst_weight``
-        say how many vertices each end of an edge stands for.
+        on its own (Sariyüce, Kaya, Saule and Çatalyürek 2017). The ``weight`` of a vertex, repeated
+        as ``src_weight`` or ``dst_weight`` on its edges, is the number of vertices it stands for.
+
+        A graph without any component of more than ``HUB_SPLIT_EDGES`` edges is returned as it is.
         """
+        if self.most_edges <= HUB_SPLIT_EDGES.of(self.edges):
+            return self
         hubs = materialize(
             degrees(self.edges)
             .join(self.vertices, "vertex")
@@ -117,5 +121,5 @@ class Graph:
         )
         placed = lookup(edges.withColumn("vertex", F.expr(inner_src)), members, "vertex")
         pieces = materialize(placed.selectExpr("src", "dst", "component_id", *weights))
-        vertices = pieces.selectExpr("stack(2, src, dst) AS vertex", "component_id").distinct()
-        return self._of(materialize(vertices), pieces)
+        ends = "stack(2, src, src_weight, dst, dst_weight) AS (vertex, weight)"
+        return self._of(materialize(pieces.selectExpr(ends, "component_id").distinct()), pieces)

@@ -37,7 +37,7 @@ _LISTED_ITEMS = 256
 
 
 def frequent_items(baskets: DataFrame, support: int, strict: bool = False) -> DataFrame:
-    """``item, support`` of the items in at least ``support`` baskets, or in more with ``strict``."""
+    """``item, support`` of the items in at least ``support`` baskets; in more if ``strict``."""
     counts = baskets.groupBy("item").agg(F.expr("count(*) AS support"))
     return counts.where(F.col("support") >= (support + 1 if strict else support))
 
@@ -251,6 +251,16 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
     return itemsets.join(contained, "items", "left_anti")
 
 
+def closed_itemsets(itemsets: DataFrame) -> DataFrame:
+    """The frequent sets that lose support with any further item, from all frequent sets.
+
+    Nothing is lost: any frequent set has the highest support of the closed sets that contain it.
+    """
+    itemsets = materialize(itemsets)
+    implied = _without_each_item(itemsets).selectExpr("rest AS items", "support").distinct()
+    return itemsets.join(implied, ["items", "support"], "left_anti")
+
+
 def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float) -> DataFrame:
     """Rules ``antecedent, consequent, support, confidence, lift`` with a single consequent."""
     itemsets = materialize(itemsets)

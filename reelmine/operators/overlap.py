@@ -15,6 +15,7 @@ that pair alone, so every key counts in the result but the most crowded ones nom
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,9 @@ from reelmine.settings import CROWDED_KEY_ROWS, require_positive
 #: The ``where`` condition for entries that were narrowed by ``around``.
 EITHER_WANTED = "wanted_a OR wanted_b"
 
-# Each key set aside costs one more lookup per pair.
-_MAX_SET_ASIDE = 3
+# Entities set aside as many keys as there are blockbusters, within these bounds and as far as the
+# overlap sought allows. Each key set aside costs one more lookup per pair.
+_MIN_SET_ASIDE, _MAX_SET_ASIDE = 2, 12
 
 # What one shared key adds to the sums of a pair.
 _VALUE_SUMS = {
@@ -50,12 +52,12 @@ def overlaps(
     the attributes of the two entities that discards pairs before they are shuffled.
     """
     require_positive(min_common=min_common)
-    crowds, n_crowded_meetings = _crowded_keys(entries, scope)
-    if min_common > 1 and n_crowded_meetings > row_count(entries):
-        n_aside = min(min_common - 1, _MAX_SET_ASIDE)
+    crowds = Crowds.of(entries, scope)
+    if min_common > 1 and crowds.are_costly:
+        n_aside = min(max(crowds.n_blockbusters, _MIN_SET_ASIDE), _MAX_SET_ASIDE, min_common - 1)
         return PrefixSearch(entries, n_aside, scope, crowds).pairs(min_common, where)
     # Here either every meeting is part of the result, or the crowded keys add too few to matter.
-    key_sizes = crowds.withColumnRenamed("crowd", "group_size")
+    key_sizes = crowds.sizes.withColumnRenamed("crowd", "group_size")
     meetings = tiled_pairs(entries, ["key", *scope], "entity", key_sizes).where(where)
     return _sum_by_pair(meetings, entries, scope).where(f"n_common >= {min_common}")
 
@@ -71,15 +73,28 @@ def around(entries: DataFrame, wanted: DataFrame) -> DataFrame:
     return materialize(lookup(flagged, keys, "key", "left_semi"))
 
 
-def _crowded_keys(entries: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, float]:
-    """The crowded keys with their number of entries as ``crowd``, and the pairs these would make."""
-    crowds, totals = materialize_and_measure(
-        entries.groupBy("key", *scope)
-        .agg(F.expr("count(*) AS crowd"))
-        .where(f"crowd > {CROWDED_KEY_ROWS.of(entries)}"),
-        n_meetings="coalesce(sum(crowd / 2 * (crowd - 1)), 0)",
-    )
-    return crowds, totals.n_meetings
+class Crowds(NamedTuple):
+    """The crowded keys of some entries."""
+
+    #: ``key``, the scope, and as ``crowd`` the number of entries on that key.
+    sizes: DataFrame
+    #: Whether these keys together would make more pairs than there are entries.
+    are_costly: bool
+    #: How many of them would do so alone.
+    n_blockbusters: int
+
+    @classmethod
+    def of(cls, entries: DataFrame, scope: Sequence[str]) -> Crowds:
+        """Count the entries of every key."""
+        n_pairs, n_entries = "crowd / 2 * (crowd - 1)", row_count(entries)
+        sizes, totals = materialize_and_measure(
+            entries.groupBy("key", *scope)
+            .agg(F.expr("count(*) AS crowd"))
+            .where(f"crowd > {CROWDED_KEY_ROWS.of(entries)}"),
+            are_costly=f"coalesce(sum({n_pairs}), 0) > {n_entries}",
+            n_blockbusters=f"count_if({n_pairs} > {n_entries})",
+        )
+        return cls(sizes, totals.are_costly, totals.n_blockbusters)
 
 
 def _value_sums(entries: DataFrame) -> dict[str, str]:
@@ -112,15 +127,14 @@ class PrefixSearch:
         entries: DataFrame,
         n_aside: int = 1,
         scope: Sequence[str] = (),
-        crowds: DataFrame | None = None,
+        crowds: Crowds | None = None,
     ) -> None:
         self._entries, self._scope = entries, list(scope)
         self._slots = range(1, n_aside + 1)
         self._held = [name for name in ("key", "value") if name in entries.columns]
-        if crowds is None:
-            crowds, _ = _crowded_keys(entries, scope)
+        crowds = crowds or Crowds.of(entries, scope)
         #: The entries of crowded keys, with the number of entries on that key as ``crowd``.
-        self.crowded = materialize(lookup(entries, crowds, ["key", *scope]))
+        self.crowded = materialize(lookup(entries, crowds.sizes, ["key", *scope]))
         popularity = [F.desc("crowd"), F.desc("key")]
         self._aside = top_per_group(self.crowded, ["entity", *scope], popularity, n_aside, "slot")
 

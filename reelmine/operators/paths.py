@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from reelmine.kernels.paths import path_links, summed_credits
 from reelmine.operators.graph import Graph
 from reelmine.plans.joins import apply_in_shards, lookup, union_all
-from reelmine.plans.ranking import numbered, top_per_group
 from reelmine.plans.scratch import iterate, materialize, row_count
-from reelmine.settings import HUB_SPLIT_EDGES, TASK_ROWS, parallelism, require_positive
+from reelmine.settings import TASK_ROWS, parallelism
 
 SPLITS = ("paths", "equal", "scaled")
 
@@ -66,39 +65,26 @@ def edge_betweenness(graph: Graph, split: str = "paths") -> DataFrame:
     use the edge. With ``equal`` it is the credit that ``dst`` passes to ``src``, not halved. The
     two agree wherever shortest paths are unique.
     """
-    if graph.most_edges <= HUB_SPLIT_EDGES.of(graph.edges):
-        return _betweenness_from(graph, graph.vertices, split)
     pieces = graph.split_at_hubs()
-    scores = _betweenness_from(pieces, pieces.vertices, split)
+    scores = betweenness_from(pieces, pieces.vertices, split)
+    if pieces is graph:
+        return scores
     return scores.drop("component_id").join(graph.edges, ["src", "dst"])
 
 
-def estimate_betweenness(graph: Graph, n_roots: int = 64, seed: int = 0) -> DataFrame:
-    """An unbiased estimate of ``edge_betweenness`` from ``n_roots`` random roots per component.
-
-    The work is linear in the edges. Components with no more vertices than that get exact values.
-    """
-    require_positive(n_roots=n_roots)
-    shuffled = [F.xxhash64("vertex", F.lit(seed)), "vertex"]
-    roots = top_per_group(graph.vertices, ["component_id"], shuffled, n_roots)
-    sampled = _betweenness_from(graph, roots, "scaled")
-    scales = graph.vertices.groupBy("component_id").agg(
-        F.expr(f"greatest(count(*) / {n_roots}, 1D) AS scale")
-    )
-    return lookup(sampled, scales, "component_id").selectExpr(
-        "src", "dst", "betweenness * scale AS betweenness", "component_id"
-    )
-
-
-def bridge_edges(graph: Graph, percent: float = 1, n_roots: int = 64) -> DataFrame:
-    """``src, dst, estimate`` of the top ``percent`` of edges, rounded up, by estimated betweenness."""
-    count = math.ceil(row_count(graph.edges) * percent / 100)
-    # Every edge is the one shortest path between its own ends.
-    estimates = estimate_betweenness(graph, n_roots).selectExpr(
-        "src", "dst", "greatest(betweenness, 1D) AS estimate"
+def betweenness_from(graph: Graph, roots: DataFrame, split: str) -> DataFrame:
+    """The part of ``edge_betweenness`` that comes from some rows of ``graph.vertices``."""
+    small_roots, large_roots = graph.divide(roots.selectExpr("vertex AS root", "component_id"))
+    small_edges, large_edges = graph.divide(graph.edges)
+    credits = _search_in_tasks(small_roots, small_edges, summed_credits, split, _CREDITS)
+    if large_edges is not None:
+        credits = credits.unionByName(_credits_by_joins(large_roots, large_edges, split))
+    score = "to_src" if split == "equal" else "(to_src + to_dst) / 2"
+    return (
+        credits.groupBy("src", "dst", "component_id")
+        .agg(F.expr(f"sum({score}) AS betweenness"))
+        .select("src", "dst", "betweenness", "component_id")
     )
-    ranked = numbered(estimates, [], [F.desc("estimate"), "src", "dst"], "place")
-    return ranked.where(F.col("place") <= count).drop("place")
 
 
 def _located(graph: Graph, roots: DataFrame | None) -> DataFrame:
@@ -139,24 +125,10 @@ def _links(graph: Graph, roots: DataFrame, split: str) -> DataFrame:
     return union_all([links, *_search_by_joins(large_roots, _arcs(large_edges), split)])
 
 
-def _betweenness_from(graph: Graph, vertices: DataFrame, split: str) -> DataFrame:
-    small_roots, large_roots = graph.divide(vertices.selectExpr("vertex AS root", "component_id"))
-    small_edges, large_edges = graph.divide(graph.edges)
-    credits = _search_in_tasks(small_roots, small_edges, summed_credits, split, _CREDITS)
-    if large_edges is not None:
-        credits = credits.unionByName(_credits_by_joins(large_roots, large_edges, split))
-    score = "to_src" if split == "equal" else "(to_src + to_dst) / 2"
-    return (
-        credits.groupBy("src", "dst", "component_id")
-        .agg(F.expr(f"sum({score}) AS betweenness"))
-        .select("src", "dst", "betweenness", "component_id")
-    )
-
-
 def _credits_by_joins(roots: DataFrame, edges: DataFrame, split: str) -> DataFrame:
     """A search keeps a row per root and edge, so the roots go in waves that bound its tables."""
     arcs, roots = _arcs(edges), materialize(roots)
-    most_roots = roots.groupBy("component_id").count().agg(F.max("count")).first()[0]
+    most_roots = roots.groupBy("component_id").count().agg(F.max("count")).first()[0] or 0
     wave_rows = parallelism(arcs) * TASK_ROWS.of(arcs) * _STREAMED_ROWS_FACTOR
     n_waves = min(most_roots, math.ceil(most_roots * row_count(arcs) / wave_rows))
 

@@ -23,9 +23,9 @@ from reelmine.plans.scratch import materialize, select_stored
 class Measure:
     """A similarity, written as SQL over the statistics of a pair. Make one to add your own.
 
-    ``score`` may use ``n_common, sum_a, sum_b, sum_aa, sum_bb, sum_ab``, which range over the common
-    keys. With ``uses_profiles`` it may also use ``size``, ``total`` and ``squares`` (count, sum and
-    sum of squares of all of an entity's ratings), suffixed ``_a`` or ``_b``.
+    ``score`` may use ``n_common, sum_a, sum_b, sum_aa, sum_bb, sum_ab``, which range over the
+    common keys. With ``uses_profiles`` it may also use ``size``, ``total`` and ``squares`` (count,
+    sum and sum of squares of all of an entity's ratings), suffixed ``_a`` or ``_b``.
 
     A measure that is always 0 for a single common key sets ``min_common`` to 2. Otherwise it can
     spare neighbour searches the pairs of a blockbuster's audience by giving the ``strength`` of an
@@ -53,7 +53,7 @@ PEARSON = Measure(
     min_common=2,
     uses_profiles=False,
 )
-#: Dot product over the norms of both whole profiles; -1 if a norm is 0. Ratings must not be negative.
+#: Dot product over the norms of both whole profiles; -1 if a norm is 0. For ratings from 0 up.
 COSINE = Measure(
     "cosine",
     "coalesce(try_divide(sum_ab, sqrt(squares_a) * sqrt(squares_b)), -1D)",
@@ -123,7 +123,7 @@ def pearson_similarity(ratings: DataFrame, by: str, min_common: int = 1) -> Data
 
 
 def cosine_similarity(ratings: DataFrame, by: str, min_common: int = 1) -> DataFrame:
-    """``<by>_a, <by>_b, n_common``, with ``similarity`` and ``similarity_sqrt_sum`` for both norms."""
+    """``<by>_a, <by>_b, n_common, similarity, similarity_sqrt_sum``: the cosine by both norms."""
     entries = as_entries(ratings, by, with_profiles=True)
     return _named(overlaps(entries, min_common), by).selectExpr(
         f"{by}_a",

@@ -29,10 +29,12 @@ _ID_RANGE = 1 << 55
 def level_effects(graph: Graph, edges: DataFrame) -> DataFrame:
     """What restoring the edges of each level changes, given that all lower ones are in place.
 
-    ``edges`` are the graph's, with their ``component_id`` and ``level``. Rows of the result with the
-    same ``component_id, level`` add up to: ``n_merges``, by which the communities become fewer;
-    ``n_inner``, the edges that come to lie within one; and ``squares``, the growth of the sum of the
-    communities' squared degree sums. Levels that merge nothing have no row.
+    ``edges`` are the graph's, with their ``component_id`` and ``level``. Levels that merge nothing
+    have no row in the result. Rows with the same ``component_id, level`` add up to:
+
+    - ``n_merges``, by which the communities become fewer;
+    - ``n_inner``, the edges that come to lie within a community;
+    - ``squares``, the growth of the sum of the communities' squared degree sums.
     """
     small, large = graph.divide(edges.select("component_id", "src", "dst", "level"))
     effects = [_effects_in_tasks(small, ["component_id"])]
@@ -102,7 +104,9 @@ def _effects_of_one_level(edges: DataFrame) -> DataFrame:
             F.expr(f"{total} * {total} - sum({weight} * {weight}) AS squares"),
         )
     )
-    of_edges = edges.groupBy(*_PART).agg(F.expr("max(level) AS level"), F.expr("count(*) AS n_inner"))
+    of_edges = edges.groupBy(*_PART).agg(
+        F.expr("max(level) AS level"), F.expr("count(*) AS n_inner")
+    )
     return of_edges.join(of_vertices, _PART).drop("part")
 
 
@@ -113,7 +117,8 @@ def _halve(edges: DataFrame, first_id: int) -> DataFrame:
     stays to be counted. What remains of the old part has the blocks as its vertices.
     """
     edges = edges.selectExpr("*", "level <= median AND level < top AS lower")
-    members = materialize(connected_components(edges.where("lower"), _weighted_vertices(edges).drop(*_PART)))
+    vertices = _weighted_vertices(edges).drop(*_PART)
+    members = materialize(connected_components(edges.where("lower"), vertices))
     blocks = materialize(
         members.groupBy("component_id")
         .agg(F.expr("sum(weight) AS total"))

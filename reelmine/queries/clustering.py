@@ -82,7 +82,9 @@ def label_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:
 LABEL_CENTROIDS_SQL = """
 SELECT label, position::INT AS dimension_no, count(*) AS n_values,
     round(avg(x::DOUBLE), 9) AS centroid
-FROM (SELECT label, unnest(embedding) x, generate_subscripts(embedding, 1) AS position FROM embeddings)
+FROM (
+    SELECT label, unnest(embedding) AS x, generate_subscripts(embedding, 1) AS position
+    FROM embeddings)
 WHERE label IS NOT NULL AND isfinite(x) GROUP BY ALL"""
 
 
@@ -113,6 +115,17 @@ def plot_clusters(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFrame:
     )
 
 
+def plot_cluster_profiles(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFrame:
+    """Each of a plot's ``k`` clusters as one row: its size, name, dissenters and centroid."""
+    points = _plotted(spark, sf_dir)
+    profiles = clusters.describe_clusters(linkage.cluster_groups(points, "plot_id", [k]))
+    plots = points.selectExpr("point_id AS cluster_id", "plot_id")
+    centroid = (rounded(f"features[{axis}]").alias(f"x{axis + 1}") for axis in range(_DIMENSIONS))
+    return profiles.join(plots, "cluster_id").select(
+        "plot_id", "cluster_id", "n_points", "label", "n_wrong", *centroid
+    )
+
+
 def plot_merge_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each plot's full dendrogram, which ``cut_history`` can cut at any number of clusters."""
     return linkage.merge_history(_plotted(spark, sf_dir), "plot_id")
@@ -134,7 +147,7 @@ FROM counts GROUP BY ALL"""
 
 
 def misassigned_by_cluster_count(spark: SparkSession, sf_dir: str, max_k: int = 6) -> DataFrame:
-    """How many specimens disagree with their cluster's label for each number of clusters per plot."""
+    """How many specimens disagree with their cluster's label, by number of clusters per plot."""
     counts = range(1, max_k + 1)
     clustered = linkage.cluster_groups(_plotted(spark, sf_dir), "plot_id", counts)
     return clusters.misassigned_totals(clustered, counts)

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from reelmine.functions.arrays import id_list
 from reelmine.jobs import graphs as graph_jobs
 from reelmine.operators import communities, paths
-from reelmine.operators.components import connected_components, rating_islands, with_component_sizes
+from reelmine.operators.bridges import bridge_edges
+from reelmine.operators.components import (
+    connected_components,
+    rating_islands,
+    with_component_sizes,
+)
 from reelmine.operators.graph import MIN_COMMON_MOVIES, Graph, adjacency, corating_edges
 from reelmine.operators.summaries import genre_profiles
 from reelmine.plans.scratch import materialize
@@ -29,7 +34,7 @@ components AS (SELECT vertex AS user_id, min(origin) AS component_id FROM reach
 
 
 def _search_ctes(roots: str, claim: str = "n_paths") -> str:
-    """Tables ``reached``, ``links`` and ``credits`` of a search from each ``root`` of a subquery."""
+    """Tables ``reached``, ``links`` and ``credits`` of searches from the given ``root`` values."""
     return f"""reached(root, vertex, depth, n_paths) USING KEY (root, vertex) AS (
         SELECT DISTINCT root, root, 0, 1::DOUBLE FROM ({roots})
         UNION ALL
@@ -124,7 +129,7 @@ SELECT *, count(*) OVER (PARTITION BY component_id) AS component_size FROM lowes
 
 
 def shortest_path_dag(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each user's depth, number of shortest paths and parents, from their component's smallest user."""
+    """Each user's depth, shortest-path count and parents, from their component's smallest user."""
     return paths.shortest_path_dag(_graph(spark, sf_dir)).select(
         F.col("vertex").alias("user_id"),
         F.col("root").alias("root_id"),
@@ -163,7 +168,7 @@ FROM credits GROUP BY ALL"""
 
 def approx_bridge_edges(spark: SparkSession, sf_dir: str, percent: float = 1) -> DataFrame:
     """The edges of highest betweenness, estimated from a fixed number of roots per component."""
-    return paths.bridge_edges(_graph(spark, sf_dir), percent)
+    return bridge_edges(_graph(spark, sf_dir), percent)
 
 
 def communities_after_cut(spark: SparkSession, sf_dir: str, threshold: float = 100) -> DataFrame:
@@ -205,12 +210,19 @@ def communities_per_component(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_best_communities(spark: SparkSession, sf_dir: str, quality: float = 0.8) -> DataFrame:
-    """A betweenness cut from a coarse grid of levels, with a proven share of the best cut's gain."""
+    """A betweenness cut from a coarse grid of levels, with a proven share of the best gain."""
     graph, scored = _scored_graph(spark, sf_dir)
     cut = communities.cut_edges(scored, communities.near_best_threshold(graph, scored, quality))
     return _of_users(communities.communities_of(graph, cut))
 
 
+def community_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The size and tightness of each community of the best cut, to tell groups from leftovers."""
+    graph, scored = _scored_graph(spark, sf_dir)
+    membership = communities.best_communities(graph, scored)
+    return communities.describe_communities(graph.edges, membership)
+
+
 def component_genre_profiles(spark: SparkSession, sf_dir: str, count: int = 3) -> DataFrame:
     """The genres values that each connected group of users rates most."""
     pairs = materialize(read_pairs(spark, sf_dir))
@@ -252,7 +264,7 @@ def communities_file_job(spark: SparkSession, sf_dir: str, output: str | None =
 def betweenness_and_communities_job(
     spark: SparkSession, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """From ratings.csv to two files: betweenness truncated to one decimal, and the best cut by it."""
+    """From ratings.csv to two files: betweenness truncated to one decimal, and its best cut."""
     lines, folder = read_file_lines(spark, sf_dir, "ratings.csv"), output_path(spark, output)
     outputs = f"{folder}/betweenness", f"{folder}/communities"
     return graph_jobs.betweenness_and_communities(spark, lines, *outputs).table

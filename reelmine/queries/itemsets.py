@@ -23,7 +23,7 @@ def _read_baskets(spark: SparkSession, sf_dir: str, by: str) -> DataFrame:
 
 
 def _sets_ctes(rows: str, item: str, basket: str, support: int | str, strict: bool = False) -> str:
-    """Recursive table ``sets``: each frequent set's ``items`` with the ``holders`` of all of them."""
+    """Recursive table ``sets``: each frequent set's ``items`` and the ``holders`` of them all."""
     return f"""singles AS (
         SELECT {item} AS item, list(DISTINCT {basket}) AS holders FROM {rows}
         GROUP BY ALL HAVING len(holders) {">" if strict else ">="} {support}),
@@ -88,7 +88,9 @@ FROM (SELECT count(*) AS n FROM pairs GROUP BY movie_id)"""
 def frequent_movies(spark: SparkSession, sf_dir: str, support: int = 12) -> DataFrame:
     """The movies that enough users rated, marking those that exceed the threshold."""
     frequent = itemsets.frequent_items(_read_baskets(spark, sf_dir, "user"), support)
-    return frequent.selectExpr("item AS movie_id", "support", f"support > {support} above_threshold")
+    return frequent.selectExpr(
+        "item AS movie_id", "support", f"support > {support} AS above_threshold"
+    )
 
 
 FREQUENT_MOVIES_SQL = f"""
@@ -140,7 +142,8 @@ FREQUENT_PAIRS_CTE = """frequent_pairs AS (
 PRUNED_BASKETS_SQL = f"""
 WITH {PAIRS_CTE}, {FREQUENT_PAIRS_CTE},
 marked AS (
-    SELECT *, movie_id IN (SELECT unnest([movie_a, movie_b]) FROM frequent_pairs) AS kept FROM pairs)
+    SELECT *, movie_id IN (SELECT unnest([movie_a, movie_b]) FROM frequent_pairs) AS kept
+    FROM pairs)
 SELECT user_id, count(*) FILTER (kept) AS basket_size, count(*) FILTER (NOT kept) AS n_removed,
     string_agg(movie_id, ',' ORDER BY movie_id) FILTER (kept) AS movie_ids
 FROM marked GROUP BY user_id HAVING basket_size > 0"""
@@ -157,6 +160,21 @@ _MOVIE_SETS = f"WITH RECURSIVE {PAIRS_CTE}, {_sets_ctes('pairs', 'movie_id', 'us
 FREQUENT_MOVIE_SETS_SQL = f"{_MOVIE_SETS} SELECT {_listed('movie_ids')} FROM sets"
 
 
+def closed_movie_sets(spark: SparkSession, sf_dir: str, support: int = 12) -> DataFrame:
+    """The frequent movie sets, leaving out those whose users all rated one more movie as well."""
+    frequent = frequent_itemsets(_read_baskets(spark, sf_dir, "user"), support)
+    return flatten_itemsets(itemsets.closed_itemsets(frequent), "movie_ids")
+
+
+CLOSED_MOVIE_SETS_SQL = f"""
+{_MOVIE_SETS},
+extended AS (
+    SELECT items FROM (SELECT items, len(holders) AS support, unnest(holders) AS user_id FROM sets)
+    JOIN pairs USING (user_id) WHERE NOT list_contains(items, movie_id)
+    GROUP BY items, support, movie_id HAVING count(*) = support)
+SELECT {_listed("movie_ids")} FROM sets ANTI JOIN extended USING (items)"""
+
+
 def maximal_user_sets(spark: SparkSession, sf_dir: str, support: int = 12) -> DataFrame:
     """Groups of users with many movies in common, leaving out those inside a larger such group."""
     frequent = frequent_itemsets(_read_baskets(spark, sf_dir, "movie"), support)
@@ -251,7 +269,7 @@ SELECT {_listed("user_ids")} FROM sets"""
 
 
 def approx_frequent_user_sets(spark: SparkSession, sf_dir: str, share: float = 0.03) -> DataFrame:
-    """Estimate a basket file's frequent user sets from a sample, to choose a threshold for mining."""
+    """Estimate a basket file's frequent user sets from a sample, to choose a mining threshold."""
     rows = parse_lines(read_file_lines(spark, sf_dir, "basket_lines"), BASKETS_CSV).rows
     entries = rows.selectExpr("movie_id AS basket", "user_id AS item")
     return flatten_itemsets(itemsets.sampled_itemsets(entries, share), "user_ids")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.operators.neighbors import nearest_neighbors
+from reelmine.operators.ratings import current_ratings
 from reelmine.operators.similarity import cosine_similarity, jaccard_similarity, pearson_similarity
 from reelmine.plans.scratch import materialize
-from reelmine.operators.ratings import current_ratings
 from reelmine.queries.inputs import CURRENT_CTE, PAIRS_CTE, output_path, read_current, read_pairs
 from reelmine.sources.tables import read_table
 from reelmine.streaming.models import StoredItemModel
@@ -35,16 +35,16 @@ def jaccard_sql(pairs: str, entity: str, key: str) -> str:
     GROUP BY 1, 2, 3, 4)"""
 
 
-def cosine_sql(ratings: str) -> str:
-    """A subquery of movies ``a, b, n_common, similarity, similarity_sqrt_sum``, in both directions."""
+def cosine_sql(ratings: str, entity: str = "movie_id", key: str = "user_id") -> str:
+    """A subquery of ``a, b, n_common, similarity, similarity_sqrt_sum``, in both directions."""
     normed = f"""(
-    SELECT *, sqrt(sum(rating * rating) OVER movie) AS norm, sqrt(sum(rating) OVER movie) AS root
-    FROM {ratings} WINDOW movie AS (PARTITION BY movie_id))"""
+    SELECT *, sqrt(sum(rating * rating) OVER own) AS norm, sqrt(sum(rating) OVER own) AS root
+    FROM {ratings} WINDOW own AS (PARTITION BY {entity}))"""
     return f"""(
-    SELECT x.movie_id AS a, y.movie_id AS b, count(*) AS n_common,
+    SELECT x.{entity} AS a, y.{entity} AS b, count(*) AS n_common,
         least(sum(x.rating * y.rating) / max(x.norm * y.norm), 1) AS similarity,
         sum(x.rating * y.rating) / max(x.root * y.root) AS similarity_sqrt_sum
-    FROM {normed} x JOIN {normed} y ON x.user_id = y.user_id AND x.movie_id != y.movie_id
+    FROM {normed} x JOIN {normed} y ON x.{key} = y.{key} AND x.{entity} != y.{entity}
     GROUP BY ALL)"""
 
 
@@ -143,6 +143,16 @@ WITH {PAIRS_CTE}
 SELECT * FROM {neighbors_sql(jaccard_sql("pairs", "user_id", "movie_id"), "user_id", 3)}"""
 
 
+def user_cosine_neighbors(spark: SparkSession, sf_dir: str, count: int = 3) -> DataFrame:
+    """Each user's most similar users by cosine, which also serves those who always rate alike."""
+    return nearest_neighbors(read_current(spark, sf_dir), "user", "cosine", count)
+
+
+USER_COSINE_NEIGHBORS_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT * FROM {neighbors_sql(cosine_sql("latest", "user_id", "movie_id"), "user_id", 3)}"""
+
+
 def movie_neighbor_model(
     spark: SparkSession,
     sf_dir: str,
@@ -170,9 +180,10 @@ def movie_neighbors_refresh(
     old_before: str = "2023-07-01T00:00:00Z",
     output: str | None = None,
 ) -> DataFrame:
-    """Store the model of the ratings before a time, update it to all ratings and list the changes."""
+    """Store the model of the ratings before a time, bring it up to date and list the changes."""
     log = read_table(spark, sf_dir, "ratings")
-    old = materialize(current_ratings(log.where(F.col("rated_at") < F.to_timestamp(F.lit(old_before)))))
+    is_old = F.col("rated_at") < F.to_timestamp(F.lit(old_before))
+    old = materialize(current_ratings(log.where(is_old)))
     model = StoredItemModel(spark, output_path(spark, output))
     model.refresh(old)
     return model.refresh(current_ratings(log), old)

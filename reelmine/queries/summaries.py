@@ -63,7 +63,7 @@ WHERE user_id IN (SELECT user_id FROM viewers WHERE gender = 'F')"""
 
 
 def holdout_split(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write the current ratings as two tables, ``train`` and ``test``, and list the rows of both."""
+    """Write the current ratings as two tables, ``train`` and ``test``, and list all their rows."""
     holdout, folder = inputs.read_holdout(spark, sf_dir), output_path(spark, output)
     train = store(holdout.train, f"{folder}/train")
     test = store(holdout.truth.withColumnRenamed("actual", "rating"), f"{folder}/test")
@@ -72,7 +72,8 @@ def holdout_split(spark: SparkSession, sf_dir: str, output: str | None = None) -
 
 HOLDOUT_SPLIT_SQL = f"""
 WITH {HOLDOUT_CTES}
-SELECT *, 'train' AS subset FROM train UNION ALL SELECT *, 'test' FROM tests WHERE actual NOT NULL"""
+SELECT *, 'train' AS subset FROM train
+UNION ALL SELECT *, 'test' FROM tests WHERE actual IS NOT NULL"""
 
 
 def user_training_means(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ class BatchTable:
     A batch writes only its new or changed rows and never touches earlier files. It counts once
     Spark has marked its subfolder with ``_SUCCESS``. If a batch is run again after a stop, the
     first complete attempt counts and all others are ignored. With a ``key``, a row replaces that of
-    an earlier batch. Every ``max_folders`` batches the whole table is written to one subfolder, from
-    which readers start; subfolders before the last but one of these may be expired.
+    an earlier batch. Every ``max_folders`` batches the whole table is written to one subfolder,
+    from which readers start; subfolders before the last but one of these may be expired.
     """
 
     spark: SparkSession
@@ -44,13 +44,14 @@ class BatchTable:
         return stored
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table now or ``before`` a batch; only the rows matching the columns of ``keys``, if given."""
+        """The table now or ``before`` a batch. With ``keys``, only the rows that match one."""
         schema = f"{self.schema}, _batch long"
         folders = list(self._folders(before).values())
         if folders:
             rows = self.spark.read.schema(schema).parquet(*folders)
         else:
-            rows = self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+            no_rows = f"CAST(array() AS ARRAY<STRUCT<{schema}>>)"
+            rows = self.spark.sql(f"SELECT inline({no_rows}) LIMIT 0")
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
         columns = rows.columns[:-1]

@@ -49,7 +49,7 @@ def concatenate(spark: SparkSession, sources: list[str], target: str) -> None:
 
 
 class OwnFolder:
-    """A new, uniquely named folder inside ``parent``: the only kind of path that is ever removed."""
+    """A new, uniquely named folder in ``parent``: the only kind of path that is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self.path = f"{parent}/reelmine-{uuid4().hex}"

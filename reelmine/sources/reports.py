@@ -28,11 +28,12 @@ def write_sorted_csv(
     single_file: bool = False,
 ) -> None:
     """All columns, joined by commas without quoting, like ``2,M,3.5``. Nulls are empty fields."""
-    fields = (
-        F.coalesce(plain_number(name) if kind == "double" else F.col(name).cast("string"), F.lit(""))
+    texts = (
+        plain_number(name) if kind == "double" else F.col(name).cast("string")
         for name, kind in rows.dtypes
     )
-    write_lines(rows, path, F.concat_ws(",", *fields), order_by, header, single_file)
+    line = F.array_join(F.array(*texts), ",", null_replacement="")
+    write_lines(rows, path, line, order_by, header, single_file)
 
 
 def write_itemsets(
@@ -75,17 +76,19 @@ def write_betweenness(
 
 
 def write_clusters(points: DataFrame, path: str, single_file: bool = False) -> None:
-    """Report the result of ``name_clusters``: each cluster's name, members and size, then the errors."""
+    """Each cluster of ``name_clusters`` with its name, members and size; then the errors."""
     clusters = points.groupBy("cluster_id", "cluster_name").agg(F.expr("count(*) AS n"))
     numbers = "array_join(CAST(features AS ARRAY<STRING>), ', ')"
     member = f"""concat('[', {numbers}, ", '", coalesce(label, ''), "']")"""
     heading = f"'{CLUSTER_HEADING}' || coalesce(cluster_name, '')"
+    footer = f"'{CLUSTER_SIZE_CAPTION}' || n || '\n'"
+    total = f"'{WRONG_TOTAL_CAPTION}' || count_if(is_wrong)"
     order = ["is_total", "cluster_id", "section", "point_id"]
     sections = [
         clusters.selectExpr("false", "cluster_id", "0", "0L", heading),
         points.selectExpr("false", "cluster_id", "1", "point_id", member),
-        clusters.selectExpr("false", "cluster_id", "2", "0L", f"'{CLUSTER_SIZE_CAPTION}' || n || '\n'"),
-        points.selectExpr("true", "0L", "0", "0L", f"'{WRONG_TOTAL_CAPTION}' || count_if(is_wrong)"),
+        clusters.selectExpr("false", "cluster_id", "2", "0L", footer),
+        points.selectExpr("true", "0L", "0", "0L", total),
     ]
     lines = union_all(section.toDF(*order, "text") for section in sections)
     write_lines(lines, path, F.col("text"), order, single_file=single_file)

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmine.plans.scratch import scratch_path, scratch_scope
 from reelmine.settings import require_positive
-from reelmine.sources import files
 from reelmine.sources.batch_table import BatchTable
 from reelmine.sources.tables import SCHEMAS
 
@@ -57,7 +56,7 @@ class StreamJob(ABC):
     def start(
         self, inbox: str, files_per_batch: int | None = None, interval: str | None = None
     ) -> StreamingQuery:
-        """Follow the inbox at an ``interval`` such as '1 minute', or else take what is there and stop."""
+        """Follow the inbox at an ``interval`` like '1 minute', or take what is there and stop."""
         reader = self.spark.readStream.schema(self.input_schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

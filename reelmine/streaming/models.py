@@ -9,11 +9,14 @@ from reelmine.operators.predictors import predict_item_based
 from reelmine.operators.ratings import PAIR, distinct_pairs, user_means
 from reelmine.operators.similarity import PEARSON, Measure, as_measure
 from reelmine.plans.scratch import materialize, store
+from reelmine.sources import files
 from reelmine.sources.batch_table import BatchTable
 from reelmine.sources.tables import SCHEMAS
 from reelmine.streaming.base import StreamJob
 
 _MODEL = "movie_id long, neighbor_rank int, neighbor_id long, similarity double, weight double"
+_RATINGS = "user_id long, movie_id long, rating double"
+_MEANS = "user_id long, mean_rating double"
 
 
 class StoredItemModel:
@@ -57,21 +60,40 @@ class PredictionService(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.answers = self.table("answers", "user_id long, movie_id long, prediction double")
+        self._versions = f"{folder}/versions"
 
     def build(self, ratings: DataFrame, measure: Measure | str = PEARSON, count: int = 3) -> None:
-        """Store the model, the ratings and the user means, once, before the first request."""
-        ratings = store(ratings, f"{self.folder}/ratings")
-        store(user_means(ratings), f"{self.folder}/means")
-        store(item_model(ratings, measure, count), f"{self.folder}/model")
+        """Store a new version of the ratings, user means and model. Later batches answer from it.
+
+        A version counts only once its model is complete, so a build that stops can be run again.
+        """
+        number = len(files.list_names(self.spark, self._versions))
+        version = f"{self._versions}/{number:06d}"
+        ratings = store(ratings, f"{version}/ratings")
+        store(user_means(ratings), f"{version}/means")
+        store(item_model(ratings, measure, count), f"{version}/model")
+
+    def is_built(self) -> bool:
+        """Whether there is a model to answer from."""
+        return self._latest_version() is not None
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        requests = distinct_pairs(batch)
-        answered = self.answers.read(before=batch_no, keys=requests)
+        if not (version := self._latest_version()):
+            raise RuntimeError("build the model before the first request")
         ratings, model, means = (
-            self.spark.read.parquet(f"{self.folder}/{name}") for name in ("ratings", "model", "means")
+            self.spark.read.schema(schema).parquet(f"{version}/{name}")
+            for name, schema in (("ratings", _RATINGS), ("model", _MODEL), ("means", _MEANS))
         )
+        requests = distinct_pairs(batch)
+        answered = self.answers.read(before=batch_no, keys=requests)
         new_requests = materialize(requests.join(answered, PAIR, "left_anti"))
         self.answers.commit(batch_no, predict_item_based(ratings, new_requests, model, means))
 
     def result(self) -> DataFrame:
         return self.answers.read()
+
+    def _latest_version(self) -> str | None:
+        for name in reversed(files.list_names(self.spark, self._versions)):
+            if files.exists(self.spark, f"{self._versions}/{name}/model/_SUCCESS"):
+                return f"{self._versions}/{name}"
+        return None

@@ -45,14 +45,16 @@ def neighbors(ratings, by, measure, count):
     everyone = profiles(ratings, by)
     result = {}
     for entity, own in everyone.items():
-        scores = ((round(MEASURES[measure](own, everyone[b]), 9), b) for b in everyone if b != entity)
+        others = everyone.keys() - {entity}
+        scores = ((round(MEASURES[measure](own, everyone[other]), 9), other) for other in others)
         result[entity] = sorted((pair for pair in scores if pair[0]), reverse=True)[:count]
     return result
 
 
 def item_based_estimate(ratings, model, user, movie):
     """The weighted mean of the user's ratings of the movie's neighbours, or None."""
-    votes = [(w, ratings[user, other]) for w, other in model.get(movie, []) if (user, other) in ratings]
+    links = model.get(movie, [])
+    votes = [(w, ratings[user, other]) for w, other in links if (user, other) in ratings]
     return abs(sum(w * r for w, r in votes) / sum(abs(w) for w, _ in votes)) if votes else None
 
 
@@ -62,7 +64,8 @@ def user_based_estimate(ratings, user, movie):
     own, terms = users[user], []
     for other in users.values():
         if movie in other and (shared := own.keys() & other.keys()):
-            terms.append((round(pearson(own, other), 9), other[movie] - fmean(other[m] for m in shared)))
+            deviation = other[movie] - fmean(other[m] for m in shared)
+            terms.append((round(pearson(own, other), 9), deviation))
     weight = sum(abs(w) for w, _ in terms)
     offset = sum(w * d for w, d in terms) / weight if weight else 0.01 if terms else 0
     return fmean(own.values()) + offset
@@ -73,7 +76,10 @@ def itemsets(baskets, support, strict=False):
     singles = Counter(item for basket in baskets for item in basket)
     kept = [sorted(i for i in basket if singles[i] >= support + strict) for basket in baskets]
     counts = Counter(
-        subset for items in kept for size in range(len(items)) for subset in combinations(items, size + 1)
+        subset
+        for items in kept
+        for size in range(len(items))
+        for subset in combinations(items, size + 1)
     )
     return {subset: n for subset, n in counts.items() if n >= support}
 
@@ -161,7 +167,7 @@ def modularity(edges, community):
 
 
 def cuts(levels):
-    """``(threshold, modularity, communities)`` of each distinct cut of ``{edge: level}``, mildest first."""
+    """``(threshold, modularity, communities)`` of each cut of ``{edge: level}``, mildest first."""
     vertices, previous = set(adjacency(levels)), None
     for threshold in [None, *sorted(set(levels.values()), reverse=True)]:
         kept = [edge for edge, level in levels.items() if threshold is None or level < threshold]

@@ -40,7 +40,7 @@ def rows(frame):
 
 
 def assert_rows(frame, expected, tolerance=2e-9):
-    """Compare a DataFrame, or its rows, with expected tuples in any order; doubles approximately."""
+    """Compare a DataFrame, or its rows, with tuples in any order; doubles approximately."""
     actual = sorted(map(tuple, frame), key=_order) if isinstance(frame, list) else rows(frame)
     expected = sorted(map(tuple, expected), key=_order)
     assert len(actual) == len(expected)

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from reelmine.sources.tables import SCHEMAS
 
-BROKEN_LINES = ["", " ", "7", "7;8;3", "x::8::3", "7,８,3", '"7",8,3', "userId,movieId", "9" * 19 + ",1,1"]
+BROKEN_LINES = ["", " ", "7", "7;8;3", "x::8::3", "7,８,3", '"7",8,3', "userId,movieId"]
+BROKEN_LINES.append("9" * 19 + ",1,1")
 TEXTS = ["", None, " ", "é", "é", "Drama|War", "War|Drama", "\U0001f3ac", "～"]
 
 
@@ -34,8 +35,9 @@ def _rating_rows(rng, users, movies):
 
 
 def _specimen_rows(rng):
-    odd = [None, [], [1.0] * 3, [1.0] * 5, [1.0, None, 1.0, 1.0], [float("nan")] * 4, [float("inf")] * 4]
-    vectors = [[rng.randint(0, 6) / 2 for _ in range(4)] for _ in range(60)] + [[2.0] * 4] * 30 + odd
+    vectors = [[rng.randint(0, 6) / 2 for _ in range(4)] for _ in range(60)] + [[2.0] * 4] * 30
+    vectors += [None, [], [1.0] * 3, [1.0] * 5, [1.0, None, 1.0, 1.0]]
+    vectors += [[float("nan")] * 4, [float("inf")] * 4]
     return [
         (point - 3, rng.choice([None, 0, 0, 0, -1, 2**40, point]), vector, rng.choice(TEXTS))
         for point, vector in enumerate(vectors)
@@ -57,17 +59,25 @@ def odd_rows():
     specimens = _specimen_rows(rng)
     return {
         "ratings": ratings,
-        "viewers": [(u, rng.choice(genders), rng.choice([None, 0, 18]), 1, rng.choice(TEXTS)) for u in users[:-4]],
+        "viewers": [
+            (user, rng.choice(genders), rng.choice([None, 0, 18]), 1, rng.choice(TEXTS))
+            for user in users[:-4]
+        ],
         "movies": [(m, None, rng.choice(TEXTS)) for m in movies[:-4]],
         "test_pairs": test_pairs,
-        "bundles": [(rng.choice([0, b % 40, b % 40]), rng.choice([None, 999, *movies[:9]])) for b in range(150)],
+        "bundles": [
+            (rng.choice([0, b % 40, b % 40]), rng.choice([None, 999, *movies[:9]]))
+            for b in range(150)
+        ],
         "specimens": specimens,
         "embeddings": [(row[0], row[2], rng.choice([None, 0, 1])) for row in specimens],
         "dat_lines": _lines(
             {
                 "ratings.dat": [f"{u}:: 0{m}::{r}" for _, u, m, r, _ in ratings],
                 "users.dat": [f"{u}::{rng.choice(genders) or ''}::1" for u in users + users[:9]],
-                "movies.dat": [f'{m}::"A: b", c::{rng.choice(TEXTS) or ""}' for m in movies + movies[:9]],
+                "movies.dat": [
+                    f'{m}::"A: b", c::{rng.choice(TEXTS) or ""}' for m in movies + movies[:9]
+                ],
                 "ratings.csv": ["1,1,1"],
             }
         ),
@@ -77,8 +87,13 @@ def odd_rows():
                 "testing.csv": [f"{u},{m}" for u, m in test_pairs],
             }
         ),
-        "basket_lines": list(enumerate([f"{rng.randint(0, 9)},{i // 3}" for i in range(600)] + BROKEN_LINES)),
-        "point_lines": [(row[0], ",".join(map(str, [*(row[2] or []), row[3] or ""]))) for row in specimens],
+        "basket_lines": list(
+            enumerate([f"{rng.randint(0, 9)},{i // 3}" for i in range(600)] + BROKEN_LINES)
+        ),
+        "point_lines": [
+            (point, ",".join(map(str, [*(features or []), label or ""])))
+            for point, _, features, label in specimens
+        ],
     }
 
 

@@ -48,8 +48,10 @@ _LATTICE_GROUP = st.lists(st.tuples(st.integers(0, 4), st.integers(0, 4)), min_s
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(_LATTICE_GROUP, min_size=1, max_size=5))
-def test_ties_on_a_lattice_are_broken_by_id(groups):
+@given(st.lists(_LATTICE_GROUP, min_size=1, max_size=5), st.sampled_from([1, 4]))
+def test_ties_on_a_lattice_are_broken_by_id(groups, copies):
+    # Groups that have few others of their size are linked alone, and the rest side by side.
+    groups = groups * copies
     starts = np.cumsum([0, *map(len, groups)])
     points = np.array([point for group in groups for point in group], dtype=float)
     tree = link_groups(starts[:-1], points, np.ones(len(points), dtype=np.int64))
@@ -59,6 +61,16 @@ def test_ties_on_a_lattice_are_broken_by_id(groups):
         assert [(tree.parent[row], row) for row in order] == [merge[:2] for merge in expected]
 
 
+def test_a_large_group_alone_merges_as_it_does_beside_others():
+    rng = np.random.default_rng(8)
+    points = np.vstack([rng.normal(0, 1, (700, 3)).round(1), np.ones((200, 3)), [[1e200] * 3]])
+    n, weights = len(points), rng.integers(1, 9, len(points))
+    alone = link_groups(np.array([0]), points, weights)
+    beside = link_groups(np.arange(4) * n, np.tile(points, (4, 1)), np.tile(weights, 4))
+    for own, other in zip(alone, beside):
+        assert np.array_equal(own, other[:n])
+
+
 def test_a_later_merge_may_be_closer(spark):
     triangle = {"t": {1: [0.0, 0.0], 2: [2.0, 0.0], 3: [1.0, 1.8]}}
     history = linkage.merge_history(_grouped(spark, triangle), "plot")
@@ -74,7 +86,8 @@ def test_groups_of_mixed_sizes(spark):
     found = linkage.cluster_groups(points, "plot", [1, 4])
     assert_rows(found.drop("plot", "features"), _assignments(plots, 1) + _assignments(plots, 4))
     cut = linkage.cut_history(points, history, "plot", 4)
-    assert_rows(cut.selectExpr("point_id", "4", "cluster_id", "cluster_size"), _assignments(plots, 4))
+    members = cut.selectExpr("point_id", "4", "cluster_id", "cluster_size")
+    assert_rows(members, _assignments(plots, 4))
 
 
 def test_groups_beyond_one_task_get_the_same_dendrogram(spark):
@@ -98,7 +111,8 @@ def test_clusters_when_islands_keep_outgrowing_a_task(spark):
 def test_pre_clustering_keeps_clouds_and_a_stray_point_apart(spark):
     rng = np.random.default_rng(0)
     centres = np.array([[0, 0], [6, 0], [0, 7]])
-    cloud = dict(enumerate((centres[rng.integers(0, 3, 500)] + rng.normal(0, 0.5, (500, 2))).tolist()))
+    places = centres[rng.integers(0, 3, 500)] + rng.normal(0, 0.5, (500, 2))
+    cloud = dict(enumerate(places.tolist()))
     cloud[777] = [90.0, 90.0]
     expected = [(point, cluster) for point, _, cluster, _ in _assignments({"": cloud}, 3)]
     assert 1 in Counter(cluster for _, cluster in expected).values()
@@ -107,13 +121,29 @@ def test_pre_clustering_keeps_clouds_and_a_stray_point_apart(spark):
         assert_rows(linkage.cluster_points(points, 3, exact_points).drop("features"), expected)
 
 
+def test_points_without_clear_clusters_are_clustered_exactly(spark):
+    cloud = dict(enumerate(np.random.default_rng(3).uniform(0, 1, (250, 2)).tolist()))
+    expected = [(point, cluster) for point, _, cluster, _ in _assignments({"": cloud}, 5)]
+    found = linkage.cluster_points(spark.createDataFrame(list(cloud.items()), POINTS), 5, 100)
+    assert_rows(found.drop("features"), expected)
+
+
+def test_agreement_counts_the_pairs_treated_alike(spark):
+    first, second = (
+        spark.createDataFrame(list(enumerate(ids)), "point_id long, cluster_id long")
+        for ids in ([0, 0, 0, 3, 3], [7, 7, 8, 8, 8])
+    )
+    assert clusters.pair_agreement(first, second) == 0.6
+    assert clusters.pair_agreement(first, first) == 1
+
+
 def test_clustering_by_angle_follows_rays_of_any_length(spark):
     rng = np.random.default_rng(1)
     rays = np.eye(3)[np.arange(300) % 3] + rng.normal(0, 0.05, (300, 3))
     vectors = rays * rng.uniform(0.01, 50, (300, 1))
     points = spark.createDataFrame(list(enumerate(vectors.tolist())), POINTS)
-    found = linkage.cluster_points(points, 3, exact_points=100, by_angle=True)
-    assert rows(found.drop("features")) == [(point, point % 3) for point in range(300)]
+    found = linkage.approximate_clusters(points, 3, exact_points=100, by_angle=True)
+    assert rows(found) == [(point, point % 3) for point in range(300)]
 
 
 def test_nearest_points_with_copies_ties_and_outliers(spark, any_limits):
@@ -140,7 +170,8 @@ def test_single_merge_steps_add_up_to_the_linkage(spark):
 
 
 def test_incomplete_vectors_are_left_out(spark):
-    vectors = [[1.0, 2.0], None, [], [1.0], [1.0, 2.0, 3.0], [1.0, None], [np.nan, 1.0], [1.0, -np.inf]]
+    vectors = [[1.0, 2.0], None, [], [1.0], [1.0, 2.0, 3.0]]
+    vectors += [[1.0, None], [np.nan, 1.0], [1.0, -np.inf]]
     points = spark.createDataFrame(list(enumerate(vectors)), POINTS)
     assert rows(clusters.complete_points(points, 2)) == [(0, [1.0, 2.0])]
 

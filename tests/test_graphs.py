@@ -5,11 +5,12 @@ from itertools import combinations
 
 import pytest
 
-from reelmine.operators import communities, paths
+from reelmine.operators import bridges, communities, paths
 from reelmine.operators.components import connected_components, rating_islands
 from reelmine.operators.graph import Graph
+from reelmine.settings import HUB_SPLIT_EDGES
 from tests import brute_force
-from tests.helpers import EDGES, PAIRS, assert_rows, rows
+from tests.helpers import EDGES, PAIRS, assert_rows, configured, rows
 
 GRID = [(1, 2), (1, 3), (2, 4), (3, 4), (3, 5), (4, 6), (5, 6)]
 
@@ -25,6 +26,11 @@ def _villages():
 VILLAGES = _villages()
 LEVELS = {edge: round(score, 6) for edge, score in brute_force.betweenness(VILLAGES).items()}
 
+# User 15 rated everything, which ties two grids, a path and some loners into one component.
+_APART = [*GRID, *((a + 20, b + 20) for a, b in GRID), *((v, v + 1) for v in range(30, 45))]
+_LINKED = [1, 4, 5, 21, 26, *range(30, 46, 2), -3, 50, 51]
+AROUND_A_HUB = _APART + [(min(vertex, 15), max(vertex, 15)) for vertex in _LINKED]
+
 
 def _graph(spark, edges):
     return Graph.from_edges(spark.createDataFrame(edges, EDGES))
@@ -75,7 +81,8 @@ def test_betweenness_under_each_split(spark, any_limits, split):
 
 def test_betweenness_adds_up_to_all_distances(spark):
     links = brute_force.adjacency(VILLAGES)
-    distances = sum(found[0] for v in list(links) for found in brute_force.search(links, v).values())
+    searches = [brute_force.search(links, root) for root in list(links)]
+    distances = sum(depth for found in searches for depth, _, _ in found.values())
     total = paths.edge_betweenness(_graph(spark, VILLAGES)).agg({"betweenness": "sum"}).first()[0]
     assert total == pytest.approx(distances / 2)
 
@@ -93,13 +100,41 @@ def test_searches_from_chosen_roots(spark, any_limits):
     )
     assert_rows(
         paths.edge_credits(graph, roots),
-        [(r, *link, value) for r in chosen for link, value in brute_force.credits(links, r).items()],
+        [
+            (root, *link, credit)
+            for root in chosen
+            for link, credit in brute_force.credits(links, root).items()
+        ],
     )
 
 
 def test_sampled_roots_find_the_bridges(spark):
-    bridges = paths.bridge_edges(_graph(spark, VILLAGES), percent=3, n_roots=10)
-    assert rows(bridges.drop("estimate")) == [(12, 21), (25, 33)]
+    found = bridges.bridge_edges(_graph(spark, VILLAGES), percent=3, n_roots=10)
+    assert rows(found.drop("estimate")) == [(12, 21), (25, 33)]
+
+
+def test_the_sample_grows_on_a_graph_without_clear_bridges(spark):
+    edges = random.Random(2).sample(list(combinations(range(120), 2)), 500)
+    scores = brute_force.betweenness(edges)
+    truly_high = set(sorted(edges, key=scores.get)[-40:])
+    found = rows(bridges.bridge_edges(_graph(spark, edges), percent=4, n_roots=8).drop("estimate"))
+    assert len(found) == 20
+    assert len(truly_high.intersection(found)) >= 16
+
+
+@pytest.mark.parametrize("split", ["paths", "equal"])
+def test_splitting_at_a_hub_changes_no_score(spark, any_limits, split):
+    graph, expected = _graph(spark, AROUND_A_HUB), brute_force.betweenness(AROUND_A_HUB, split)
+    with configured(spark, {HUB_SPLIT_EDGES.key: 10}):
+        scores = paths.edge_betweenness(graph, split)
+        assert_rows(scores, [(*edge, score, -3) for edge, score in expected.items()])
+
+
+def test_pieces_around_a_hub_are_estimated_exactly_if_all_their_vertices_are_roots(spark):
+    graph, expected = _graph(spark, AROUND_A_HUB), brute_force.betweenness(AROUND_A_HUB)
+    with configured(spark, {HUB_SPLIT_EDGES.key: 10}):
+        estimates = bridges.estimate_betweenness(graph, n_roots=17)
+        assert_rows(estimates, [(*edge, score, 0.0) for edge, score in expected.items()])
 
 
 @pytest.mark.parametrize("coarse", [False, True])
@@ -121,7 +156,8 @@ def test_the_sweep_scores_every_distinct_cut(spark, any_limits, coarse):
 def test_a_graph_that_no_cut_improves_stays_whole(spark):
     # Halving a square gives modularity 0, which only ties with leaving it alone.
     square = {(1, 2): 1, (3, 4): 1, (1, 3): 2, (2, 4): 2}
-    assert rows(communities.best_communities(*_scored(spark, square))) == [(v, 1) for v in range(1, 5)]
+    found = communities.best_communities(*_scored(spark, square))
+    assert rows(found) == [(vertex, 1) for vertex in range(1, 5)]
 
 
 def test_each_component_gets_its_own_best_cut(spark):

@@ -60,16 +60,32 @@ def test_a_support_beyond_all_baskets_finds_nothing(spark):
 
 
 def test_support_of_given_sets(spark):
-    candidates = [[1], [1, 2], [2, 1, 1, None], [1, 2, 3], [1, 2, 3, 4], [3, 5], [9], [1, 2, 9], [None]]
-    found = itemsets.itemset_support(_frame(spark, FIVE_BASKETS), _frame(spark, candidates, "set_id"))
+    sets = [[1], [1, 2], [2, 1, 1, None], [1, 2, 3], [1, 2, 3, 4], [3, 5], [9], [1, 2, 9], [None]]
+    found = itemsets.itemset_support(_frame(spark, FIVE_BASKETS), _frame(spark, sets, "set_id"))
     sizes_and_supports = [(1, 4), (2, 3), (2, 3), (3, 2), (4, 0), (2, 0), (1, 0), (3, 0)]
     assert rows(found) == [(number, *row) for number, row in enumerate(sizes_and_supports)]
 
 
+def test_copies_of_a_popular_set_and_sets_that_differ_only_in_their_last_item(spark):
+    popular = spark.range(30_000).selectExpr("id + 10 AS id", "explode(array(-1L, -2L, -3L)) item")
+    long_set = list(range(300))
+    baskets = _frame(spark, [[*long_set, -1], [*long_set, -1, -2]]).union(popular)
+    candidates = _frame(spark, [[*long_set, last] for last in (-1, -2, -3)], "set_id")
+    found = itemsets.itemset_support(baskets, candidates.union(popular))
+    assert rows(found.where("set_id <= 10")) == [
+        (0, 301, 2),
+        (1, 301, 1),
+        (2, 301, 0),
+        (10, 3, 30_000),
+    ]
+
+
 def test_maximal_sets_rules_and_pruning(spark):
     baskets = _frame(spark, [*FIVE_BASKETS, {5}])
     frequent = itemsets.frequent_itemsets(baskets, 2)
     assert rows(itemsets.maximal_itemsets(frequent)) == [([1, 2, 3], 2), ([1, 4], 2), ([5], 2)]
+    not_closed = frequent.subtract(itemsets.closed_itemsets(frequent))
+    assert rows(not_closed) == [([2, 3], 2), ([3], 3), ([4], 2)]
     assert_rows(
         itemsets.association_rules(frequent, 6, min_confidence=1.0),
         [([2, 3], 1, 2, 1.0, 1.5), ([3], 1, 3, 1.0, 1.5), ([4], 1, 2, 1.0, 1.5)],

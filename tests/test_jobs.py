@@ -9,14 +9,17 @@ from itertools import count
 import pytest
 
 from reelmine.cli import main
-from tests.helpers import rows, text_of, write_file
+from reelmine.streaming.models import PredictionService
+from tests.helpers import PAIRS, rows, text_of, write_file
+from tests.odd_tables import write_tables
 
-RATINGS_DAT = ["1::2::5::0", "2::2::3", "3::2::4", "1::10::4", "2::10::2", "9::2::1", "", "3::10::?"]
+RATINGS_DAT = [*"1::2::5::0 2::2::3 3::2::4 1::10::4 2::10::2 9::2::1".split(), "", "3::10::?"]
 USERS_DAT = ["1::F::25", "2::M", "3::M", "x::M"]
 MOVIES_DAT = ['2::"One", two (1999)::Comedy|Drama', "10::::Comedy"]
-POINTS = ["0,0,0,0,a", "1,0,0,0,a", "", "3,0,0,0,b", "10,0,0,0,b", "11.5,0,0,0,b", "30,0,0,0,c", "1,a"]
+POINTS = ["0,0,0,0,a", "1,0,0,0,a", "", *"3,0,0,0,b 10,0,0,0,b 11.5,0,0,0,b 30,0,0,0,c 1,a".split()]
 
-RATINGS_CSV = """userId,movieId,rating 1,10,1 1,10,5 1,20,3 1,30,4 1,40,5 2,10,4 2,20,2 2,30,3 2,40,5
+RATINGS_CSV = """
+    userId,movieId,rating 1,10,1 1,10,5 1,20,3 1,30,4 1,40,5 2,10,4 2,20,2 2,30,3 2,40,5
     USERID,MOVIEID 3,10,1 3,20,5 3,30,2 3,40,2 1,99,3 12,10,4 broken""".split()
 TESTS_CSV = ["userId,movieId", "12,10", "1,99", "1,40", "1,40"]
 
@@ -41,8 +44,8 @@ def run(spark, tmp_path, capsys):
 
     def run_command(*arguments, status=0):
         argv = [
-            write_file(tmp_path, f"in{next(numbers)}", value) if isinstance(value, list) else str(value)
-            for value in arguments
+            write_file(tmp_path, f"in{next(numbers)}", each) if type(each) is list else str(each)
+            for each in arguments
         ]
         assert main(argv) == status
         printed = capsys.readouterr()
@@ -163,3 +166,19 @@ def test_loaders_write_a_table_and_a_quarantine(
 def test_strict_loading_fails_before_writing(run, out):
     assert "line 8" in run("load-ratings", RATINGS_DAT, out, "--strict", status=1)
     assert not out.exists()
+
+
+def test_a_query_by_name(spark, run, tmp_path, out):
+    write_tables(tmp_path, {"ratings": [(1, 1, 7, 2.0, None), (2, 1, 8, None, None)]})
+    assert run("query", "user_baskets", tmp_path, out)["n_rows"] == 1
+    assert rows(spark.read.parquet(str(out))) == [(1, 2, "7,8")]
+
+
+def test_following_an_inbox_builds_the_model_once_and_resumes(spark, run, tmp_path, out):
+    write_tables(tmp_path, {"ratings": [(1, 1, 7, 2.0, None)]})
+    inbox = str(tmp_path / "inbox")
+    for request in [(1, 8), (2, 7)]:
+        spark.createDataFrame([request], PAIRS).write.mode("append").parquet(inbox)
+        run("follow", "prediction-requests", inbox, out, "--tables", tmp_path)
+    assert rows(PredictionService(spark, str(out)).result()) == [(1, 8, 2.0), (2, 7, -1.0)]
+    assert len(list((out / "versions").iterdir())) == 1

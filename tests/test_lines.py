@@ -1,9 +1,18 @@
-"""Reading raw text files. All lines here are made up for the tests, many of them broken on purpose."""
+"""Reading raw text files. All lines are made up for the tests, many of them broken on purpose."""
+
+import random
+import re
 
 import pytest
 
 from reelmine.sources import formats
-from reelmine.sources.lines import MalformedInputError, classify_lines, parse_lines, read_lines
+from reelmine.sources.lines import (
+    MalformedInputError,
+    classify_lines,
+    parse_lines,
+    read_lines,
+    read_rows,
+)
 from tests.helpers import configured, rows, write_file
 
 CASES = {
@@ -65,6 +74,30 @@ def test_each_line_gets_its_status_and_values(spark, name):
     assert found == cases
 
 
+def _split_by_hand(line, line_format):
+    """The values of a well-formed line, from splitting it at every separator; otherwise None."""
+    parts, kinds = line.split(line_format.separator), list(line_format.fields.values())
+    if len(parts) < len(kinds) or len(parts) > len(kinds) and not line_format.allows_more_fields:
+        return None
+    patterns = {formats.TEXT: ".+", formats.ANYTHING: ".*"}
+    if not all(re.fullmatch(patterns.get(k, k.pattern), part) for k, part in zip(kinds, parts)):
+        return None
+    readers = {"long": int, "double": float, "string": str}
+    return tuple(readers[kind.sql_type](part) for kind, part in zip(kinds, parts))
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_random_lines_parse_as_if_split_from_the_left(spark, name):
+    rng, line_format = random.Random(1), CASES[name][0]
+    pieces = [line_format.separator, "1", "07"] * 5 + [":", ",", " ", ".5", "-", "a", "\u2028"]
+    texts = {"".join(rng.choices(pieces, k=rng.randint(3, 9))) for _ in range(20_000)}
+    texts.add(line_format.separator.join(["1", "2", "a\U0001f3ac" * 50_000]))
+    lines = spark.createDataFrame([(text,) for text in texts], "line string")
+    accepted = classify_lines(lines, line_format).where("status = 'ok'").collect()
+    expected = {text: values for text in texts if (values := _split_by_hand(text, line_format))}
+    assert {line: tuple(values) for line, _, *values in accepted} == expected
+
+
 def test_lines_are_numbered_in_order_across_blocks_and_files(spark, tmp_path):
     first, second = [f"a{i}" for i in range(40)] + [""], [f"b{i}" for i in range(500)]
     write_file(tmp_path, "1.txt", first)
@@ -76,12 +109,13 @@ def test_lines_are_numbered_in_order_across_blocks_and_files(spark, tmp_path):
 
 def test_latin_files_and_windows_line_ends_are_read(spark, tmp_path):
     (tmp_path / "movies.dat").write_bytes("1::Amélie::Comedy\r\n".encode("latin-1"))
-    lines = read_lines(spark, str(tmp_path), "ISO-8859-1")
-    assert rows(parse_lines(lines, formats.MOVIES_DAT).rows) == [(1, 1, "Amélie", "Comedy")]
+    movies = read_rows(spark, str(tmp_path), formats.MOVIES_DAT, encoding="ISO-8859-1")
+    assert rows(movies) == [(1, 1, "Amélie", "Comedy")]
 
 
 def test_strict_mode_names_the_first_malformed_line(spark, tmp_path):
-    lines = read_lines(spark, write_file(tmp_path, "t.csv", ["userId,movieId", "1,2", "", "1,x", "?"]))
+    path = write_file(tmp_path, "t.csv", ["userId,movieId", "1,2", "", "1,x", "?"])
+    lines = read_lines(spark, path)
     counts = parse_lines(lines, formats.PAIRS_CSV).counts
     assert counts == {"ok": 1, "empty": 1, "header": 1, "malformed": 2}
     with pytest.raises(MalformedInputError, match="2 malformed.*line 4: '1,x'"):

@@ -1,5 +1,6 @@
 """Scratch tables, and the joins and rankings that must survive a hot key."""
 
+import time
 from itertools import combinations
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,13 +8,22 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from reelmine.functions.numbers import plain_number, rounded
 from reelmine.plans.concurrent import run_together
 from reelmine.plans.joins import apply_in_shards, lookup, tiled_pairs
 from reelmine.plans.ranking import numbered, running_totals, top_per_group
-from reelmine.plans.scratch import iterate, materialize, scratch_scope, shared_folder
+from reelmine.plans.scratch import (
+    iterate,
+    materialize,
+    materialize_and_measure,
+    materialize_split,
+    row_count,
+    scratch_scope,
+    shared_folder,
+)
 from reelmine.settings import TASK_ROWS
 from tests.helpers import configured, final_plan, rows
 
@@ -29,6 +39,19 @@ def test_intermediates_go_to_the_checkpoint_folder_once(spark):
     assert materialize(table) is table
 
 
+def test_a_split_puts_unknown_conditions_with_the_others(spark):
+    meeting, others = materialize_split(spark.range(5), "nullif(id, 0) < 3")
+    assert (rows(meeting), rows(others)) == ([(1,), (2,)], [(0,), (3,), (4,)])
+    assert (row_count(meeting), row_count(others)) == (2, 3)
+
+
+def test_a_table_is_measured_again_if_the_observed_values_are_lost(spark, monkeypatch):
+    monkeypatch.setattr("reelmine.plans.scratch._OBSERVATION_TIMEOUT_SECONDS", 0.01)
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(5)))
+    _, measures = materialize_and_measure(spark.range(5), total="sum(id)")
+    assert measures.asDict() == {"n_rows": 5, "total": 10}
+
+
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     outer = materialize(spark.range(3))
     with scratch_scope(spark):
@@ -77,7 +100,8 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_it(spark):
 
 def test_tiles_give_every_pair_once_and_spread_a_large_group(spark, tiny_limits):
     groups = {"large": range(20), "small": range(2), "lone": range(1)}
-    members = spark.createDataFrame([(g, i) for g, ids in groups.items() for i in ids], "g string, i long")
+    entries = [(g, i) for g, ids in groups.items() for i in ids]
+    members = spark.createDataFrame(entries, "g string, i long")
     pairs = tiled_pairs(members, ["g"], "i").withColumn("task", F.spark_partition_id()).collect()
     expected = [(g, a, b) for g, ids in groups.items() for a, b in combinations(ids, 2)]
     assert sorted(pair[:3] for pair in pairs) == sorted(expected)

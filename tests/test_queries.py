@@ -6,33 +6,22 @@ accuracy that it promises.
 
 import inspect
 import math
-import pkgutil
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from decimal import ROUND_DOWN, Decimal
-from importlib import import_module
 
 import duckdb
 import numpy as np
 import pytest
 
-import reelmine.queries
 from reelmine.queries import graphs, inputs, summaries
+from reelmine.queries.catalog import all_queries
 from reelmine.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.helpers import assert_rows
 from tests.odd_tables import odd_rows, write_tables
 
-MODULES = [
-    import_module(f"reelmine.queries.{module.name}")
-    for module in pkgutil.iter_modules(reelmine.queries.__path__)
-]
-QUERIES = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if "sf_dir" in inspect.signature(function).parameters and not name.startswith(("_", "read_"))
-}
+QUERIES = all_queries()
 DEFINITIONS = {
     name: sql
     for name, function in QUERIES.items()
@@ -74,7 +63,7 @@ class DataSet:
         """``{plot: {point: features}}`` of the specimens that can be clustered."""
         result = defaultdict(dict)
         for point, plot, features, _ in self.sql("FROM specimens WHERE plot_id IS NOT NULL"):
-            if len(features or []) == 4 and all(x is not None and math.isfinite(x) for x in features):
+            if len(features or []) == 4 and np.isfinite(np.array(features, dtype=float)).all():
                 result[plot][point] = features
         return result
 
@@ -131,10 +120,21 @@ def test_communities_per_component(data):
     component, expected = brute_force.components(levels), []
     for own in set(component.values()):
         inside = {edge: level for edge, level in levels.items() if component[edge[0]] == own}
-        expected += [(user, own, community) for user, community in _best_communities(inside).items()]
+        expected += [(user, own, best) for user, best in _best_communities(inside).items()]
     assert_rows(data.rows("communities_per_component"), expected)
 
 
+def test_community_profiles(data):
+    levels, expected = data.levels(), []
+    community = _best_communities(levels)
+    for own, size in Counter(community.values()).items():
+        inside = Counter((community[a] == own) + (community[b] == own) for a, b in levels)
+        n_ends = 2 * inside[2] + inside[1]
+        term = inside[2] / len(levels) - (n_ends / (2 * len(levels))) ** 2
+        expected.append((own, size, inside[2], inside[1], inside[1] / n_ends, term))
+    assert_rows(data.rows("community_profiles"), expected)
+
+
 def test_community_jobs(data):
     equal_split = data.levels("equal", graphs.BETWEENNESS_FILE_JOB_SQL)
     assert dict(data.rows("communities_file_job")) == _best_communities(equal_split)
@@ -168,9 +168,12 @@ def test_estimated_audiences_are_close(data):
 
 
 def test_a_small_basket_file_is_estimated_exactly(data):
-    [(n,)] = data.sql(f"WITH {inputs.BASKET_PAIRS_CTE} SELECT count(DISTINCT movie_id) FROM basket_pairs")
+    [(n,)] = data.sql(
+        f"WITH {inputs.BASKET_PAIRS_CTE} SELECT count(DISTINCT movie_id) FROM basket_pairs"
+    )
     exact = data.sql(DEFINITIONS["basket_file_user_sets_job"])
-    assert_rows(data.rows("approx_frequent_user_sets"), [(ids, size, k / n) for ids, size, k in exact])
+    shares = [(ids, size, support / n) for ids, size, support in exact]
+    assert_rows(data.rows("approx_frequent_user_sets"), shares)
 
 
 def test_plot_dendrograms_and_clusters(data):
@@ -185,7 +188,11 @@ def test_plot_dendrograms_and_clusters(data):
     )
     totals = []
     for k in range(1, 7):
-        clusters = [(p, c) for p, points in plots.items() for c in brute_force.linkage(points, k)[1].values()]
+        clusters = [
+            (plot, members)
+            for plot, points in plots.items()
+            for members in brute_force.linkage(points, k)[1].values()
+        ]
         counts = [Counter(labels[i] for i in c if labels[i] is not None) for _, c in clusters]
         n_labelled = sum(count.total() for count in counts)
         n_right = sum(max(count.values(), default=0) for count in counts)
@@ -196,10 +203,23 @@ def test_plot_dendrograms_and_clusters(data):
     assert_rows(data.rows("misassigned_by_cluster_count"), totals)
 
 
+def test_plot_cluster_profiles(data):
+    labels, expected = dict(data.sql("SELECT point_id, label FROM specimens")), []
+    for plot, points in data.plots().items():
+        for cluster, members in brute_force.linkage(points, 3)[1].items():
+            counts = Counter(labels[i] for i in members if labels[i] is not None)
+            name = min(counts, key=lambda label: (-counts[label], len(label), label), default=None)
+            centroid = np.mean([points[i] for i in members], axis=0).tolist()
+            n_wrong = counts.total() - counts[name]
+            expected.append((plot, cluster, len(members), name, n_wrong, *centroid))
+    assert_rows(data.rows("plot_cluster_profiles"), expected)
+
+
 def test_point_clustering_job(data):
     points = {row[0]: row[1:] for row in data.sql(DEFINITIONS["load_labelled_points"])}
     expected = []
-    for cluster, members in brute_force.linkage({i: row[:4] for i, row in points.items()}, 3)[1].items():
+    _, clusters = brute_force.linkage({line: row[:4] for line, row in points.items()}, 3)
+    for cluster, members in clusters.items():
         counts = Counter(points[i][4] for i in members)
         name = min((-n, len(label), label) for label, n in counts.items())[2]
         expected += [(i, points[i][4], cluster, name, points[i][4] != name) for i in members]
@@ -246,7 +266,8 @@ def test_every_rated_movie_is_in_one_factor_cluster(data):
 
 def test_factor_predictions_cover_the_pairs_of_known_users(data):
     found = data.rows("factor_prediction_job")
-    expected = data.sql(f"SELECT * EXCLUDE (prediction) FROM ({DEFINITIONS['user_based_prediction_job']})")
+    user_based = DEFINITIONS["user_based_prediction_job"]
+    expected = data.sql(f"SELECT * EXCLUDE (prediction) FROM ({user_based})")
     assert_rows([(user, movie, actual) for user, movie, _, _, actual in found], expected)
     assert all(0 <= row[3] <= 5 for row in found)
 
@@ -284,6 +305,7 @@ def test_the_hybrid_beats_the_user_based_predictions_that_it_blends(data):
     for part in ("user_based", "item_based"):
         scored = [row for row in found if None not in (row["actual"], row[part])]
         blended, alone = (
-            sum((row[column] - row["actual"]) ** 2 for row in scored) for column in ("prediction", part)
+            sum((row[column] - row["actual"]) ** 2 for row in scored)
+            for column in ("prediction", part)
         )
         assert blended <= alone

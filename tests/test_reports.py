@@ -11,7 +11,9 @@ MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_csv_lines_are_sorted_numerically_under_one_header(spark, tmp_path, single_file):
-    values = spark.range(30).selectExpr("(id * 7) % 30 AS id", "if(id = 0, NULL, 'a\"b') s", "0.5D x")
+    values = spark.range(30).selectExpr(
+        "(id * 7) % 30 AS id", "if(id = 0, NULL, 'a\"b') AS s", "0.5D AS x"
+    )
     with configured(spark, MANY_PARTS):
         reports.write_sorted_csv(values, str(tmp_path / "out"), ["id"], "Id,S,X", single_file)
     expected = ["Id,S,X", "0,,0.5", *(f'{i},a"b,0.5' for i in range(1, 30))]

@@ -40,6 +40,13 @@ def test_overlaps_count_the_keys_set_aside(spark, tiny_limits, by, min_common):
     )
 
 
+@pytest.mark.parametrize("n_aside", [1, 3])
+def test_the_number_of_keys_set_aside_changes_no_count(spark, tiny_limits, n_aside):
+    found = PrefixSearch(as_entries(ratings_frame(spark, RATED), "user"), n_aside).pairs(4)
+    expected = [(a, b, len(keys)) for a, b, _, _, keys in _pairs("user", 4)]
+    assert_rows(found.select("entity_a", "entity_b", "n_common"), expected)
+
+
 def test_a_movie_that_everyone_rated_nominates_no_pairs(spark):
     users = spark.range(20_000)
     pairs = users.selectExpr("id AS user_id", "explode(array(-1, id DIV 2)) AS movie_id")
@@ -47,6 +54,13 @@ def test_a_movie_that_everyone_rated_nominates_no_pairs(spark):
     assert rows(nominated.groupBy("n_common").count()) == [(2, 10_000)]
 
 
+def test_six_movies_that_everyone_rated_nominate_no_pairs_if_seven_are_needed(spark):
+    movies = "explode(sequence(-6L, -1L) || array(id DIV 2)) AS movie_id"
+    pairs = spark.range(30_000).selectExpr("id AS user_id", movies)
+    found = overlaps(as_entries(pairs, "user"), 7)
+    assert rows(found.groupBy("n_common").count()) == [(7, 15_000)]
+
+
 def test_the_three_similarities(spark):
     ratings = ratings_frame(spark, RATED)
     key = ["movie_a", "movie_b", "similarity"]
@@ -70,7 +84,8 @@ def test_the_three_similarities(spark):
 
 def test_constant_ratings_that_are_no_binary_fractions_score_zero(spark):
     ratings = {(1, movie): 3.3 for movie in range(7)} | {(2, movie): movie for movie in range(7)}
-    assert similarity.pearson_similarity(ratings_frame(spark, ratings), "user").first().similarity == 0
+    pair = similarity.pearson_similarity(ratings_frame(spark, ratings), "user").first()
+    assert pair.similarity == 0
 
 
 @pytest.mark.parametrize("by, count", [("user", 2), ("movie", 3), ("user", None)])
@@ -78,7 +93,11 @@ def test_neighbors_under_every_measure(spark, tiny_limits, by, count):
     measures = list(brute_force.MEASURES)
     assert_rows(
         neighbors.neighbors_by_measure(ratings_frame(spark, RATED), by, measures, count),
-        [(m, *row) for m in measures for row in _ranked(brute_force.neighbors(RATED, by, m, count))],
+        [
+            (measure, *row)
+            for measure in measures
+            for row in _ranked(brute_force.neighbors(RATED, by, measure, count))
+        ],
     )
 
 

@@ -68,7 +68,8 @@ def test_a_batch_counts_once_and_only_if_complete(spark, tmp_path):
 def test_snapshots_bound_what_is_read_and_change_nothing(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id long, version int", ["id"], max_folders=2)
     for batch in range(6):
-        table.commit(batch, spark.range(batch, batch + 2, 1, 1).selectExpr("id", f"{batch} version"))
+        ids = spark.range(batch, batch + 2, 1, 1)
+        table.commit(batch, ids.selectExpr("id", f"{batch} AS version"))
     assert rows(table.read()) == [(i, min(i, 5)) for i in range(7)]
     assert rows(table.read(before=2)) == [(0, 0), (1, 1), (2, 1)]
     assert len(table.read().inputFiles()) <= 2
@@ -78,15 +79,29 @@ def test_upserts_ignore_order_and_repeats(spark, tmp_path):
     table, batches = CurrentRatings(spark, str(tmp_path)), _batches()
     for number in (2, 0, 2, 1, 0):
         table.upsert(spark.createDataFrame(batches[number], SCHEMAS["ratings"]))
-    assert rows(table.result().select("user_id", "movie_id", "rating")) == rows(ratings_frame(spark, RATED))
+    stored = table.result().select("user_id", "movie_id", "rating")
+    assert rows(stored) == rows(ratings_frame(spark, RATED))
     assert rows(table.rejected.read().select("rating_id")) == [(5000,), (5001,)]
 
 
+@pytest.mark.parametrize("n_files", [1, 4])
+def test_a_replay_has_at_least_the_batches_asked_for(spark, tmp_path, n_files):
+    log = spark.createDataFrame(sum(_batches(), []), SCHEMAS["ratings"])
+    log.repartition(n_files).write.parquet(str(tmp_path / "log"))
+    job = CurrentRatings(spark, str(tmp_path / "job"))
+    stored = job.replay(str(tmp_path / "log"), batches=3).select("user_id", "movie_id", "rating")
+    assert rows(stored) == rows(ratings_frame(spark, RATED))
+    assert job.ratings.next_batch() >= 3
+
+
 def test_user_means_survive_a_restart(spark, tmp_path):
     means = _run_with_a_crash(spark, tmp_path, lambda folder: UserMeans(spark, folder), _batches())
     assert_rows(
         means.drop("last_rating_id"),
-        [(user, len(own), fmean(own.values())) for user, own in brute_force.profiles(RATED, "user").items()],
+        [
+            (user, len(own), fmean(own.values()))
+            for user, own in brute_force.profiles(RATED, "user").items()
+        ],
     )
 
 
@@ -106,7 +121,8 @@ def test_each_edge_is_stored_by_the_batch_that_completes_it(spark, tmp_path, tin
     for end in (1, 2, 3):
         so_far = {row[1:3]: 0 for batch in batches[:end] for row in batch if row[1] is not None}
         users = brute_force.profiles(so_far, "user")
-        edges = [(a, b) for a, b in combinations(sorted(users), 2) if len(users[a].keys() & users[b]) >= 3]
+        pairs = combinations(sorted(users), 2)
+        edges = [(a, b) for a, b in pairs if len(users[a].keys() & users[b]) >= 3]
         assert rows(stored.read(before=end)) == edges
 
 
@@ -120,7 +136,7 @@ def test_late_and_redelivered_rows_in_the_running_means(spark, tmp_path):
         [late, (5, 1, 7, 1.0, None)],
     ]
     monthly = _run_with_a_crash(
-        spark, tmp_path / "a", lambda folder: MonthlyGenresMeans(spark, folder, users, movies), batches
+        spark, tmp_path / "a", lambda path: MonthlyGenresMeans(spark, path, users, movies), batches
     )
     assert rows(monthly) == [("2022-03", "", "F", 2, 2.5), ("2023-06", "", "F", 1, 3.0)]
     by_movie = _run_with_a_crash(
@@ -133,12 +149,16 @@ def test_each_request_is_answered_once(spark, tmp_path):
     PredictionService(spark, str(tmp_path / "job")).build(ratings_frame(spark, RATED))
     known = list(RATED)[::4]
     batches = [known[:20], [*known[10:], (None, 0)], [(-1, 0), (-1, 0), known[0]]]
-    answers = _run_with_a_crash(spark, tmp_path, lambda folder: PredictionService(spark, folder), batches)
-    model, users = brute_force.neighbors(RATED, "movie", "pearson", 3), brute_force.profiles(RATED, "user")
+    answers = _run_with_a_crash(
+        spark, tmp_path, lambda folder: PredictionService(spark, folder), batches
+    )
+    model = brute_force.neighbors(RATED, "movie", "pearson", 3)
+    users = brute_force.profiles(RATED, "user")
     expected = [(-1, 0, -1.0)]
     for user, movie in known:
         estimate = brute_force.item_based_estimate(RATED, model, user, movie)
-        expected.append((user, movie, fmean(users[user].values()) if estimate is None else estimate))
+        mean = fmean(users[user].values())
+        expected.append((user, movie, mean if estimate is None else estimate))
     assert_rows(answers, expected)
 
 

@@ -16,7 +16,7 @@ def site(spark):
     return (
         spark.createDataFrame(rated + odd, RATINGS),
         spark.createDataFrame([(1, "F"), (2, "M"), (3, "M")], "user_id long, gender string"),
-        spark.createDataFrame([(2, "Comedy|Drama"), (10, "Comedy")], "movie_id long, genres string"),
+        spark.createDataFrame([(2, "Comedy|Drama"), (10, "Comedy")], ["movie_id", "genres"]),
     )
 
 
@@ -32,7 +32,8 @@ def test_movie_means_drop_unlisted_users_only(site):
 
 def test_genres_are_never_split_and_repeated_listings_count(site):
     log, users, movies = site
-    users, movies = users.union(users.where("user_id = 3")), movies.union(movies.where("movie_id = 2"))
+    users = users.union(users.where("user_id = 3"))
+    movies = movies.union(movies.where("movie_id = 2"))
     assert rows(summaries.genres_gender_means(log, users, movies)) == [
         ("Comedy", "F", 1, 4.0),
         ("Comedy", "M", 1, 2.0),
@@ -50,12 +51,17 @@ def test_a_user_listed_twice_is_in_a_cohort_once(site):
 def test_no_rating_of_a_test_pair_reaches_training(spark):
     log = [(1, 1, 1, 2.0), (2, 1, 1, 4.0), (3, 1, 1, None), (4, 1, 2, 1.0), (5, 1, 2, 3.0)]
     tests = spark.createDataFrame([(1, 1), (1, 1), (7, 7), (None, 2)], PAIRS)
-    holdout = ratings.holdout_split(ratings.current_ratings(spark.createDataFrame(log, LOG)), tests)
-    assert rows(holdout.train) == [(1, 2, 3.0)]
-    assert rows(holdout.tests) == [(1, 1, 4.0), (7, 7, None)]
-    assert rows(holdout.truth) == [(1, 1, 4.0)]
+    log = spark.createDataFrame(log, LOG)
+    for holdout in (
+        ratings.holdout_split(ratings.current_ratings(log), tests),
+        ratings.holdout_from_log(log, tests),
+    ):
+        assert rows(holdout.train) == [(1, 2, 3.0)]
+        assert rows(holdout.tests) == [(1, 1, 4.0), (7, 7, None)]
+        assert rows(holdout.truth) == [(1, 1, 4.0)]
 
 
 def test_the_audit_accounts_for_every_row(spark, site):
     log = [(1, 1, 2, 2.0), (1, 1, 2, 2.0), (2, 1, 2, 4.0), (3, None, 2, 1.0), (4, 9, 9, 1.0)]
-    assert rows(audit_ratings(spark.createDataFrame(log, LOG), *site[1:])) == [(5, 1, 1, 2, 1, 1, 1)]
+    audit = audit_ratings(spark.createDataFrame(log, LOG), *site[1:])
+    assert rows(audit) == [(5, 1, 1, 2, 1, 1, 1)]
