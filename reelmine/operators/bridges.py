@@ -8,6 +8,7 @@ difference between the two halves of the sample.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import replace
 
@@ -21,6 +22,8 @@ from reelmine.plans.ranking import numbered, top_per_group
 from reelmine.plans.scratch import materialize, materialize_and_measure, row_count
 from reelmine.settings import require_positive
 
+logger = logging.getLogger(__name__)
+
 _SAMPLE_GROWTH = 4
 
 
@@ -54,6 +57,7 @@ def bridge_edges(
         )
         chosen = leading.where(F.col("place") <= count)
         n_safe = chosen.where(F.expr("estimate - error") >= lowest.estimate).count()
+        logger.info("%d roots per component settle %d of %d bridges", n_roots, n_safe, count)
         if n_safe >= min(precision, 1) * count:
             # Every edge is the one shortest path between its own ends.
             return chosen.selectExpr("src", "dst", "greatest(estimate, 1D) AS estimate")

@@ -7,6 +7,7 @@ items in one place.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -27,6 +28,8 @@ from reelmine.plans.scratch import (
 )
 from reelmine.settings import TASK_ROWS, parallelism, require_positive
 
+logger = logging.getLogger(__name__)
+
 _ITEMSETS = "items array<long>, support long"
 # A task intersects every two of its items, so their number is bounded as well as its rows.
 _TASK_ITEMS = 1000
@@ -92,6 +95,7 @@ def frequent_itemsets(
             found.append(_mine_classes(_project(entries, pairs, small, scope, prefix), support))
         if not row_count(large):
             return union_all(found)
+        logger.info("dividing %d classes that are too large for a task", row_count(large))
         entries = materialize(_project(entries, pairs, large, scope, prefix))
         scope, prefix = ["prefix"], "prefix"
 

@@ -12,6 +12,7 @@ a credit of 1, plus what its children pass to it, and divides that among its par
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 
@@ -25,6 +26,8 @@ from reelmine.plans.joins import apply_in_shards, lookup, union_all
 from reelmine.plans.scratch import iterate, materialize, row_count
 from reelmine.settings import TASK_ROWS, parallelism
 
+logger = logging.getLogger(__name__)
+
 SPLITS = ("paths", "equal", "scaled")
 
 _LINKS = "root long, parent long, child long, depth int, n_paths double, credit double"
@@ -133,6 +136,7 @@ def _credits_by_joins(roots: DataFrame, edges: DataFrame, split: str) -> DataFra
     n_waves = min(most_roots, math.ceil(most_roots * row_count(arcs) / wave_rows))
 
     def add_wave(totals: DataFrame, wave: int) -> DataFrame:
+        logger.info("searching large components by joins: wave %d of %d", wave + 1, n_waves)
         some_roots = roots.where(f"pmod(xxhash64(root), {n_waves}) = {wave}")
         credits = (
             links.selectExpr(

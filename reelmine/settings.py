@@ -37,10 +37,15 @@ HUB_SPLIT_EDGES = Limit("spark.reelmine.hubSplitEdges", 50_000)
 
 
 def parallelism(frame: DataFrame) -> int:
-    """Task count for stages that do far more work than their input size suggests."""
-    spark = frame.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """Task count for stages that do far more work than their input size suggests.
+
+    It is the number of shuffle partitions or of cores, whichever is larger. On one machine, the
+    former counts only if someone has set it.
+    """
+    spark, key = frame.sparkSession, "spark.sql.shuffle.partitions"
+    is_local = spark.sparkContext.master.startswith("local")
+    partitions = spark.conf.get(key, "1") if is_local else spark.conf.get(key)
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
 def require_positive(**arguments: float) -> None:

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,8 +37,8 @@ class StreamJob(ABC):
     """
 
     input_schema = SCHEMAS["ratings"]
-    #: Columns on which Spark drops repeated rows, across all batches, before ``apply`` sees them.
-    unique_by: tuple[str, ...] = ()
+    #: A column on which Spark drops repeated rows, across all batches, before ``apply`` sees them.
+    unique_by: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
@@ -63,7 +65,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         arrivals = reader.parquet(inbox)
         if self.unique_by:
-            arrivals = arrivals.dropDuplicates(self.unique_by)
+            arrivals = _drop_repeats(arrivals, self.unique_by)
         with _state_on_disk(self.spark) if self.unique_by else nullcontext():
             return (
                 arrivals.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -105,6 +107,16 @@ class StreamJob(ABC):
             self.apply(batch, batch_no)
 
 
+def _drop_repeats(arrivals: DataFrame, key: str) -> DataFrame:
+    """Spark sends all rows of a key to one task, so a flood of copies is thinned out beforehand."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return arrivals.mapInArrow(thin_out, arrivals.schema).dropDuplicates([key])
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started in this block get each of the ``_STATE_SETTINGS`` that is not set already."""

@@ -89,7 +89,7 @@ class MonthlyGenresMeans(_RunningMeans):
     """
 
     key = {"rating_month": "string", "genres": "string", "gender": "string"}
-    unique_by = ("rating_id",)
+    unique_by = "rating_id"
 
     def __init__(
         self, spark: SparkSession, folder: str, users: DataFrame, movies: DataFrame

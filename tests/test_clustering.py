@@ -71,6 +71,18 @@ def test_a_large_group_alone_merges_as_it_does_beside_others():
         assert np.array_equal(own, other[:n])
 
 
+def test_a_flood_of_equal_points_merges_in_order_of_ids():
+    points = np.vstack([[[5.0, 5.0]], np.zeros((50_000, 2))])
+    tree = link_groups(np.array([0]), points, np.ones(len(points), dtype=np.int64))
+    assert tree.merge_no.tolist() == [0, 50_000, *range(1, 50_000)]
+
+
+def test_points_too_close_to_tell_apart_merge_like_equal_ones():
+    points = np.array([[0.3], [0.1 + 0.2], [0.3], [0.1 + 0.2]])
+    tree = link_groups(np.array([0]), points, np.ones(4, dtype=np.int64))
+    assert (tree.parent.tolist(), tree.merge_no.tolist()) == ([0, 0, 0, 0], [0, 1, 2, 3])
+
+
 def test_a_later_merge_may_be_closer(spark):
     triangle = {"t": {1: [0.0, 0.0], 2: [2.0, 0.0], 3: [1.0, 1.8]}}
     history = linkage.merge_history(_grouped(spark, triangle), "plot")
