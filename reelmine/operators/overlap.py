@@ -3,7 +3,8 @@
 Similarities, the co-rating graph and frequent pairs all start here. The input is a stored table of
 *entries*: unique ``entity, key`` rows with an optional numeric ``value``. Columns named in
 ``scope`` divide it into independent problems. Any other column is an attribute of the entity and
-comes out twice, suffixed ``_a`` and ``_b``.
+comes out twice, suffixed ``_a`` and ``_b``. If there is a boolean attribute ``wanted``, only pairs
+with a wanted entity are sought.
 
 Joining entries on their key would pair up the whole audience of a blockbuster. Instead, keys are
 ordered by popularity and each entity *sets aside* its few most crowded ones (prefix filtering;
@@ -25,9 +26,6 @@ from reelmine.plans.ranking import top_per_group
 from reelmine.plans.scratch import materialize, materialize_and_measure, row_count
 from reelmine.settings import CROWDED_KEY_ROWS, require_positive
 
-#: The ``where`` condition for entries that were narrowed by ``around``.
-EITHER_WANTED = "wanted_a OR wanted_b"
-
 # Entities set aside as many keys as there are blockbusters, within these bounds and as far as the
 # overlap sought allows. Each key set aside costs one more lookup per pair.
 _MIN_SET_ASIDE, _MAX_SET_ASIDE = 2, 12
@@ -58,7 +56,7 @@ def overlaps(
         return PrefixSearch(entries, n_aside, scope, crowds).pairs(min_common, where)
     # Here either every meeting is part of the result, or the crowded keys add too few to matter.
     key_sizes = crowds.sizes.withColumnRenamed("crowd", "group_size")
-    meetings = tiled_pairs(entries, ["key", *scope], "entity", key_sizes).where(where)
+    meetings = _meet(entries, scope, key_sizes).where(where)
     return _sum_by_pair(meetings, entries, scope).where(f"n_common >= {min_common}")
 
 
@@ -97,6 +95,11 @@ class Crowds(NamedTuple):
         return cls(sizes, totals.are_costly, totals.n_blockbusters)
 
 
+def _meet(entries: DataFrame, scope: Sequence[str], key_sizes: DataFrame) -> DataFrame:
+    active = "wanted" if "wanted" in entries.columns else None
+    return tiled_pairs(entries, ["key", *scope], "entity", key_sizes, active)
+
+
 def _value_sums(entries: DataFrame) -> dict[str, str]:
     return _VALUE_SUMS if "value" in entries.columns else {}
 
@@ -187,7 +190,7 @@ class PrefixSearch:
             .groupBy(*key)
             .agg(F.expr("sum(n) AS group_size"))
         )
-        return tiled_pairs(slotted.where(is_kept), key, "entity", n_kept)
+        return _meet(slotted.where(is_kept), self._scope, n_kept)
 
     def _with_slots(self, pairs: DataFrame) -> DataFrame:
         slots = self._slot_table(*_attributes(self._entries, self._scope))
@@ -195,7 +198,7 @@ class PrefixSearch:
         for side in "ab":
             named = slots.withColumnsRenamed({name: f"{name}_{side}" for name in own})
             pairs = lookup(pairs, named, [f"entity_{side}", *self._scope])
-        return pairs
+        return pairs.where("wanted_a OR wanted_b") if "wanted" in own else pairs
 
     def _probe(self, pairs: DataFrame, slot: int) -> DataFrame:
         """Count the leader's key in ``slot`` for the pairs whose other entity has it too."""

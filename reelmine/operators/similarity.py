@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.numbers import rounded
-from reelmine.operators.overlap import overlaps
+from reelmine.operators.overlap import around, overlaps
 from reelmine.operators.ratings import sides
 from reelmine.plans.joins import lookup
 from reelmine.plans.scratch import materialize, select_stored
@@ -106,13 +106,19 @@ def _named(pairs: DataFrame, by: str) -> DataFrame:
     return pairs.withColumnsRenamed({"entity_a": f"{by}_a", "entity_b": f"{by}_b"})
 
 
-def pearson_similarity(ratings: DataFrame, by: str, min_common: int = 1) -> DataFrame:
+def pearson_similarity(
+    ratings: DataFrame, by: str, min_common: int = 1, wanted: DataFrame | None = None
+) -> DataFrame:
     """``<by>_a, <by>_b, n_common, mean_a, mean_b, similarity``, the last rounded to 9 decimals.
 
     Pairs with one common key always score 0, and a blockbuster makes quadratically many of them.
-    Pass ``min_common=2`` unless they are wanted.
+    Pass ``min_common=2`` unless they are needed. ``wanted`` limits the result, and the work, to
+    pairs with one of the ids in its ``<by>_id`` column.
     """
-    return _named(overlaps(as_entries(ratings, by), min_common), by).select(
+    entries = as_entries(ratings, by)
+    if wanted is not None:
+        entries = around(entries, wanted.selectExpr(f"{by}_id AS entity"))
+    return _named(overlaps(entries, min_common), by).select(
         f"{by}_a",
         f"{by}_b",
         "n_common",

@@ -39,15 +39,20 @@ def lookup(
 
 
 def tiled_pairs(
-    members: DataFrame, group: Sequence[str], member: str, sizes: DataFrame | None = None
+    members: DataFrame,
+    group: Sequence[str],
+    member: str,
+    sizes: DataFrame | None = None,
+    active: str | None = None,
 ) -> DataFrame:
-    """Pair up the rows of each group, spreading a large group over tiles of bounded size.
+    """Pair up the rows of each group, spreading a large group over many tasks.
 
-    A group is hashed into blocks of ``TILE_SIDE`` rows, and each pair of blocks is a join key of
-    its own, so no task sees more than two blocks of it at a time. The result has the ``group``
-    columns and all others twice, suffixed ``_a`` and ``_b``, with ``member`` rising from a to b.
+    The result has the ``group`` columns and all others twice, suffixed ``_a`` and ``_b``, with
+    ``member`` rising from a to b. If ``active`` names a boolean column, only the pairs with at
+    least one active row are made.
 
-    A caller who knows the ``group_size`` of the large groups can pass it as ``sizes``.
+    A group is hashed into blocks of about ``TILE_SIDE`` rows. A caller who knows the ``group_size``
+    of the larger groups can pass it as ``sizes``.
     """
     block_rows = TILE_SIDE.of(members)
     is_large = f"group_size > {block_rows}"
@@ -55,25 +60,35 @@ def tiled_pairs(
         counted = members.groupBy(*group).agg(F.expr("count(*) AS group_size"))
         sizes = materialize(counted.where(is_large))
     n_blocks = sizes.where(is_large).selectExpr(
-        *group, f"int(ceil(group_size / {block_rows})) AS _blocks"
+        *group, f"int(ceil(group_size / {block_rows})) AS _n"
     )
-    tile = [*group, "_low", "_high"]
-    own = [name for name in members.columns if name not in group] + ["_block"]
-    placed = (
-        lookup(members, n_blocks, group, "left")
-        .selectExpr(
-            "*",
-            f"int(pmod(xxhash64({member}), coalesce(_blocks, 1))) AS _block",
-            "explode(sequence(0, coalesce(_blocks, 1) - 1)) AS _other",
-        )
-        .selectExpr(
-            *group, *own, "least(_block, _other) AS _low", "greatest(_block, _other) AS _high"
-        )
-        .repartition(parallelism(members), *tile)
+    blocked = lookup(members, n_blocks, group, "left").selectExpr(
+        *members.columns,
+        f"int(pmod(xxhash64({member}), coalesce(_n, 1))) AS _block",
+        "sequence(0, coalesce(_n, 1) - 1) AS _all_blocks",
     )
-    left, right = (
-        placed.selectExpr(*tile, *(f"{name} AS {name}_{side}" for name in own)) for side in "ab"
+    own = [name for name in members.columns if name not in group]
+    if active is None:
+        return _pair_all_blocks(blocked, group, own, member)
+    return _pair_active_rows(blocked, group, own, member, active)
+
+
+def _suffixed(names: Iterable[str], suffix: str) -> list[str]:
+    return [f"{name} AS {name}_{suffix}" for name in names]
+
+
+def _pair_all_blocks(
+    blocked: DataFrame, group: Sequence[str], own: list[str], member: str
+) -> DataFrame:
+    """Each two blocks are a join key of their own. Both sides of the join share one shuffle."""
+    tile, carried = [*group, "_low", "_high"], [*own, "_block"]
+    ends = "least(_block, _other) AS _low", "greatest(_block, _other) AS _high"
+    placed = (
+        blocked.withColumn("_other", F.explode("_all_blocks"))
+        .selectExpr(*group, *carried, *ends)
+        .repartition(parallelism(blocked), *tile)
     )
+    left, right = (placed.selectExpr(*tile, *_suffixed(carried, side)) for side in "ab")
     return (
         left.join(right.hint("merge"), tile)
         .where(f"{member}_a < {member}_b AND (_block_a != _block_b OR _low = _high)")
@@ -81,6 +96,26 @@ def tiled_pairs(
     )
 
 
+def _pair_active_rows(
+    blocked: DataFrame, group: Sequence[str], own: list[str], member: str, active: str
+) -> DataFrame:
+    """Active rows are guests in every block of their group, while all others stay at home."""
+    tile, n_tasks = [*group, "_block"], parallelism(blocked)
+    guests = blocked.where(active).withColumn("_block", F.explode("_all_blocks"))
+    guests = guests.selectExpr(*tile, *_suffixed(own, "guest")).repartition(n_tasks, *tile)
+    hosts = blocked.selectExpr(*tile, *_suffixed(own, "host")).repartition(n_tasks, *tile)
+    guest_first = f"{member}_guest < {member}_host"
+    return (
+        guests.join(hosts.hint("merge"), tile)
+        .where(f"{guest_first} OR NOT {active}_host")
+        .selectExpr(
+            *group,
+            *(f"if({guest_first}, {name}_guest, {name}_host) AS {name}_a" for name in own),
+            *(f"if({guest_first}, {name}_host, {name}_guest) AS {name}_b" for name in own),
+        )
+    )
+
+
 def apply_in_shards(
     work: DataFrame,
     shared: DataFrame,

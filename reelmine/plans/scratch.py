@@ -9,7 +9,7 @@ to disk, so deciding what to do next takes no further pass over them.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from queue import Empty, SimpleQueue
@@ -88,14 +88,21 @@ def materialize_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFr
 
 
 def materialize_split(frame: DataFrame, condition: str) -> tuple[DataFrame, DataFrame]:
-    """Compute ``frame`` once; return the rows that meet a SQL condition, and all the others."""
-    table, counts = materialize_and_measure(
-        frame.selectExpr("*", f"({condition}) IS TRUE AS _meets"), n_meeting="count_if(_meets)"
+    """Compute ``frame`` once, into two tables: the rows that meet a SQL condition, and the rest."""
+    path = scratch_path(frame.sparkSession, "table")
+    marked = frame.selectExpr("*", f"if({condition}, 'meeting', 'other') AS split_side")
+    both, counts = _store_and_measure(
+        marked, path, {"n_meeting": "count_if(split_side = 'meeting')"}, ["split_side"]
     )
-    meeting, others = (table.where(side).drop("_meets") for side in ("_meets", "NOT _meets"))
-    _stored_row_counts[meeting] = counts.n_meeting
-    _stored_row_counts[others] = counts.n_rows - counts.n_meeting
-    return meeting, others
+
+    def side(name: str, n_rows: int) -> DataFrame:
+        reader = frame.sparkSession.read.schema(frame.schema)
+        no_rows = both.drop("split_side").limit(0)
+        table = reader.parquet(f"{path}/split_side={name}") if n_rows else no_rows
+        _stored_row_counts[table] = n_rows
+        return table
+
+    return side("meeting", counts.n_meeting), side("other", counts.n_rows - counts.n_meeting)
 
 
 def select_stored(table: DataFrame, *columns: str) -> DataFrame:
@@ -124,12 +131,12 @@ def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], times
 
 
 def _store_and_measure(
-    frame: DataFrame, path: str, aggregates: dict[str, str]
+    frame: DataFrame, path: str, aggregates: dict[str, str], partition_by: Sequence[str] = ()
 ) -> tuple[DataFrame, Row]:
     named = {"n_rows": "count(*)", **aggregates}
     measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in named.items()]
     observation = Observation()
-    frame.observe(observation, *measures).write.parquet(path)
+    frame.observe(observation, *measures).write.parquet(path, partitionBy=partition_by or None)
     table = frame.sparkSession.read.schema(frame.schema).parquet(path)
     values = _wait_for(observation) or table.agg(*measures).first()
     _stored_row_counts[table] = values.n_rows

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.operators.graph import MIN_COMMON_MOVIES
 from reelmine.operators.itemsets import frequent_pairs
-from reelmine.operators.overlap import EITHER_WANTED, around, overlaps
+from reelmine.operators.overlap import around, overlaps
 from reelmine.operators.ratings import PAIR, distinct_pairs
 from reelmine.plans.joins import lookup
 from reelmine.plans.scratch import materialize
@@ -69,7 +69,7 @@ class CoratingEdges(_RatedSoFar):
         new, rated = self.record(batch, batch_no)
         # A new edge has an end at a user who has just rated something new.
         nearby = around(rated.toDF("entity", "key"), new.selectExpr("user_id AS entity"))
-        found = overlaps(nearby, self.min_common, where=EITHER_WANTED)
+        found = overlaps(nearby, self.min_common)
         edges = found.selectExpr("entity_a AS src", "entity_b AS dst")
         known = self.edges.read(before=batch_no)
         self.edges.commit(batch_no, edges.join(known, ["src", "dst"], "left_anti"))

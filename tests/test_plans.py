@@ -108,6 +108,15 @@ def test_tiles_give_every_pair_once_and_spread_a_large_group(spark, tiny_limits)
     assert len({pair.task for pair in pairs if pair.g == "large"}) > 1
 
 
+def test_tiles_give_only_the_pairs_with_an_active_row(spark, tiny_limits):
+    members = spark.range(25).selectExpr("id DIV 22 AS g", "id", "id % 4 = 0 AS asks")
+    assert rows(tiled_pairs(members, ["g"], "id", active="asks")) == [
+        (a // 22, a, a % 4 == 0, b, b % 4 == 0)
+        for a, b in combinations(range(25), 2)
+        if a // 22 == b // 22 and 0 in (a % 4, b % 4)
+    ]
+
+
 def test_shards_divide_the_work_and_copy_what_is_shared(spark):
     work = spark.range(400).selectExpr("id", "if(id < 390, 0, 1) AS key")
     shared = spark.range(6).selectExpr("int(id % 2) AS key")

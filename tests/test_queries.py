@@ -9,6 +9,7 @@ import math
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from decimal import ROUND_DOWN, Decimal
+from functools import cache
 
 import duckdb
 import numpy as np
@@ -37,16 +38,16 @@ class DataSet:
     """A folder of tables. Its queries run in the background, several at a time, and once each."""
 
     def __init__(self, spark, folder, pool):
-        self._results = {
-            name: pool.submit(lambda query=query: query(spark, str(folder)).toArrow())
-            for name, query in QUERIES.items()
-        }
+        self._run = cache(lambda name: QUERIES[name](spark, str(folder)).toArrow())
+        self._scheduled = {name: pool.submit(self._run, name) for name in QUERIES}
         self.database = duckdb.connect()
         for table in SCHEMAS:
             self.database.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
 
     def table(self, name):
-        return self._results[name].result()
+        """The query's result. One that has not started yet runs at once."""
+        scheduled = self._scheduled[name]
+        return self._run(name) if scheduled.cancel() else scheduled.result()
 
     def rows(self, name):
         return _tuples(self.table(name))
@@ -261,7 +262,11 @@ def test_every_rated_movie_is_in_one_factor_cluster(data):
     assert sorted(row[0] for row in found) == sorted({movie for _, movie in _current(data)})
     sizes = Counter(row[2] for row in found)
     assert len(sizes) == min(20, len(found))
-    assert all(size == sizes[cluster] for _, _, cluster, size, _ in found)
+    for cluster, size, name, share in {row[2:] for row in found}:
+        genres = Counter(row[1] for row in found if row[2] == cluster and row[1] is not None)
+        assert size == sizes[cluster]
+        assert genres[name] == max(genres.values(), default=0)
+        assert share == (genres[name] / genres.total() if genres else None)
 
 
 def test_factor_predictions_cover_the_pairs_of_known_users(data):
