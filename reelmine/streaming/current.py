@@ -28,7 +28,10 @@ class CurrentRatings(StreamJob):
         self.apply(batch, self.ratings.next_batch())
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self.rejected.commit(batch_no, batch.where(f"NOT ({IS_COMPLETE})").distinct())
+        # Rejected rows have a key, so storing them again does no harm. Under a number of their own
+        # they count even if an interrupted upsert is followed by a different batch.
+        incomplete = batch.where(f"NOT ({IS_COMPLETE})").distinct()
+        self.rejected.commit(self.rejected.next_batch(), incomplete)
         self.merge(batch, batch_no)
 
     def merge(self, batch: DataFrame, batch_no: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -133,10 +134,11 @@ def test_pre_clustering_keeps_clouds_and_a_stray_point_apart(spark):
         assert_rows(linkage.cluster_points(points, 3, exact_points).drop("features"), expected)
 
 
-def test_points_without_clear_clusters_are_clustered_exactly(spark):
+@pytest.mark.parametrize("k", [5, 60])
+def test_unclear_or_very_many_clusters_are_found_exactly(spark, k):
     cloud = dict(enumerate(np.random.default_rng(3).uniform(0, 1, (250, 2)).tolist()))
-    expected = [(point, cluster) for point, _, cluster, _ in _assignments({"": cloud}, 5)]
-    found = linkage.cluster_points(spark.createDataFrame(list(cloud.items()), POINTS), 5, 100)
+    expected = [(point, cluster) for point, _, cluster, _ in _assignments({"": cloud}, k)]
+    found = linkage.cluster_points(spark.createDataFrame(list(cloud.items()), POINTS), k, 100)
     assert_rows(found.drop("features"), expected)
 
 

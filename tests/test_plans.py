@@ -24,7 +24,7 @@ from reelmine.plans.scratch import (
     scratch_scope,
     shared_folder,
 )
-from reelmine.settings import TASK_ROWS
+from reelmine.settings import TASK_ROWS, parallelism
 from tests.helpers import configured, final_plan, rows
 
 
@@ -83,6 +83,13 @@ def test_limits_must_be_positive(spark):
         TASK_ROWS.of(spark.range(1))
 
 
+def test_one_machine_uses_its_cores_unless_shuffle_partitions_are_set(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": 50}):
+        assert parallelism(spark.range(1)) == 50
+        spark.conf.unset("spark.sql.shuffle.partitions")
+        assert parallelism(spark.range(1)) == spark.sparkContext.defaultParallelism
+
+
 def test_lookup_splits_a_hot_key_even_between_aggregates_on_it(spark):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": -1,

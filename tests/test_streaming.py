@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime, timezone
 from itertools import combinations
 from statistics import fmean
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -84,6 +85,22 @@ def test_upserts_ignore_order_and_repeats(spark, tmp_path):
     assert rows(table.rejected.read().select("rating_id")) == [(5000,), (5001,)]
 
 
+def test_an_interrupted_upsert_loses_no_row_of_the_next_batch(spark, tmp_path):
+    first, second = (
+        spark.createDataFrame([(n, None, 1, 1.0, None), (-n, n, 1, 1.0, None)], SCHEMAS["ratings"])
+        for n in (1, 2)
+    )
+    interrupted = CurrentRatings(spark, str(tmp_path))
+    interrupted.merge = Mock(side_effect=RuntimeError)
+    with pytest.raises(RuntimeError):
+        interrupted.upsert(first)
+    table = CurrentRatings(spark, str(tmp_path))
+    table.upsert(second)
+    table.upsert(first)
+    assert rows(table.rejected.read().select("rating_id")) == [(1,), (2,)]
+    assert rows(table.result().select("rating_id")) == [(-2,), (-1,)]
+
+
 @pytest.mark.parametrize("n_files", [1, 4])
 def test_a_replay_has_at_least_the_batches_asked_for(spark, tmp_path, n_files):
     log = spark.createDataFrame(sum(_batches(), []), SCHEMAS["ratings"])
