@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import sys
+import tempfile
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass
 from typing import get_type_hints
@@ -14,6 +15,7 @@ from reelmine.jobs import clustering, graphs, itemsets, loading, means, predicti
 from reelmine.jobs.common import JobResult
 from reelmine.operators.paths import SPLITS
 from reelmine.operators.similarity import MEASURES
+from reelmine.plans.scratch import set_local_folder
 from reelmine.queries.catalog import all_queries
 from reelmine.session import get_session
 
@@ -118,6 +120,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(build_parser().parse_args(argv))
     name = arguments.pop("command")
     job = COMMANDS[name]
+    set_local_folder(tempfile.gettempdir())
     try:
         _gather_settings(job, arguments)
         result = job(get_session(f"reelmine {name}"), **arguments)

@@ -8,7 +8,6 @@ to disk, so deciding what to do next takes no further pass over them.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -23,21 +22,31 @@ from pyspark.sql import functions as F
 from reelmine.sources.files import OwnFolder
 
 _OBSERVATION_TIMEOUT_SECONDS = 5
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_local_folder: str | None = None
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _stored_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
+def set_local_folder(folder: str | None) -> None:
+    """Name the folder for sessions on one machine that have no ``spark.checkpoint.dir``."""
+    global _local_folder
+    _local_folder = folder
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``, or else by ``set_local_folder``."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not (_local_folder and context.master.partition("[")[0] == "local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmine-"))
+    own = OwnFolder(spark, _local_folder)
+    own.remove_on_exit()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
@@ -70,6 +79,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at the next garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` to a new Parquet table at ``path`` and return that table."""
     return _store_and_measure(frame, path, {})[0]

@@ -22,6 +22,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with the scheme, host and working folder that Spark's readers would assume."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The absolute path as an escaped URI, which other libraries can open."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Fail before any work is done if an output is already there. Outputs are never replaced."""
     for path in paths:

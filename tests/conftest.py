@@ -19,12 +19,15 @@ TINY_LIMITS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("reelmine-tests")
         .config(map=RECOMMENDED_SETTINGS)
-        .config("spark.driver.memory", "6g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.driver.memory", "3g")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.default.parallelism", "4")
         # Results must not depend on the session's time zone.
@@ -40,6 +43,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
