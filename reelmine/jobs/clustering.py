@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from reelmine.jobs.common import FileOptions, Input, JobResult, JobRun, TextInput
 from reelmine.operators.clusters import name_clusters
-from reelmine.operators.linkage import cluster_points
+from reelmine.operators.linkage import approximate_clusters, cluster_points
 from reelmine.plans.scratch import materialize, materialize_and_measure
 from reelmine.sources.formats import points_format
 from reelmine.sources.lines import as_points
@@ -19,15 +19,19 @@ def point_clusters(
     k: int,
     output: str,
     dimensions: int = 4,
+    approximate: bool = False,
     options: FileOptions = FileOptions(),
 ) -> JobResult:
     """Find ``k`` centroid-linkage clusters, name them by majority label and count the dissenters.
 
-    Labels play no part in the clustering. It is exact up to 2,000 points and pre-clustered beyond.
+    Labels play no part in the clustering. It is exact at every size, unless ``approximate`` asks
+    for the quicker pre-clustering.
     """
     run = JobRun(spark, options, output)
     [parsed] = run.read(Input("points", points, points_format(dimensions), numbered=True))
-    clustered = materialize(cluster_points(as_points(parsed.rows), k))
+    labelled = as_points(parsed.rows)
+    clusters = (approximate_clusters if approximate else cluster_points)(labelled, k)
+    clustered = materialize(labelled.join(clusters, "point_id"))
     named, counts = materialize_and_measure(name_clusters(clustered), n_wrong="count_if(is_wrong)")
     write_clusters(named, output, options.single_file)
     return run.finish(named, n_wrong=counts.n_wrong)

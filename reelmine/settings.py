@@ -30,9 +30,11 @@ CROWDED_KEY_ROWS = Limit("spark.reelmine.crowdedKeyRows", 64)
 TILE_SIDE = Limit("spark.reelmine.tileSide", 256)
 #: The most rows of one group that a task holds in memory. Larger groups are split across tasks.
 TASK_ROWS = Limit("spark.reelmine.taskRows", 500_000)
-#: The most points of one group that a task clusters, which at the default takes about a minute.
-LINKAGE_POINTS = Limit("spark.reelmine.linkagePoints", 200_000)
-#: A component with more edges is taken apart at its hub before its betweenness is computed.
+#: The most points of one group that a task clusters, which at the default takes a few seconds.
+LINKAGE_POINTS = Limit("spark.reelmine.linkagePoints", 20_000)
+#: The memory that a task may give to a component whose betweenness it computes.
+SEARCH_BYTES = Limit("spark.reelmine.searchBytes", 1 << 30)
+#: A component with more edges is taken apart at its cut vertices before it is searched.
 HUB_SPLIT_EDGES = Limit("spark.reelmine.hubSplitEdges", 50_000)
 
 

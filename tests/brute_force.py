@@ -3,7 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 from statistics import fmean
 
 import numpy as np
@@ -101,6 +101,29 @@ def linkage(points, k=1):
     return merges, clusters
 
 
+def linkage_by_matrix(vectors, k, by_angle=False):
+    """Each row's cluster, as in ``linkage`` but keeping the distances, for thousands of points."""
+    sums, sizes, cluster = np.array(vectors), np.ones(len(vectors)), np.arange(len(vectors))
+
+    def centre(row):
+        return sums[row] / (np.linalg.norm(sums[row]) if by_angle else sizes[row])
+
+    def measure(row):
+        found = np.where(sizes > 0, np.linalg.norm(centres - centres[row], axis=1).round(9), np.inf)
+        found[row] = np.inf
+        return found
+
+    centres = np.array([centre(row) for row in cluster])
+    distances = np.array([measure(row) for row in cluster])
+    for _ in range(len(vectors) - k):
+        a, b = np.unravel_index(distances.argmin(), distances.shape)
+        sums[a], sizes[a], sizes[b] = sums[a] + sums[b], sizes[a] + sizes[b], 0
+        centres[a], cluster[cluster == b] = centre(a), a
+        distances[b] = distances[:, b] = np.inf
+        distances[a] = distances[:, a] = measure(a)
+    return cluster.tolist()
+
+
 def nearest(points):
     """``(id, neighbour, distance)`` of each point of ``{id: vector}``."""
     ids = sorted(points)
@@ -176,5 +199,14 @@ def cuts(levels):
         previous = community
 
 
+def splits(levels):
+    """``(community, parent, threshold, size, parent's size)`` of each new community."""
+    for (_, _, before), (threshold, _, after) in pairwise(cuts(levels) if levels else []):
+        sizes = Counter(before.values())
+        for new, size in Counter(after.values()).items():
+            if before[new] != new:
+                yield new, before[new], threshold, size, sizes[before[new]]
+
+
 def best_cut(levels):
     return max(cuts(levels), key=lambda cut: cut[1])

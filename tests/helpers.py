@@ -3,9 +3,12 @@
 import random
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from reelmine.plans import scratch
+
 RATINGS = "user_id long, movie_id long, rating double"
 PAIRS = "user_id long, movie_id long"
 EDGES = "src long, dst long"
@@ -28,6 +31,28 @@ def configured(spark, options):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def watching_tables(observe):
+    """Call ``observe(frame, number of rows)`` for every table that is stored in the block."""
+    store = scratch._store_and_measure
+
+    def store_and_observe(frame, *arguments):
+        table, measures = store(frame, *arguments)
+        observe(frame, measures.n_rows)
+        return table, measures
+
+    with patch.object(scratch, "_store_and_measure", store_and_observe):
+        yield
+
+
+@contextmanager
+def rows_written():
+    """Collect the row counts of the tables that are stored in the block."""
+    counts = []
+    with watching_tables(lambda _, n_rows: counts.append(n_rows)):
+        yield counts
+
+
 def _order(row):
     """Sort by exact values first, so that floating-point noise cannot reorder rows."""
     values = sorted(row, key=lambda value: value is None or isinstance(value, float))

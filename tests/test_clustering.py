@@ -104,11 +104,13 @@ def test_groups_of_mixed_sizes(spark):
 
 
 def test_groups_beyond_one_task_get_the_same_dendrogram(spark):
+    nearly_equal = 0.3, 7.0, 0.1 + 0.2, 8.0, 8 + 1e-12
     copies = {1000 + i: [0.5, 0.5, 0.5] for i in range(100)}
     plots = {
         "smooth": _cloud(1, 130) | copies,
         "tied": _cloud(2, 300, decimals=0, first_id=2000),
         "small": _cloud(3, 9, first_id=5000),
+        "touching": {6000 + i: [x] * 3 for i, x in enumerate(nearly_equal * 17)},
     }
     with configured(spark, {LINKAGE_POINTS.key: 80}):
         assert_rows(linkage.merge_history(_grouped(spark, plots), "plot"), _histories(plots))
@@ -121,6 +123,13 @@ def test_clusters_when_islands_keep_outgrowing_a_task(spark):
         assert_rows(found.drop("plot", "features"), _assignments(plots, 3))
 
 
+def test_nearly_equal_points_follow_the_tie_rule_under_any_limit(spark):
+    plots = {"p": {1: [0.3], 2: [0.1 + 0.2], 3: [0.3], 4: [0.1 + 0.2]}}
+    with configured(spark, {LINKAGE_POINTS.key: 3}):
+        history = linkage.merge_history(_grouped(spark, plots), "plot")
+        assert [row[2:4] for row in rows(history)] == [(1, 2), (1, 3), (1, 4)]
+
+
 def test_pre_clustering_keeps_clouds_and_a_stray_point_apart(spark):
     rng = np.random.default_rng(0)
     centres = np.array([[0, 0], [6, 0], [0, 7]])
@@ -131,15 +140,16 @@ def test_pre_clustering_keeps_clouds_and_a_stray_point_apart(spark):
     assert 1 in Counter(cluster for _, cluster in expected).values()
     points = spark.createDataFrame(list(cloud.items()), POINTS)
     for exact_points in (2000, 40):
-        assert_rows(linkage.cluster_points(points, 3, exact_points).drop("features"), expected)
+        assert_rows(linkage.approximate_clusters(points, 3, exact_points), expected)
 
 
-@pytest.mark.parametrize("k", [5, 60])
-def test_unclear_or_very_many_clusters_are_found_exactly(spark, k):
-    cloud = dict(enumerate(np.random.default_rng(3).uniform(0, 1, (250, 2)).tolist()))
-    expected = [(point, cluster) for point, _, cluster, _ in _assignments({"": cloud}, k)]
-    found = linkage.cluster_points(spark.createDataFrame(list(cloud.items()), POINTS), k, 100)
-    assert_rows(found.drop("features"), expected)
+@pytest.mark.parametrize("by_angle, limit", [(False, 20_000), (True, 20_000), (True, 1_900)])
+def test_thousands_of_points_without_clear_clusters_are_linked_exactly(spark, by_angle, limit):
+    vectors = np.random.default_rng(3).normal(0, 1, (2_100, 6))
+    points = spark.createDataFrame(list(enumerate(vectors.tolist())), POINTS)
+    with configured(spark, {LINKAGE_POINTS.key: limit}):
+        found = rows(linkage.cluster_points(points, 20, by_angle))
+    assert found == list(enumerate(brute_force.linkage_by_matrix(vectors, 20, by_angle)))
 
 
 def test_agreement_counts_the_pairs_treated_alike(spark):
