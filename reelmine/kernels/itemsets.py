@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from itertools import islice
-from operator import and_
 
 import numpy as np
 import pyarrow as pa
 
 _BATCH_ROWS = 10_000
+_WORDS_PER_STEP = 1 << 20
 _ITEMSETS = pa.schema({"items": pa.list_(pa.int64()), "support": pa.int64()})
 
 
@@ -31,10 +29,23 @@ def mine(
 
 def count_support(candidates: pa.Table, entries: pa.Table) -> pa.Table:
     """``items, support``: how many baskets of the ``basket, item`` rows hold each candidate."""
-    holders = defaultdict(int, _bitsets(entries, 1))
-    itemsets = candidates["items"].to_pylist()
-    counts = [reduce(and_, (holders[item] for item in items)).bit_count() for items in itemsets]
-    return pa.table([itemsets, counts], schema=_ITEMSETS)
+    items, item_row = np.unique(entries["item"].to_numpy(), return_inverse=True)
+    baskets, position = np.unique(entries["basket"].to_numpy(), return_inverse=True)
+    # The last row stays empty, for items that none of these baskets holds.
+    bits = np.zeros((len(items) + 1, len(baskets) // 64 + 1), dtype=np.uint64)
+    np.bitwise_or.at(bits, (item_row, position // 64), 1 << (position % 64).astype(np.uint64))
+
+    itemsets = candidates["items"].combine_chunks()
+    sizes, counts = itemsets.value_lengths().to_numpy(), np.zeros(len(itemsets), dtype=np.int64)
+    for size in np.unique(sizes).tolist():
+        alike = np.flatnonzero(sizes == size)
+        members = itemsets.take(alike).flatten().to_numpy().reshape(-1, size)
+        rows = np.where(np.isin(members, items), np.searchsorted(items, members), len(items))
+        step = max(1, _WORDS_PER_STEP // (size * bits.shape[1]))
+        for start in range(0, len(alike), step):
+            common = np.bitwise_and.reduce(bits[rows[start : start + step]], axis=1)
+            counts[alike[start : start + step]] = np.bitwise_count(common).sum(axis=1)
+    return pa.table({"items": itemsets, "support": counts})
 
 
 def _bitsets(entries: pa.Table, support: int) -> list[tuple[int, int]]:

@@ -130,6 +130,9 @@ def partitioned_itemsets(baskets: DataFrame, support: int, chunks: int | None =
     of them, so the first pass mines each chunk for candidates, and the second counts all candidates
     in every chunk. This suits many small baskets over few items. If chunks would be too large for a
     task, or their share of the support too low, ``frequent_itemsets`` does the work instead.
+
+    Small chunks nominate sets by chance, so by default there are as few as the data allows,
+    whatever the size of the cluster.
     """
     require_positive(support=support)
     baskets = materialize(baskets)
@@ -138,7 +141,7 @@ def partitioned_itemsets(baskets: DataFrame, support: int, chunks: int | None =
     )
     task_rows = TASK_ROWS.of(baskets)
     needed = max(2, math.ceil(totals.n_entries / task_rows))
-    chunks = min(max(chunks or parallelism(baskets), needed), support // _MIN_CHUNK_SUPPORT)
+    chunks = min(max(chunks or 0, needed), support // _MIN_CHUNK_SUPPORT)
     if chunks < needed or row_count(items) > _TASK_ITEMS:
         return frequent_itemsets(baskets, support)
     chunk_support = math.ceil(support / chunks)
@@ -152,6 +155,7 @@ def partitioned_itemsets(baskets: DataFrame, support: int, chunks: int | None =
     )
     mined = chunked.repartitionById(chunks, "chunk").groupBy("chunk")
     candidates = materialize(mined.applyInArrow(mine_chunk, _ITEMSETS).select("items").distinct())
+    logger.info("%d chunks nominate %d candidates", chunks, row_count(candidates))
     counts = apply_in_shards(
         candidates.withColumn("chunk", F.expr(f"explode(sequence(0, {chunks - 1}))")),
         chunked,
@@ -221,25 +225,38 @@ def _count_holders(baskets: DataFrame, sets: DataFrame, members: DataFrame) -> D
 
 
 def sampled_itemsets(
-    entries: DataFrame, share: float, tolerance: float = 0.005, risk: float = 1e-6
+    entries: DataFrame, share: float, margin: float = 0.005, risk: float = 1e-6
 ) -> DataFrame:
-    """Estimate the sets in at least ``share`` of all baskets, as ``items, share`` (Toivonen 1996).
+    """``items, share`` of the sets in at least ``share`` of all baskets (Toivonen 1996).
 
-    ``entries`` are ``basket, item`` rows, which may repeat. Whole baskets are sampled by a hash of
-    their id, before any shuffle. By Hoeffding's bound the sample is large enough that a set's
-    estimate misses by more than ``tolerance`` with probability ``risk`` at most, so the mining
-    takes the same time however large the input is. Smaller inputs are used whole.
+    ``entries`` are ``basket, item`` rows, which may repeat. A sample of whole baskets is mined at a
+    share lowered by ``margin``, and the sets that it nominates are counted in all baskets. So every
+    share is exact. By Hoeffding's bound the sample is large enough that a frequent set is missed
+    with probability ``risk`` at most, and the mining takes the same time however large the input.
     """
-    require_positive(share=share, tolerance=tolerance, risk=risk)
-    wanted = math.log(2 / risk) / (2 * tolerance**2)
-    available = entries.agg(F.approx_count_distinct("basket")).first()[0]
-    if available > wanted:
+    require_positive(share=share, margin=margin, risk=risk)
+    baskets = materialize(entries.select("basket", "item").distinct())
+    margin, n_baskets = min(margin, share / 2), _n_baskets(baskets)
+    support = _support_for(share, n_baskets)
+    fraction = math.log(1 / risk) / (2 * margin**2) / n_baskets
+    if fraction >= 1:
+        counted = frequent_itemsets(baskets, support)
+    else:
         uniform = "shiftrightunsigned(xxhash64(basket, 'sample'), 11) / pow(2, 53)"
-        entries = entries.where(f"{uniform} < {wanted / available}")
-    sample = materialize(entries.select("basket", "item").distinct())
-    n_baskets = max(1, sample.select("basket").distinct().count())
-    itemsets = frequent_itemsets(sample, math.ceil(round(share * n_baskets, 6)))
-    return itemsets.selectExpr("items", f"support / {n_baskets} AS share")
+        sample = materialize(baskets.where(f"{uniform} < {fraction}"))
+        nominated = frequent_itemsets(sample, _support_for(share - margin, _n_baskets(sample)))
+        sets = materialize(nominated.selectExpr("items", "monotonically_increasing_id() AS set_id"))
+        supports = itemset_support(baskets, sets.selectExpr("set_id", "explode(items) AS item"))
+        counted = sets.join(supports, "set_id").where(F.col("support") >= support)
+    return counted.selectExpr("items", f"support / {n_baskets} AS share")
+
+
+def _n_baskets(baskets: DataFrame) -> int:
+    return max(1, baskets.select("basket").distinct().count())
+
+
+def _support_for(share: float, n_baskets: int) -> int:
+    return max(1, math.ceil(round(share * n_baskets, 6)))
 
 
 def _without_each_item(itemsets: DataFrame) -> DataFrame:
@@ -284,6 +301,36 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
     )
 
 
+def apply_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """``basket, item, n_rules, confidence`` of the items that ``association_rules`` suggest.
+
+    A rule applies to a basket that holds its whole antecedent but not its consequent. Each distinct
+    antecedent is sought once, and only in the baskets of its rarest item.
+    """
+    baskets, rules = materialize(baskets), materialize(rules)
+    members = rules.select("antecedent").distinct().withColumn("item", F.explode("antecedent"))
+    rarest = (
+        lookup(members, frequent_items(baskets, 1), "item")
+        .groupBy("antecedent")
+        .agg(F.expr("min(struct(support, item)).item AS item"))
+    )
+    anchored = lookup(rarest, baskets, "item")
+    complete = (
+        anchored.selectExpr("antecedent", "basket", "explode(array_remove(antecedent, item)) item")
+        .join(baskets, ["basket", "item"], "left_semi")
+        .groupBy("antecedent", "basket")
+        .count()
+        .where("count = size(antecedent) - 1")
+    )
+    holders = anchored.where("size(antecedent) = 1").drop("item").union(complete.drop("count"))
+    return (
+        lookup(holders, rules, "antecedent")
+        .groupBy("basket", F.col("consequent").alias("item"))
+        .agg(F.expr("count(*) AS n_rules"), F.expr("max(confidence) AS confidence"))
+        .join(baskets, ["basket", "item"], "left_anti")
+    )
+
+
 def flatten_itemsets(itemsets: DataFrame, name: str) -> DataFrame:
     """Replace ``items`` by a comma-separated list called ``name`` and its ``set_size``."""
     measures = [column for column in itemsets.columns if column != "items"]

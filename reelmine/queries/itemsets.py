@@ -149,6 +149,20 @@ SELECT user_id, count(*) FILTER (kept) AS basket_size, count(*) FILTER (NOT kept
 FROM marked GROUP BY user_id HAVING basket_size > 0"""
 
 
+def pruned_basket_entries(spark: SparkSession, sf_dir: str, support: int = 12) -> DataFrame:
+    """The pruned baskets with one row per movie, which holds a basket of any size."""
+    whole = materialize(_read_baskets(spark, sf_dir, "user"))
+    pruned = baskets.prune_baskets(whole, itemsets.frequent_pairs(whole, support))
+    return baskets.number_entries(pruned).toDF("user_id", "movie_id", "entry_no", "basket_size")
+
+
+PRUNED_BASKET_ENTRIES_SQL = f"""
+WITH {PAIRS_CTE}, {FREQUENT_PAIRS_CTE}
+SELECT user_id, movie_id, row_number() OVER (PARTITION BY user_id ORDER BY movie_id) AS entry_no,
+    count(*) OVER (PARTITION BY user_id) AS basket_size
+FROM pairs WHERE movie_id IN (SELECT unnest([movie_a, movie_b]) FROM frequent_pairs)"""
+
+
 def frequent_movie_sets(spark: SparkSession, sf_dir: str, support: int = 12) -> DataFrame:
     """All sets of movies, of every size, that enough users rated in full."""
     frequent = frequent_itemsets(_read_baskets(spark, sf_dir, "user"), support)
@@ -189,13 +203,16 @@ WHERE NOT EXISTS (
     WHERE len(other.items) > len(own.items) AND list_has_all(other.items, own.items))"""
 
 
+def _rules(rows: DataFrame, support: int, min_confidence: float) -> DataFrame:
+    n_baskets = baskets.basket_sizes(rows).count()
+    return itemsets.association_rules(frequent_itemsets(rows, support), n_baskets, min_confidence)
+
+
 def movie_association_rules(
     spark: SparkSession, sf_dir: str, support: int = 12, min_confidence: float = 0.5
 ) -> DataFrame:
     """Rules of the form: users who rated these movies also rated that one."""
-    rows = materialize(_read_baskets(spark, sf_dir, "user"))
-    n_baskets = baskets.basket_sizes(rows).count()
-    rules = itemsets.association_rules(frequent_itemsets(rows, support), n_baskets, min_confidence)
+    rules = _rules(materialize(_read_baskets(spark, sf_dir, "user")), support, min_confidence)
     return rules.withColumn("antecedent", id_list("antecedent")).withColumnsRenamed(
         {"antecedent": "antecedent_ids", "consequent": "consequent_id"}
     )
@@ -212,6 +229,27 @@ SELECT array_to_string(items, ',') AS antecedent_ids, item AS consequent_id, sup
 FROM rules JOIN sets USING (items) JOIN singles USING (item) WHERE confidence >= 0.5"""
 
 
+def rule_based_recommendations(
+    spark: SparkSession, sf_dir: str, support: int = 12, min_confidence: float = 0.5
+) -> DataFrame:
+    """Suggest to each user the unrated movies that the association rules lead to from theirs."""
+    rows = materialize(_read_baskets(spark, sf_dir, "user"))
+    suggestions = itemsets.apply_rules(rows, _rules(rows, support, min_confidence))
+    return suggestions.toDF("user_id", "movie_id", "n_rules", "confidence")
+
+
+RULE_BASED_RECOMMENDATIONS_SQL = f"""
+{_MOVIE_SETS},
+rules AS (
+    SELECT list_filter(items, lambda other: other != item) AS items, item, holders AS satisfied
+    FROM (SELECT *, unnest(items) AS item FROM sets)),
+applied AS (
+    SELECT unnest(holders) AS user_id, item, satisfied, len(satisfied) / len(holders) AS confidence
+    FROM rules JOIN sets USING (items) WHERE confidence >= 0.5)
+SELECT user_id, item AS movie_id, count(*) AS n_rules, max(confidence) AS confidence
+FROM applied WHERE NOT list_contains(satisfied, user_id) GROUP BY ALL"""
+
+
 def _cohort_sets(
     spark: SparkSession, sf_dir: str, case: int, support: int, output: str | None
 ) -> DataFrame:
@@ -269,7 +307,7 @@ SELECT {_listed("user_ids")} FROM sets"""
 
 
 def approx_frequent_user_sets(spark: SparkSession, sf_dir: str, share: float = 0.03) -> DataFrame:
-    """Estimate a basket file's frequent user sets from a sample, to choose a mining threshold."""
+    """A basket file's frequent user sets, nominated by a sample and counted in all baskets."""
     rows = parse_lines(read_file_lines(spark, sf_dir, "basket_lines"), BASKETS_CSV).rows
     entries = rows.selectExpr("movie_id AS basket", "user_id AS item")
     return flatten_itemsets(itemsets.sampled_itemsets(entries, share), "user_ids")

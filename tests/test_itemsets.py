@@ -1,13 +1,14 @@
 """The miners against a count of every subset."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
 from reelmine.operators import itemsets
 from reelmine.operators.baskets import prune_baskets
 from tests import brute_force
-from tests.helpers import assert_rows, rows
+from tests.helpers import assert_rows, configured, rows
 
 FIVE_BASKETS = [{1, 2, 3}, {1, 2, 3}, {1, 2, 4}, {1, 3, 4}, {2, 5}]
 
@@ -53,6 +54,16 @@ def test_partitioned_mining_does_not_depend_on_the_chunks(spark, support, chunks
     _assert_sets(found, brute_force.itemsets(baskets, support))
 
 
+def test_the_candidates_do_not_depend_on_the_cluster(spark, caplog):
+    baskets = _frame(spark, _random_baskets(150))
+    for n_partitions in (4, 200):
+        with configured(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+            with caplog.at_level("INFO", itemsets.__name__):
+                itemsets.partitioned_itemsets(baskets, 20)
+    few, many = (log.args for log in caplog.records if "nominate" in log.msg)
+    assert few == many
+
+
 def test_a_support_beyond_all_baskets_finds_nothing(spark):
     assert itemsets.frequent_itemsets(_frame(spark, FIVE_BASKETS), 6).isEmpty()
     with pytest.raises(ValueError, match="support"):
@@ -94,13 +105,29 @@ def test_maximal_sets_rules_and_pruning(spark):
     assert rows(pruned) == rows(baskets.where("item <= 3"))
 
 
-def test_a_sample_estimates_shares_within_the_tolerance(spark):
+def test_rules_apply_to_the_baskets_that_hold_their_whole_antecedent(spark):
+    baskets = _random_baskets(50)
+    supports, expected = brute_force.itemsets(baskets, 8), defaultdict(list)
+    for items, support in supports.items():
+        for item in items * (len(items) > 1):
+            rest = tuple(other for other in items if other != item)
+            for number, basket in enumerate(baskets):
+                if basket >= set(rest) and item not in basket and support >= 0.5 * supports[rest]:
+                    expected[number, item].append(support / supports[rest])
+    frame = _frame(spark, baskets)
+    rules = itemsets.association_rules(itemsets.frequent_itemsets(frame, 8), len(baskets), 0.5)
+    assert_rows(
+        itemsets.apply_rules(frame, rules),
+        [(*key, len(confidences), max(confidences)) for key, confidences in expected.items()],
+    )
+
+
+def test_sets_that_a_sample_nominates_are_counted_in_all_baskets(spark):
     entries = (
         spark.range(60_000)
         .selectExpr("id AS basket", "explode(array(2L, 2L, 3L, 50L)) AS item")
         .where("basket % item = 0")
         .union(spark.range(60_000).selectExpr("id", "-id - 1"))
     )
-    found = itemsets.sampled_itemsets(entries, share=0.1, tolerance=0.03)
-    assert_rows(found, [([2], 1 / 2), ([3], 1 / 3), ([2, 3], 1 / 6)], tolerance=0.03)
-    assert found.where("share = 0.5").isEmpty()
+    found = itemsets.sampled_itemsets(entries, share=1 / 6, margin=0.03)
+    assert_rows(found, [([2], 1 / 2), ([3], 1 / 3), ([2, 3], 1 / 6)])
