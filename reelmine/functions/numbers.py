@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Scores and distances are compared at this many decimals, so that summation order breaks no tie.
 DECIMALS = 9
+#: Scores further apart than this cannot become equal by rounding.
+TIE_MARGIN = 2 * 10.0**-DECIMALS
 #: Scaling by this moves an exact half just past the midpoint, so that it rounds away from zero.
 HALF_UP = 1 + 2.0**-51
 

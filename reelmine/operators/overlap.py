@@ -41,7 +41,11 @@ _VALUE_SUMS = {
 
 
 def overlaps(
-    entries: DataFrame, min_common: int, scope: Sequence[str] = (), where: str = "true"
+    entries: DataFrame,
+    min_common: int,
+    scope: Sequence[str] = (),
+    where: str = "true",
+    crowds: Crowds | None = None,
 ) -> DataFrame:
     """Every pair ``entity_a < entity_b`` with at least ``min_common`` keys in common.
 
@@ -50,7 +54,7 @@ def overlaps(
     the attributes of the two entities that discards pairs before they are shuffled.
     """
     require_positive(min_common=min_common)
-    crowds = Crowds.of(entries, scope)
+    crowds = crowds or Crowds.of(entries, scope)
     if min_common > 1 and crowds.are_costly:
         n_aside = min(max(crowds.n_blockbusters, _MIN_SET_ASIDE), _MAX_SET_ASIDE, min_common - 1)
         return PrefixSearch(entries, n_aside, scope, crowds).pairs(min_common, where)
@@ -80,9 +84,10 @@ class Crowds(NamedTuple):
     are_costly: bool
     #: How many of them would do so alone.
     n_blockbusters: int
+    n_entries: int
 
     @classmethod
-    def of(cls, entries: DataFrame, scope: Sequence[str]) -> Crowds:
+    def of(cls, entries: DataFrame, scope: Sequence[str] = ()) -> Crowds:
         """Count the entries of every key."""
         n_pairs, n_entries = "crowd / 2 * (crowd - 1)", row_count(entries)
         sizes, totals = materialize_and_measure(
@@ -92,7 +97,7 @@ class Crowds(NamedTuple):
             are_costly=f"coalesce(sum({n_pairs}), 0) > {n_entries}",
             n_blockbusters=f"count_if({n_pairs} > {n_entries})",
         )
-        return cls(sizes, totals.are_costly, totals.n_blockbusters)
+        return cls(sizes, totals.are_costly, totals.n_blockbusters, n_entries)
 
 
 def _meet(entries: DataFrame, scope: Sequence[str], key_sizes: DataFrame) -> DataFrame:
@@ -100,21 +105,23 @@ def _meet(entries: DataFrame, scope: Sequence[str], key_sizes: DataFrame) -> Dat
     return tiled_pairs(entries, ["key", *scope], "entity", key_sizes, active)
 
 
-def _value_sums(entries: DataFrame) -> dict[str, str]:
+def value_sums(entries: DataFrame) -> dict[str, str]:
+    """The sums that pairs of these entries get, each with what one shared key adds to it."""
     return _VALUE_SUMS if "value" in entries.columns else {}
 
 
-def _attributes(entries: DataFrame, scope: Sequence[str]) -> list[str]:
+def attributes_of(entries: DataFrame, scope: Sequence[str] = ()) -> list[str]:
+    """The columns that describe the entity of an entry."""
     return [name for name in entries.columns if name not in ("entity", "key", "value", *scope)]
 
 
 def _sum_by_pair(
     meetings: DataFrame, entries: DataFrame, scope: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
-    attributes = [f"{name}_{side}" for name in _attributes(entries, scope) for side in "ab"]
+    attributes = [f"{name}_{side}" for name in attributes_of(entries, scope) for side in "ab"]
     return meetings.groupBy(*scope, "entity_a", "entity_b").agg(
         F.expr("count(key) AS n_common"),
-        *(F.expr(f"sum({term}) AS {name}") for name, term in _value_sums(entries).items()),
+        *(F.expr(f"sum({term}) AS {name}") for name, term in value_sums(entries).items()),
         *(F.expr(f"max({name}) AS {name}") for name in [*attributes, *carry]),
     )
 
@@ -193,7 +200,7 @@ class PrefixSearch:
         return _meet(slotted.where(is_kept), self._scope, n_kept)
 
     def _with_slots(self, pairs: DataFrame) -> DataFrame:
-        slots = self._slot_table(*_attributes(self._entries, self._scope))
+        slots = self._slot_table(*attributes_of(self._entries, self._scope))
         own = [name for name in slots.columns if name not in self._scope]
         for side in "ab":
             named = slots.withColumnsRenamed({name: f"{name}_{side}" for name in own})
@@ -202,7 +209,7 @@ class PrefixSearch:
 
     def _probe(self, pairs: DataFrame, slot: int) -> DataFrame:
         """Count the leader's key in ``slot`` for the pairs whose other entity has it too."""
-        sums = _value_sums(self._entries)
+        sums = value_sums(self._entries)
         holders = self.crowded.selectExpr(
             *self._scope, "entity AS other", f"key AS key{slot}", f"{self._held[-1]} AS found"
         )

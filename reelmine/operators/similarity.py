@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.numbers import rounded
-from reelmine.operators.overlap import around, overlaps
+from reelmine.operators.blockbusters import HotGroups
+from reelmine.operators.overlap import Crowds, around, overlaps
 from reelmine.operators.ratings import sides
 from reelmine.plans.joins import lookup
 from reelmine.plans.scratch import materialize, select_stored
@@ -31,6 +32,8 @@ class Measure:
     spare neighbour searches the pairs of a blockbuster's audience by giving the ``strength`` of an
     entry, and the ``lone_score`` of two entities whose only common key has strengths ``{a}`` and
     ``{b}``. That score must rise with either strength, and no slower when the other is higher.
+    Where several blockbusters share an audience, a measure that uses profiles is spared their pairs
+    by naming its ``norm``: the one profile column in its score, which must fall as that rises.
     """
 
     name: str
@@ -39,6 +42,7 @@ class Measure:
     uses_profiles: bool = True
     strength: str | None = None
     lone_score: str | None = None
+    norm: str | None = None
 
 
 _SPREAD_A = "(n_common * sum_aa - sum_a * sum_a)"
@@ -53,12 +57,14 @@ PEARSON = Measure(
     min_common=2,
     uses_profiles=False,
 )
-#: Dot product over the norms of both whole profiles; -1 if a norm is 0. For ratings from 0 up.
+#: Dot product over the norms of both whole profiles; -1 if a norm is 0. Neighbour searches
+#: by it expect positive ratings.
 COSINE = Measure(
     "cosine",
     "coalesce(try_divide(sum_ab, sqrt(squares_a) * sqrt(squares_b)), -1D)",
     strength="try_divide(value * value, squares)",
     lone_score="sqrt({a} * {b})",
+    norm="squares",
 )
 #: Cosine with unsquared ratings under the roots, which favours high ratings and may exceed 1.
 COSINE_SQRT_SUM = Measure(
@@ -66,6 +72,7 @@ COSINE_SQRT_SUM = Measure(
     "coalesce(try_divide(sum_ab, sqrt(total_a) * sqrt(total_b)), -1D)",
     strength="try_divide(value * value, total)",
     lone_score="sqrt({a} * {b})",
+    norm="total",
 )
 #: Common keys over keys of either entity; ratings play no part.
 JACCARD = Measure(
@@ -73,6 +80,7 @@ JACCARD = Measure(
     "n_common / (size_a + size_b - n_common)",
     strength="-size",
     lone_score="-1 / ({a} + {b} + 1)",
+    norm="size",
 )
 
 MEASURES = {measure.name: measure for measure in (PEARSON, COSINE, COSINE_SQRT_SUM, JACCARD)}
@@ -148,10 +156,15 @@ def jaccard_similarity(
     The similarity is at most the ratio of the two sizes, so pairs of too unequal size are discarded
     before their common keys are counted.
     """
-    entries = as_entries(pairs, by, with_profiles=True)
+    entries = as_entries(pairs.drop("rating"), by, with_profiles=True)
     alike_in_size = f"least(size_a, size_b) / greatest(size_a, size_b) >= {float(min_similarity)}D"
+    crowds = Crowds.of(entries)
+    if min_similarity > 0 and (groups := HotGroups.if_cheaper(entries, crowds, min_common - 1)):
+        found = _similar_by_groups(groups, min_common, min_similarity)
+    else:
+        found = overlaps(entries, min_common, where=alike_in_size, crowds=crowds)
     return (
-        _named(overlaps(entries, min_common, where=alike_in_size), by)
+        _named(found, by)
         .selectExpr(
             f"{by}_a",
             f"{by}_b",
@@ -162,3 +175,25 @@ def jaccard_similarity(
         )
         .where(F.col("similarity") >= min_similarity)
     )
+
+
+def _similar_by_groups(groups: HotGroups, min_common: int, min_similarity: float) -> DataFrame:
+    """The pairs that meet on an ordinary key, and those that qualify by their hot keys alone.
+
+    The latter depends only on the two groups and sizes, so no pair is listed that does not qualify.
+    """
+    ends, is_enough = ["entity_a", "entity_b"], F.col("n_common") >= min_common
+    members = groups.members.where(F.size("hot") / F.col("size") >= min_similarity)
+    by_side = [
+        members.selectExpr(*(f"{name} AS {name}_{side}" for name in ("group_id", "size", "entity")))
+        for side in "ab"
+    ]
+    alike = groups.group_pairs.where(is_enough)
+    for side in by_side:
+        alike = lookup(alike, side.drop(*ends).distinct(), side.columns[0])
+    alike = alike.where(F.expr(JACCARD.score) >= min_similarity)
+    for side in by_side:
+        alike = lookup(alike, side, side.columns[:2])
+    columns, met = [*ends, "size_a", "size_b", "n_common"], groups.meeting_pairs
+    unmet = alike.where("entity_a < entity_b").join(met, ends, "left_anti")
+    return met.where(is_enough).select(*columns).union(unmet.select(*columns))
