@@ -1,4 +1,4 @@
-"""Each user's best unseen movies under the item-based model."""
+"""Each user's best unseen movies under the item-based model, or by popularity."""
 
 from __future__ import annotations
 
@@ -48,6 +48,33 @@ def recommend_item_based(ratings: DataFrame, model: DataFrame, count: int = 5) -
     )
 
 
+def recommend_popular(ratings: DataFrame, users: DataFrame, count: int = 5) -> DataFrame:
+    """``user_id, movie_rank, movie_id`` of the most rated movies that each of the users has not.
+
+    Ties go to the larger movie id, and users without a rating get no rows. A user with n ratings
+    needs only the first n + ``count`` movies of the chart.
+    """
+    require_positive(count=count)
+    ratings = materialize(ratings)
+    audiences = ratings.groupBy("movie_id").count()
+    chart = numbered(audiences, [], [F.desc("count"), F.desc("movie_id")], "position")
+    own = lookup(ratings, users.select("user_id"), "user_id", "left_semi")
+    reaches = own.groupBy("user_id").agg(F.expr(f"count(*) + {count} AS reach"))
+    unrated = _within_reach(reaches, chart, []).join(own, PAIR, "left_anti")
+    best = top_per_group(unrated, ["user_id"], ["position"], count, "movie_rank")
+    return best.select("user_id", "movie_rank", "movie_id")
+
+
+def _within_reach(readers: DataFrame, queues: DataFrame, on: list[str]) -> DataFrame:
+    """Join each reader with the rows of its queue whose ``position`` is within its ``reach``.
+
+    Positions are joined in pages that double in length, so a long reach needs few rows.
+    """
+    pages = readers.selectExpr("*", "explode(sequence(1, length(bin(reach)))) AS page")
+    paged = queues.selectExpr("*", "length(bin(position)) AS page")
+    return lookup(pages, paged, [*on, "page"]).where("position <= reach")
+
+
 def _hub_votes(
     voters: DataFrame, plain_links: DataFrame, hub_links: DataFrame, count: int
 ) -> DataFrame:
@@ -74,17 +101,12 @@ def _hub_votes(
         lookup(lookup(contested, hub_links, "movie_id"), hub_voters, voter).select(*_VOTE)
     )
 
-    # Positions are joined in pages that double in length, so a long reach needs few rows.
-    queue = numbered(hub_links, ["neighbor_id"], [F.desc("movie_id")], "position").selectExpr(
-        "*", "length(bin(position)) AS page"
-    )
+    queues = numbered(hub_links, ["neighbor_id"], [F.desc("movie_id")], "position")
     n_contested = contested_votes.groupBy(*voter).agg(F.expr("count(*) AS n_contested"))
-    pages = (
-        hub_voters.join(n_contested, voter, "left")
-        .selectExpr("*", f"{count} + coalesce(n_contested, 0) AS reach")
-        .selectExpr("*", "explode(sequence(1, length(bin(reach)))) AS page")
+    readers = hub_voters.join(n_contested, voter, "left").selectExpr(
+        "*", f"{count} + coalesce(n_contested, 0) AS reach"
     )
-    leading_votes = lookup(pages, queue, ["neighbor_id", "page"]).where("position <= reach")
+    leading_votes = _within_reach(readers, queues, ["neighbor_id"])
     return contested_votes.unionByName(leading_votes.select(*_VOTE)).distinct()
 
 
