@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 
@@ -67,6 +69,42 @@ def merges_by_level(edges: pa.Table) -> pa.Table:
     )
 
 
+def splits_by_level(edges: pa.Table) -> pa.Table:
+    """Add edges by rising ``level``, and describe each vertex set that a level absorbs.
+
+    A set is named after its smallest vertex. It has a ``community_id`` and ``community_size`` just
+    below its ``threshold``, and at that level becomes part of ``parent_id`` with ``parent_size``.
+    Vertices count as their ``src_weight`` or ``dst_weight``.
+    """
+    edges = edges.sort_by("level")
+    vertices, src, dst = number_vertices(edges)
+    weights = np.zeros(len(vertices), dtype=np.int64)
+    weights[src], weights[dst] = edges["src_weight"].to_numpy(), edges["dst_weight"].to_numpy()
+    size, parent = weights.tolist(), list(range(len(vertices)))
+
+    def find(vertex: int) -> int:
+        while parent[vertex] != vertex:
+            parent[vertex] = parent[parent[vertex]]
+            vertex = parent[vertex]
+        return vertex
+
+    splits = []
+    rows = zip(edges["level"].to_pylist(), src.tolist(), dst.tolist())
+    for level, same_level in groupby(rows, key=lambda row: row[0]):
+        absorbed = []
+        for _, a, b in same_level:
+            low, high = sorted((find(a), find(b)))
+            if low != high:
+                parent[high] = low
+                absorbed.append(high)
+        for child in absorbed:
+            size[find(child)] += size[child]
+        for child, whole in zip(absorbed, map(find, absorbed)):
+            splits.append((vertices[child], vertices[whole], level, size[child], size[whole]))
+    names = ["community_id", "parent_id", "threshold", "community_size", "parent_size"]
+    return pa.table([np.array(column) for column in zip(*splits)], names=names)
+
+
 def _first_common_merge(
     a: np.ndarray, b: np.ndarray, parent: np.ndarray, linked_at: np.ndarray
 ) -> np.ndarray:

@@ -58,6 +58,14 @@ def communities_of(graph: Graph, cut: DataFrame) -> DataFrame:
     return communities if large is None else communities.union(connected_components(large))
 
 
+def communities_from_history(history: DataFrame, threshold: float) -> DataFrame:
+    """``vertex, community_id`` after the cut at a threshold, from a ``split_history`` alone."""
+    is_undone = F.col("threshold") < threshold
+    links = history.where(is_undone).selectExpr("community_id AS src", "parent_id AS dst")
+    vertices = history.selectExpr("stack(2, community_id, parent_id) AS vertex").distinct()
+    return connected_components(links, vertices).toDF("vertex", "community_id")
+
+
 def cut_degrees(cut: DataFrame) -> DataFrame:
     """``vertex, n_kept, n_removed``: how many of its edges a cut leaves and takes."""
     return (
@@ -153,24 +161,32 @@ def near_best_threshold(
 ) -> float | None:
     """A threshold that achieves at least ``quality`` times the best cut's gain in modularity.
 
-    Only one level per band is scored, each band being ``step`` wider than the last, which needs no
-    sort of the levels: at 2%, scores from 1 to 1e18 make about 2,000 bands. The positive gains in a
-    band bound what any cut inside it could achieve. If these bounds do not prove the quality, all
-    levels are scored after all.
+    Levels are merged into bands before the sweep, each ``step`` wider than the last: at 2%, scores
+    from 1 to 1e18 make about 2,000 bands. A cut inside a band can gain no more than the whole band
+    would if it cost a single edge. Only the bands in which that bound leaves the quality in doubt
+    are swept again, level by level.
     """
-    gains = _level_gains(graph, scored)
-    bands = gains.groupBy(F.expr(f"floor(log({1 + step}D, greatest(level, 1))) AS band")).agg(
-        F.expr("min(level) AS level"),
-        F.expr("sum(gain) AS gain"),
-        F.expr("sum(greatest(gain, 0)) AS most"),
+    banded = scored.withColumn("band", F.expr(f"floor(log({1 + step}D, greatest(level, 1)))"))
+    bands = materialize(
+        banded.groupBy("band").agg(F.expr("min(level) AS lowest"), F.expr("max(level) AS highest"))
     )
-    best_level, best_gain, total, bound = None, 0, 0, 0
-    for band in sorted(bands.collect(), reverse=True):
-        bound = max(bound, total + int(band.most))
+    n_edges = row_count(graph.edges)
+
+    def coarsened(but: list[float]) -> DataFrame:
+        level = F.when(F.col("lowest").isin(but), F.col("level")).otherwise(F.col("lowest"))
+        return lookup(banded, bands, "band").withColumn("level", level)
+
+    effects = level_effects(graph, coarsened([])).groupBy(F.col("level").alias("lowest"))
+    gains = effects.agg(F.expr(f"{_gain(f'{n_edges}L')} AS gain"), F.expr("sum(squares) AS most"))
+    best_level, best_gain, total, bounds = None, 0, 0, {}
+    for band in sorted(gains.join(bands, "lowest").collect(), reverse=True):
+        if band.lowest < band.highest:
+            bounds[band.lowest] = total + int(band.most) - 4 * n_edges
         total += int(band.gain)
         if total > best_gain:
-            best_level, best_gain = band.level, total
-    return best_level if best_gain >= quality * bound else _best_level(_cuts(gains))
+            best_level, best_gain = band.lowest, total
+    doubtful = [lowest for lowest, bound in bounds.items() if quality * bound > best_gain]
+    return best_threshold(graph, coarsened(doubtful)) if doubtful else best_level
 
 
 def best_communities(graph: Graph, scored: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.kernels.blocks import biconnected_blocks
 from reelmine.operators.components import (
     both_directions,
     connected_components,
@@ -15,12 +16,17 @@ from reelmine.operators.components import (
 from reelmine.operators.overlap import overlaps
 from reelmine.operators.similarity import as_entries
 from reelmine.plans.joins import lookup
+from reelmine.plans.ranking import numbered
 from reelmine.plans.scratch import materialize, materialize_and_measure
-from reelmine.settings import HUB_SPLIT_EDGES, TASK_ROWS
+from reelmine.settings import HUB_SPLIT_EDGES, SEARCH_BYTES, TASK_ROWS, parallelism
 
 #: Users are linked by default if they rated this many of the same movies.
 MIN_COMMON_MOVIES = 3
 
+# What an edge takes in a task: the packed arcs of both directions, and the arrays of one search.
+_SEARCH_BYTES_PER_EDGE = 256
+_PIECES = "src long, dst long, component_id long, src_weight long, dst_weight long"
+
 
 def corating_edges(pairs: DataFrame, min_common: int = MIN_COMMON_MOVIES) -> DataFrame:
     """``src, dst, n_common`` of users who share ``min_common`` movies. ``pairs`` are distinct."""
@@ -38,7 +44,7 @@ def degrees(edges: DataFrame) -> DataFrame:
 def adjacency(edges: DataFrame) -> DataFrame:
     """``vertex, degree, neighbors`` with the sorted neighbours in one row, for display and export.
 
-    No operator here works on these lists, since a hub's may outgrow a row.
+    A hub's list may outgrow a row, so no operator works on these. ``number_neighbors`` is safe.
     """
     return (
         both_directions(edges)
@@ -47,6 +53,20 @@ def adjacency(edges: DataFrame) -> DataFrame:
     )
 
 
+def number_neighbors(edges: DataFrame) -> DataFrame:
+    """Adjacency lists of any length in long form: ``vertex, neighbor, neighbor_no, degree``."""
+    edges = materialize(edges)
+    arcs = both_directions(edges).toDF("vertex", "neighbor")
+    return lookup(numbered(arcs, ["vertex"], ["neighbor"], "neighbor_no"), degrees(edges), "vertex")
+
+
+def with_weights(edges: DataFrame) -> DataFrame:
+    """Edges with the number of vertices that each end stands for, which is 1 unless given."""
+    if "src_weight" in edges.columns:
+        return edges
+    return edges.selectExpr("*", "1L AS src_weight", "1L AS dst_weight")
+
+
 @dataclass(frozen=True)
 class Graph:
     """A graph divided into its connected components, which path searches treat independently.
@@ -80,12 +100,19 @@ class Graph:
         )
         return cls(vertices, edges, sizes, largest.most_edges)
 
-    def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    @property
+    def searchable_edges(self) -> int:
+        """The most edges whose packed adjacency one task may hold."""
+        return SEARCH_BYTES.of(self.edges) // _SEARCH_BYTES_PER_EDGE
+
+    def divide(
+        self, rows: DataFrame, max_edges: int | None = None
+    ) -> tuple[DataFrame, DataFrame | None]:
         """Rows with a ``component_id`` as those of small components and, if any, of large ones."""
-        task_rows = TASK_ROWS.of(rows)
-        if self.most_edges <= task_rows:
+        max_edges = TASK_ROWS.of(rows) if max_edges is None else max_edges
+        if self.most_edges <= max_edges:
             return rows, None
-        large = self.sizes.where(F.col("n_edges") > task_rows).select("component_id")
+        large = self.sizes.where(F.col("n_edges") > max_edges).select("component_id")
         return (
             lookup(rows, large, "component_id", "left_anti"),
             lookup(rows, large, "component_id", "left_semi"),
@@ -120,6 +147,32 @@ class Graph:
             for end in ("src", "dst")
         )
         placed = lookup(edges.withColumn("vertex", F.expr(inner_src)), members, "vertex")
-        pieces = materialize(placed.selectExpr("src", "dst", "component_id", *weights))
+        return self._of_pieces(placed.selectExpr("src", "dst", "component_id", *weights))
+
+    def split_at_cut_vertices(self) -> Graph:
+        """Like ``split_at_hubs``, but at every vertex whose removal would part a component.
+
+        The pieces are the biconnected blocks, so trees and chains fall into single edges. A task
+        finds them in one pass; components too large for that are first split at their hubs. Those
+        of up to ``HUB_SPLIT_EDGES`` edges are quicker to search as they are.
+        """
+        limit, worthwhile = self.searchable_edges, HUB_SPLIT_EDGES.of(self.edges)
+        graph = self.split_at_hubs() if self.most_edges > limit else self
+        if graph.most_edges <= worthwhile:
+            return graph
+        chosen = graph.sizes.where(f"n_edges > {worthwhile} AND n_edges <= {limit}")
+        edges = with_weights(graph.edges)
+        blocks = (
+            lookup(edges, chosen, "component_id", "left_semi")
+            .repartition(parallelism(edges), "component_id")
+            .groupBy("component_id")
+            .applyInArrow(biconnected_blocks, _PIECES)
+        )
+        others = lookup(edges, chosen, "component_id", "left_anti")
+        return self._of_pieces(blocks.unionByName(others))
+
+    @classmethod
+    def _of_pieces(cls, pieces: DataFrame) -> Graph:
+        pieces = materialize(pieces)
         ends = "stack(2, src, src_weight, dst, dst_weight) AS (vertex, weight)"
-        return self._of(materialize(pieces.selectExpr(ends, "component_id").distinct()), pieces)
+        return cls._of(materialize(pieces.selectExpr(ends, "component_id").distinct()), pieces)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.kernels.paths import path_links, summed_credits
-from reelmine.operators.graph import Graph
+from reelmine.operators.graph import Graph, with_weights
 from reelmine.plans.joins import apply_in_shards, lookup, union_all
 from reelmine.plans.scratch import iterate, materialize, row_count
 from reelmine.settings import TASK_ROWS, parallelism
@@ -35,6 +35,8 @@ _CREDITS = "component_id long, src long, dst long, to_src double, to_dst double"
 # A vertex as seen from one root.
 _STATE = ["component_id", "root", "child"]
 _ROOTS_PER_TASK = 256
+# Copies of a component are dealt to tasks by hash, so a few per task keep them all busy.
+_COPIES_PER_TASK = 3
 # Joins stream their rows, so a task can take this many times more than it could hold.
 _STREAMED_ROWS_FACTOR = 64
 
@@ -42,7 +44,8 @@ _STREAMED_ROWS_FACTOR = 64
 def shortest_path_dag(graph: Graph, roots: DataFrame | None = None) -> DataFrame:
     """``root, vertex, depth, n_paths, parents`` of every vertex that each root reaches.
 
-    ``roots`` has a ``vertex`` column and defaults to the smallest vertex of each component.
+    ``roots`` has a ``vertex`` column and defaults to the smallest vertex of each component. Where
+    a vertex may have more parents than fit a row, use ``shortest_path_links``.
     """
     roots = _located(graph, roots)
     reached = (
@@ -56,6 +59,12 @@ def shortest_path_dag(graph: Graph, roots: DataFrame | None = None) -> DataFrame
     return reached.union(roots.selectExpr("root", "root", "0", "1D", "array()"))
 
 
+def shortest_path_links(graph: Graph, roots: DataFrame | None = None) -> DataFrame:
+    """The same in long form: ``root, vertex, depth, parent`` and the ``n_paths`` through it."""
+    links = _links(graph, _located(graph, roots), "paths")
+    return links.selectExpr("root", "child AS vertex", "depth", "parent", "n_paths")
+
+
 def edge_credits(graph: Graph, roots: DataFrame | None = None, split: str = "paths") -> DataFrame:
     """``root, parent, child, credit`` of every edge on a shortest path from one of the roots."""
     return _links(graph, _located(graph, roots), split).select("root", "parent", "child", "credit")
@@ -68,18 +77,27 @@ def edge_betweenness(graph: Graph, split: str = "paths") -> DataFrame:
     use the edge. With ``equal`` it is the credit that ``dst`` passes to ``src``, not halved. The
     two agree wherever shortest paths are unique.
     """
-    pieces = graph.split_at_hubs()
-    scores = betweenness_from(pieces, pieces.vertices, split)
+    pieces = graph.split_at_cut_vertices()
     if pieces is graph:
-        return scores
-    return scores.drop("component_id").join(graph.edges, ["src", "dst"])
+        return betweenness_from(graph, graph.vertices, split)
+    # A piece of one edge carries all pairs between its two sides, and needs no search.
+    lone = pieces.sizes.where("n_edges = 1")
+    bridges = lookup(pieces.edges, lone, "component_id", "left_semi").selectExpr(
+        "src", "dst", "double(src_weight) * dst_weight AS betweenness"
+    )
+    roots = lookup(pieces.vertices, lone, "component_id", "left_anti")
+    scores = betweenness_from(pieces, roots, split).drop("component_id").unionByName(bridges)
+    return scores.join(graph.edges, ["src", "dst"])
 
 
 def betweenness_from(graph: Graph, roots: DataFrame, split: str) -> DataFrame:
     """The part of ``edge_betweenness`` that comes from some rows of ``graph.vertices``."""
-    small_roots, large_roots = graph.divide(roots.selectExpr("vertex AS root", "component_id"))
-    small_edges, large_edges = graph.divide(graph.edges)
-    credits = _search_in_tasks(small_roots, small_edges, summed_credits, split, _CREDITS)
+    roots = roots.selectExpr("vertex AS root", "component_id")
+    small_roots, large_roots = graph.divide(roots, graph.searchable_edges)
+    small_edges, large_edges = graph.divide(graph.edges, graph.searchable_edges)
+    # Credits are summed as the roots go by, so a task can take any number of them.
+    copies = _COPIES_PER_TASK * parallelism(roots)
+    credits = _search_in_tasks(small_roots, small_edges, summed_credits, split, _CREDITS, copies)
     if large_edges is not None:
         credits = credits.unionByName(_credits_by_joins(large_roots, large_edges, split))
     score = "to_src" if split == "equal" else "(to_src + to_dst) / 2"
@@ -104,6 +122,7 @@ def _search_in_tasks(
     search: Callable[[pa.Table, pa.Table, str], pa.Table],
     split: str,
     schema: str,
+    max_copies: int | None = None,
 ) -> DataFrame:
     """Give each batch of a small component's roots a task with a copy of the component."""
     if split not in SPLITS:
@@ -116,6 +135,7 @@ def _search_in_tasks(
         shard_rows=_ROOTS_PER_TASK,
         task=lambda some_roots, component: search(some_roots, component, split),
         schema=schema,
+        max_shards=max_copies,
     )
 
 
@@ -157,11 +177,9 @@ def _credits_by_joins(roots: DataFrame, edges: DataFrame, split: str) -> DataFra
 
 def _arcs(edges: DataFrame) -> DataFrame:
     """Both directions of every edge, with the number of vertices that each end stands for."""
-    if "src_weight" not in edges.columns:
-        edges = edges.selectExpr("*", "1L AS src_weight", "1L AS dst_weight")
     both_ways = """stack(2, src, src_weight, dst, dst_weight, dst, dst_weight, src, src_weight)
         AS (parent, parent_weight, child, child_weight)"""
-    return materialize(edges.selectExpr("component_id", both_ways))
+    return materialize(with_weights(edges).selectExpr("component_id", both_ways))
 
 
 def _search_by_joins(roots: DataFrame, arcs: DataFrame, split: str) -> list[DataFrame]:

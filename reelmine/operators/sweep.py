@@ -6,14 +6,15 @@ one pass over the edges tells, for each level, all that modularity needs to know
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.kernels.forests import merges_by_level
+from reelmine.kernels.forests import merges_by_level, splits_by_level
 from reelmine.operators.components import connected_components
-from reelmine.operators.graph import Graph, degrees
+from reelmine.operators.graph import Graph, degrees, with_weights
 from reelmine.plans.joins import lookup, union_all
 from reelmine.plans.scratch import materialize
 from reelmine.settings import TASK_ROWS, parallelism
@@ -21,6 +22,11 @@ from reelmine.settings import TASK_ROWS, parallelism
 #: Squared degree sums outgrow 64 bits from 1.5 billion edges on.
 BIG_INTEGER = "DECIMAL(18, 0)"
 
+#: A community that first appears when the edges of level ``threshold`` are removed.
+SPLIT_HISTORY = (
+    "community_id long, parent_id long, threshold double, community_size long, parent_size long"
+)
+
 _PART = ["component_id", "part"]
 # Generated row ids stay below this, so each pass can number its vertices in a range of its own.
 _ID_RANGE = 1 << 55
@@ -39,10 +45,48 @@ def level_effects(graph: Graph, edges: DataFrame) -> DataFrame:
     small, large = graph.divide(edges.select("component_id", "src", "dst", "level"))
     effects = [_effects_in_tasks(small, ["component_id"])]
     if large is not None:
-        effects += _effects_by_halving(materialize(large))
+        large = materialize(large)
+        for fitting, flat in _parts(large, degrees(large).toDF("vertex", "weight")):
+            effects += [_effects_in_tasks(fitting, _PART), _effects_of_one_level(flat)]
     return union_all(effects)
 
 
+def split_history(graph: Graph, edges: DataFrame) -> DataFrame:
+    """The ``SPLIT_HISTORY`` of removing the edges by falling ``level``, equal ones together.
+
+    A community is named after its smallest vertex, and ``parent_id`` held it just before. There is
+    a row for every vertex but the smallest of each component.
+    """
+    small, large = graph.divide(edges.select("component_id", "src", "dst", "level"))
+    splits = [_splits_in_tasks(with_weights(small), ["component_id"])]
+    if large is not None:
+        large = materialize(large)
+        for fitting, flat in _parts(large, degrees(large).selectExpr("vertex", "1L AS weight")):
+            named = fitting.withColumns({end: F.col(f"{end}_name") for end in ("src", "dst")})
+            splits += [_splits_in_tasks(named.dropna(), _PART), _splits_of_one_level(flat)]
+    return union_all(splits)
+
+
+def _splits_in_tasks(edges: DataFrame, part: list[str]) -> DataFrame:
+    parts = edges.repartition(parallelism(edges), *part).groupBy(*part)
+    return parts.applyInArrow(splits_by_level, SPLIT_HISTORY)
+
+
+def _splits_of_one_level(edges: DataFrame) -> DataFrame:
+    vertices = _weighted_vertices(edges)
+    wholes = (
+        vertices.groupBy(*_PART)
+        .agg(F.expr("min(name) AS parent_id"), F.expr("sum(weight) AS parent_size"))
+        .join(edges.groupBy(*_PART).agg(F.expr("max(level) AS threshold")), _PART)
+    )
+    return (
+        lookup(vertices, wholes, _PART)
+        .where("name != parent_id")
+        .withColumnsRenamed({"name": "community_id", "weight": "community_size"})
+        .drop("vertex", *_PART)
+    )
+
+
 def _effects_in_tasks(edges: DataFrame, part: list[str]) -> DataFrame:
     schema = "component_id long, level double, weight_a long, weight_b long, n_inner long"
     return (
@@ -59,15 +103,18 @@ def _effects_in_tasks(edges: DataFrame, part: list[str]) -> DataFrame:
     )
 
 
-def _effects_by_halving(edges: DataFrame) -> list[DataFrame]:
-    """Split connected parts at their median level until each fits a task or has a single level."""
-    nodes = materialize(degrees(edges).withColumn("node", F.monotonically_increasing_id()))
+def _parts(edges: DataFrame, vertices: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Split connected parts at their median level until each fits a task or has a single level.
+
+    Each pass yields the edges of those two kinds of part. An end stands for a set of the weighted
+    ``vertices``, and has their summed weight and, as its name, the smallest of them.
+    """
+    nodes = materialize(vertices.withColumn("node", F.monotonically_increasing_id()))
     for end in ("src", "dst"):
-        named = nodes.selectExpr(f"vertex AS {end}", "node", f"degree AS {end}_weight")
-        edges = lookup(edges, named, end).drop(end).withColumnRenamed("node", end)
+        named = nodes.selectExpr(f"vertex AS {end}_name", f"node AS {end}", f"weight {end}_weight")
+        edges = lookup(edges.withColumnRenamed(end, f"{end}_name"), named, f"{end}_name")
     edges = edges.selectExpr("*", "0L AS part")
 
-    effects = []
     for depth in count(1):
         edges = materialize(edges)
         parts = materialize(
@@ -81,15 +128,14 @@ def _effects_by_halving(edges: DataFrame) -> list[DataFrame]:
         fitting, flat, open_parts = (
             parts.where(kind) for kind in ("fits", "flat AND NOT fits", "NOT flat AND NOT fits")
         )
-        effects.append(_effects_in_tasks(lookup(edges, fitting, _PART, "left_semi"), _PART))
-        effects.append(_effects_of_one_level(lookup(edges, flat, _PART, "left_semi")))
+        yield lookup(edges, fitting, _PART, "left_semi"), lookup(edges, flat, _PART, "left_semi")
         if open_parts.isEmpty():
-            return effects
+            return
         edges = _halve(lookup(edges, open_parts, _PART), depth * _ID_RANGE)
 
 
 def _weighted_vertices(edges: DataFrame) -> DataFrame:
-    ends = "stack(2, src, src_weight, dst, dst_weight) AS (vertex, weight)"
+    ends = "stack(2, src, src_weight, src_name, dst, dst_weight, dst_name) (vertex, weight, name)"
     return edges.selectExpr(*_PART, ends).distinct()
 
 
@@ -121,17 +167,18 @@ def _halve(edges: DataFrame, first_id: int) -> DataFrame:
     members = materialize(connected_components(edges.where("lower"), vertices))
     blocks = materialize(
         members.groupBy("component_id")
-        .agg(F.expr("sum(weight) AS total"))
+        .agg(F.expr("sum(weight) AS total"), F.expr("min(name) AS least"))
         .withColumn("block", F.monotonically_increasing_id() + first_id)
     )
     block_of = lookup(members, blocks, "component_id")
     for end in ("src", "dst"):
-        named = block_of.selectExpr(f"vertex AS {end}", f"block {end}_block", f"total {end}_total")
-        edges = lookup(edges, named, end)
+        about = (f"{name} AS {end}_{name}" for name in ("block", "total", "least"))
+        edges = lookup(edges, block_of.selectExpr(f"vertex AS {end}", *about), end)
     return edges.selectExpr("*", "src_block = dst_block AS inside").selectExpr(
         "component_id",
         "if(inside, src_block, part) AS part",
         "if(inside AND NOT lower, NULL, level) AS level",
         *(f"if(inside, {end}, {end}_block) AS {end}" for end in ("src", "dst")),
         *(f"if(inside, {end}_weight, {end}_total) AS {end}_weight" for end in ("src", "dst")),
+        *(f"if(inside, {end}_name, {end}_least) AS {end}_name" for end in ("src", "dst")),
     )

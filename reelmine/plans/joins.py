@@ -125,12 +125,15 @@ def apply_in_shards(
     shard_rows: int,
     task: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    max_shards: int | None = None,
 ) -> DataFrame:
     """Run ``task(work rows, shared rows)`` per key, salting the work into shards of bounded size.
 
     Every shard gets a copy of its key's ``shared`` rows, whose number the caller must have bounded.
+    ``max_shards`` limits these copies; the shards then grow instead.
     """
-    n_shards = work.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {shard_rows})) AS _shards"))
+    needed = F.least(F.ceil(F.count("*") / shard_rows), F.lit(max_shards))
+    n_shards = work.groupBy(*on).agg(needed.cast("int").alias("_shards"))
 
     def sharded(rows: DataFrame, shard: str):
         salted = lookup(rows, n_shards, on).selectExpr(

@@ -14,9 +14,16 @@ from reelmine.operators.components import (
     rating_islands,
     with_component_sizes,
 )
-from reelmine.operators.graph import MIN_COMMON_MOVIES, Graph, adjacency, corating_edges
+from reelmine.operators.graph import (
+    MIN_COMMON_MOVIES,
+    Graph,
+    adjacency,
+    corating_edges,
+    number_neighbors,
+)
 from reelmine.operators.summaries import genre_profiles
-from reelmine.plans.scratch import materialize
+from reelmine.operators.sweep import split_history
+from reelmine.plans.scratch import materialize, store
 from reelmine.queries.inputs import CSV_PAIRS_CTE, PAIRS_CTE, output_path, read_pairs
 from reelmine.sources.tables import read_file_lines, read_table
 
@@ -95,6 +102,19 @@ SELECT src AS user_id, count(*) AS degree, string_agg(dst, ',' ORDER BY dst) AS
 FROM arcs GROUP BY ALL"""
 
 
+def corating_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The adjacency lists with one row per neighbour, which holds a list of any length."""
+    neighbors = _of_users(number_neighbors(corating_graph(spark, sf_dir)))
+    return neighbors.withColumnRenamed("neighbor", "neighbor_id")
+
+
+CORATING_NEIGHBORS_SQL = f"""{_GRAPH}
+SELECT src AS user_id, dst AS neighbor_id,
+    row_number() OVER (PARTITION BY src ORDER BY dst) AS neighbor_no,
+    count(*) OVER (PARTITION BY src) AS degree
+FROM arcs"""
+
+
 def corating_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The connected component of every user who rated anything; one without edges stands alone."""
     pairs = materialize(read_pairs(spark, sf_dir))
@@ -145,6 +165,18 @@ SELECT vertex AS user_id, reached.root AS root_id, depth, n_paths,
 FROM reached LEFT JOIN links ON child = vertex GROUP BY ALL"""
 
 
+def shortest_path_parents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same shortest paths with one row per parent, and the number of paths through it."""
+    return paths.shortest_path_links(_graph(spark, sf_dir)).selectExpr(
+        "vertex AS user_id", "parent AS parent_id", "root AS root_id", "depth", "n_paths"
+    )
+
+
+SHORTEST_PATH_PARENTS_SQL = f"""{_FROM_COMPONENT_ROOTS}
+SELECT child AS user_id, parent AS parent_id, links.root AS root_id, depth + 1 AS depth, n_paths
+FROM links JOIN reached ON vertex = parent"""
+
+
 def root_edge_credits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The credit that each edge carries on shortest paths from its component's smallest user."""
     return paths.edge_credits(_graph(spark, sf_dir)).selectExpr(
@@ -204,6 +236,16 @@ def community_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     return communities.modularity_sweep(*_scored_graph(spark, sf_dir))
 
 
+def community_split_history(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store every split that cutting by falling betweenness causes, and list it as read back.
+
+    ``communities_from_history`` then gives the communities of any level without another search.
+    """
+    return store(split_history(*_scored_graph(spark, sf_dir)), output_path(spark, output))
+
+
 def communities_per_component(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best betweenness cut within each component, so that small communities still show."""
     return _of_users(communities.best_communities_per_component(*_scored_graph(spark, sf_dir)))

@@ -15,6 +15,7 @@ TINY_LIMITS = {
     settings.CROWDED_KEY_ROWS.key: 3,
     settings.TILE_SIDE.key: 3,
     settings.TASK_ROWS.key: 20,
+    settings.SEARCH_BYTES.key: 5_200,
 }
 
 

@@ -3,11 +3,16 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from reelmine.operators import bridges, communities, paths
+from reelmine.kernels.blocks import biconnected_blocks
+from reelmine.operators import bridges, communities, paths, sweep
 from reelmine.operators.components import connected_components, rating_islands
 from reelmine.operators.graph import Graph
+from reelmine.plans.scratch import materialize
 from reelmine.settings import HUB_SPLIT_EDGES
 from tests import brute_force
 from tests.helpers import EDGES, PAIRS, assert_rows, configured, rows
@@ -130,6 +135,48 @@ def test_splitting_at_a_hub_changes_no_score(spark, any_limits, split):
         assert_rows(scores, [(*edge, score, -3) for edge, score in expected.items()])
 
 
+@settings(deadline=None, database=None)
+@given(st.sets(st.sampled_from(list(combinations(range(10), 2))), min_size=1, max_size=14))
+def test_a_vertex_of_a_block_stands_for_all_that_hangs_from_it(edges):
+    component = brute_force.components(edges)
+    src, dst = zip(*(edge for edge in edges if component[edge[0]] == min(component)))
+    ones = [1] * len(src)
+    table = pa.table({"src": src, "dst": dst, "src_weight": ones, "dst_weight": ones})
+    found = [tuple(row.values()) for row in biconnected_blocks(table).to_pylist()]
+    for a, b, block, weight_a, weight_b in found:
+        side = brute_force.components([row[:2] for row in found if row[2] != block], [a, b])
+        assert [weight_a, weight_b] == [list(side.values()).count(side[end]) for end in (a, b)]
+        inside = [row[:2] for row in found if row[2] == block]
+        rest = {end for edge in inside for end in edge} - {a}
+        without_a = brute_force.components([edge for edge in inside if a not in edge], rest)
+        assert side[a] != side[b] and len(set(without_a.values())) == 1
+
+
+def test_half_a_million_edges_without_a_hub_are_searched_in_tasks(spark, monkeypatch):
+    monkeypatch.delattr(paths, "_credits_by_joins")
+    n, reach = 1100, 460
+    ring = spark.range(n).selectExpr("id", f"explode(sequence(id + 1, id + {reach})) AS other")
+    edges = ring.selectExpr(f"least(id, other % {n}) AS src", f"greatest(id, other % {n}) AS dst")
+    scores = paths.edge_betweenness(Graph.from_edges(edges))
+    distances = float(n * (n - 1) - n * reach)
+    assert_rows(scores.selectExpr("count(*)", "sum(betweenness)"), [(506_000, distances)], 1e-3)
+
+
+@pytest.mark.parametrize("coarse", [False, True])
+def test_the_split_history_holds_every_cut(spark, any_limits, coarse):
+    levels = {edge: 1.0 + level // 25 for edge, level in LEVELS.items()} if coarse else LEVELS
+    assert_rows(sweep.split_history(*_scored(spark, levels)), brute_force.splits(levels))
+
+
+def test_cutting_the_history_equals_cutting_the_graph_at_every_level(spark):
+    levels = {edge: float(min(round(level), 6)) for edge, level in LEVELS.items()}
+    history = materialize(sweep.split_history(*_scored(spark, levels)))
+    for threshold in range(1, 8):
+        kept = [edge for edge, level in levels.items() if level < threshold]
+        expected = brute_force.components(kept, brute_force.adjacency(levels))
+        assert dict(rows(communities.communities_from_history(history, threshold))) == expected
+
+
 def test_pieces_around_a_hub_are_estimated_exactly_if_all_their_vertices_are_roots(spark):
     graph, expected = _graph(spark, AROUND_A_HUB), brute_force.betweenness(AROUND_A_HUB)
     with configured(spark, {HUB_SPLIT_EDGES.key: 10}):
