@@ -9,10 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmine.plans.joins import lookup
 from reelmine.plans.scratch import store
 from reelmine.sources import files
 
 _FOLDER_NAME = re.compile(r"(\d+)-(all|new)-\d+")
+# Up to this many sought values are handed to the Parquet reader as a filter.
+_PUSHED_VALUES = 1000
 
 
 @dataclass(frozen=True)
@@ -24,6 +27,9 @@ class BatchTable:
     first complete attempt counts and all others are ignored. With a ``key``, a row replaces that of
     an earlier batch. Every ``max_folders`` batches the whole table is written to one subfolder,
     from which readers start; subfolders before the last but one of these may be expired.
+
+    With ``sorted_by``, the files of a subfolder hold disjoint, sorted ranges of that column. A read
+    of a few of its values then skips all other files and pages by their statistics.
     """
 
     spark: SparkSession
@@ -31,6 +37,7 @@ class BatchTable:
     schema: str
     key: Sequence[str] = ()
     max_folders: int = 32
+    sorted_by: str | None = None
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
@@ -53,7 +60,11 @@ class BatchTable:
             no_rows = f"CAST(array() AS ARRAY<STRUCT<{schema}>>)"
             rows = self.spark.sql(f"SELECT inline({no_rows}) LIMIT 0")
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+            if folders and self.sorted_by in keys.columns:
+                sought = keys.select(self.sorted_by).distinct().take(_PUSHED_VALUES + 1)
+                if len(sought) <= _PUSHED_VALUES:
+                    rows = rows.where(F.col(self.sorted_by).isin([row[0] for row in sought]))
+            rows = lookup(rows, keys, keys.columns, "left_semi")
         columns = rows.columns[:-1]
         if self.key and len(folders) > 1:
             values = [name for name in rows.columns if name not in self.key]
@@ -64,6 +75,9 @@ class BatchTable:
     def _write(self, batch_no: int, kind: str, rows: DataFrame) -> DataFrame:
         stem = f"{batch_no:010d}-{kind}-"
         attempt = sum(name.startswith(stem) for name in files.list_names(self.spark, self.path))
+        if self.sorted_by:
+            order = [self.sorted_by, *rows.drop(self.sorted_by).columns]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         marked = rows.selectExpr("*", f"{batch_no}L AS _batch")
         return store(marked, f"{self.path}/{stem}{attempt:04d}").drop("_batch")
 

@@ -43,9 +43,9 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
 
-    def table(self, name: str, schema: str, *key: str) -> BatchTable:
+    def table(self, name: str, schema: str, *key: str, sorted_by: str | None = None) -> BatchTable:
         """One of the job's stored tables."""
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, key)
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, key, sorted_by=sorted_by)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_no: int) -> None:

@@ -1,19 +1,22 @@
 """Frequent movie pairs and co-rating edges that grow as ratings arrive.
 
 A counter for every pair seen would be quadratic in a blockbuster's audience or a heavy user's
-basket. The state is instead who rated what. After each batch, the pairs that it can have changed
-are counted again by the same exact search as in batch jobs.
+basket. The state is instead who rated what, stored once by user and once by movie. After each
+batch, the pairs that it can have changed are counted again by the same exact search as in batch
+jobs, on just the ratings that bear on them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmine.operators.graph import MIN_COMMON_MOVIES
 from reelmine.operators.itemsets import frequent_pairs
-from reelmine.operators.overlap import around, overlaps
+from reelmine.operators.overlap import overlaps
 from reelmine.operators.ratings import PAIR, distinct_pairs
 from reelmine.plans.joins import lookup
+from reelmine.plans.ranking import top_per_group
 from reelmine.plans.scratch import materialize
 from reelmine.streaming.base import StreamJob
 
@@ -21,14 +24,33 @@ from reelmine.streaming.base import StreamJob
 class _RatedSoFar(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.rated = self.table("rated", "user_id long, movie_id long")
-
-    def record(self, batch: DataFrame, batch_no: int) -> tuple[DataFrame, DataFrame]:
-        """Store the batch's new ``user_id, movie_id`` pairs; return them, and all pairs so far."""
-        arrived = distinct_pairs(batch)
-        known = self.rated.read(before=batch_no, keys=arrived)
-        new = self.rated.commit(batch_no, arrived.join(known, PAIR, "left_anti"))
-        return new, self.rated.read(before=batch_no + 1)
+        schema = "user_id long, movie_id long"
+        self.baskets = self.table("baskets", schema, sorted_by="user_id")
+        self.audiences = self.table("audiences", schema, sorted_by="movie_id")
+
+    def record(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """Store the batch's new ``user_id, movie_id`` pairs, and return the users who have one."""
+        arrived = materialize(distinct_pairs(batch))
+        known = self.baskets.read(before=batch_no, keys=arrived)
+        new = self.baskets.commit(batch_no, arrived.join(known, PAIR, "left_anti"))
+        self.audiences.commit(batch_no, new)
+        return new.select("user_id").distinct()
+
+    def nearby(self, users: DataFrame, min_common: int, batch_no: int) -> DataFrame:
+        """The ratings of these users' movies, by all who may share ``min_common`` with one of them.
+
+        Whoever does has rated one that is not among that user's ``min_common - 1`` most popular. So
+        the audience of a blockbuster is counted, but never copied or searched.
+        """
+        end = batch_no + 1
+        own = materialize(self.baskets.read(end, keys=users))
+        movies = own.select("movie_id").distinct()
+        crowds = materialize(self.audiences.read(end, keys=movies).groupBy("movie_id").count())
+        sized, popularity = lookup(own, crowds, "movie_id"), [F.desc("count"), "movie_id"]
+        hits = top_per_group(sized, ["user_id"], popularity, min_common - 1)
+        telling = materialize(own.join(hits, PAIR, "left_anti").select("movie_id").distinct())
+        others = materialize(self.audiences.read(end, keys=telling).select("user_id").distinct())
+        return lookup(self.baskets.read(end, keys=others), crowds, "movie_id", "left_semi")
 
 
 class FrequentMoviePairs(_RatedSoFar):
@@ -38,18 +60,18 @@ class FrequentMoviePairs(_RatedSoFar):
         super().__init__(spark, folder)
         self.support = support
         schema = "movie_a long, movie_b long, support long"
-        self.pairs = self.table("pairs", schema, "movie_a", "movie_b")
+        self.pairs = self.table("pairs", schema, "movie_a", "movie_b", sorted_by="movie_a")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        new, rated = self.record(batch, batch_no)
-        # A support can have risen only between two movies of a basket that has just grown.
-        grown = lookup(rated, new.select("user_id").distinct(), "user_id", "left_semi")
-        movies = materialize(grown.select("movie_id").distinct())
-        baskets = lookup(rated, movies, "movie_id", "left_semi").toDF("basket", "item")
-        counts = frequent_pairs(baskets, self.support)
-        self.pairs.commit(
-            batch_no, counts.selectExpr("items[0] AS movie_a", "items[1] AS movie_b", "support")
-        )
+        # A support can have risen only between two movies of a basket that has just grown. Those
+        # pairs are counted in full. Any other count is at most the stored one, and is ignored.
+        nearby = self.nearby(self.record(batch, batch_no), 2, batch_no)
+        frequent = frequent_pairs(nearby.toDF("basket", "item"), self.support)
+        counts = materialize(frequent.selectExpr("items[0] movie_a", "items[1] movie_b", "support"))
+        key = list(self.pairs.key)
+        stored = self.pairs.read(before=batch_no, keys=counts.select(*key)).toDF(*key, "stored")
+        risen = counts.join(stored, key, "left").where("support > coalesce(stored, 0)")
+        self.pairs.commit(batch_no, risen.drop("stored"))
 
     def result(self) -> DataFrame:
         return self.pairs.read()
@@ -63,15 +85,18 @@ class CoratingEdges(_RatedSoFar):
     ) -> None:
         super().__init__(spark, folder)
         self.min_common = min_common
-        self.edges = self.table("edges", "src long, dst long")
+        self.edges = self.table("edges", "src long, dst long", sorted_by="src")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        new, rated = self.record(batch, batch_no)
         # A new edge has an end at a user who has just rated something new.
-        nearby = around(rated.toDF("entity", "key"), new.selectExpr("user_id AS entity"))
-        found = overlaps(nearby, self.min_common)
-        edges = found.selectExpr("entity_a AS src", "entity_b AS dst")
-        known = self.edges.read(before=batch_no)
+        users = self.record(batch, batch_no)
+        nearby = self.nearby(users, self.min_common, batch_no)
+        entries = lookup(nearby, users.selectExpr("*", "1 AS grew"), "user_id", "left").selectExpr(
+            "user_id AS entity", "movie_id AS key", "grew IS NOT NULL AS wanted"
+        )
+        found = overlaps(materialize(entries), self.min_common)
+        edges = materialize(found.selectExpr("entity_a AS src", "entity_b AS dst"))
+        known = self.edges.read(before=batch_no, keys=edges)
         self.edges.commit(batch_no, edges.join(known, ["src", "dst"], "left_anti"))
 
     def result(self) -> DataFrame:

@@ -18,7 +18,14 @@ from reelmine.streaming.means import MonthlyGenresMeans, MovieGenderMeans, UserM
 from reelmine.streaming.models import PredictionService, StoredItemModel
 from reelmine.streaming.pairs import CoratingEdges, FrequentMoviePairs
 from tests import brute_force
-from tests.helpers import assert_rows, ratings_frame, rows, skewed_ratings
+from tests.helpers import (
+    assert_rows,
+    final_plan,
+    ratings_frame,
+    rows,
+    rows_written,
+    skewed_ratings,
+)
 
 RATED = skewed_ratings(seed=6)
 LAST_OF_MARCH = datetime(2022, 3, 31, 23, 59, tzinfo=timezone.utc)
@@ -143,6 +150,24 @@ def test_each_edge_is_stored_by_the_batch_that_completes_it(spark, tmp_path, tin
         assert rows(stored.read(before=end)) == edges
 
 
+@pytest.mark.parametrize("job_type", [FrequentMoviePairs, CoratingEdges])
+def test_one_rating_of_the_top_movie_never_copies_its_audience(spark, tmp_path, job_type):
+    job = job_type(spark, str(tmp_path), 2)
+    log = spark.range(5000).selectExpr("id user_id", "explode(array(-1, id DIV 2)) AS movie_id")
+    is_late = "user_id = 7 AND movie_id = -1"
+    job.apply(log.where(f"NOT ({is_late})"), 0)
+    with rows_written() as counts:
+        job.apply(log.where(is_late), 1)
+    assert job.result().count() == 2500 and max(counts) <= 4
+
+
+def test_a_few_sought_keys_reach_the_reader_of_a_sorted_table(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id long", sorted_by="id")
+    table.commit(0, spark.range(100))
+    found = table.read(keys=spark.range(41, 43))
+    assert "In(id, [4" in final_plan(found) and rows(found) == [(41,), (42,)]
+
+
 def test_late_and_redelivered_rows_in_the_running_means(spark, tmp_path):
     users = spark.createDataFrame([(1, "F"), (2, None)], "user_id long, gender string")
     movies = spark.createDataFrame([(7, "")], "movie_id long, genres string")
