@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass
 from typing import get_type_hints
 
-from reelmine.jobs import clustering, graphs, itemsets, loading, means, predictions, tables
+from reelmine.jobs import clustering, graphs, itemsets, loading, means, models, predictions, tables
 from reelmine.jobs.common import JobResult
 from reelmine.operators.paths import SPLITS
 from reelmine.operators.similarity import MEASURES
@@ -34,10 +34,14 @@ COMMANDS: dict[str, Job] = {
     "predict-factors": predictions.factor_predictions,
     "predict-user-based": predictions.user_based_predictions,
     "predict-item-based": predictions.item_based_predictions,
+    "train-factors": models.train_model,
+    "fold-in-users": models.fold_in,
+    "score-factors": models.score_pairs,
     "cluster-points": clustering.point_clusters,
     "betweenness": graphs.betweenness,
     "communities": graphs.communities,
     "betweenness-and-communities": graphs.betweenness_and_communities,
+    "communities-at": models.communities_at,
     "query": tables.run_query,
     "follow": tables.follow_inbox,
 }
@@ -52,6 +56,7 @@ _CHOICES = {
 }
 
 _HELP = {
+    "approximate": "pre-cluster the points, which is quicker but not exact",
     "dimensions": "numbers on each line before the label",
     "encoding": "character set of the inputs",
     "interval": "time between batches, such as '1 minute'",
@@ -67,6 +72,7 @@ _HELP = {
     "strict": "fail on a malformed line instead of skipping it",
     "support": "number of baskets that makes a set frequent",
     "tables": "folder of <name>.parquet tables",
+    "threshold": "edges with at least this betweenness are removed",
 }
 
 

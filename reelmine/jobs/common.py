@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmine.plans.concurrent import run_together
 from reelmine.sources import files
 from reelmine.sources.formats import LineFormat
-from reelmine.sources.lines import ParsedFile, parse_lines, read_lines
+from reelmine.sources.lines import ParsedFile, parse_in_passing, parse_lines, read_lines
 
 #: The path of a text file, folder or glob, or a DataFrame of ``line_id, line``.
 TextInput = str | DataFrame
@@ -40,6 +40,8 @@ class Input:
     line_format: LineFormat
     #: Whether ``line_id`` must be the line's number, which takes one more pass over a text file.
     numbered: bool = False
+    #: Whether the job reads the rows only once, so that storing them would be a waste.
+    read_once: bool = False
 
 
 @dataclass(frozen=True)
@@ -79,4 +81,6 @@ class JobRun:
         lines, strict = file.source, self._options.strict
         if not isinstance(lines, DataFrame):
             lines = read_lines(self._spark, lines, self._options.encoding, file.numbered or strict)
+        if file.read_once and not strict:
+            return parse_in_passing(lines, file.line_format)
         return parse_lines(lines, file.line_format, strict)

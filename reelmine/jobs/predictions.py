@@ -29,8 +29,8 @@ ITEM_BASED_HEADER = "User_Id,Movie_Id,Pred_Ratings"
 
 def _read_holdout(run: JobRun, ratings: TextInput, tests: TextInput) -> Holdout:
     log, test_pairs = run.read(
-        Input("ratings", ratings, formats.RATINGS_CSV, numbered=True),
-        Input("tests", tests, formats.PAIRS_CSV),
+        Input("ratings", ratings, formats.RATINGS_CSV, read_once=True),
+        Input("tests", tests, formats.PAIRS_CSV, read_once=True),
     )
     return holdout_from_log(log.rows, test_pairs.rows, order="line_id")
 

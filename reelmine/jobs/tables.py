@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -30,10 +31,16 @@ STREAMS = (
 
 
 def run_query(spark: SparkSession, query: str, tables: str, output: str) -> JobResult:
-    """Run a ready-made query on a folder of tables and write its rows as Parquet."""
-    files.require_absent(spark, output)
-    result = store(all_queries()[query](spark, tables), output)
-    return JobResult(result, {"outputs": [output], "n_rows": row_count(result)})
+    """Run a ready-made query on a folder of tables and write its rows as Parquet.
+
+    A model, history or report that the query stores on its way is kept in ``<output>.stored``.
+    """
+    function, kept = all_queries()[query], {}
+    if "output" in inspect.signature(function).parameters:
+        kept["output"] = f"{output.rstrip('/')}.stored"
+    files.require_absent(spark, output, *kept.values())
+    result = store(function(spark, tables, **kept), output)
+    return JobResult(result, {"outputs": [output, *kept.values()], "n_rows": row_count(result)})
 
 
 def follow_inbox(

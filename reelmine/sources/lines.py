@@ -44,7 +44,8 @@ def read_lines(
 
     ``line_id`` is the line number, counted through the files in order of their paths. Spark reads
     blocks in any order, so each block's lines are counted and the counts before it are added.
-    Without ``numbered`` that pass is spared and the ids are merely unique.
+    That takes a copy of the lines. Without ``numbered`` it is spared, and ``line_id`` is a struct
+    that merely sorts in the same order.
     """
     line = F.col("value")
     if encoding.upper() != "UTF-8":
@@ -56,7 +57,7 @@ def read_lines(
         line.alias("line"),
     )
     if not numbered:
-        return raw.selectExpr("position AS line_id", "line")
+        return raw.select(F.struct(*block, "position").alias("line_id"), "line")
     raw = materialize(raw)
     blocks = raw.groupBy(*block).agg(F.expr("count(*) AS n"), F.expr("max(position) AS last"))
     shifts = running_totals(blocks, [], block, n_so_far="n").selectExpr(
@@ -121,6 +122,13 @@ def parse_lines(lines: DataFrame, line_format: LineFormat, strict: bool = False)
     return parsed
 
 
+def parse_in_passing(lines: DataFrame, line_format: LineFormat) -> ParsedFile:
+    """Like ``parse_lines`` for rows that are read only once: they are counted, but not copied."""
+    classified = classify_lines(lines, line_format)
+    counts = classified.selectExpr(*(f"count_if(status = '{status}')" for status in STATUSES))
+    return ParsedFile(classified, dict(zip(STATUSES, counts.first())))
+
+
 def as_points(rows: DataFrame) -> DataFrame:
     """Rows in a ``points_format`` as ``point_id, features, label``; the line is the point's id."""
     coordinates = [name for name in rows.columns if name not in ("line_id", "label")]

@@ -10,7 +10,7 @@ import pytest
 
 from reelmine.cli import main
 from reelmine.streaming.models import PredictionService
-from tests.helpers import PAIRS, rows, text_of, write_file
+from tests.helpers import PAIRS, assert_rows, rows, rows_written, text_of, write_file
 from tests.odd_tables import write_tables
 
 RATINGS_DAT = [*"1::2::5::0 2::2::3 3::2::4 1::10::4 2::10::2 9::2::1".split(), "", "3::10::?"]
@@ -174,6 +174,33 @@ def test_a_query_by_name(spark, run, tmp_path, out):
     assert rows(spark.read.parquet(str(out))) == [(1, 2, "7,8")]
 
 
+def test_a_prediction_job_stores_its_ratings_once(run, out):
+    filler = [f"{user},{1000 + user},3" for user in range(100, 600)]
+    with rows_written() as counts:
+        run("predict-user-based", RATINGS_CSV + filler, TESTS_CSV, out)
+    assert sum(n_rows >= len(filler) for n_rows in counts) == 1
+
+
+def test_one_command_trains_the_next_folds_in_and_another_scores(spark, run, tmp_path, out):
+    log = [(3 * u + m, u, m, m + 1.0, None) for u in range(4) for m in range(3)]
+    for name, ratings in (("old", log[:9]), ("new", log)):
+        (tmp_path / name).mkdir()
+        write_tables(tmp_path / name, {"ratings": ratings, "test_pairs": [(3, 2), (3, 9)]})
+    model, folded = tmp_path / "model", tmp_path / "folded"
+    run("train-factors", tmp_path / "old/ratings.parquet", model, "--rank", 2, "--iterations", 3)
+    run("fold-in-users", model, tmp_path / "new/ratings.parquet", folded)
+    run("score-factors", folded, tmp_path / "new/test_pairs.parquet", out)
+    assert_rows(spark.read.parquet(str(out)), [(3, 2, 3.0), (3, 9, None)], tolerance=0.2)
+
+
+def test_a_query_keeps_what_it_stores_for_later_commands(spark, run, tmp_path, out):
+    pairs = [(u, 3 * n + m) for n, edge in enumerate(TWO_GROUPS) for u in edge for m in range(3)]
+    write_tables(tmp_path, {"ratings": [(n, *pair, 3.0, None) for n, pair in enumerate(pairs)]})
+    _, history = run("query", "community_split_history", tmp_path, tmp_path / "splits")["outputs"]
+    run("communities-at", history, 12, out)
+    assert rows(spark.read.parquet(str(out))) == [(u, 3 * (u >= 3)) for u in (0, 1, 2, 3, 4, 5, 10)]
+
+
 def test_following_an_inbox_builds_the_model_once_and_resumes(spark, run, tmp_path, out):
     write_tables(tmp_path, {"ratings": [(1, 1, 7, 2.0, None)]})
     inbox = str(tmp_path / "inbox")
