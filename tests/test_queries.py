@@ -6,6 +6,7 @@ accuracy that it promises.
 
 import inspect
 import math
+import re
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from decimal import ROUND_DOWN, Decimal
@@ -19,7 +20,7 @@ from reelmine.queries import graphs, inputs, summaries
 from reelmine.queries.catalog import all_queries
 from reelmine.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, watching_tables
 from tests.odd_tables import odd_rows, write_tables
 
 QUERIES = all_queries()
@@ -28,17 +29,33 @@ DEFINITIONS = {
     for name, function in QUERIES.items()
     if (sql := getattr(inspect.getmodule(function), f"{name.upper()}_SQL", None))
 }
+_UNWANTED_NODES = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
 def _tuples(table):
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+class Plans:
+    """The number of physical plans seen, and those with a node that would not scale."""
+
+    def __init__(self):
+        self.n_seen, self.unwanted = 0, []
+
+    def note(self, frame, n_rows=None):
+        plan = frame._jdf.queryExecution().sparkPlan().toString()
+        self.n_seen += 1
+        if _UNWANTED_NODES.search(plan):
+            self.unwanted.append(plan)
+        return frame
+
+
 class DataSet:
     """A folder of tables. Its queries run in the background, several at a time, and once each."""
 
-    def __init__(self, spark, folder, pool):
-        self._run = cache(lambda name: QUERIES[name](spark, str(folder)).toArrow())
+    def __init__(self, spark, folder, pool, plans):
+        self.plans = plans
+        self._run = cache(lambda name: plans.note(QUERIES[name](spark, str(folder))).toArrow())
         self._scheduled = {name: pool.submit(self._run, name) for name in QUERIES}
         self.database = duckdb.connect()
         for table in SCHEMAS:
@@ -76,9 +93,10 @@ def data(request, spark, data_dir, tmp_path_factory):
     else:
         tables = odd_rows() if request.param == "odd" else {}
         folder = write_tables(tmp_path_factory.mktemp(request.param), tables)
-    pool = ThreadPoolExecutor(4)
-    yield DataSet(spark, folder, pool)
-    pool.shutdown(cancel_futures=True)
+    pool, plans = ThreadPoolExecutor(4), Plans()
+    with watching_tables(plans.note):
+        yield DataSet(spark, folder, pool, plans)
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
@@ -116,6 +134,10 @@ def test_communities_after_a_given_cut(data):
     )
 
 
+def test_community_split_history(data):
+    assert_rows(data.rows("community_split_history"), brute_force.splits(data.levels()))
+
+
 def test_communities_per_component(data):
     levels = data.levels()
     component, expected = brute_force.components(levels), []
@@ -168,7 +190,7 @@ def test_estimated_audiences_are_close(data):
     )
 
 
-def test_a_small_basket_file_is_estimated_exactly(data):
+def test_sampled_sets_have_their_exact_shares(data):
     [(n,)] = data.sql(
         f"WITH {inputs.BASKET_PAIRS_CTE} SELECT count(DISTINCT movie_id) FROM basket_pairs"
     )
@@ -246,6 +268,28 @@ def test_stored_factors_reproduce_the_ratings(data):
     assert squared_error <= 0.2**2 * len(ratings)
 
 
+def test_folded_in_users_solve_their_least_squares(data):
+    vectors, about = {"user": defaultdict(list), "movie": defaultdict(list)}, {}
+    for entity, entity_id, _, n_ratings, is_new, value in sorted(data.rows("factor_fold_in_job")):
+        vectors[entity][entity_id].append(value)
+        about[entity, entity_id] = n_ratings, is_new
+    old = data.sql(
+        """SELECT DISTINCT user_id, movie_id FROM ratings
+        WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
+            AND epoch(rated_at) < epoch(TIMESTAMP '2023-07-01')"""
+    )
+    old_users, old_movies = {user for user, _ in old}, Counter(movie for _, movie in old)
+    fitted = {pair: rating for pair, rating in _current(data).items() if pair[1] in old_movies}
+    expected = {("movie", movie): (n, False) for movie, n in old_movies.items()}
+    for user, own in brute_force.profiles(fitted, "user").items():
+        expected["user", user] = len(own), user not in old_users
+        penalty = math.sqrt(0.01 * len(own)) * np.eye(10)
+        system = np.vstack([[vectors["movie"][movie] for movie in own], penalty])
+        best = np.linalg.lstsq(system, [*own.values(), *[0] * 10])[0]
+        assert vectors["user"][user] == pytest.approx(best, abs=1e-5)
+    assert about == expected
+
+
 def test_factor_recommendations_are_unseen_and_in_order(data):
     ratings, lists = _current(data), defaultdict(list)
     for user, _, movie, score in sorted(data.rows("factor_top_movies")):
@@ -314,3 +358,9 @@ def test_the_hybrid_beats_the_user_based_predictions_that_it_blends(data):
             for column in ("prediction", part)
         )
         assert blended <= alone
+
+
+def test_no_step_of_any_query_is_a_cross_join_or_a_row_udf(data):
+    for name in QUERIES:
+        data.table(name)
+    assert data.plans.n_seen > len(QUERIES) and data.plans.unwanted == []
