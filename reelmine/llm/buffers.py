@@ -24,7 +24,7 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def unpack(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
-    """The values and offsets of a binary or string column without nulls; the inverse of ``pack``."""
+    """The values and offsets of a binary or string column without nulls, undoing ``pack``."""
     wide = column.cast(pa.large_binary())
     if isinstance(wide, pa.ChunkedArray):
         wide = wide.combine_chunks()

@@ -28,7 +28,8 @@ from reelmine.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, Page,
 # Tags and ARIA roles of the areas around an article.
 _SURROUNDING_TAGS = frozenset("aside dialog footer menu nav search".split())
 _SURROUNDING_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation"
+    " search".split()
 )
 # Words in the class names and ids of such areas.
 _SURROUNDING_WORDS = frozenset(

@@ -151,7 +151,7 @@ class NoticeScanner:
         return len(words), self._describe(found, line, text.decode()) if found else []
 
     def _verify(self, line: str, notice: Notice, starts: set[int]) -> list[tuple[int, int, int]]:
-        """``edits, start, end`` of the matching runs of words near the places that seeds suggest."""
+        """``edits, start, end`` of the matching runs of words near the seeds' suggestions."""
         patterns, slack = self._patterns[notice], notice.max_edits
 
         def spaces_near(place: int) -> list[int]:

@@ -99,8 +99,8 @@ class QualityRules:
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """A verdict on every row, with the figures behind it.
 
-    Of the text as it came: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a
-    word that equal an earlier line), ``n_repeat_words``, and ``base_failed`` if it is too short or
+    Of the text as it came: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with
+    a word that equal an earlier one), ``n_repeat_words``, and ``base_failed`` if it is too short or
     too repetitive. Of the cleaning: ``clean_text``, ``n_removed_lines``, ``removed_chars`` and the
     sorted ``failed_rules``. ``kept`` is true unless the base failed or too much was removed.
 

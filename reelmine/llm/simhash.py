@@ -71,7 +71,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, seed: int = 42
 ) -> DataFrame:
-    """Of each of the ``near_duplicate_groups``, the one row with the smallest id and all columns."""
+    """Of each of the ``near_duplicate_groups``, the whole row with the smallest id."""
     leaders = _leaders(_fingerprints(docs, shingle_words, seed), max_distance)
     return keep_rows(docs, leaders.where("first = leader").select("leader.*"))
 
@@ -149,7 +149,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int, seed: int) -> DataFrame:
 
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Per distinct ``fingerprint``: its ``first`` row, and the ``leader``, the first of its group."""
+    """Per distinct ``fingerprint``: its ``first`` row, and its group's first as ``leader``."""
     first_row = F.expr("min(struct(isnull(doc_id) AS no_id, doc_id, key_id, key_hash)) AS first")
     distinct = materialize(prints.groupBy("fingerprint").agg(first_row))
     links = close_fingerprint_links(distinct, max_distance)

@@ -21,7 +21,7 @@ def test_one_row_stays_per_text(spark, tmp_path):
     verdicts = index.add(docs).collect()
 
     stays, sizes = largest_ids(documents), Counter(text or "" for _, text in documents)
-    assert Counter((v.doc_id, v.keep_id, v.group_size, bytes(v.digest)) for v in verdicts) == Counter(
+    assert Counter((v.doc_id, v.keep_id, v.group_size, v.digest) for v in verdicts) == Counter(
         (doc_id, stays[text or ""], sizes[text or ""], sha256((text or "").encode()).digest())
         for doc_id, text in documents
     )
@@ -29,7 +29,7 @@ def test_one_row_stays_per_text(spark, tmp_path):
 
     again = index.keep_new(docs)
     assert again.columns == docs.columns
-    assert Counter((row.text or "", row.doc_id) for row in again.collect()) == Counter(stays.items())
+    assert Counter((r.text or "", r.doc_id) for r in again.collect()) == Counter(stays.items())
 
 
 def test_a_reopened_index_knows_earlier_batches_and_is_never_shuffled(spark, tmp_path):
@@ -39,7 +39,11 @@ def test_a_reopened_index_knows_earlier_batches_and_is_never_shuffled(spark, tmp
     index = DigestIndex(later, str(tmp_path), n_buckets=50)
     second = later.createDataFrame([(100, "text 1"), (101, "new"), (102, "new")], DOCS)
     verdicts = index.add(second)
-    assert rows(verdicts.drop("digest")) == [(100, 41, 1, False), (101, 102, 2, False), (102, 102, 2, True)]
+    assert rows(verdicts.drop("digest")) == [
+        (100, 41, 1, False),
+        (101, 102, 2, False),
+        (102, 102, 2, True),
+    ]
 
     stored = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob("*/*.parquet")]
     assert (index.n_buckets, len(stored), sum(map(len, stored))) == (3, 4, 41)

@@ -14,7 +14,7 @@ def words(seed, count):
 
 TITLE = "A river changes course"
 BLOCKS = [TITLE, words(1, 60), "Why it moved", words(2, 45), "Silt", "Rain", words(3, 8), "Done."]
-BODY = "<p>{1}<h2>{2}</h2><p>{3}</p><ul><li>{4}<li>{5}</ul><blockquote><p>{6}</blockquote><p>{7}</p>"
+BODY = "<p>{1}<h2>{2}</h2><p>{3}</p><ul><li>{4}<li>{5}</ul><blockquote><p>{6}</blockquote><p>{7}"
 PARTS = {
     "h1": f"<h1>{TITLE}</h1>",
     "body": BODY.format(*BLOCKS),
@@ -33,9 +33,12 @@ LAYOUTS = {
     '<div class="post">{h1}<div class="adSlot">{notice}</div><div class="text">{body}</div>'
     '<div id="comments">{comments}</div></div><div class="sidebar">{teaser}</div></div>',
     "meaningless names": '<div class="q">{menu}</div><div class="w"><div class="x">{h1}{body}</div>'
-    '<div class="y">{teaser}</div><div class="z">{comments}</div></div><div class="v">{notice}</div>',
-    "no names": "<div>{links}</div><div>{h1}{body}{form}</div><div>{teaser}</div><div>{notice}</div>",
-    "layout table": "<table><tr><td>{links}<tr><td>{menu}{teaser}<td>{h1}{body}<tr><td>{notice}</table>",
+    '<div class="y">{teaser}</div><div class="z">{comments}</div></div>'
+    '<div class="v">{notice}</div>',
+    "no names": "<div>{links}</div><div>{h1}{body}{form}</div><div>{teaser}</div>"
+    "<div>{notice}</div>",
+    "layout table": "<table><tr><td>{links}<tr><td>{menu}{teaser}<td>{h1}{body}"
+    "<tr><td>{notice}</table>",
     "page-wide form": '<form id="all"><div class="nav">{menu}</div><div>{h1}{body}</div></form>',
     "misleading wrapper": '<div class="content-sidebar-wrap"><div>{h1}{body}</div>{menu}</div>',
     "bare body": "{menu}{h1}{body}<div>{notice}</div>",
@@ -62,18 +65,19 @@ def test_punctuation_decides_between_paths_of_equal_length():
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<p> a\n\tb &amp;amp; &lt;c&gt; &#233;&#x1F600; &nosuch; </p>", "a b &amp; <c> é😀 &nosuch;"),
+        ("<p> a\n\tb &amp;amp; &lt;c&gt; &#233;&#x1F600; &zz; </p>", "a b &amp; <c> é😀 &zz;"),
         ("<p>un<b>bro</b>ken <a href=x>link</a>, on<br>and on</p>", "unbroken link, on and on"),
         ("<div>one<br> <br>two<hr>three</div>", "one\n\ntwo\n\nthree"),
         ("<p><b>open<br><p>next</b> still<p>last", "open\n\nnext still\n\nlast"),
         ('<p>a<script>x="</p>"</script><!-- <p>no --><span hidden>no</span>b</p>', "ab"),
-        ('<p>a<svg><title>no</title></svg>b<noscript><p>no</noscript>c<p style="display: none">x', "abc"),
+        ("<p>a<svg><title>no</title></svg>b<noscript><p>no</noscript>c", "abc"),
+        ('<p>a<p style="display: none">no<p>b', "a\n\nb"),
         ("<p>a<![if x]>b &#" + "9" * 5000 + ";</p>", "ab �"),
         ("just text", "just text"),
         ("<nav>Home</nav><footer>Imprint</footer>", ""),
         ("", ""),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_markup_becomes_plain_blocks(html, text):
     assert main_text(html) == text
@@ -85,7 +89,8 @@ def test_deep_and_long_pages_are_read_whole():
 
 
 _TAGS = "p div li td tr h1 a b article main form script title noscript header br".split()
-_SOUP = [f"<{mark}{tag}>" for tag in _TAGS for mark in ("", "/")] + ["Text. ", "<", "&", "<!", "<p hidden>"]
+_SOUP = [f"<{mark}{tag}>" for tag in _TAGS for mark in ("", "/")]
+_SOUP += ["Text. ", "<", "&", "<!", "<p hidden>"]
 
 
 @settings(max_examples=300, deadline=None)
@@ -96,8 +101,9 @@ def test_any_tag_soup_gives_trimmed_blocks(pieces):
 
 
 def test_every_row_is_kept_with_its_other_columns(spark):
-    rows = [(1, "<p>Hello.</p>", "old"), (1, "<p>Hello.</p>", "old"), (None, None, None), (2, "", "")]
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, html string, text string"))
+    rows = [(1, "<p>Hello.</p>", "old")] * 2 + [(None, None, None), (2, "", "")]
+    schema = "page_id long, html string, text string"
+    pages = with_clashing_columns(spark.createDataFrame(rows, schema))
     found = extract_main_text(pages)
     assert [(r.page_id, r.text, r.row) for r in found.collect()] == [
         (1, "Hello.", "row"),

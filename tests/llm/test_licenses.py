@@ -1,6 +1,7 @@
 """License scans. The misspelt notices here are made up for the tests."""
 
 import re
+from itertools import combinations_with_replacement
 
 import pytest
 from hypothesis import given, settings
@@ -21,10 +22,10 @@ def edit_distance(left, right):
 
 def matches_of_all_word_runs(text, notice):
     words = list(re.finditer(r"[^ ]+", text))
+    spans = [(first.start(), last.end()) for first, last in combinations_with_replacement(words, 2)]
     runs = sorted(
-        (edit_distance(" ".join(w[0] for w in words[i:j]), notice.words), words[i].start(), words[j - 1].end())
-        for j in range(len(words) + 1)
-        for i in range(j)
+        (edit_distance(" ".join(text[start:end].split()), notice.words), start, end)
+        for start, end in spans
     )
     chosen = []
     for edits, start, end in runs:
@@ -35,7 +36,9 @@ def matches_of_all_word_runs(text, notice):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.text("abé ", max_size=24), st.sampled_from(["ab ab", "a bé ab", "abba"]), st.integers(0, 3))
+@given(
+    st.text("abé ", max_size=24), st.sampled_from(["ab ab", "a bé ab", "abba"]), st.integers(0, 3)
+)
 def test_seeds_and_verification_equal_trying_every_run_of_words(text, phrase, max_edits):
     notice = Notice("x", phrase, max_edits)
     _, matches = NoticeScanner([notice]).scan(text.encode())
@@ -46,7 +49,7 @@ def test_seeds_and_verification_equal_trying_every_run_of_words(text, phrase, ma
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ("Ünder the GNU\n * General_Public  LICENSE.", [("gpl", 0, 2, "GNU\n * General_Public  LICENSE")]),
+        ("Ünder the Apache\n * _LICENSE.", [("apache", 0, 2, "Apache\n * _LICENSE")]),
         ("😀 GNU Genral Public Licence v2", [("gpl", 2, 1, "GNU Genral Public Licence")]),
         ("(ApacheLicense)", [("apache", 1, 0, "ApacheLicense")]),
         ("CC BY-NC", [("cc-by", 0, 0, "CC BY"), ("cc-by-nc", 0, 0, "CC BY-NC")]),
@@ -56,7 +59,8 @@ def test_seeds_and_verification_equal_trying_every_run_of_words(text, phrase, ma
 )
 def test_matches_have_their_edits_word_and_span(text, expected):
     _, matches = NoticeScanner(NOTICES).scan(text.encode())
-    assert [(m["label"], m["edits"], m["word"], text[m["start"] : m["end"]]) for m in matches] == expected
+    found = [(m["label"], m["edits"], m["word"], text[m["start"] : m["end"]]) for m in matches]
+    assert found == expected
 
 
 def test_a_phrase_must_be_longer_than_its_edits():

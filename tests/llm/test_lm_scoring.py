@@ -17,7 +17,8 @@ def ngram_counts(texts, order):
     counts = Counter()
     for words in map(words_of, texts):
         counts[()] += len(words)
-        counts.update(words[i : i + n] for n in range(1, order + 1) for i in range(len(words) - n + 1))
+        for n in range(1, order + 1):
+            counts.update(words[i : i + n] for i in range(len(words) - n + 1))
     return counts
 
 

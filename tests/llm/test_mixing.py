@@ -24,7 +24,8 @@ def targets_by_bisection(sizes, weights, budget, max_epochs):
 
 
 def totals(plan, amount):
-    return {s: sum(amount(row) for row in plan if row.source == s) for s in {r.source for r in plan}}
+    sources = {row.source for row in plan}
+    return {s: sum(amount(row) for row in plan if row.source == s) for s in sources}
 
 
 @pytest.fixture(scope="module")

@@ -65,7 +65,8 @@ def test_odd_rows_are_cut_and_packed_by_best_fit_decreasing(spark, vocabulary, e
 
 
 def test_pools_waste_little_and_ignore_the_partitioning(spark, vocabulary):
-    docs = spark.createDataFrame([(n, " a" * (n * 7 % 50 if n % 3 else 9)) for n in range(900)], DOCS)
+    documents = [(n, " a" * (n * 7 % 50 if n % 3 else 9)) for n in range(900)]
+    docs = spark.createDataFrame(documents, DOCS)
     packed = pack_documents(docs, vocabulary, max_tokens=64, pool_docs=300)
     pieces = packed.collect()
     fills = [len(ids) for ids in sequences_of(pieces).values()]

@@ -68,7 +68,8 @@ def test_each_rule_removes_its_lines_and_no_others(spark):
 
 
 def test_a_document_may_lose_exactly_the_limit(spark):
-    rules = QualityRules({"x": lambda line, _: line.startswith("x")}, max_lost_percent=40, min_words=1)
+    lines = {"x": lambda line, _: line.startswith("x")}
+    rules = QualityRules(lines, max_lost_percent=40, min_words=1)
     docs = spark.createDataFrame([(1, "abc def\nxxxx"), (2, "abc def\nxxxxx")], DOCS)
     assert clean_documents(docs, rules).collect() == [(1, "abc def")]
 
@@ -82,7 +83,9 @@ def test_cleaning_keeps_columns_and_repeats_in_one_native_pass(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, data_dir):
-    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{n}.parquet") for n in ("documents", "labels"))
+    docs, labels = (
+        spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("documents", "labels")
+    )
     judged = assess_quality(docs).where("NOT base_failed").join(labels, "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.99 and kept[0] < 0.05

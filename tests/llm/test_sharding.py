@@ -14,11 +14,12 @@ def assert_balanced(placed, n_shards, tolerance=0.01):
     for shard in range(n_shards):
         slots = sorted(row.slot for row in placed if row.shard == shard)
         assert slots == list(range(len(slots)))
-        assert abs(sum(row.size for row in placed if row.shard <= shard) - (shard + 1) * share) <= slack
+        border = sum(row.size for row in placed if row.shard <= shard)
+        assert abs(border - (shard + 1) * share) <= slack
 
 
 def test_a_hot_text_is_spread_and_small_groups_stay_together(spark):
-    documents = [(n, "hot " * 15 if n % 3 == 0 else f"{n // 6} " * (n // 6 % 30)) for n in range(6000)]
+    documents = [(n, f"{n // 6} " * (n // 6 % 30) if n % 3 else "hot " * 15) for n in range(6000)]
     docs = spark.createDataFrame(documents, DOCS)
     sharded = shard_documents(docs, 8)
     placed = sharded.withColumn("task", F.spark_partition_id()).collect()
@@ -36,10 +37,11 @@ def test_a_hot_text_is_spread_and_small_groups_stay_together(spark):
 
 
 def test_written_shards_follow_a_chosen_key(spark, tmp_path):
-    docs = spark.createDataFrame([(n, f'"{n * 7 % 500}é' if n % 9 else None) for n in range(500)], DOCS)
+    documents = [(n, f'"{n * 7 % 500}é' if n % 9 else None) for n in range(500)]
+    docs = spark.createDataFrame(documents, DOCS)
     write_shards(shard_documents(docs, 3, key=F.col("text"), size=F.lit(1)), str(tmp_path / "out"))
     written = [
-        [text for file in sorted(folder.glob("part-*")) for text in pq.read_table(file)["text"].to_pylist()]
+        pq.read_table(sorted(folder.glob("part-*")))["text"].to_pylist()
         for folder in sorted((tmp_path / "out").glob("shard=*"))
     ]
     texts = [text or "" for shard in written for text in shard]

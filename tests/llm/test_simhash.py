@@ -86,7 +86,8 @@ def test_one_large_bucket_gives_a_forest_of_its_close_pairs(seed):
     values = clustered_fingerprints(seed)
     forest = spanning_links(np.zeros(len(values), np.int64), np.array(values), 4)
     assert forest.num_rows < len(values)
-    assert groups(values, zip(*forest.to_pydict().values())) == groups(values, close_pairs(values, 4))
+    links = zip(*forest.to_pydict().values())
+    assert groups(values, links) == groups(values, close_pairs(values, 4))
 
 
 @pytest.mark.parametrize(("distance", "route_rows"), [(4, 100_000), (4, 40), (2, 100_000)])
