@@ -59,6 +59,11 @@ class Block(NamedTuple):
     element: Element
     link_chars: int
 
+    @property
+    def plain_chars(self) -> int:
+        """The number of characters outside links."""
+        return len(self.text) - self.link_chars
+
 
 class Page(NamedTuple):
     """A page's title, its elements with each parent before its children, and its blocks."""

@@ -5,7 +5,8 @@ punctuated text, whereas menus and notices carry little (Wu et al., "Web News Ex
 Ratios", 2013). For each page:
 
 1. Areas whose markup declares them to be navigation, comments, adverts and the like are set aside.
-2. Text length and punctuation are aggregated per path, in total and per block.
+2. Text length and punctuation are aggregated per path, in total and per block, and weighted by how
+   near the path is to the headline.
 3. Each feature is smoothed along the tree of paths, so that headings and lists gain from the
    paragraphs beside them.
 4. The features are fused into one score, and the blocks of all paths above a threshold are kept.
@@ -15,41 +16,29 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.llm.buffers import offsets_of
 from reelmine.llm.columns import whole_text
 from reelmine.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, Page, read_page
+from reelmine.llm.html_markup import ancestry, candidate_blocks, is_landmark
 
-# Tags and ARIA roles of the areas around an article.
-_SURROUNDING_TAGS = frozenset("aside dialog footer menu nav search".split())
-_SURROUNDING_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation"
-    " search".split()
-)
-# Words in the class names and ids of such areas.
-_SURROUNDING_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments"
-    " consent cookie cookies copyright footer menu modal nav navbar navigation newsletter notice"
-    " pager pagination popup promo related replies reply share sharing sidebar signup social"
-    " sponsor sponsored subscribe".split()
-)
-_HEADER_WORDS = frozenset("header masthead topbar".split())
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-# Class names that describe a state or topic, such as "has-sidebar" or "tag-cookies".
-_DESCRIPTIVE_NAME = re.compile(r"(?:category|has|is|no|tag|with|without)[-_]")
-_PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
-
-# The part of a feature that passes between an area and the one around it.
-_DECAY, _DECAY_AT_ROOT, _DECAY_IN_ARTICLE = 0.6, 0.3, 0.9
-# The part of its features that a path keeps for each level by which it lies outside the headline.
-_AWAY_FROM_HEADLINE = 0.3
+_PUNCTUATION = ".,;:!?…。，、；：！？،؟।"
 # Exponents of length, punctuation, length per block and punctuation per block in the fused score.
 _FUSION = np.array([0.5, 0.25, 0.15, 0.1])
+# The part of a feature that passes between an area and the one around it.
+_DECAY, _DECAY_AT_ROOT, _DECAY_IN_ARTICLE = 0.6, 0.3, 0.85
+# The part of its weight that a path keeps for each level by which it lies outside the headline.
+_AWAY_FROM_HEADLINE = 0.3
+# So much text between the headline and a block halves its weight.
+_HALVING_CHARS = 400
+# The least weight of a path whose blocks stand together, and of one scattered like comments.
+_LEAST_WEIGHT_TOGETHER, _LEAST_WEIGHT = 0.25, 0.03
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -75,149 +64,124 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     half of that.
     """
     page = read_page(html)
-    ruled_out, suspects = _surroundings(page)
-    headline = _headline(page, ruled_out)
-    spine = set(_ancestry(headline.element)) if headline else set()
-    ruled_out = _with_descendants(page, ruled_out | _confirmed(page, suspects, spine))
-    blocks = [
-        block
-        for block in page.blocks
-        if block.element not in ruled_out and (block is headline or not _is_menu_entry(block))
-    ]
-    areas = _Areas(page, spine)
+    blocks, headline = candidate_blocks(page)
+    blocks = [block for block in blocks if block is headline or not _is_menu_entry(block)]
+    if not blocks:
+        return ""
+    tree = _PathTree(page, headline)
     paths: dict[int, list[Block]] = defaultdict(list)
     for block in blocks:
-        paths[areas.path_of[block.element]].append(block)
-    if not paths:
-        return ""
+        paths[tree.path_of[block.element]].append(block)
 
-    features = np.array([_features(members, headline) for members in paths.values()])
-    homes = [areas.area_of[members[0].element] for members in paths.values()]
-    weighted = features * areas.weights(blocks, headline)[homes, None]
-    scores = np.prod(areas.smooth(homes, weighted) ** _FUSION, axis=1) * weighted.any(axis=1)
+    areas = [tree.area_of[members[0].element] for members in paths.values()]
+    weights = tree.trust(blocks, headline)[areas] * _nearness(blocks, headline, paths.values())
+    features = np.array([_features(own, headline) for own in paths.values()]) * weights[:, None]
+    scores = np.prod(tree.smooth(areas, features) ** _FUSION, axis=1) * features.any(axis=1)
     score_of, needed = dict(zip(paths, scores)), threshold * scores.max()
     return "\n\n".join(
         block.text
         for block in blocks
-        if (score := score_of[areas.path_of[block.element]]) > 0
+        if (score := score_of[tree.path_of[block.element]]) > 0
         and score >= (needed / 2 if block is headline else needed)
     )
 
 
+def _is_menu_entry(block: Block) -> bool:
+    return block.link_chars > 0.8 * len(block.text) and block.element.tag in ("li", "div", "body")
+
+
+def _nearness(
+    blocks: list[Block], headline: Block | None, paths: Iterable[list[Block]]
+) -> list[float]:
+    """Each path's weight. The article is what follows the headline, however long the comments."""
+    if not headline:
+        return [1.0 for _ in paths]
+    starts = offsets_of(np.array([block.plain_chars for block in blocks]))
+    distances = np.abs(starts - starts[blocks.index(headline)])
+    weight_of = dict(zip(map(id, blocks), (0.5 ** (distances / _HALVING_CHARS)).tolist()))
+
+    def weight(own: list[Block]) -> float:
+        mean = sum(weight_of[id(b)] * len(b.text) for b in own) / sum(len(b.text) for b in own)
+        n_places = len({block.element.parent for block in own})
+        return max(mean, _LEAST_WEIGHT_TOGETHER / n_places, _LEAST_WEIGHT)
+
+    return list(map(weight, paths))
+
+
 def _features(blocks: list[Block], headline: Block | None) -> tuple[float, ...]:
     """Unlinked length and punctuation of one path's blocks; zeros if it is a list of links."""
     length = sum(len(block.text) for block in blocks)
     linked = sum(block.link_chars for block in blocks if block is not headline)
     if linked > (0.8 if blocks[0].element.tag == "p" else 0.5) * length:
         return 0, 0, 0, 0
-    marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
+    marks = 1 + sum(map("".join(block.text for block in blocks).count, _PUNCTUATION))
     return length - linked, marks, (length - linked) / len(blocks), marks / len(blocks)
 
 
-def _is_menu_entry(block: Block) -> bool:
-    return block.link_chars > 0.9 * len(block.text) and block.element.tag in ("li", "div")
-
+def _layout_elements(page: Page) -> set[Element]:
+    """The elements that begin an area. Cells do so in a table where some cell holds paragraphs."""
+    n_blocks = Counter(block.element for block in page.blocks)
+    cells = [element for element in page.elements if element.tag == "td"]
+    grids = {cell.parent.parent for cell in cells if cell.has_blocks or n_blocks[cell] > 1}
+    return {
+        *(element for element in page.elements if element.tag not in TEXT_TAGS),
+        *(cell for cell in cells if cell.parent.parent in grids),
+    }
 
-def _ancestry(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
 
+def _is_chapter(element: Element) -> bool:
+    return element.tag == "article" or (element.tag == "section" and is_landmark(element.parent))
 
-def _with_descendants(page: Page, elements: set[Element]) -> set[Element]:
-    found = set(elements)
-    found.update(element for element in page.elements if element.parent in found)
-    return found
 
+def _looks(page: Page, layout: set[Element], headline: Block | None) -> dict[Element, object]:
+    """What sets each layout element apart from siblings with the same tag.
 
-def _is_landmark(element: Element) -> bool:
-    return element.tag in ("article", "main") or element.role in ("article", "main")
+    That is its names without digits. Within the headline's area, where the parts of an article may
+    be named in any way, it is only whether the element holds paragraphs. Cells, and nameless
+    divisions around the headline, are like no other.
+    """
+    spine = [element for element in ancestry(headline and headline.element) if element in layout]
+    with_paragraphs = {element.parent for element in page.elements if element.tag == "p"}
+    looks, under_headline = {}, set(spine[:1] if len(spine) > 1 else [])
+    for element in page.elements:
+        if element.parent in under_headline:
+            under_headline.add(element)
+            looks[element] = element in with_paragraphs
+        elif element.tag == "td":
+            looks[element] = element
+        else:
+            looks[element] = re.sub(r"\d+", "", " ".join(element.names))
+    looks.update((e, e) for e in spine if e.tag == "div" and not e.names)
+    return {element: looks[element] for element in layout}
 
 
-def _surroundings(page: Page) -> tuple[set[Element], set[Element]]:
-    """The elements that are no article by their tag or role, and those whose name suggests so."""
-    certain, suspects, in_article = set(), set(), set()
-    for element in page.elements:
-        names = (name for name in element.names if not _DESCRIPTIVE_NAME.match(name))
-        words = set(re.findall("[a-z]+", " ".join(names)))
-        if element.parent in in_article or _is_landmark(element) or words & _ARTICLE_WORDS:
-            in_article.add(element)
-        is_header = element not in in_article and element.tag == "header"
-        if is_header or element.tag in _SURROUNDING_TAGS or element.role in _SURROUNDING_ROLES:
-            certain.add(element)
-        elif element not in in_article and words & _HEADER_WORDS:
-            suspects.add(element)
-        elif element.tag == "form" or (words & _SURROUNDING_WORDS and element.tag not in HEADINGS):
-            suspects.add(element)
-    main = next((element for element in page.elements if element.tag == "main"), None)
-    around_main = set(_ancestry(main))
-    return _with_descendants(page, certain - around_main), suspects - around_main
-
-
-def _confirmed(page: Page, suspects: set[Element], spine: set[Element]) -> set[Element]:
-    """The suspects that do not merely wrap the article, as a page-wide form does."""
-    chars = Counter()
-    for block in page.blocks:
-        chars[block.element] += len(block.text) - block.link_chars
-    for element in reversed(page.elements):
-        chars[element.parent] += chars[element]
-    landmark = next((e for e in reversed(page.elements) if e in spine and _is_landmark(e)), None)
-    most = max(chars[None] / 2, 200)
-    may_wrap = spine or {element for element in suspects if element.tag == "form"}
-    return suspects - set(_ancestry(landmark)) - {e for e in may_wrap if chars[e] > most}
-
-
-def _headline(page: Page, ruled_out: set[Element]) -> Block | None:
-    """The likeliest title of the article: an ``h1``, or a heading that begins the page's title."""
-    in_landmark = _with_descendants(page, set(filter(_is_landmark, page.elements)))
-    candidates = [
-        block
-        for block in page.blocks
-        if block.element.tag in HEADINGS
-        and block.element not in ruled_out
-        and (block.element.tag == "h1" or page.title.startswith(block.text))
-    ]
-
-    def merit(block: Block) -> tuple[bool, int, bool]:
-        in_title = len(block.text) if block.text in page.title else 0
-        return block.element in in_landmark, in_title, not block.link_chars
-
-    return max(candidates, key=merit, default=None)
-
-
-class _Areas:
+class _PathTree:
     """The tree of a page's tag paths, and the areas into which its layout elements divide it.
 
-    A step of a path is a tag and, for a layout element, its names without digits. The elements
-    around the headline differ from their look-alike siblings. Paths are numbered parents first,
-    and an area has the number of the path at which it begins.
+    Paths are numbered parents first, and an area has the number of the path at which it begins.
     """
 
-    def __init__(self, page: Page, spine: set[Element]) -> None:
-        root = page.elements[0]
+    def __init__(self, page: Page, headline: Block | None) -> None:
+        root, layout = page.elements[0], _layout_elements(page)
+        looks = _looks(page, layout, headline)
         self.path_of, self.area_of = {root: 0}, {root: 0}
         self._outer: dict[int, tuple[int, float]] = {}
         self._landmark_of: dict[int, int | None] = {0: None}
         steps: dict[tuple, int] = {}
-        in_article: set[int] = set()
+        decay_within = {0: _DECAY_AT_ROOT}
         for element in page.elements[1:]:
-            is_layout = element.tag not in TEXT_TAGS or (element.tag == "td" and element.has_blocks)
-            names = re.sub(r"\d+", "", " ".join(element.names)) if is_layout else ""
-            stands_out = element in spine and element.tag not in ("article", "section")
-            step = self.path_of[element.parent], element.tag, is_layout, names, stands_out
+            step = self.path_of[element.parent], element.tag, looks.get(element)
             path = self.path_of[element] = steps.setdefault(step, len(steps) + 1)
             outer = self.area_of[element.parent]
-            self.area_of[element] = path if is_layout else outer
-            if is_layout:
-                decay = _DECAY_IN_ARTICLE if outer in in_article else _DECAY
-                self._outer[path] = outer, decay if outer else _DECAY_AT_ROOT
-                inherited = self._landmark_of[outer]
-                self._landmark_of[path] = path if _is_landmark(element) else inherited
-                if outer in in_article or element.tag == "article":
-                    in_article.add(path)
+            self.area_of[element] = path if element in layout else outer
+            if element in layout:
+                decay = _DECAY_IN_ARTICLE if _is_chapter(element) else _DECAY
+                decay_within[path] = max(decay, decay_within[outer])
+                self._outer[path] = outer, decay_within[outer]
+                self._landmark_of[path] = path if is_landmark(element) else self._landmark_of[outer]
         self._n_paths = len(steps) + 1
 
-    def weights(self, blocks: list[Block], headline: Block | None) -> np.ndarray:
+    def trust(self, blocks: list[Block], headline: Block | None) -> np.ndarray:
         """How far each area can be trusted to belong to the article.
 
         If an ``article`` or ``main`` element holds the headline and prose, or without a headline a
@@ -226,23 +190,23 @@ class _Areas:
         prose = Counter()
         for block in blocks:
             if block.element.tag not in HEADINGS:
-                landmark = self._landmark_of[self.area_of[block.element]]
-                prose[landmark] += len(block.text) - block.link_chars
+                prose[self._landmark_of[self.area_of[block.element]]] += block.plain_chars
         if headline:
             area = self.area_of[headline.element]
             landmark = self._landmark_of[area]
         else:
-            large = [mark for mark, n in prose.most_common() if mark and 4 * n >= prose.total()]
-            area, landmark = 0, large[0] if large else None
+            least = prose.total() / 4
+            large = (mark for mark, n_chars in prose.most_common() if mark and n_chars >= least)
+            area, landmark = 0, next(large, None)
 
         known = {0: 0.0, landmark: 1.0} if landmark and prose[landmark] else {area: 1.0}
         while 0 not in known:
             outer = self._outer[area][0]
-            known[outer], area = max(known[area] * _AWAY_FROM_HEADLINE, 0.05), outer
-        weights = np.full(self._n_paths, known[0])
+            known[outer], area = max(known[area] * _AWAY_FROM_HEADLINE, _LEAST_WEIGHT), outer
+        trust = np.full(self._n_paths, known[0])
         for area, (outer, _) in self._outer.items():
-            weights[area] = known.get(area, weights[outer])
-        return weights
+            trust[area] = known.get(area, trust[outer])
+        return trust
 
     def smooth(self, areas: list[int], features: np.ndarray) -> np.ndarray:
         """Raise each path's features to the best that reach it, fading at every area's border."""

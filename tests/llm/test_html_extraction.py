@@ -1,5 +1,8 @@
 """Main-text extraction. All pages here are made up for the tests."""
 
+import random
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,6 +44,11 @@ LAYOUTS = {
     "<tr><td>{notice}</table>",
     "page-wide form": '<form id="all"><div class="nav">{menu}</div><div>{h1}{body}</div></form>',
     "misleading wrapper": '<div class="content-sidebar-wrap"><div>{h1}{body}</div>{menu}</div>',
+    "unnamed comments": '<div class="m">{h1}<div class="k">{body}</div><div>{comments}</div></div>',
+    "captioned comments": "<article>{h1}{body}<div><h3>3 Comments</h3>{comments}</div></article>",
+    "misleading name": '<div class="sidebar">{h1}{body}</div><div class="j">{comments}</div>',
+    "wrapped headline": '<div class="p"><div class="t">{h1}</div><div class="b">{body}</div></div>'
+    '<div class="s">{teaser}</div>',
     "bare body": "{menu}{h1}{body}<div>{notice}</div>",
 }
 
@@ -56,6 +64,77 @@ def test_path_ratios_alone_find_an_article_without_headline_or_names():
     assert main_text(page.format(**PARTS)) == "\n\n".join(BLOCKS[1:])
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="u">{h1}<div class="v">{0}</div><div class="ad">Buy.</div><div class="w">{1}',
+        '<div class="part">{h1}{0}</div><div class="x">{teaser}</div><div class="part">{1}</div>',
+        "<article>{h1}<section>{0}</section><div><div><section>{1}</section></div></div></article>",
+    ],
+    ids=["two names", "one name", "sections"],
+)
+def test_an_interrupted_article_is_found_whole(layout):
+    page = layout.format(f"<p>{BLOCKS[1]}", f"<p>{BLOCKS[3]}", **PARTS)
+    assert main_text(page) == "\n\n".join([TITLE, BLOCKS[1], BLOCKS[3]])
+
+
+def test_a_long_body_counts_even_far_below_a_long_lead():
+    lead, body = [words(1, 70), words(2, 70)], [words(n, 60) for n in range(3, 12)]
+    parts = ("".join(f"<p>{block}</p>" for block in part) for part in (lead, body))
+    page = "<div>{h1}<div>{0}</div><div><div>{1}</div></div></div>".format(*parts, **PARTS)
+    assert main_text(page) == "\n\n".join([TITLE, *lead, *body])
+
+
+def test_a_table_of_bare_text_is_divided_into_its_cells():
+    page = "<table><tr><td>{links}<td>{1}<br><br>{3}<td>{6}<tr><td>Made by hand.</table>"
+    assert main_text(page.format(*BLOCKS, **PARTS)) == f"{BLOCKS[1]}\n\n{BLOCKS[3]}"
+
+
+def random_page(rng):
+    """A page whose names tell nothing, in a random arrangement, and the blocks of its article."""
+
+    def text(least, most):
+        return words(rng.random(), rng.randint(least, most))
+
+    def box(content):
+        name = f' class="{"".join(rng.choices("bcdfg", k=4))}"' if is_named else ""
+        return f"<div{name}>{content}</div>"
+
+    def maybe(change, content):
+        return change(content) if rng.random() < 0.5 else content
+
+    is_named, title = rng.random() < 0.7, text(4, 9)
+    body = [("p", text(30, 90))]
+    for tag in rng.choices(["p", "p", "p", "h3", "blockquote", "pre"], k=rng.randint(2, 12)):
+        body.append((tag, text(2, 6) if tag == "h3" else text(5, 90)))
+    level = rng.choice(["h1", "h1", "h2"])
+    paragraphs = "".join(f"<{tag}>{block}</{tag}>" for tag, block in body)
+    article = box(f"<{level}>{title}</{level}>" + maybe(box, paragraphs))
+    comments = box("".join(box(f"<b>Kim</b><p>{text(8, 60)}") for _ in range(rng.randint(0, 12))))
+    sidebar = box(f"<h3>More</h3><p>{text(20, 80)}{PARTS['menu']}")
+    columns = [maybe(box, article + comments), sidebar]
+    rng.shuffle(columns)
+    parts = [
+        box(rng.choice(["<h1>Site</h1>", "<a href=/>Site</a>"]) + f"<p>{text(3, 8)}</p>"),
+        box(PARTS["links"]) + box(f"<p>{text(15, 45)}</p>"),
+        maybe(box, "".join(columns)),
+        box(text(10, 40)),
+    ]
+    head = f"<title>{rng.choice([title, f'Site: {title}', 'Untitled'])}</title>"
+    return head + maybe(box, "".join(parts)), [title, *(block for _, block in body)]
+
+
+def test_random_layouts_without_any_hint_are_mostly_right():
+    rng, chars = random.Random(0), Counter()
+    for _ in range(400):
+        page, wanted = random_page(rng)
+        found = main_text(page).split("\n\n")
+        for block in {*wanted, *found}:
+            chars[block in wanted, block in found] += len(block)
+    assert chars[True, False] < 0.01 * chars[True, True]
+    assert chars[False, True] < 0.03 * chars[True, True]
+
+
 def test_punctuation_decides_between_paths_of_equal_length():
     sentence = words(1, 300)
     keywords = sentence.replace(".", "x").replace(",", "x")
