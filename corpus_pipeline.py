@@ -6,6 +6,8 @@ stored as Parquet for the next. All but the last return the columns of the docum
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from reelmine.llm.mixing import mix_documents
 from reelmine.llm.quality import clean_documents
 from reelmine.llm.simhash import drop_near_duplicates
 from reelmine.plans.scratch import scratch_path, scratch_scope, store
+from reelmine.session import get_session
+from reelmine.sources.files import require_absent
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +62,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """
     docs = queries.read_documents(spark, sf_dir)
     folder = output or scratch_path(spark, "corpus")
+    require_absent(spark, *(f"{folder}/{name}" for name, _ in STAGES))
     for name, stage in STAGES:
         with scratch_scope(spark):
             docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sf_dir", metavar="tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(get_session("corpus pipeline"), arguments.sf_dir, arguments.output)
