@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelmine.llm.buffers import offsets_of, pack, unpack
 from reelmine.llm.columns import id_and_text
-from reelmine.llm.tokens import TOKEN_ID, Vocabulary
+from reelmine.llm.tokens import TOKEN_ID, TaskEncoder, Vocabulary
 from reelmine.settings import require_positive
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
@@ -84,10 +84,11 @@ def pack_documents(
     """
     require_positive(max_tokens=max_tokens, pool_docs=pool_docs)
     n_pools = max(1, math.ceil(docs.count() / pool_docs))
+    encoder = TaskEncoder(docs.sparkSession.sparkContext, vocabulary)
     storage_type = vocabulary.storage_type
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, offsets in vocabulary.encode(batches):
+        for doc_ids, ids, offsets in encoder.encode(batches):
             yield _pieces(doc_ids, ids, offsets, max_tokens)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from reelmine.kernels.batches import chunks, group_starts
 from reelmine.llm.buffers import offsets_of, pack, spans_by_size
 from reelmine.llm.columns import id_and_text
 from reelmine.llm.seekable import TokenFile, TokenFileWriter
-from reelmine.llm.tokens import TOKEN_ID, Vocabulary
+from reelmine.llm.tokens import TOKEN_ID, TaskEncoder, Vocabulary
 from reelmine.plans.joins import lookup
 from reelmine.plans.ranking import running_totals
 from reelmine.plans.scratch import materialize, scratch_scope, store
@@ -50,7 +50,7 @@ def write_tokens(
     """
     spark = docs.sparkSession
     files.require_absent(spark, folder)
-    location = files.as_uri(spark, folder)
+    location, encoder = files.as_uri(spark, folder), TaskEncoder(spark.sparkContext, vocabulary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -60,8 +60,8 @@ def write_tokens(
         file_system, path = _token_folder(location)
         file_system.create_dir(path)
         with file_system.open_output_stream(f"{path}/{name}", compression=None) as sink:
-            writer = TokenFileWriter(sink, vocabulary.storage_type)
-            for encoded in vocabulary.encode(chain([first], batches)):
+            writer = TokenFileWriter(sink, encoder.storage_type)
+            for encoded in encoder.encode(chain([first], batches)):
                 writer.write(*encoded)
             writer.finish()
         yield pa.record_batch(

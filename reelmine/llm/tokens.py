@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from reelmine.llm.buffers import offsets_of, pack, text_slices, unpack
@@ -19,13 +20,14 @@ from reelmine.llm.buffers import offsets_of, pack, text_slices, unpack
 TOKEN_ID = np.dtype("<u4")
 
 _SLICE_BYTES = 4 << 20
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
+_CALL_BYTES = 4096
+# A worker remembers the ids of so many words, of at most this length.
+_REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 1_000_000, 32
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, which travels with the tasks, and the id that ends a document."""
+    """A tokenizer's definition, and the id that ends a document."""
 
     definition: str
     end_id: int
@@ -42,21 +44,36 @@ class Vocabulary:
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         return cls(definition, end_id, np.dtype("<u2") if largest < 1 << 16 else TOKEN_ID)
 
+
+class TaskEncoder:
+    """Encodes documents inside tasks. Executors need no copy of the tokenizer file.
+
+    The definition, a few megabytes whatever the corpus, is broadcast. A worker holds on to a
+    broadcast value between tasks, so the tokenizer that it builds is kept there too.
+    """
+
+    def __init__(self, context: SparkContext, vocabulary: Vocabulary) -> None:
+        self._shared = context.broadcast({"definition": vocabulary.definition})
+        self._end_id, self.storage_type = vocabulary.end_id, vocabulary.storage_type
+
     def encode(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """Encode a task's ``doc_id, text`` rows as slices of doc ids, token ids and offsets.
+        """Encode ``doc_id, text`` rows as slices of doc ids, token ids and offsets.
 
         Each document gets the ids of its whole text, without padding or added special tokens, and
-        then ``end_id``.
+        then the end id.
         """
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encoder = (_WordEncoder if _splits_at_words(tokenizer) else _TextEncoder)(tokenizer)
+        shared = self._shared.value
+        if "encoder" not in shared:
+            tokenizer = Tokenizer.from_str(shared["definition"])
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            kind = _WordEncoder if _splits_at_words(tokenizer) else _TextEncoder
+            shared["encoder"] = kind(tokenizer)
         for batch in text_slices(batches, _SLICE_BYTES):
-            ids, offsets = encoder.encode(batch["text"])
-            ended = np.insert(ids.astype(self.storage_type), offsets[1:], self.end_id)
+            ids, offsets = shared["encoder"].encode(batch["text"])
+            ended = np.insert(ids.astype(self.storage_type), offsets[1:], self._end_id)
             yield batch["doc_id"], ended, offsets + np.arange(len(offsets))
 
 
@@ -102,36 +119,48 @@ class _WordEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow hashes the second argument, so the smaller set goes there.
+        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(wanted_at >= 0)
+        places = np.full(len(words), -1)
+        places[wanted_at[known]] = known
         new = np.flatnonzero(places < 0)
         if not len(new):
             return self._ids.take(places)
         places[new] = len(self._words) + np.arange(len(new))
         new_words = words.take(new)
-        ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
-        self._words = pa.concat_arrays([self._words, new_words])[:_REMEMBERED_WORDS]
-        self._ids = ids[:_REMEMBERED_WORDS]
-        return ids.take(places)
+        new_ids = self._encode_words(new_words)
+        ids = pa.concat_arrays([self._ids, new_ids]).take(places)
+        short = np.flatnonzero(pc.binary_length(new_words).to_numpy() <= _REMEMBERED_WORD_BYTES)
+        if len(added := short[: _REMEMBERED_WORDS - len(self._words)]):
+            self._words, self._ids = (
+                pa.concat_arrays([self._words, new_words.take(added)]),
+                pa.concat_arrays([self._ids, new_ids.take(added)]),
+            )
+        return ids
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and deal the ids back by the bytes that they stand for."""
         data, offsets = unpack(words, np.uint8)
-        starts_call = ~_word_ends(data)[offsets]
-        starts_call[::_WORDS_PER_CALL] = True
+        starts_call = ~_word_ends(data)[offsets] | (np.diff(offsets // _CALL_BYTES, prepend=0) > 0)
         ids, _ = self._texts.encode(pack(data, offsets[starts_call]))
         id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return pa.LargeListArray.from_arrays(id_offsets, ids)
 
 
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
+def _byte_table(**members: bytes) -> bytes:
+    """A translation of each byte into the sum of the flags, 1 and 2, of the sets that hold it."""
+    flags = list(zip((1, 2), members.values()))
+    return bytes(sum(flag for flag, held in flags if byte in held) for byte in range(256))
 
 
-_SPACE = _byte_set(string.whitespace.encode())
-_STOP = _byte_set(b".,;:!?")
-_ALPHANUMERIC = _byte_set((string.ascii_letters + string.digits).encode())
+# A cut lies between a byte and the next if they share a flag.
+_BEFORE_CUT = _byte_table(
+    visible=bytes(range(0x21, 0x100)), alphanumeric=(string.ascii_letters + string.digits).encode()
+)
+_AFTER_CUT = _byte_table(space=string.whitespace.encode(), stop=b".,;:!?")
 # The last byte but one of every white-space character beyond ASCII.
-_IN_WIDE_SPACE = _byte_set(b"\x80\x81\x9a\xa0\xc2")
+_IN_WIDE_SPACE = _byte_table(wide=b"\x80\x81\x9a\xa0\xc2")
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
@@ -140,11 +169,14 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     It does so before white space that follows a visible character, and before a full stop, comma
     or the like that follows a letter or digit. The two outer gaps count as false.
     """
-    places = np.flatnonzero((_SPACE | _STOP)[data[1:]]) + 1
-    last, last_but_one = data[places - 1], data[np.maximum(places - 2, 0)]
-    is_visible = np.where(last < 0x80, last > 0x20, ~_IN_WIDE_SPACE[last_but_one])
+    raw = data.tobytes()
+    before, after, wide = (
+        np.frombuffer(raw.translate(table), np.uint8)
+        for table in (_BEFORE_CUT, _AFTER_CUT, _IN_WIDE_SPACE)
+    )
     is_end = np.zeros(len(data) + 1, bool)
-    is_end[places] = np.where(_SPACE[data[places]], is_visible, _ALPHANUMERIC[last])
+    is_end[1:-1] = before[:-1] & after[1:]
+    is_end[2:-1] &= (wide[:-2] == 0) | (data[1:-1] < 0x80)
     return is_end
 
 
@@ -162,7 +194,7 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
         and all(
             token.content.isascii()
             and not (token.lstrip or token.rstrip or token.single_word)
-            and not (_SPACE | _STOP)[list(token.content.encode())].any()
+            and not any(token.content.encode().translate(_AFTER_CUT))
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
