@@ -29,7 +29,8 @@ def movie_means(
     """Write ``movie,gender,mean`` lines, sorted by numeric movie id and then gender."""
     run = JobRun(spark, options, output)
     inputs = run.read(
-        Input("ratings", ratings, formats.RATINGS_DAT), Input("users", users, formats.USERS_DAT)
+        Input("ratings", ratings, formats.RATINGS_DAT, read_once=True),
+        Input("users", users, formats.USERS_DAT),
     )
     means = summaries.movie_gender_means(*(parsed.rows for parsed in inputs))
     return run.finish(_write_means(means, "movie_id", output, options))
@@ -46,7 +47,7 @@ def genres_means(
     """Write ``genres,gender,mean`` lines, sorted by the whole genres text and then gender."""
     run = JobRun(spark, options, output)
     inputs = run.read(
-        Input("ratings", ratings, formats.RATINGS_DAT),
+        Input("ratings", ratings, formats.RATINGS_DAT, read_once=True),
         Input("users", users, formats.USERS_DAT),
         Input("movies", movies, formats.MOVIES_DAT),
     )

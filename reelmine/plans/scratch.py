@@ -42,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not (_local_folder and context.master.partition("[")[0] == "local"):
+    if not (_local_folder and context.master.startswith("local")):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     own = OwnFolder(spark, _local_folder)
     own.remove_on_exit()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.operators.ratings import IS_COMPLETE, PAIR
+from reelmine.plans.scratch import materialize
 from reelmine.streaming.base import StreamJob
 
 _CURRENT = "user_id long, movie_id long, rating_id long, rating double, rated_at timestamp"
@@ -20,7 +21,8 @@ class CurrentRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.ratings = self.table("ratings", f"{_CURRENT}, replaced_rating double", *PAIR)
+        schema = f"{_CURRENT}, replaced_rating double"
+        self.ratings = self.table("ratings", schema, *PAIR, sorted_by="user_id")
         self.rejected = self.table("rejected", self.input_schema, "rating_id")
 
     def upsert(self, batch: DataFrame) -> None:
@@ -36,7 +38,7 @@ class CurrentRatings(StreamJob):
 
     def merge(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Store the rows that are new or newer, and return them with the ``replaced_rating``."""
-        newest = (
+        newest = materialize(
             batch.where(IS_COMPLETE)
             .groupBy(*PAIR)
             .agg(

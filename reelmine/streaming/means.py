@@ -28,7 +28,7 @@ class _RunningMeans(StreamJob):
         columns = self.key | {"n_ratings": "long", "total": "double", "mean_rating": "double"}
         columns |= dict.fromkeys(self.maxima, "long")
         schema = ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
-        self.means = self.table("means", schema, *self.key)
+        self.means = self.table("means", schema, *self.key, sorted_by=next(iter(self.key)))
 
     def add(self, changes: DataFrame, batch_no: int) -> None:
         """Add rows of ``n_ratings`` and ``total`` to those of their keys."""

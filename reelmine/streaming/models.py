@@ -59,7 +59,8 @@ class PredictionService(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.answers = self.table("answers", "user_id long, movie_id long, prediction double")
+        schema = "user_id long, movie_id long, prediction double"
+        self.answers = self.table("answers", schema, sorted_by="user_id")
         self._versions = f"{folder}/versions"
 
     def build(self, ratings: DataFrame, measure: Measure | str = PEARSON, count: int = 3) -> None:
@@ -84,7 +85,7 @@ class PredictionService(StreamJob):
             self.spark.read.schema(schema).parquet(f"{version}/{name}")
             for name, schema in (("ratings", _RATINGS), ("model", _MODEL), ("means", _MEANS))
         )
-        requests = distinct_pairs(batch)
+        requests = materialize(distinct_pairs(batch))
         answered = self.answers.read(before=batch_no, keys=requests)
         new_requests = materialize(requests.join(answered, PAIR, "left_anti"))
         self.answers.commit(batch_no, predict_item_based(ratings, new_requests, model, means))
