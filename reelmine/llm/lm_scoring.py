@@ -12,7 +12,7 @@ Language Models in Machine Translation", 2007).
 
 The n-grams that one block has in one bucket travel as a single row of packed numbers, which is
 several times cheaper than a row each. No n-gram is hot, since it leaves a block only once, and
-nothing is pruned, broadcast or collected. N-grams are identified by 64-bit hashes.
+nothing is sampled, broadcast or collected. N-grams are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -20,15 +20,23 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from reelmine.llm.buffers import offsets_of, pack, text_slices, unpack
+from reelmine.llm.buffers import text_slices
 from reelmine.llm.columns import id_and_text
+from reelmine.llm.ngram_blocks import (
+    BLOCKS,
+    COUNTS,
+    MATCHES,
+    RUNS,
+    SCORES,
+    Block,
+    join_counts,
+    make_block,
+    sum_counts,
+)
 from reelmine.plans.joins import union_all
 from reelmine.plans.scratch import materialize, materialize_and_measure, releasing_shuffles
 from reelmine.settings import Limit, parallelism, require_positive
@@ -38,13 +46,6 @@ BLOCK_BYTES = Limit("spark.reelmine.ngramBlockBytes", 6 << 20)
 #: The words of the corpus per bucket of a count table.
 BUCKET_WORDS = Limit("spark.reelmine.ngramBucketWords", 1_000_000)
 
-_BLOCKS = "doc_ids array<long>, lengths array<long>, hashes binary, words binary, n_words long"
-_NGRAMS = "block long, bucket long, ngrams binary, counts binary"
-_MATCHES = "block long, bucket long, counts binary"
-_SCORES = "doc_id long, n_words long, n_unseen long, n_backoffs long, log10_score double"
-# An odd constant with well-mixed bits: 2^64 over the golden ratio.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def score_documents(
     docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, backoff: float = 0.4
@@ -68,42 +69,34 @@ def score_documents(
     n_buckets = max(n_buckets, parallelism(docs))
 
     def matches(n: int) -> DataFrame:
-        wanted = _explode(blocks, n, n_buckets)
-        counted = wanted if leave_out else _explode(corpus_blocks, n, n_buckets)
-        table = counted.toDF(*counted.columns).groupBy("bucket")
-        joined = wanted.groupBy("bucket").cogroup(table).applyInArrow(_join_counts, _MATCHES)
+        ngrams = _explode(blocks, n, n_buckets)
+        if leave_out:
+            # An n-gram that occurs once is in no other document, so its row would change nothing.
+            counts = _count_table(ngrams, min_count=2)
+        else:
+            counts = _count_table(_explode(corpus_blocks, n, n_buckets), min_count=1)
+        by_bucket = ngrams.groupBy("bucket").cogroup(counts.groupBy("bucket"))
+        joined = by_bucket.applyInArrow(join_counts, MATCHES)
         with releasing_shuffles(docs.sparkSession):
             return materialize(joined.withColumn("n", F.lit(n)))
 
-    def score(block: pa.Table, found: pa.Table) -> pa.Table:
-        return _score_block(block, found, order, backoff, corpus_words, leave_out)
+    def score(block: pa.Table, runs: pa.Table) -> pa.Table:
+        by_order = [runs.filter(runs["n"].to_numpy() == n) for n in range(1, order + 1)]
+        return Block(block).score(by_order, backoff, corpus_words, leave_out)
 
     found = union_all([matches(n) for n in range(1, order + 1)])
-    scores = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, _SCORES)
+    scores = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, SCORES)
     return scores.withColumn("perplexity", F.expr("pow(10, try_divide(-log10_score, n_words))"))
 
 
 def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Stored blocks, whose ``words`` are positions in their ``hashes``, and the total of words."""
+    """The documents as stored, numbered blocks, and the total of their words."""
     block_bytes = BLOCK_BYTES.of(docs)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, block_bytes):
-            texts = pc.ascii_trim_whitespace(pc.ascii_lower(batch["text"]))
-            split = pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), None, texts))
-            words = split.flatten().cast(pa.binary()).dictionary_encode()
-            hashes = np.fromiter(map(xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64)
-            yield pa.record_batch(
-                {
-                    "doc_ids": pa.ListArray.from_arrays([0, len(split)], batch["doc_id"]),
-                    "lengths": [np.diff(split.offsets).astype(np.int64)],
-                    "hashes": [hashes.tobytes()],
-                    "words": [words.indices.to_numpy().tobytes()],
-                    "n_words": [len(words)],
-                }
-            )
-
-    gathered = id_and_text(docs).mapInArrow(gather, _BLOCKS)
+        return map(make_block, text_slices(batches, block_bytes))
+
+    gathered = id_and_text(docs).mapInArrow(gather, BLOCKS)
     blocks, total = materialize_and_measure(
         gathered.withColumn("block", F.monotonically_increasing_id()),
         n_words="coalesce(sum(n_words), 0)",
@@ -111,90 +104,14 @@ def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     return blocks, total.n_words
 
 
-def _ngrams(block: pa.Table | pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which words of a block end an n-gram inside their document, and those n-grams' hashes."""
-    words = unpack(block["hashes"], np.uint64)[0][unpack(block["words"], np.int32)[0]]
-    hashes = words
-    for _ in range(n - 1):
-        context = np.roll(hashes, 1) * _MIXER
-        hashes = (context ^ context >> np.uint64(32)) * _MIXER + words
-    ends_ngram = _places(block) >= n - 1
-    return ends_ngram, hashes[ends_ngram]
-
-
-def _lengths(block: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return block["lengths"][0].values.to_numpy()
-
-
-def _places(block: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The position of each word of a block in its document."""
-    lengths = _lengths(block)
-    return np.arange(lengths.sum()) - np.repeat(offsets_of(lengths)[:-1], lengths)
+def _explode(blocks: DataFrame, n: int, n_buckets: int) -> DataFrame:
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield Block(batch.slice(row, 1)).explode(n, n_buckets)
 
+    return blocks.drop("doc_ids").mapInArrow(explode, RUNS)
 
-def _explode(blocks: DataFrame, n: int, n_buckets: int) -> DataFrame:
-    """Each block's sorted distinct n-grams and their counts, in a row per range of hashes."""
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            ngrams, counts = np.unique(_ngrams(block, n)[1], return_counts=True)
-            scaled = (ngrams >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
-            buckets, sizes = np.unique(scaled.astype(np.int64), return_counts=True)
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(buckets), block["block"][0].as_py()),
-                    "bucket": buckets,
-                    "ngrams": pack(ngrams, offsets_of(sizes)),
-                    "counts": pack(counts.astype(np.int32), offsets_of(sizes)),
-                }
-            )
-
-    return blocks.drop("doc_ids").mapInArrow(explode, _NGRAMS)
-
-
-def _join_counts(wanted: pa.Table, counted: pa.Table) -> pa.Table:
-    """Sum one bucket of the count table, and left-join the wanted n-grams to it."""
-    known, rows = np.unique(unpack(counted["ngrams"], np.uint64)[0], return_inverse=True)
-    totals = np.zeros(len(known) + 1, np.int64)
-    np.add.at(totals, rows, unpack(counted["counts"], np.int32)[0].astype(np.int64))
-    ngrams, offsets = unpack(wanted["ngrams"], np.uint64)
-    rows = np.searchsorted(known, ngrams)
-    counts = np.where(np.append(known, np.uint64(0))[rows] == ngrams, totals[rows], 0)
-    return wanted.select(["block", "bucket"]).append_column("counts", pack(counts, offsets))
-
-
-def _score_block(
-    block: pa.Table, found: pa.Table, order: int, backoff: float, corpus_words: int, leave_out: bool
-) -> pa.Table:
-    lengths = _lengths(block)
-    doc = np.repeat(np.arange(len(lengths)), lengths)
-    context_counts = np.maximum(corpus_words - lengths * leave_out, 1)[doc]
-    ratio, matched = 1 / context_counts, np.zeros(len(doc), np.int16)
-    for n in range(1, order + 1):
-        ends_ngram, hashes = _ngrams(block, n)
-        ngram = np.unique(hashes, return_inverse=True)[1]
-        in_hash_order = found.filter(pc.field("n") == n).sort_by("bucket")
-        counts = np.zeros(len(doc), np.int64)
-        counts[ends_ngram] = unpack(in_hash_order["counts"], np.int64)[0][ngram]
-        if leave_out:
-            in_doc = doc[ends_ngram] << 32 | ngram
-            _, same, own = np.unique(in_doc, return_inverse=True, return_counts=True)
-            counts[ends_ngram] -= own[same]
-        is_seen = (counts > 0) & (context_counts > 0)
-        np.divide(counts, context_counts, out=ratio, where=is_seen)
-        matched[is_seen] = n
-        context_counts = np.roll(counts, 1)
-
-    def per_doc(values: np.ndarray) -> np.ndarray:
-        return np.bincount(doc, values, len(lengths)).astype(np.float64)
-
-    n_backoffs = per_doc(np.minimum(_places(block) + 1, order) - matched)
-    return pa.table(
-        {
-            "doc_id": block["doc_ids"][0].values,
-            "n_words": lengths,
-            "n_unseen": per_doc(matched == 0).astype(np.int64),
-            "n_backoffs": n_backoffs.astype(np.int64),
-            "log10_score": per_doc(np.log10(ratio)) + n_backoffs * math.log10(backoff),
-        }
-    )
+def _count_table(ngrams: DataFrame, min_count: int) -> DataFrame:
+    return ngrams.groupBy("bucket").applyInArrow(lambda runs: sum_counts(runs, min_count), COUNTS)

@@ -46,6 +46,17 @@ def test_each_row_is_scored_by_all_others(spark, limits):
         assert_rows(score_documents(docs).drop("perplexity"), expected, tolerance=1e-6)
 
 
+def test_counts_beyond_one_byte_are_exact(spark):
+    documents = [(n, "a " * count) for n, count in enumerate((254, 255, 256, 70_000))]
+    counts = ngram_counts((text for _, text in documents), 2)
+    expected = [
+        (doc_id, *score_by_definition(text, counts - ngram_counts([text], 2), 2))
+        for doc_id, text in documents
+    ]
+    scores = score_documents(spark.createDataFrame(documents, DOCS), order=2)
+    assert_rows(scores.drop("perplexity"), expected, tolerance=1e-6)
+
+
 def test_a_separate_corpus_prefers_held_out_text_to_its_shuffled_words(spark):
     rng, sentences = random.Random(0), [prose(n, 6) for n in range(20)]
     held_out, *texts = (" ".join(rng.sample(sentences, 8)) for _ in range(30))
