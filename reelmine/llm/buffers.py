@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 
+_ROW_OVERHEAD_BYTES = 16
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
@@ -42,16 +44,21 @@ def spans_by_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(window, prepend=-1)).tolist(), len(sizes)])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The stream regrouped into batches of about ``n_bytes`` of ``text``. No row is cut."""
-    row_overhead = 16
-    pending = None
+def regrouped(
+    batches: Iterable[pa.RecordBatch], column: str, n_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The stream in batches with about ``n_bytes`` in a text or binary column. No row is cut."""
+    pending, n_pending = [], 0
     for batch in batches:
-        pending = batch if pending is None else pa.concat_batches([pending, batch])
-        sizes = pc.binary_length(pending["text"]).to_numpy() + row_overhead
-        starts = [start for start, _ in spans_by_size(sizes, n_bytes)]
-        for start, end in pairwise(starts):
-            yield pending.slice(start, end - start)
-        pending = pending.slice(starts[-1]) if starts else None
-    if pending is not None:
-        yield pending
+        ends = offsets_of(pc.binary_length(batch[column]).to_numpy() + _ROW_OVERHEAD_BYTES)
+        start = 0
+        while start < len(batch):
+            end = min(int(np.searchsorted(ends, ends[start] + n_bytes - n_pending)), len(batch))
+            # A copy, so that a few leftover rows do not keep their whole batch in memory.
+            pending.append(batch.take(np.arange(start, end)))
+            n_pending, start = n_pending + ends[end] - ends[start], end
+            if n_pending >= n_bytes:
+                yield pa.concat_batches(pending)
+                pending, n_pending = [], 0
+    if pending:
+        yield pa.concat_batches(pending)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.llm.buffers import text_slices
+from reelmine.llm.buffers import regrouped
 from reelmine.llm.columns import id_and_text
 from reelmine.llm.ngram_blocks import (
     BLOCKS,
@@ -94,7 +94,7 @@ def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     block_bytes = BLOCK_BYTES.of(docs)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(make_block, text_slices(batches, block_bytes))
+        return map(make_block, regrouped(batches, "text", block_bytes))
 
     gathered = id_and_text(docs).mapInArrow(gather, BLOCKS)
     blocks, total = materialize_and_measure(

@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.llm.buffers import offsets_of, pack, unpack
+from reelmine.llm.buffers import offsets_of, pack, regrouped, unpack
 from reelmine.llm.columns import id_and_text
 from reelmine.llm.tokens import TOKEN_ID, TaskEncoder, Vocabulary
 from reelmine.settings import require_positive
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
+_SLICE_BYTES = 1 << 20
 
 
 class BestFit:
@@ -93,7 +94,7 @@ def pack_documents(
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = BestFit(max_tokens)
-        for batch in batches:
+        for batch in regrouped(batches, "token_ids", _SLICE_BYTES):
             placed = [sequences.place(length) for length in batch["length"].to_pylist()]
             number, offset = np.array(placed, np.int64).reshape(-1, 2).T
             ids, id_offsets = unpack(batch["token_ids"], storage_type)

@@ -14,15 +14,15 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from reelmine.llm.buffers import offsets_of, pack, text_slices, unpack
+from reelmine.llm.buffers import offsets_of, pack, regrouped, unpack
 
 #: Result columns named ``token_ids`` are binary and hold ids of this type.
 TOKEN_ID = np.dtype("<u4")
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 3 << 20
 _CALL_BYTES = 4096
 # A worker remembers the ids of so many words, of at most this length.
-_REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 1_000_000, 32
+_REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 500_000, 32
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ class TaskEncoder:
             tokenizer.no_padding()
             kind = _WordEncoder if _splits_at_words(tokenizer) else _TextEncoder
             shared["encoder"] = kind(tokenizer)
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in regrouped(batches, "text", _SLICE_BYTES):
             ids, offsets = shared["encoder"].encode(batch["text"])
             ended = np.insert(ids.astype(self.storage_type), offsets[1:], self._end_id)
             yield batch["doc_id"], ended, offsets + np.arange(len(offsets))
