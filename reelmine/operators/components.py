@@ -39,6 +39,9 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
 
 
 def _contract(edges: DataFrame) -> DataFrame:
+    if row_count(edges) <= TASK_ROWS.of(edges):
+        return _local_roots(edges.select("src", "dst").coalesce(1))
+
     ranges = both_directions(edges).repartitionByRange(parallelism(edges), "src", "dst")
     sightings = materialize(_local_roots(ranges.sortWithinPartitions("src")))
     if row_count(sightings) <= TASK_ROWS.of(edges):
@@ -51,9 +54,7 @@ def _contract(edges: DataFrame) -> DataFrame:
         .selectExpr("root AS src", "lowest AS dst")
         .distinct()
     )
-    fits = row_count(links) <= TASK_ROWS.of(edges)
-    merged = _local_roots(links.coalesce(1)) if fits else _contract(links)
-    return lookup(lowest, merged.toDF("lowest", "root"), "lowest", "left").selectExpr(
+    return lookup(lowest, _contract(links).toDF("lowest", "root"), "lowest", "left").selectExpr(
         "vertex", "coalesce(root, lowest) AS root"
     )
 

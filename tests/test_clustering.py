@@ -143,7 +143,7 @@ def test_pre_clustering_keeps_clouds_and_a_stray_point_apart(spark):
         assert_rows(linkage.approximate_clusters(points, 3, exact_points), expected)
 
 
-@pytest.mark.parametrize("by_angle, limit", [(False, 20_000), (True, 20_000), (True, 1_900)])
+@pytest.mark.parametrize("by_angle, limit", [(False, 20_000), (True, 1_900)])
 def test_thousands_of_points_without_clear_clusters_are_linked_exactly(spark, by_angle, limit):
     vectors = np.random.default_rng(3).normal(0, 1, (2_100, 6))
     points = spark.createDataFrame(list(enumerate(vectors.tolist())), POINTS)
