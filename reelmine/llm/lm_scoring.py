@@ -7,18 +7,19 @@ Language Models in Machine Translation", 2007).
 1. Documents are gathered into blocks of a few megabytes, and their words are hashed.
 2. For each order, every block is exploded into its distinct n-grams with their counts. Summed by
    n-gram, these make the count table, which is partitioned into buckets by hash.
-3. The exploded n-grams are joined to the count table, bucket by bucket.
+3. The exploded n-grams are merge-joined to the count table, bucket by bucket.
 4. The counts return to their blocks, where each word backs off and the scores sum per document.
 
 The n-grams that one block has in one bucket travel as a single row of packed numbers, which is
-several times cheaper than a row each. No n-gram is hot, since it leaves a block only once, and
-nothing is sampled, broadcast or collected. N-grams are identified by 64-bit hashes.
+several times cheaper than a row each. A common n-gram leaves each block only once, and a task holds
+only one bucket's distinct n-grams while those rows stream past. Nothing is sampled, broadcast or
+collected. N-grams are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,11 +36,21 @@ from reelmine.llm.ngram_blocks import (
     Block,
     join_counts,
     make_block,
+    single_rows,
+    split_counts,
     sum_counts,
 )
 from reelmine.plans.joins import union_all
-from reelmine.plans.scratch import materialize, materialize_and_measure, releasing_shuffles
+from reelmine.plans.scratch import (
+    materialize,
+    materialize_and_measure,
+    releasing_shuffles,
+    scratch_path,
+    scratch_scope,
+    store,
+)
 from reelmine.settings import Limit, parallelism, require_positive
+from reelmine.sources.files import require_absent
 
 #: The bytes of text in a block. Larger blocks repeat fewer n-grams and need more memory.
 BLOCK_BYTES = Limit("spark.reelmine.ngramBlockBytes", 6 << 20)
@@ -62,23 +73,72 @@ def score_documents(
     null perplexity. Null ids are carried through, and other columns are ignored.
     """
     require_positive(order=order, backoff=backoff)
+    if corpus is not None:
+        folder = scratch_path(docs.sparkSession, "ngrams")
+        write_ngram_counts(corpus, folder, order)
+        return score_by_stored_counts(docs, folder, backoff)
+
     blocks, n_words = _blocks(docs)
-    leave_out = corpus is None
-    corpus_blocks, corpus_words = (blocks, n_words) if leave_out else _blocks(corpus)
-    n_buckets = math.ceil(max(n_words, corpus_words) / BUCKET_WORDS.of(docs))
-    n_buckets = max(n_buckets, parallelism(docs))
+
+    def counts(n: int) -> DataFrame:
+        # An n-gram that occurs once is in no other document, so its entry would change nothing.
+        return materialize(_count_table(blocks, n, n_words, min_count=2))
+
+    return _score(blocks, n_words, counts, n_words, order, backoff, leave_out=True)
+
+
+def write_ngram_counts(corpus: DataFrame, folder: str, order: int = 3) -> None:
+    """Count all n-grams of up to ``order`` words into a new folder, for ``score_by_stored_counts``.
+
+    Every row counts, repeated ones too; a null text adds nothing, and an empty table gives counts
+    to which every word is unseen. The summary is written last, so a broken run cannot be scored by.
+    """
+    require_positive(order=order)
+    spark = corpus.sparkSession
+    require_absent(spark, folder)
+    with scratch_scope(spark), releasing_shuffles(spark):
+        blocks, n_words = _blocks(corpus)
+        for n in range(1, order + 1):
+            _count_table(blocks, n, n_words, min_count=1).write.parquet(f"{folder}/order-{n}")
+    summary = spark.range(1).select(F.lit(order).alias("order"), F.lit(n_words).alias("n_words"))
+    summary.write.parquet(f"{folder}/summary")
+
+
+def score_by_stored_counts(docs: DataFrame, folder: str, backoff: float = 0.4) -> DataFrame:
+    """As ``score_documents``, by the counts that ``write_ngram_counts`` left in a folder."""
+    require_positive(backoff=backoff)
+    spark = docs.sparkSession
+    order, corpus_words = spark.read.parquet(f"{folder}/summary").first()
+
+    def counts(n: int) -> DataFrame:
+        return spark.read.schema(COUNTS).parquet(f"{folder}/order-{n}")
+
+    return _score(*_blocks(docs), counts, corpus_words, order, backoff, leave_out=False)
+
+
+def _score(
+    blocks: DataFrame,
+    n_words: int,
+    counts: Callable[[int], DataFrame],
+    corpus_words: int,
+    order: int,
+    backoff: float,
+    leave_out: bool,
+) -> DataFrame:
+    """Join the blocks to the ``counts`` of one order at a time, which bounds the disk in use."""
+    spark, n_buckets = blocks.sparkSession, _n_buckets(blocks, max(n_words, corpus_words))
 
     def matches(n: int) -> DataFrame:
-        ngrams = _explode(blocks, n, n_buckets)
-        if leave_out:
-            # An n-gram that occurs once is in no other document, so its row would change nothing.
-            counts = _count_table(ngrams, min_count=2)
-        else:
-            counts = _count_table(_explode(corpus_blocks, n, n_buckets), min_count=1)
-        by_bucket = ngrams.groupBy("bucket").cogroup(counts.groupBy("bucket"))
-        joined = by_bucket.applyInArrow(join_counts, MATCHES)
-        with releasing_shuffles(docs.sparkSession):
-            return materialize(joined.withColumn("n", F.lit(n)))
+        path = scratch_path(spark, "matches")
+        with scratch_scope(spark), releasing_shuffles(spark):
+            table = counts(n).mapInArrow(lambda rows: split_counts(rows, n_buckets), RUNS)
+            joined = (
+                table.unionByName(_explode(blocks, n, n_buckets))
+                .repartition("bucket")
+                .sortWithinPartitions("bucket", F.asc_nulls_first("block"))
+                .mapInArrow(join_counts, MATCHES)
+            )
+            return store(joined.withColumn("n", F.lit(n)), path)
 
     def score(block: pa.Table, runs: pa.Table) -> pa.Table:
         by_order = [runs.filter(runs["n"].to_numpy() == n) for n in range(1, order + 1)]
@@ -89,6 +149,10 @@ def score_documents(
     return scores.withColumn("perplexity", F.expr("pow(10, try_divide(-log10_score, n_words))"))
 
 
+def _n_buckets(blocks: DataFrame, n_words: int) -> int:
+    return max(math.ceil(n_words / BUCKET_WORDS.of(blocks)), parallelism(blocks))
+
+
 def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     """The documents as stored, numbered blocks, and the total of their words."""
     block_bytes = BLOCK_BYTES.of(docs)
@@ -106,12 +170,14 @@ def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
 
 def _explode(blocks: DataFrame, n: int, n_buckets: int) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield Block(batch.slice(row, 1)).explode(n, n_buckets)
+        return (Block(row).explode(n, n_buckets) for row in single_rows(batches))
 
     return blocks.drop("doc_ids").mapInArrow(explode, RUNS)
 
 
-def _count_table(ngrams: DataFrame, min_count: int) -> DataFrame:
-    return ngrams.groupBy("bucket").applyInArrow(lambda runs: sum_counts(runs, min_count), COUNTS)
+def _count_table(blocks: DataFrame, n: int, n_words: int, min_count: int) -> DataFrame:
+    def total(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return sum_counts(runs, min_count)
+
+    ngrams = _explode(blocks, n, _n_buckets(blocks, n_words))
+    return ngrams.groupBy("bucket").applyInArrow(total, COUNTS)

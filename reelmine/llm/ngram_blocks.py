@@ -8,6 +8,8 @@ tiny, so each takes one byte of ``counts``; only the others are spelt out in ``l
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +17,20 @@ import pyarrow.compute as pc
 import zstandard
 from xxhash import xxh3_64_intdigest
 
-from reelmine.llm.buffers import offsets_of, pack, unpack
+from reelmine.kernels.batches import group_starts
+from reelmine.llm.buffers import offsets_of, pack, regrouped, unpack
 
 BLOCKS = "doc_ids array<long>, lengths array<long>, hashes binary, words binary, n_words long"
 MATCHES = "block long, bucket long, counts binary, large_counts binary"
 RUNS = f"{MATCHES}, ngrams binary"
-COUNTS = "bucket long, counts binary, large_counts binary, ngrams binary"
+COUNTS = "counts binary, large_counts binary, ngrams binary"
 SCORES = "doc_id long, n_words long, n_unseen long, n_backoffs long, log10_score double"
 
+#: The bytes of n-grams that are added to a bucket's running totals at a time.
+STEP_BYTES = 8 << 20
+
+Batches = Iterator[pa.RecordBatch]
+
 _LARGE = 255
 # An odd constant with well-mixed bits: 2^64 over the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -61,17 +69,7 @@ class Block:
     def explode(self, n: int, n_buckets: int) -> pa.RecordBatch:
         """The distinct n-grams and their counts, as ``RUNS``. A bucket is a range of hashes."""
         ngrams, counts = np.unique(self._ngrams(n)[1], return_counts=True)
-        buckets = ((ngrams >> 32) * n_buckets >> 32).view(np.int64)
-        starts = np.flatnonzero(np.diff(buckets, prepend=-1))
-        offsets = np.r_[starts, len(ngrams)]
-        return pa.record_batch(
-            {
-                "block": np.full(len(starts), self._row["block"][0].as_py()),
-                "bucket": buckets[starts],
-                **_pack_counts(counts, offsets),
-                "ngrams": pack(ngrams, offsets),
-            }
-        )
+        return _runs(ngrams, counts, n_buckets, self._row["block"][0].as_py())
 
     def score(
         self, matches: list[pa.Table], backoff: float, corpus_words: int, leave_out: bool
@@ -121,24 +119,77 @@ class Block:
         return ends_ngram, hashes[ends_ngram[n - 1 :]]
 
 
-def sum_counts(runs: pa.Table, min_count: int) -> pa.Table:
-    """Sum one bucket's ``RUNS`` by n-gram, into its row of ``COUNTS``."""
-    ngrams, row = np.unique(unpack(runs["ngrams"], np.uint64)[0], return_inverse=True)
-    totals = np.zeros(len(ngrams), np.int64)
-    np.add.at(totals, row, _unpack_counts(runs))
-    kept = np.flatnonzero(totals >= min_count)
-    whole = np.array([0, len(kept)])
-    counts = _pack_counts(totals[kept], whole)
-    return pa.table({"bucket": runs["bucket"][:1], **counts, "ngrams": pack(ngrams[kept], whole)})
+def sum_counts(runs: Batches, min_count: int) -> Batches:
+    """Sum one bucket's ``RUNS`` into its row of ``COUNTS``, holding only the distinct n-grams."""
+    ngrams, totals = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for batch in regrouped(runs, "ngrams", STEP_BYTES):
+        counts = np.r_[totals, _unpack_counts(batch)]
+        ngrams, row = np.unique(np.r_[ngrams, _unpack_ngrams(batch)], return_inverse=True)
+        totals = np.zeros(len(ngrams), np.int64)
+        np.add.at(totals, row, counts)
+    if len(kept := np.flatnonzero(totals >= min_count)):
+        whole = np.array([0, len(kept)])
+        yield pa.record_batch(
+            {**_pack_counts(totals[kept], whole), "ngrams": pack(ngrams[kept], whole)}
+        )
+
+
+def split_counts(table: Batches, n_buckets: int) -> Batches:
+    """``COUNTS`` as ``RUNS`` without a block, whatever number of buckets they were summed in."""
+    for row in single_rows(table):
+        yield _runs(_unpack_ngrams(row), _unpack_counts(row), n_buckets, None)
+
+
+def join_counts(rows: Batches) -> Batches:
+    """Left-join the ``RUNS`` of blocks to those of a count table, as ``MATCHES``; a miss counts 0.
+
+    Rows come sorted by bucket, the table's first. Only those are held; the blocks' stream past.
+    """
+    for _, pieces in groupby(_by_bucket(rows), lambda piece: piece["bucket"][0].as_py()):
+        # The largest hash closes the table, so that every search ends on an entry.
+        known, totals = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int64)
+        for piece in pieces:
+            n_table_rows = piece["block"].null_count
+            if len(table := piece[:n_table_rows]):
+                known = np.r_[_unpack_ngrams(table), known]
+                order = np.argsort(known, kind="stable")
+                known, totals = known[order], np.r_[_unpack_counts(table), totals][order]
+            if len(runs := piece[n_table_rows:]):
+                ngrams, offsets = unpack(runs["ngrams"], np.uint64)
+                entry = np.searchsorted(known, ngrams)
+                counts = _pack_counts(totals[entry] * (known[entry] == ngrams), offsets)
+                yield pa.record_batch({"block": runs["block"], "bucket": runs["bucket"], **counts})
+
+
+def single_rows(batches: Batches) -> Batches:
+    """Each row of a stream as a batch of its own."""
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _by_bucket(rows: Batches) -> Batches:
+    for batch in filter(len, rows):
+        for start, end in pairwise([*group_starts(batch, "bucket"), len(batch)]):
+            yield batch[start:end]
+
+
+def _runs(
+    ngrams: np.ndarray, counts: np.ndarray, n_buckets: int, block: int | None
+) -> pa.RecordBatch:
+    buckets = ((ngrams >> 32) * n_buckets >> 32).view(np.int64)
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    offsets = np.r_[starts, len(ngrams)]
+    return pa.record_batch(
+        {
+            "block": pa.repeat(pa.scalar(block, pa.int64()), len(starts)),
+            "bucket": buckets[starts],
+            **_pack_counts(counts, offsets),
+            "ngrams": pack(ngrams, offsets),
+        }
+    )
 
 
-def join_counts(runs: pa.Table, table: pa.Table) -> pa.Table:
-    """Left-join one bucket's ``RUNS`` to its ``COUNTS``, as ``MATCHES``; a miss counts 0."""
-    ngrams, offsets = unpack(runs["ngrams"], np.uint64)
-    rows = pc.index_in(pa.array(ngrams), pa.array(unpack(table["ngrams"], np.uint64)[0]))
-    counts = pa.array(_unpack_counts(table)).take(rows).fill_null(0).to_numpy()
-    keys = {"block": runs["block"], "bucket": runs["bucket"]}
-    return pa.table(keys | _pack_counts(counts, offsets))
+def _unpack_ngrams(runs: pa.RecordBatch) -> np.ndarray:
+    return unpack(runs["ngrams"], np.uint64)[0]
 
 
 def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
@@ -149,7 +200,7 @@ def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]
     }
 
 
-def _unpack_counts(runs: pa.Table) -> np.ndarray:
+def _unpack_counts(runs: pa.Table | pa.RecordBatch) -> np.ndarray:
     counts = unpack(runs["counts"], np.uint8)[0].astype(np.int64)
     counts[counts == _LARGE] = unpack(runs["large_counts"], np.int64)[0]
     return counts

@@ -2,12 +2,27 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from reelmine.llm.lm_scoring import BLOCK_BYTES, BUCKET_WORDS, score_documents
+from reelmine.llm import ngram_blocks
+from reelmine.llm.lm_scoring import (
+    BLOCK_BYTES,
+    BUCKET_WORDS,
+    score_by_stored_counts,
+    score_documents,
+    write_ngram_counts,
+)
 from tests.helpers import assert_rows, configured
 from tests.llm.corpus import DOCS, odd_documents, prose, with_clashing_columns
 
+#: Many blocks and buckets, and every bucket spread over many batches.
+SMALL_STEPS = {
+    BLOCK_BYTES.key: 300,
+    BUCKET_WORDS.key: 2000,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 3,
+}
+
 
 def words_of(text):
     return tuple((text or "").encode().lower().split())
@@ -33,7 +48,7 @@ def score_by_definition(text, counts, order):
     return len(words), n_unseen, n_backoffs, score + n_backoffs * math.log10(0.4)
 
 
-@pytest.mark.parametrize("limits", [{}, {BLOCK_BYTES.key: 300, BUCKET_WORDS.key: 2000}])
+@pytest.mark.parametrize("limits", [{}, SMALL_STEPS])
 def test_each_row_is_scored_by_all_others(spark, limits):
     documents = [*odd_documents(), *((20 + n, prose(n, n, n_distinct=6)) for n in range(1, 20))]
     docs = with_clashing_columns(spark.createDataFrame(documents, DOCS))
@@ -78,3 +93,31 @@ def test_a_separate_corpus_prefers_held_out_text_to_its_shuffled_words(spark):
 def test_tables_with_nothing_to_learn_from(spark, documents, expected):
     scores = score_documents(spark.createDataFrame(documents, DOCS), order=2)
     assert_rows(scores.drop("perplexity"), expected)
+
+
+@pytest.mark.parametrize("n_texts", [0, 12])
+def test_stored_counts_serve_a_session_with_other_buckets(spark, tmp_path, n_texts):
+    texts, folder = [prose(n, 60, n_distinct=9) for n in range(n_texts)], str(tmp_path / "counts")
+    corpus = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    with configured(spark, {BUCKET_WORDS.key: 70}):
+        write_ngram_counts(corpus, folder, order=2)
+    with pytest.raises(FileExistsError):
+        write_ngram_counts(corpus, folder)
+
+    documents = [(None, None), *((n, prose(100 + n, 25, n_distinct=12)) for n in range(6))]
+    counts = ngram_counts(texts, 2)
+    expected = [(doc_id, *score_by_definition(text, counts, 2)) for doc_id, text in documents]
+    with configured(spark, SMALL_STEPS):
+        scores = score_by_stored_counts(spark.createDataFrame(documents, DOCS), folder)
+        assert_rows(scores.drop("perplexity"), expected, tolerance=1e-6)
+
+
+def test_a_word_in_every_block_is_summed_and_joined_as_a_stream(monkeypatch):
+    monkeypatch.setattr(ngram_blocks, "STEP_BYTES", 100)
+    row = ngram_blocks.make_block(pa.record_batch({"doc_id": [1], "text": ["the the"]}))
+    run = ngram_blocks.Block(row.append_column("block", pa.array([0]))).explode(1, 1)
+    (table,) = ngram_blocks.split_counts(ngram_blocks.sum_counts(iter([run] * 100), 1), 1)
+
+    unread = iter([table, *[run] * 100])
+    first = next(ngram_blocks.join_counts(unread))
+    assert first["counts"].to_pylist() == [bytes([200])] and len(list(unread)) == 99
