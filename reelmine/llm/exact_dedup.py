@@ -15,6 +15,7 @@ from reelmine.plans.scratch import materialize
 from reelmine.settings import parallelism, require_positive
 from reelmine.sources import files
 
+_COLUMNS = "digest BINARY, keep_id BIGINT"
 _LAYOUT_PREFIX = "buckets-"
 
 
@@ -25,8 +26,8 @@ class DigestIndex:
     never shuffled, and no text ever is. The folder holds all state: open it again in any session
     to go on. One application at a time may add to it.
 
-    ``n_buckets`` only matters for a new index, which keeps it for good. Choose it for the size that
-    the index will reach, at some ten million digests per bucket.
+    ``n_buckets`` only matters for a new index. Allow some ten million digests per bucket, and
+    ``compact`` an index that outgrows that.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int | None = None) -> None:
@@ -55,13 +56,28 @@ class DigestIndex:
         """Add a batch as ``add`` does, and return the rows that stay, with all their columns."""
         return keep_rows(docs, self._verdicts(docs).where("kept"))
 
+    def compact(self, folder: str, n_buckets: int | None = None) -> DigestIndex:
+        """A copy in a new folder, with one sorted file per bucket and optionally other buckets.
+
+        Every batch adds a file to each bucket, so a long-lived index is worth compacting now and
+        then. This index stays as it is; add later batches to the copy once it has been returned.
+        """
+        files.require_absent(self._spark, folder)
+        copy = DigestIndex(self._spark, folder, self.n_buckets if n_buckets is None else n_buckets)
+        if files.exists(self._spark, self._location):
+            # Read as a bucketed table, the rows would skip the shuffle that gathers each bucket.
+            digests = self._spark.read.schema(_COLUMNS).parquet(self._location)
+            with copy.table() as table:
+                digests.repartition(copy.n_buckets, "digest").write.insertInto(table)
+        return copy
+
     @contextmanager
     def table(self) -> Iterator[str]:
         """The index under a table name, which Spark needs to know its buckets, for one block."""
         name = f"digest_index_{uuid4().hex}"
         location = self._location.replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
-            f"CREATE TABLE {name} (digest BINARY, keep_id BIGINT) USING parquet "
+            f"CREATE TABLE {name} ({_COLUMNS}) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.n_buckets} BUCKETS "
             f"LOCATION '{location}'"
         )

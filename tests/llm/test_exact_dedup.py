@@ -2,6 +2,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pyarrow.parquet as pq
+import pytest
 
 from reelmine.llm.exact_dedup import DigestIndex
 from reelmine.plans.scratch import materialize
@@ -53,5 +54,21 @@ def test_a_reopened_index_knows_earlier_batches_and_is_never_shuffled(spark, tmp
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("n_buckets", [None, 5])
+def test_a_compacted_index_has_one_file_per_bucket_and_forgets_nothing(spark, tmp_path, n_buckets):
+    index, folder = DigestIndex(spark, str(tmp_path / "old"), n_buckets=2), tmp_path / "new"
+    for ids in (range(30), range(30, 60)):
+        index.add(spark.createDataFrame([(n, f"text {n}") for n in ids], DOCS))
+    index.compact(str(folder), n_buckets)
+    with pytest.raises(FileExistsError):
+        index.compact(str(folder))
+
+    stored = [pq.read_table(file)["digest"].to_pylist() for file in folder.glob("*/*.parquet")]
+    assert (len(stored), sum(map(len, stored))) == (n_buckets or 2, 60)
+    assert all(digests == sorted(digests) for digests in stored)
+    again = spark.createDataFrame([(100 + n, f"text {n}") for n in range(61)], DOCS)
+    assert rows(DigestIndex(spark, str(folder)).keep_new(again)) == [(160, "text 60")]
+
+
 def test_an_empty_batch_gives_no_verdicts(spark, tmp_path):
     assert DigestIndex(spark, str(tmp_path)).add(spark.createDataFrame([], DOCS)).collect() == []
