@@ -21,6 +21,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
 
 
+def hex_digits(column: str) -> Column:
+    """Lower-case hex. Spark's ``lower`` would first spend seconds per JVM on Unicode tables."""
+    return F.translate(F.hex(column), "ABCDEF", "abcdef")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.llm.columns import whole_text
+from reelmine.llm.columns import hex_digits, whole_text
 from reelmine.llm.exact_dedup import DigestIndex
 from reelmine.llm.html_extraction import extract_main_text
 from reelmine.llm.licenses import LICENSE_NAMES, scan_licenses
@@ -111,8 +111,8 @@ def exact_duplicates(spark: SparkSession, sf_dir: str, index: str | None = None)
     With ``index``, the digests are kept in that folder, and later runs are held against them.
     """
     digests = DigestIndex(spark, index or scratch_path(spark, "digests"))
-    return digests.add(read_documents(spark, sf_dir)).selectExpr(
-        "doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256"
+    return digests.add(read_documents(spark, sf_dir)).select(
+        "doc_id", "keep_id", "group_size", "kept", hex_digits("digest").alias("text_sha256")
     )
 
 
@@ -201,7 +201,7 @@ def balanced_shards(spark: SparkSession, sf_dir: str, n_shards: int = 8) -> Data
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id that a chain of close fingerprints reaches."""
     groups = near_duplicate_groups(read_documents(spark, sf_dir), SHINGLE_WORDS, MAX_DIFFERING_BITS)
-    return groups.withColumn("fingerprint", F.expr("lpad(lower(hex(fingerprint)), 16, '0')"))
+    return groups.withColumn("fingerprint", F.lpad(hex_digits("fingerprint"), 16, "0"))
 
 
 def backoff_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
