@@ -1,16 +1,21 @@
-"""Moving runs of numbers between NumPy and Spark's binary columns, without per-row work."""
+"""Moving bulky values between NumPy and Spark's binary columns, in batches of bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _ROW_OVERHEAD_BYTES = 16
+_ROWS_PER_COPY = 256
+_OUTPUT_BATCH_BYTES = 1 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -62,3 +67,35 @@ def regrouped(
                 pending, n_pending = [], 0
     if pending:
         yield pa.concat_batches(pending)
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The stream's rows as tuples, of which only a few are copied out of Arrow at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_PER_COPY):
+            columns = batch.slice(start, _ROWS_PER_COPY).columns
+            yield from zip(*(column.to_pylist() for column in columns))
+
+
+def map_rows(
+    frame: DataFrame, make_rows: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for a function that yields large rows, which leave in batches of few bytes."""
+    columns = StructType.fromDDL(schema)
+    layout = to_arrow_schema(columns)
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([list(values) for values in zip(*rows)], schema=layout)
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, n_bytes = [], 0
+        for row in make_rows(batches):
+            rows.append(row)
+            n_bytes += sum(len(v) if isinstance(v, bytes) else _ROW_OVERHEAD_BYTES for v in row)
+            if n_bytes >= _OUTPUT_BATCH_BYTES:
+                yield as_batch(rows)
+                rows, n_bytes = [], 0
+        if rows:
+            yield as_batch(rows)
+
+    return frame.mapInArrow(in_batches, columns)

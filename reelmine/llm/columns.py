@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z lowered and all other characters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def hex_digits(column: str) -> Column:
     """Lower-case hex. Spark's ``lower`` would first spend seconds per JVM on Unicode tables."""
     return F.translate(F.hex(column), "ABCDEF", "abcdef")

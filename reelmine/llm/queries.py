@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmine.llm.alignment import align_documents
 from reelmine.llm.columns import hex_digits, whole_text
 from reelmine.llm.exact_dedup import DigestIndex
 from reelmine.llm.html_extraction import extract_main_text
@@ -19,15 +20,27 @@ from reelmine.llm.packing import pack_documents
 from reelmine.llm.quality import assess_quality
 from reelmine.llm.sharding import shard_documents
 from reelmine.llm.simhash import near_duplicate_groups
+from reelmine.llm.token_links import summarize_alignments
+from reelmine.llm.token_pairs import TokenizerPair
 from reelmine.llm.token_store import read_tokens, write_tokens
 from reelmine.llm.tokens import Vocabulary
+from reelmine.llm.url_filter import UrlList, judge_urls
 from reelmine.plans.scratch import scratch_path
 from reelmine.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 SHINGLE_WORDS = 4
 MAX_DIFFERING_BITS = 4
+#: The hosts and paths that the crawl allows and blocks.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -250,3 +263,38 @@ def stored_tokens(spark: SparkSession, sf_dir: str, output: str | None = None) -
     return read_tokens(spark, folder).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32"
     )
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str, blocklist: str | None = None) -> DataFrame:
+    """Whether each page may be used, by the ``URL_RULES``.
+
+    ``blocklist`` names a Parquet table whose ``url`` column lists further pages to block.
+    """
+    blocked = spark.read.parquet(blocklist) if blocklist else None
+    pages = spark.read.parquet(table_path(sf_dir, "pages")).select("page_id", "url")
+    return judge_urls(pages, UrlList.of(spark, URL_RULES, blocked)).select(
+        "page_id", "host", "path", "rule", "verdict", "canonical_url", "listed_as"
+    )
+
+
+FITTING_URL_RULES_SQL = """
+WITH rules(domain, start) AS (
+    VALUES ('org', '/'), ('example.org', '/es/'), ('example.org', '/en/1'), ('com', '/fr/'),
+           ('com', '/de/')
+), parts AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, arg_max(domain || start, length(domain || start)) AS rule
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, start)
+GROUP BY ALL
+"""
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens."""
+    pair = TokenizerPair.load(TOKENIZER_FILE, PIECE_MODEL_FILE)
+    return summarize_alignments(align_documents(read_documents(spark, sf_dir), pair), pair.sizes)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import string
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -25,6 +26,11 @@ _CALL_BYTES = 4096
 _REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 500_000, 32
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> Path:
+    """Where a tokenizer file lies. A relative name is in ``folder`` or ``$TOKENIZER_DIR``."""
+    return Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition, and the id that ends a document."""
@@ -36,11 +42,10 @@ class Vocabulary:
 
     @classmethod
     def load(cls, name: str, end_id: int, folder: str | None = None) -> Vocabulary:
-        """Read a tokenizer file. A relative name is sought in ``folder`` or ``$TOKENIZER_DIR``."""
+        """Read a tokenizer file from its ``tokenizer_path``."""
         if not 0 <= end_id < 1 << 32:
             raise ValueError(f"end_id must be an unsigned 32-bit number, got {end_id}")
-        path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
-        definition = path.read_text(encoding="utf-8")
+        definition = tokenizer_path(name, folder).read_text(encoding="utf-8")
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         return cls(definition, end_id, np.dtype("<u2") if largest < 1 << 16 else TOKEN_ID)
 
@@ -69,7 +74,7 @@ class TaskEncoder:
             tokenizer = Tokenizer.from_str(shared["definition"])
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            kind = _WordEncoder if _splits_at_words(tokenizer) else _TextEncoder
+            kind = ByteLevelEncoder if splits_at_words(tokenizer) else _TextEncoder
             shared["encoder"] = kind(tokenizer)
         for batch in regrouped(batches, "text", _SLICE_BYTES):
             ids, offsets = shared["encoder"].encode(batch["text"])
@@ -94,24 +99,29 @@ class _TextEncoder:
         return np.concatenate(ids), offsets_of(np.array([len(run) for run in ids]))
 
 
-class _WordEncoder:
-    """Hands only the distinct words to a byte-level tokenizer, and remembers their ids.
+class WordEncoder(ABC):
+    """Hands only the distinct words to a tokenizer, and remembers their ids.
 
-    Such a tokenizer never merges across the end of a word, so the ids of a text are those of its
-    words in a row. Most words of a corpus are repeats, which makes this several times faster.
+    It suits tokenizers that never merge across the end of a word, so that the ids of a text are
+    those of its words in a row. Most words of a corpus are repeats, which makes this much faster.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._texts = _TextEncoder(tokenizer)
-        tokens = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
-        self._token_bytes[list(tokens.values())] = [len(token) for token in tokens]
+    def __init__(self) -> None:
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
+    @abstractmethod
+    def _find_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each gap of UTF-8 bytes, the outer ones included, whether a word ends there."""
+
+    @abstractmethod
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each word."""
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the offsets at which each text's begin."""
         data, text_offsets = unpack(texts, np.uint8)
-        is_cut = _word_ends(data)
+        is_cut = self._find_cuts(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts).dictionary_encode()
@@ -139,15 +149,34 @@ class _WordEncoder:
             )
         return ids
 
+
+class ByteLevelEncoder(WordEncoder):
+    """For a tokenizer that ``splits_at_words``."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self._texts, self._token_bytes = _TextEncoder(tokenizer), byte_level_sizes(tokenizer)
+
+    def _find_cuts(self, data: np.ndarray) -> np.ndarray:
+        return word_ends(data)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and deal the ids back by the bytes that they stand for."""
         data, offsets = unpack(words, np.uint8)
-        starts_call = ~_word_ends(data)[offsets] | (np.diff(offsets // _CALL_BYTES, prepend=0) > 0)
+        starts_call = ~word_ends(data)[offsets] | (np.diff(offsets // _CALL_BYTES, prepend=0) > 0)
         ids, _ = self._texts.encode(pack(data, offsets[starts_call]))
         id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return pa.LargeListArray.from_arrays(id_offsets, ids)
 
 
+def byte_level_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes each id stands for. A byte-level entry has one character per byte."""
+    tokens = tokenizer.get_vocab()
+    sizes = np.zeros(max(tokens.values()) + 1, np.int64)
+    sizes[list(tokens.values())] = [len(token) for token in tokens]
+    return sizes
+
+
 def _byte_table(**members: bytes) -> bytes:
     """A translation of each byte into the sum of the flags, 1 and 2, of the sets that hold it."""
     flags = list(zip((1, 2), members.values()))
@@ -163,7 +192,7 @@ _AFTER_CUT = _byte_table(space=string.whitespace.encode(), stop=b".,;:!?")
 _IN_WIDE_SPACE = _byte_table(wide=b"\x80\x81\x9a\xa0\xc2")
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
+def word_ends(data: np.ndarray) -> np.ndarray:
     """For each gap of UTF-8 bytes, whether the byte-level split pattern is sure to cut there.
 
     It does so before white space that follows a visible character, and before a full stop, comma
@@ -180,7 +209,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return is_end
 
 
-def _splits_at_words(tokenizer: Tokenizer) -> bool:
+def splits_at_words(tokenizer: Tokenizer) -> bool:
     """Whether this is a plain byte-level BPE, whose tokens cover a text's bytes word by word."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (

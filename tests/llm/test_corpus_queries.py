@@ -15,6 +15,7 @@ from reelmine.llm import queries
 from reelmine.llm.simhash import simhash
 from tests.helpers import assert_rows
 from tests.llm.corpus import ids_of
+from tests.llm.test_alignment import summaries_by_definition
 from tests.llm.test_mixing import targets_by_bisection, totals
 from tests.llm.test_packing import sequences_of
 from tests.llm.test_sharding import assert_balanced
@@ -38,12 +39,14 @@ def texts(sample_dir):
         (queries.exact_duplicates, queries.EXACT_DUPLICATES_SQL),
         (queries.quality_verdicts, queries.TEXT_FIGURES_SQL),
         (queries.backoff_scores, queries.BACKOFF_SCORES_SQL),
+        (queries.url_verdicts, queries.FITTING_URL_RULES_SQL),
     ],
-    ids=["licenses", "copies", "quality", "scores"],
+    ids=["licenses", "copies", "quality", "scores", "urls"],
 )
 def test_a_query_equals_its_sql(spark, sample_dir, query, sql):
     with duckdb.connect() as database:
-        database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        for table in ("documents", "pages"):
+            database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         expected = database.sql(sql)
         assert_rows(query(spark, sample_dir).select(expected.columns), expected.fetchall(), 1e-4)
 
@@ -95,13 +98,21 @@ def test_shards_hold_all_texts(spark, sample_dir, texts):
     assert_balanced(placed, 8)
 
 
-def test_fingerprints_are_reported_in_hex(spark, sample_dir, texts):
+def test_near_duplicates_have_their_fingerprints_and_smallest_ids(spark, sample_dir, texts):
+    prints = {doc_id: fingerprint_by_definition(text) for doc_id, text in texts.items()}
+    group_of = groups(prints.values(), close_pairs(prints.values(), 4))
+    smallest = {group_of[value]: doc_id for doc_id, value in reversed(prints.items())}
+    assert len(smallest) < len(texts)
     assert_rows(
-        queries.near_duplicates(spark, sample_dir).drop("component_id"),
-        [(i, f"{fingerprint_by_definition(text) % 2**64:016x}") for i, text in texts.items()],
+        queries.near_duplicates(spark, sample_dir),
+        [(i, f"{value % 2**64:016x}", smallest[group_of[value]]) for i, value in prints.items()],
     )
 
 
+def test_token_alignments_equal_their_definition(spark, sample_dir, texts):
+    assert_rows(queries.token_alignments(spark, sample_dir), summaries_by_definition(texts.items()))
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, encode, tmp_path):
     pieces = corpus_pipeline.run(spark, f"{data_dir}/sf0.01", str(tmp_path)).collect()
     raw = pq.read_table(f"{data_dir}/sf0.01/documents.parquet")
