@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import groupby
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -37,20 +39,30 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(("p", *HEADINGS), HEADINGS),
 }
+# The attributes that say what an element is.
+_TELLING = ("id", "class", "itemprop", "role")
+_WORD_START = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. ``names`` are its classes, id and item properties, in lower case."""
+    """An element. ``names`` are its classes, id and item properties, in lower case."""
 
     tag: str
     parent: Element | None = field(default=None, repr=False)
     names: tuple[str, ...] = ()
     role: str = ""
+    #: The id, which often names what a part is about rather than what kind of part it is.
+    anchor: str = ""
     has_blocks: bool = False
 
+    @property
+    def is_inline(self) -> bool:
+        """Whether its text runs on with that around it."""
+        return self.parent is not None and not _is_block(self.tag)
+
 
 class Block(NamedTuple):
     """A run of text between two block-level tags, and how many of its characters are linked."""
@@ -58,6 +70,8 @@ class Block(NamedTuple):
     text: str
     element: Element
     link_chars: int
+    #: If inline elements hold parts of the text: all parts, untrimmed, each with its own element.
+    pieces: tuple[Block, ...] = ()
 
     @property
     def plain_chars(self) -> int:
@@ -75,17 +89,20 @@ class Page(NamedTuple):
 
 class _OpenTag(NamedTuple):
     tag: str
+    #: The innermost block-level element, and the innermost of any kind.
     element: Element
+    owner: Element
     is_silent: bool
     is_link: bool
 
 
-def read_page(html: str) -> Page:
+def read_page(html: str, stands_out: Callable[[Element], bool]) -> Page:
     """Parse a page. References are decoded, white space is collapsed, and hidden text is dropped.
 
-    One ``<br>`` counts as white space, and two in a row end the block.
+    One ``<br>`` counts as white space, and two in a row end the block. Inline and custom elements
+    count as elements if they stand out by their names or role, except within listings of code.
     """
-    reader = _PageReader()
+    reader = _PageReader(stands_out)
     # Python refuses to convert very long numbers; any of eight digits is invalid already.
     reader.feed(_OVERLONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html))
     return reader.finish()
@@ -96,14 +113,14 @@ def _is_block(tag: str) -> bool:
 
 
 class _PageReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, stands_out: Callable[[Element], bool]) -> None:
         super().__init__()
-        self._elements, self._blocks = [Element("body")], []
-        self._open = [_OpenTag("body", self._elements[0], False, False)]
+        body, self._stands_out = Element("body"), stands_out
+        self._elements, self._blocks = [body], []
+        self._open = [_OpenTag("body", body, body, False, False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._title: list[str] = []
-        self._run: list[str] = []
-        self._linked: list[str] = []
+        self._run: list[tuple[str, _OpenTag]] = []
         self._after_break = False
 
     def finish(self) -> Page:
@@ -115,7 +132,7 @@ class _PageReader(HTMLParser):
         if tag in ("br", "hr"):
             if tag == "hr" or self._after_break:
                 self._end_block()
-            self._run.append(" ")
+            self._run.append((" ", self._open[-1]))
             self._after_break = True
         elif tag not in _IGNORED_TAGS:
             self._open_tag(tag, {name: value or "" for name, value in attrs})
@@ -132,10 +149,8 @@ class _PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         top = self._open[-1]
         if not top.is_silent:
-            self._run.append(data)
+            self._run.append((data, top))
             self._after_break = self._after_break and data.isspace()
-            if top.is_link:
-                self._linked.append(data)
         elif top.tag == "title" and not self._depths["svg"]:
             self._title.append(data)
 
@@ -149,20 +164,22 @@ class _PageReader(HTMLParser):
             while (current := self._open[-1].element.tag) == "p" or current in ended:
                 self._close_tag(current)
         outer = self._open[-1]
-        element = outer.element
+        element, owner = outer.element, outer.owner
         is_hidden = "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style", "")) is not None
         is_silent = outer.is_silent or is_hidden or tag in _SILENT_TAGS
         if _is_block(tag):
             if not is_silent:
                 self._end_block()
-            names = " ".join(attrs.get(name, "") for name in ("class", "id", "itemprop"))
-            names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()
             element.has_blocks = True
-            element = Element(tag, element, tuple(names.split()), attrs.get("role", "").lower())
-            self._elements.append(element)
+            element = owner = _element(tag, owner, attrs)
+        elif not (attrs.keys().isdisjoint(_TELLING) or self._depths["pre"] or self._depths["code"]):
+            if self._stands_out(inline := _element(tag, owner, attrs)):
+                owner = inline
+        if owner is not outer.owner:
+            self._elements.append(owner)
         is_link = outer.is_link or (tag == "a" and "href" in attrs)
         self._depths[tag].append(len(self._open))
-        self._open.append(_OpenTag(tag, element, is_silent, is_link))
+        self._open.append(_OpenTag(tag, element, owner, is_silent, is_link))
 
     def _close_tag(self, tag: str) -> None:
         """Close the innermost open tag of this name, and all that were left open inside it."""
@@ -174,7 +191,22 @@ class _PageReader(HTMLParser):
             self._depths[self._open.pop().tag].pop()
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._run).split()):
-            link_chars = min(len(" ".join(" ".join(self._linked).split())), len(text))
-            self._blocks.append(Block(text, self._open[-1].element, link_chars))
-        self._run, self._linked = [], []
+        run, self._run, element = self._run, [], self._open[-1].element
+        if text := " ".join("".join([data for data, _ in run]).split()):
+            pieces = [_piece(list(own), owner) for owner, own in groupby(run, lambda r: r[1].owner)]
+            link_chars = min(sum(piece.link_chars for piece in pieces), len(text))
+            is_whole = len(pieces) == 1 and pieces[0].element is element
+            self._blocks.append(Block(text, element, link_chars, () if is_whole else tuple(pieces)))
+
+
+def _element(tag: str, parent: Element, attrs: dict[str, str]) -> Element:
+    if not attrs:
+        return Element(tag, parent)
+    *named, role = (_WORD_START.sub("-", attrs.get(name, "")).lower() for name in _TELLING)
+    return Element(tag, parent, tuple(" ".join(named).split()), role, anchor=named[0].strip())
+
+
+def _piece(run: list[tuple[str, _OpenTag]], owner: Element) -> Block:
+    text = "".join([data for data, _ in run])
+    linked = " ".join(" ".join([data for data, tag in run if tag.is_link]).split())
+    return Block(text, owner, min(len(linked), len(text)))

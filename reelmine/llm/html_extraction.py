@@ -4,12 +4,14 @@ The paragraphs of an article share a path of tags from the root, and that path c
 punctuated text, whereas menus and notices carry little (Wu et al., "Web News Extraction via Path
 Ratios", 2013). For each page:
 
-1. Areas whose markup declares them to be navigation, comments, adverts and the like are set aside.
-2. Text length and punctuation are aggregated per path, in total and per block, and weighted by how
+1. Text length and punctuation are aggregated per path, in total and per block, and weighted by how
    near the path is to the headline.
-3. Each feature is smoothed along the tree of paths, so that headings and lists gain from the
+2. Each feature is smoothed along the tree of paths, so that headings and lists gain from the
    paragraphs beside them.
-4. The features are fused into one score, and the blocks of all paths above a threshold are kept.
+3. The features are fused into one score, and the text of all paths above a threshold is kept.
+
+Tags, roles, names and links that speak against a path lower its features and its score by a weight.
+They remove nothing: at a threshold of 0, all visible text of the page comes back.
 """
 
 from __future__ import annotations
@@ -17,16 +19,24 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.llm.buffers import offsets_of
 from reelmine.llm.columns import whole_text
 from reelmine.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, Page, read_page
-from reelmine.llm.html_markup import ancestry, candidate_blocks, is_landmark
+from reelmine.llm.html_markup import (
+    UNLIKELY,
+    Links,
+    ancestry,
+    is_landmark,
+    stands_out,
+    weigh_elements,
+)
 
 _PUNCTUATION = ".,;:!?…。，、；：！？،؟।"
 # Exponents of length, punctuation, length per block and punctuation per block in the fused score.
@@ -39,6 +49,8 @@ _AWAY_FROM_HEADLINE = 0.3
 _HALVING_CHARS = 400
 # The least weight of a path whose blocks stand together, and of one scattered like comments.
 _LEAST_WEIGHT_TOGETHER, _LEAST_WEIGHT = 0.25, 0.03
+# No unweighted path scores less, so a page whose best path does has no article.
+_LEAST_BEST_SCORE = 1.0
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -63,59 +75,47 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     A path is content if it scores at least ``threshold`` times the best path; the headline needs
     half of that.
     """
-    page = read_page(html)
-    blocks, headline = candidate_blocks(page)
-    blocks = [block for block in blocks if block is headline or not _is_menu_entry(block)]
-    if not blocks:
+    page = read_page(html, stands_out)
+    if not page.blocks:
         return ""
-    tree = _PathTree(page, headline)
-    paths: dict[int, list[Block]] = defaultdict(list)
-    for block in blocks:
-        paths[tree.path_of[block.element]].append(block)
-
-    areas = [tree.area_of[members[0].element] for members in paths.values()]
-    weights = tree.trust(blocks, headline)[areas] * _nearness(blocks, headline, paths.values())
-    features = np.array([_features(own, headline) for own in paths.values()]) * weights[:, None]
-    scores = np.prod(tree.smooth(areas, features) ** _FUSION, axis=1) * features.any(axis=1)
-    score_of, needed = dict(zip(paths, scores)), threshold * scores.max()
-    return "\n\n".join(
-        block.text
-        for block in blocks
-        if (score := score_of[tree.path_of[block.element]]) > 0
-        and score >= (needed / 2 if block is headline else needed)
-    )
-
-
-def _is_menu_entry(block: Block) -> bool:
-    return block.link_chars > 0.8 * len(block.text) and block.element.tag in ("li", "div", "body")
-
-
-def _nearness(
-    blocks: list[Block], headline: Block | None, paths: Iterable[list[Block]]
-) -> list[float]:
-    """Each path's weight. The article is what follows the headline, however long the comments."""
-    if not headline:
-        return [1.0 for _ in paths]
-    starts = offsets_of(np.array([block.plain_chars for block in blocks]))
-    distances = np.abs(starts - starts[blocks.index(headline)])
-    weight_of = dict(zip(map(id, blocks), (0.5 ** (distances / _HALVING_CHARS)).tolist()))
-
-    def weight(own: list[Block]) -> float:
-        mean = sum(weight_of[id(b)] * len(b.text) for b in own) / sum(len(b.text) for b in own)
-        n_places = len({block.element.parent for block in own})
-        return max(mean, _LEAST_WEIGHT_TOGETHER / n_places, _LEAST_WEIGHT)
-
-    return list(map(weight, paths))
-
-
-def _features(blocks: list[Block], headline: Block | None) -> tuple[float, ...]:
-    """Unlinked length and punctuation of one path's blocks; zeros if it is a list of links."""
-    length = sum(len(block.text) for block in blocks)
-    linked = sum(block.link_chars for block in blocks if block is not headline)
-    if linked > (0.8 if blocks[0].element.tag == "p" else 0.5) * length:
-        return 0, 0, 0, 0
-    marks = 1 + sum(map("".join(block.text for block in blocks).count, _PUNCTUATION))
-    return length - linked, marks, (length - linked) / len(blocks), marks / len(blocks)
+    tree = PathTree(page)
+    scores = tree.scores()
+    needed = threshold * max(*scores.values(), _LEAST_BEST_SCORE)
+
+    def kept_of(block: Block) -> str:
+        bar = needed / 2 if block is tree.headline else needed
+        pieces = block.pieces or (block,)
+        kept = [piece.text for piece in pieces if scores[tree.path_of[piece.element]] >= bar]
+        return block.text if len(kept) == len(pieces) else " ".join("".join(kept).split())
+
+    return "\n\n".join(filter(None, map(kept_of, page.blocks)))
+
+
+class TagPath(NamedTuple):
+    """The text that lies at the end of one path of tags."""
+
+    pieces: list[Block]
+    #: The area in which it ends.
+    area: int
+    #: What its markup and its links leave of its features, and again of its score.
+    weight: float
+    #: What its distance from the headline leaves of its features.
+    nearness: float
+
+
+def _features(pieces: list[Block]) -> tuple[float, ...]:
+    """Unlinked length and punctuation of one path's text, each plus 1, in total and per block."""
+    length = 1 + sum(piece.plain_chars for piece in pieces)
+    marks = 1 + sum(map("".join(piece.text for piece in pieces).count, _PUNCTUATION))
+    return length, marks, length / len(pieces), marks / len(pieces)
+
+
+def _link_weight(pieces: list[Block]) -> float:
+    """Headings are often links to themselves, so only the links around them count."""
+    links = Links()
+    for piece in pieces if pieces[0].element.tag not in HEADINGS else ():
+        links.add_block(piece)
+    return links.weight()
 
 
 def _layout_elements(page: Page) -> set[Element]:
@@ -155,65 +155,117 @@ def _looks(page: Page, layout: set[Element], headline: Block | None) -> dict[Ele
     return {element: looks[element] for element in layout}
 
 
-class _PathTree:
+class PathTree:
     """The tree of a page's tag paths, and the areas into which its layout elements divide it.
 
     Paths are numbered parents first, and an area has the number of the path at which it begins.
     """
 
-    def __init__(self, page: Page, headline: Block | None) -> None:
+    def __init__(self, page: Page) -> None:
+        own_weights, self.headline = weigh_elements(page)
         root, layout = page.elements[0], _layout_elements(page)
-        looks = _looks(page, layout, headline)
+        looks = _looks(page, layout, self.headline)
+        self._blocks, self._weight_of = page.blocks, {root: 1.0}
         self.path_of, self.area_of = {root: 0}, {root: 0}
-        self._outer: dict[int, tuple[int, float]] = {}
+        #: The area around each area, and the part of a feature that passes between the two.
+        self.outer: dict[int, tuple[int, float]] = {}
         self._landmark_of: dict[int, int | None] = {0: None}
         steps: dict[tuple, int] = {}
         decay_within = {0: _DECAY_AT_ROOT}
         for element in page.elements[1:]:
-            step = self.path_of[element.parent], element.tag, looks.get(element)
+            weight = own_weights[element]
+            self._weight_of[element] = self._weight_of[element.parent] * weight
+            step = self.path_of[element.parent], element.tag, looks.get(element), weight
             path = self.path_of[element] = steps.setdefault(step, len(steps) + 1)
             outer = self.area_of[element.parent]
             self.area_of[element] = path if element in layout else outer
             if element in layout:
                 decay = _DECAY_IN_ARTICLE if _is_chapter(element) else _DECAY
                 decay_within[path] = max(decay, decay_within[outer])
-                self._outer[path] = outer, decay_within[outer]
+                self.outer[path] = outer, decay_within[outer]
                 self._landmark_of[path] = path if is_landmark(element) else self._landmark_of[outer]
         self._n_paths = len(steps) + 1
 
-    def trust(self, blocks: list[Block], headline: Block | None) -> np.ndarray:
-        """How far each area can be trusted to belong to the article.
+    def paths(self) -> dict[int, TagPath]:
+        """The paths that have text, by number."""
+        texts: dict[int, list[Block]] = defaultdict(list)
+        for block in self._blocks:
+            for piece in block.pieces or (block,):
+                texts[self.path_of[piece.element]].append(piece)
+        in_landmark, trust = self._standing()
+        paths = {}
+        for (number, pieces), nearness in zip(texts.items(), self._nearness(texts.values())):
+            area = self.area_of[pieces[0].element]
+            weight = self._weight_of[pieces[0].element] * in_landmark[area] * _link_weight(pieces)
+            paths[number] = TagPath(pieces, area, weight, nearness * trust[area])
+        return paths
+
+    def scores(self) -> dict[int, float]:
+        """Each path's features, smoothed and fused."""
+        paths = self.paths()
+        texts, areas, weights, nearness = zip(*paths.values())
+        features = np.array([*map(_features, texts)]) * np.multiply(weights, nearness)[:, None]
+        fused = np.prod(self._smooth(list(areas), features) ** _FUSION, axis=1) * weights
+        return dict(zip(paths, fused.tolist()))
+
+    def _nearness(self, paths: Iterable[list[Block]]) -> list[float]:
+        """The article is what follows the headline, however long the comments are."""
+        if not self.headline:
+            return [1.0 for _ in paths]
+        lengths = (block.plain_chars * self._weight_of[block.element] for block in self._blocks)
+        starts = list(accumulate(lengths, initial=0))
+        origin = starts[self._blocks.index(self.headline)]
+        weight_of = {
+            id(piece): 0.5 ** (abs(start - origin) / _HALVING_CHARS)
+            for block, start in zip(self._blocks, starts)
+            for piece in block.pieces or (block,)
+        }
+
+        def weight(own: list[Block]) -> float:
+            mean = sum(weight_of[id(b)] * len(b.text) for b in own) / sum(len(b.text) for b in own)
+            n_places = len({block.element.parent for block in own})
+            return max(mean, _LEAST_WEIGHT_TOGETHER / n_places, _LEAST_WEIGHT)
+
+        return list(map(weight, paths))
+
+    def _standing(self) -> tuple[dict[int, float], dict[int, float]]:
+        """Each area's weight by the page's landmark, and how far it is trusted without one.
 
         If an ``article`` or ``main`` element holds the headline and prose, or without a headline a
-        quarter of all prose, nothing outside it counts. Else trust fades away from the headline.
+        quarter of all prose, all outside it is unlikely. Else trust fades away from the headline.
         """
         prose = Counter()
-        for block in blocks:
+        for block in self._blocks:
             if block.element.tag not in HEADINGS:
-                prose[self._landmark_of[self.area_of[block.element]]] += block.plain_chars
-        if headline:
-            area = self.area_of[headline.element]
+                n_chars = block.plain_chars * self._weight_of[block.element]
+                prose[self._landmark_of[self.area_of[block.element]]] += n_chars
+        if self.headline:
+            area = self.area_of[self.headline.element]
             landmark = self._landmark_of[area]
         else:
             least = prose.total() / 4
             large = (mark for mark, n_chars in prose.most_common() if mark and n_chars >= least)
             area, landmark = 0, next(large, None)
+        if landmark and prose[landmark]:
+            return self._inherited({0: UNLIKELY, landmark: 1.0}), self._inherited({0: 1.0})
+
+        trust = {area: 1.0}
+        while 0 not in trust:
+            outer = self.outer[area][0]
+            trust[outer], area = max(trust[area] * _AWAY_FROM_HEADLINE, _LEAST_WEIGHT), outer
+        return self._inherited({0: 1.0}), self._inherited(trust)
 
-        known = {0: 0.0, landmark: 1.0} if landmark and prose[landmark] else {area: 1.0}
-        while 0 not in known:
-            outer = self._outer[area][0]
-            known[outer], area = max(known[area] * _AWAY_FROM_HEADLINE, _LEAST_WEIGHT), outer
-        trust = np.full(self._n_paths, known[0])
-        for area, (outer, _) in self._outer.items():
-            trust[area] = known.get(area, trust[outer])
-        return trust
+    def _inherited(self, values: dict[int, float]) -> dict[int, float]:
+        for area, (outer, _) in self.outer.items():
+            values.setdefault(area, values[outer])
+        return values
 
-    def smooth(self, areas: list[int], features: np.ndarray) -> np.ndarray:
+    def _smooth(self, areas: list[int], features: np.ndarray) -> np.ndarray:
         """Raise each path's features to the best that reach it, fading at every area's border."""
         best = np.zeros((self._n_paths, features.shape[1]))
         np.maximum.at(best, areas, features)
-        for area, (outer, decay) in reversed(self._outer.items()):
+        for area, (outer, decay) in reversed(self.outer.items()):
             best[outer] = np.maximum(best[outer], decay * best[area])
-        for area, (outer, decay) in self._outer.items():
+        for area, (outer, decay) in self.outer.items():
             best[area] = np.maximum(best[area], decay * best[outer])
         return best[areas]

@@ -1,26 +1,38 @@
-"""What a page's markup itself says: which areas are no article, and where the headline is."""
+"""What a page's markup says: where the headline is, and how likely each element is to be content.
+
+Nothing is ruled out here. Each element gets a weight up to 1 from its tag, role, names, links and
+place, and that weight only scales the score of the paths through it.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import takewhile
 
 from reelmine.llm.html_blocks import HEADINGS, Block, Element, Page
 
+#: The weights of what is declared to be no content, of what looks so, and of what might be.
+DECLARED, UNLIKELY, DOUBTFUL = 0.02, 0.05, 0.75
+
 # Tags and ARIA roles of the areas around an article.
 _SURROUNDING_TAGS = frozenset("aside dialog footer menu nav search".split())
 _SURROUNDING_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation"
     " search".split()
 )
-# Words in the class names and ids of such areas.
-_SURROUNDING_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments"
-    " consent cookie cookies copyright discussion foot footer menu modal nav navbar navigation"
-    " newsletter notice pager pagination popup promo related replies reply share sharing side"
-    " sidebar signup social sponsor sponsored subscribe".split()
+# Words in the class names and ids of such areas. The longer ones may begin a compound.
+_SURROUNDING_WORD = re.compile(
+    r"ads?|modal|pager|popup|promo"
+    r"|(?:advert|breadcrumb|comment(?!ar)|cookie|footer|newsletter|pagination|sidebar|sponsor).*"
+    r"|nav|navbar|navigation|signup|subscribe"
+)
+# Words that name such areas too, but can as well be the topic of a chapter.
+_AMBIGUOUS_WORDS = frozenset(
+    "banner consent copyright discussion foot menu notice related replies reply share sharing side"
+    " social".split()
 )
 _HEADER_WORDS = frozenset("header masthead topbar".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
@@ -36,6 +48,8 @@ _SURROUNDING_CAPTION = re.compile(
 _WRAPPED_CHARS = 200
 # A block with this much is a paragraph, and one follows within a few blocks of a headline.
 _PARAGRAPH_CHARS, _BLOCKS_TO_PARAGRAPH = 120, 3
+# Up to the first share of linked text a weight stays whole, and from the second it is at its least.
+_FEW_LINKS, _ONLY_LINKS = 0.55, 0.9
 
 
 def ancestry(element: Element | None) -> Iterator[Element]:
@@ -50,13 +64,58 @@ def is_landmark(element: Element) -> bool:
     return element.tag in ("article", "main") or element.role in ("article", "main")
 
 
-def candidate_blocks(page: Page) -> tuple[list[Block], Block | None]:
-    """The blocks that the markup does not rule out, and the headline among them."""
-    certain, suspects = _surroundings(page)
-    blocks = _outside(page, certain)
-    confirmed = suspects - _wrappers(page, blocks, _headline(page, blocks))
-    blocks = _outside(page, certain | confirmed)
-    return blocks, _headline(page, blocks)
+def stands_out(element: Element) -> bool:
+    """Whether an element's role or names set it apart from running text."""
+    words = _words(element.names)
+    return element.role in _SURROUNDING_ROLES or any(map(_SURROUNDING_WORD.fullmatch, words))
+
+
+@dataclass(slots=True)
+class Links:
+    """How much of some blocks is linked, by characters and block by block."""
+
+    n_chars: int = 0
+    n_linked: int = 0
+    n_blocks: int = 0
+    shares: float = 0
+
+    def add(self, n_chars: int, n_linked: int, n_blocks: int, shares: float) -> None:
+        self.n_chars += n_chars
+        self.n_linked += n_linked
+        self.n_blocks += n_blocks
+        self.shares += shares
+
+    def add_block(self, block: Block) -> None:
+        self.add(len(block.text), block.link_chars, 1, block.link_chars / len(block.text))
+
+    def weight(self) -> float:
+        """Near 0 for a menu. One long link in a list, or many short ones beside prose, do little."""
+        if not self.n_linked:
+            return 1.0
+        density = min(self.n_linked / self.n_chars, self.shares / self.n_blocks)
+        return min(max(round((_ONLY_LINKS - density) / (_ONLY_LINKS - _FEW_LINKS), 1), DECLARED), 1)
+
+
+def weigh_elements(page: Page) -> tuple[dict[Element, float], Block | None]:
+    """Each element's own weight, and the headline.
+
+    Whatever encloses the heart of the article weighs 1, however it is named: a page-wide form, or a
+    wrapper that is called after the sidebar within it.
+    """
+    declared, apparent = _declared(page), _apparent(page)
+    visible = _unweighted_blocks(page, declared)
+    spine = _wrappers(page, visible, _headline(page, visible), apparent)
+    weights = {
+        element: 1.0 if element in spine else min(declared[element], apparent[element])
+        for element in page.elements
+    }
+    return weights, _headline(page, _unweighted_blocks(page, weights))
+
+
+def _words(names: tuple[str, ...]) -> set[str]:
+    if not names:
+        return set()
+    return set(re.findall("[a-z]+", " ".join(n for n in names if not _DESCRIPTIVE_NAME.match(n))))
 
 
 def _with_descendants(page: Page, elements: set[Element]) -> set[Element]:
@@ -67,28 +126,119 @@ def _with_descendants(page: Page, elements: set[Element]) -> set[Element]:
     return found
 
 
-def _outside(page: Page, elements: set[Element]) -> list[Block]:
-    inside = _with_descendants(page, elements)
+def _unweighted_blocks(page: Page, weights: dict[Element, float]) -> list[Block]:
+    inside = _with_descendants(page, {e for e, weight in weights.items() if weight < DOUBTFUL})
     return [block for block in page.blocks if block.element not in inside]
 
 
-def _surroundings(page: Page) -> tuple[set[Element], set[Element]]:
-    """The elements that are no article by their tag or role, and those that merely look so."""
-    certain, suspects, in_article = set(), set(_captioned(page)), set()
+def _declared(page: Page) -> dict[Element, float]:
+    """The weights by tag and role. The footer of a quotation or figure names its source."""
+    weights, in_article = {}, _in_article(page)
     for element in page.elements:
-        names = (name for name in element.names if not _DESCRIPTIVE_NAME.match(name))
-        words = set(re.findall("[a-z]+", " ".join(names))) if element.tag not in HEADINGS else set()
-        if element.parent in in_article or is_landmark(element) or words & _ARTICLE_WORDS:
-            in_article.add(element)
+        is_source = element.tag == "footer" and element.parent.tag in ("blockquote", "figure")
         is_page_header = element.tag == "header" and element not in in_article
-        if is_page_header or element.tag in _SURROUNDING_TAGS or element.role in _SURROUNDING_ROLES:
-            certain.add(element)
-        elif element.tag == "form" or words & _SURROUNDING_WORDS:
-            suspects.add(element)
-        elif words & _HEADER_WORDS and element not in in_article:
-            suspects.add(element)
-    around_main = set(ancestry(next((e for e in page.elements if e.tag == "main"), None)))
-    return certain - around_main, suspects - around_main
+        is_around = element.tag in _SURROUNDING_TAGS or element.role in _SURROUNDING_ROLES
+        weights[element] = DECLARED if is_page_header or (is_around and not is_source) else 1.0
+    main = next((element for element in page.elements if element.tag == "main"), None)
+    return weights | dict.fromkeys(ancestry(main), 1.0)
+
+
+def _in_article(page: Page) -> set[Element]:
+    named = (e for e in page.elements if is_landmark(e) or _words(e.names) & _ARTICLE_WORDS)
+    return _with_descendants(page, set(named))
+
+
+def _apparent(page: Page) -> dict[Element, float]:
+    """The weights by names, links and place."""
+    outline, in_article, captioned = _Outline(page), _in_article(page), set(_captioned(page))
+    weights = {}
+    for element in page.elements:
+        words = set() if element.tag in HEADINGS else _words(element.names) - outline.topic(element)
+        if (
+            element.tag == "form"
+            or element in captioned
+            or any(map(_SURROUNDING_WORD.fullmatch, words))
+            or (words & _HEADER_WORDS and element not in in_article)
+            or outline.is_attached(element)
+        ):
+            weights[element] = UNLIKELY
+        elif words & _AMBIGUOUS_WORDS:
+            weights[element] = DOUBTFUL if outline.is_chapter(element) else UNLIKELY
+        else:
+            weights[element] = 1.0
+        if outline.links[element].n_blocks > 1:
+            weights[element] = min(weights[element], outline.links[element].weight())
+    return weights
+
+
+def _holder(block: Block) -> Element:
+    """The element of which a block is a paragraph."""
+    return block.element.parent if block.element.tag == "p" else block.element
+
+
+class _Outline:
+    """What each element holds: its links, its first block, and the paragraphs directly in it."""
+
+    def __init__(self, page: Page) -> None:
+        self._blocks = page.blocks
+        self.links = {element: Links() for element in page.elements}
+        self._first: dict[Element | None, int] = {None: 0}
+        self._last_paragraph: dict[Element, int] = {}
+        self._own_chars: Counter[Element] = Counter()
+        for number, block in enumerate(page.blocks):
+            self.links[block.element].add_block(block)
+            for element in takewhile(lambda e: e not in self._first, ancestry(block.element)):
+                self._first[element] = number
+            if block.element.tag == "p":
+                self._last_paragraph[block.element.parent] = number
+                self._own_chars[block.element.parent] += block.plain_chars
+        for element in reversed(page.elements[1:]):
+            own = self.links[element]
+            self.links[element.parent].add(own.n_chars, own.n_linked, own.n_blocks, own.shares)
+            if element.tag == "section":
+                self._own_chars[element.parent] += self._own_chars[element]
+
+        self._article_of: dict[Element | None, Element | None] = {None: None}
+        self._with_prose = set()
+        for element in page.elements:
+            outer = self._article_of[element.parent]
+            self._article_of[element] = element if element.tag == "article" else outer
+            if element in self._last_paragraph:
+                self._with_prose.add(self._article_of[element])
+        self._with_prose.discard(None)
+
+    def topic(self, element: Element) -> set[str]:
+        """The words of an id that was made from the element's heading, as a link target."""
+        heading = element.anchor and self._heading(element)
+        words = _words((element.anchor,)) if heading else set()
+        return words if len(words) > 1 and words <= _words((heading.lower(),)) else set()
+
+    def is_chapter(self, element: Element) -> bool:
+        """Whether a section, or an element with only an id, is mostly paragraphs of its own."""
+        is_titled = element.tag == "section" or element.names == (element.anchor,)
+        return is_titled and 4 * self._own_chars[element] > self.links[element].n_chars
+
+    def is_attached(self, element: Element) -> bool:
+        """Whether it comes with a text rather than being part of it, as reader comments do.
+
+        That goes for an article within one that has prose of its own. It also goes for a box with
+        an id but no heading, which follows the last of its parent's paragraphs and opens with text.
+        """
+        if element.tag == "article":
+            return self._article_of[element.parent] in self._with_prose
+        if element.tag != "div" or not element.anchor or element not in self._first:
+            return False
+        first, parent = self._first[element], element.parent
+        return (
+            first > self._last_paragraph.get(parent, first)
+            and self._blocks[first].element.tag in ("p", "div")
+            and self._own_chars[element] < self._own_chars[parent]
+            and not _words(element.names) & _ARTICLE_WORDS
+        )
+
+    def _heading(self, element: Element) -> str:
+        first = self._blocks[self._first[element]] if element in self._first else None
+        return first.text if first and first.element.tag in HEADINGS else ""
 
 
 def _captioned(page: Page) -> Iterator[Element]:
@@ -114,13 +264,26 @@ def _plain_chars(page: Page, blocks: list[Block]) -> Counter[Element | None]:
     return chars
 
 
-def _wrappers(page: Page, blocks: list[Block], headline: Block | None) -> set[Element]:
-    """The elements that enclose the article whatever they are called, as a page-wide form does."""
-    chars = _plain_chars(page, blocks)
-    spine = list(ancestry(headline.element)) if headline else []
-    forms = [e for e in page.elements if e.tag == "form" and 2 * chars[e] > chars[None]]
-    around_landmark = ancestry(next(filter(is_landmark, spine), None))
-    return {*around_landmark, *(e for e in spine or forms if chars[e] > _WRAPPED_CHARS)}
+def _wrappers(
+    page: Page, blocks: list[Block], headline: Block | None, apparent: dict[Element, float]
+) -> set[Element]:
+    """The elements around ``main`` and around the headline, or else the longest run of prose."""
+    if headline:
+        heart = headline.element
+    else:
+        suspect = _with_descendants(page, {e for e in page.elements if apparent[e] < DOUBTFUL})
+        prose = Counter()
+        for block in blocks:
+            prose[_holder(block)] += block.plain_chars / (3 if block.element in suspect else 1)
+        heart = max(prose, key=prose.get, default=None)
+    chars, spine = _plain_chars(page, blocks), list(ancestry(heart))
+    main = next((element for element in page.elements if element.tag == "main"), None)
+    return {
+        *ancestry(main),
+        *ancestry(next(filter(is_landmark, spine), None)),
+        *(element for element in spine if chars[element] > _WRAPPED_CHARS),
+        page.elements[0],
+    }
 
 
 def _headline(page: Page, blocks: list[Block]) -> Block | None:

@@ -1,5 +1,6 @@
 """Main-text extraction. All pages here are made up for the tests."""
 
+import math
 import random
 from collections import Counter
 
@@ -7,7 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelmine.llm.html_extraction import extract_main_text, main_text
+from reelmine.llm.html_blocks import read_page
+from reelmine.llm.html_extraction import PathTree, extract_main_text, main_text
+from reelmine.llm.html_markup import stands_out
 from tests.llm.corpus import plan_of, prose, with_clashing_columns
 
 
@@ -135,6 +138,98 @@ def test_random_layouts_without_any_hint_are_mostly_right():
     assert chars[False, True] < 0.03 * chars[True, True]
 
 
+def scores_by_definition(tree):
+    """Every path offers its features to every other, less what the borders between them take."""
+
+    def borders(area):
+        return {area} | borders(tree.outer[area][0]) if area else set()
+
+    def features(path):
+        length = 1 + sum(len(piece.text) - piece.link_chars for piece in path.pieces)
+        marks = 1 + sum(sign in ".,;:!?" for piece in path.pieces for sign in piece.text)
+        plain = length, marks, length / len(path.pieces), marks / len(path.pieces)
+        return [value * path.weight * path.nearness for value in plain]
+
+    def offered(source, target):
+        share = math.prod(tree.outer[a][1] for a in borders(source.area) ^ borders(target.area))
+        return [share * value for value in features(source)]
+
+    paths, scores = tree.paths(), {}
+    for number, path in paths.items():
+        smoothed = map(max, zip(*(offered(source, path) for source in paths.values())))
+        scores[number] = path.weight * math.prod(map(pow, smoothed, (0.5, 0.25, 0.15, 0.1)))
+    return scores
+
+
+def test_a_plain_recomputation_of_the_ratios_picks_the_same_paths():
+    rng = random.Random(1)
+    pages = [random_page(rng)[0] for _ in range(60)] + [t.format(**PARTS) for t in LAYOUTS.values()]
+    for html in pages:
+        tree = PathTree(page := read_page(html, stands_out))
+        scores, threshold = scores_by_definition(tree), rng.choice([0.013, 0.17, 0.5, 0.93])
+        assert tree.scores() == pytest.approx(scores)
+        assert main_text(html, threshold).split("\n\n") == [
+            block.text
+            for block in page.blocks
+            if scores[tree.path_of[block.element]] * (2 if block is tree.headline else 1)
+            >= threshold * max(scores.values())
+        ]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_only_the_threshold_removes_text(layout):
+    html = LAYOUTS[layout].format(**PARTS)
+    everything = [block.text for block in read_page(html, lambda _: False).blocks]
+    assert main_text(html, threshold=0).split("\n\n") == everything != BLOCKS
+
+
+OWN = words(9, 40)
+PARTS_OF_AN_ARTICLE = {
+    **{
+        f"section {name}": (f'<section id="{name}"><h2>Part</h2><p>{OWN}</section>', ["Part", OWN])
+        for name in ("discussion", "related-work", "side-effects", "social-impact")
+    },
+    "untitled section": (f'<section class="discussion"><p>{OWN}</p></section>', [OWN]),
+    "id from heading": (f'<div id="cookie-dough"><h2>Cookie dough<p>{OWN}</div>', ["Cookie dough", OWN]),
+    "linked heading": (f'<h2><a href="#m">Methods</a></h2><p>{OWN}', ["Methods", OWN]),
+    "linked item": ('<ul><li>Silt<li><a href="/r">A report on rain</a></ul>', ["Silt", "A report on rain"]),
+    "source of a quote": (f"<blockquote><p>{OWN}<footer>A. Poet</footer></blockquote>", [OWN, "A. Poet"]),
+    "comment in code": ('<pre>x = 1 <span class="comment"># one</span></pre>', ["x = 1 # one"]),
+    "text around an advert": ('<p>Before <span class="advert">Buy.</span> after.', ["Before after."]),
+}
+INTRUDERS = {
+    "advert": f'<ins class="adsbygoogle ad">{OWN}</ins>',
+    "inline advert": '<span class="advert">Buy two, pay three.</span>',
+    "custom dialog": f'<cookie-banner role="dialog">{OWN}<p>{OWN}</p></cookie-banner>',
+    "list of comments": f'<ol class="commentlist"><li><p>{OWN}<li><p>{OWN}</ol>',
+    "embedded thread": f'<div id="disqus_thread"><p>{OWN}</p></div>',
+    "nested articles": f"<section><article><p>{OWN}</article><article><p>{OWN}</article></section>",
+    "readers' discussion": '<section id="discussion">{comments}</section>'.format(**PARTS),
+    "list of links": '<section id="related-work"><h2>More</h2>{menu}</section>'.format(**PARTS),
+    "tags": PARTS["menu"],
+}
+
+
+@pytest.mark.parametrize("name", [*PARTS_OF_AN_ARTICLE, *INTRUDERS])
+def test_an_article_keeps_its_parts_and_loses_intruders(name):
+    markup, blocks = PARTS_OF_AN_ARTICLE.get(name) or (INTRUDERS[name], [])
+    page = "<nav>{menu}</nav><article>{h1}{body}</p>{0}</article><footer>{notice}</footer>"
+    assert main_text(page.format(markup, **PARTS)).split("\n\n") == BLOCKS + blocks
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article class="post comments-open">{body}</article><div class="comments">{comments}</div>',
+        '<div class="content-sidebar-wrap"><article>{body}</article><aside>{teaser}</aside></div>',
+        '<div class="content-sidebar-wrap"><div>{body}</div><div class="sidebar">{teaser}</div></div>',
+    ],
+    ids=["article", "wrapped article", "wrapped division"],
+)
+def test_a_misleading_name_costs_nothing_even_without_a_headline(layout):
+    assert main_text(layout.format(**PARTS).replace("h2>", "h4>")) == "\n\n".join(BLOCKS[1:])
+
+
 def test_punctuation_decides_between_paths_of_equal_length():
     sentence = words(1, 300)
     keywords = sentence.replace(".", "x").replace(",", "x")
