@@ -37,11 +37,16 @@ def _words(text: bytes) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Notice:
-    """A phrase that signals a license, and how many edited characters a match may have."""
+    """A phrase that signals a license, and how many edited characters a match may have.
+
+    ``max_name_edits`` limits those within the first word. A short name needs that, or "bad license"
+    would pass for "bsd license".
+    """
 
     label: str
     phrase: str
     max_edits: int = 0
+    max_name_edits: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits < len(self.words):
@@ -52,25 +57,43 @@ class Notice:
         """The phrase as it is sought: its words in lower case, joined by single spaces."""
         return b" ".join(_words(self.phrase.encode())).decode()
 
+    def pattern(self, edits: int) -> regex.Pattern:
+        """What matches the words with up to so many edits."""
+        if self.max_name_edits is None:
+            return regex.compile(f"(?:{regex.escape(self.words)}){{e<={edits}}}")
+        name, space, rest = map(regex.escape, self.words.partition(" "))
+        shares = range(min(edits, self.max_name_edits) + 1)
+        ways = (f"(?:{name}){{e<={n}}}(?:{space}{rest}){{e<={edits - n}}}" for n in shares)
+        return regex.compile("|".join(ways))
+
 
 #: The plain names of the four most common license families.
 LICENSE_NAMES = (
     Notice("gpl", "gnu general public license", 3),
-    Notice("apache", "apache license", 2),
+    Notice("apache", "apache license", 2, max_name_edits=1),
     Notice("cc-by", "cc by"),
-    Notice("mit", "mit license", 1),
+    Notice("mit", "mit license", 1, max_name_edits=0),
 )
 #: Those, with the names of further licenses and the stock sentences of license texts.
 NOTICES = (
     *LICENSE_NAMES,
     Notice("agpl", "gnu affero general public license", 3),
     Notice("all-rights-reserved", "all rights reserved", 2),
-    Notice("bsd", "bsd license", 1),
+    Notice("bsd", "bsd license", 1, max_name_edits=0),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
     Notice("cc-by", "creative commons attribution", 3),
     Notice("cc-by-nc", "cc by nc"),
+    Notice("cc-by-nc", "creative commons attribution noncommercial", 4),
+    Notice("cc-by-nc-nd", "cc by nc nd"),
+    Notice("cc-by-nc-nd", "creative commons attribution noncommercial noderivatives", 5),
+    Notice("cc-by-nc-nd", "creative commons attribution noncommercial noderivs", 5),
+    Notice("cc-by-nc-sa", "cc by nc sa"),
+    Notice("cc-by-nc-sa", "creative commons attribution noncommercial sharealike", 5),
     Notice("cc-by-nd", "cc by nd"),
+    Notice("cc-by-nd", "creative commons attribution noderivatives", 4),
+    Notice("cc-by-nd", "creative commons attribution noderivs", 3),
     Notice("cc-by-sa", "cc by sa"),
+    Notice("cc-by-sa", "creative commons attribution sharealike", 4),
     Notice("cc0", "cc0 1 0"),
     Notice("epl", "eclipse public license", 2),
     Notice("lgpl", "gnu lesser general public license", 3),
@@ -88,6 +111,7 @@ _MATCH = pa.struct(
         "word": pa.int64(),
         "start": pa.int64(),
         "end": pa.int64(),
+        "is_part": pa.bool_(),
     }
 )
 _RESULT = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "matches": pa.list_(_MATCH)})
@@ -99,7 +123,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     Texts are compared as their words, with A-Z in lower case, so punctuation and line breaks inside
     a notice cost nothing. A match covers whole words. It has the notice's ``label`` and ``phrase``,
     its ``edits``, a ``score`` of 1 less the edits per character of the phrase, the number of its
-    first ``word`` from 0, and its span ``text[start:end]`` in code points.
+    first ``word`` from 0, and its span ``text[start:end]`` in code points. ``is_part`` says that it
+    lies within a longer match, as the name of a license does in that of its stricter variant.
 
     Every exact match is reported. An inexact one is reported unless it overlaps a better match of
     the same notice; ties go to the earlier, then the shorter. A null or empty text has no words and
@@ -126,10 +151,8 @@ class NoticeScanner:
         self._lengths = {notice: len(notice.words) for notice in notices}
         self._patterns = {}
         for notice, length in self._lengths.items():
-            n_seeds, escaped = notice.max_edits + 1, regex.escape(notice.words)
-            self._patterns[notice] = [
-                regex.compile(f"(?:{escaped}){{e<={edits}}}") for edits in range(n_seeds)
-            ]
+            n_seeds = notice.max_edits + 1
+            self._patterns[notice] = [notice.pattern(edits) for edits in range(n_seeds)]
             for start, end in pairwise(length * part // n_seeds for part in range(n_seeds + 1)):
                 seed = notice.words[start:end]
                 self._seeds.add_word(seed, [*self._seeds.get(seed, []), (notice, end)])
@@ -179,6 +202,11 @@ class NoticeScanner:
         """Trace matches in the line of words back to the text."""
         found.sort(key=lambda match: (*match[:3], match[3].label, match[3].phrase))
         spans = [word.span() for word in _WORD.finditer(text)]
+        parts, reach = set(), 0
+        for start, end in sorted({match[:2] for match in found}, key=lambda s: (s[0], -s[1])):
+            if end <= reach:
+                parts.add((start, end))
+            reach = max(reach, end)
         matches, word, counted_to = [], 0, 1
         for start, end, edits, notice in found:
             word, counted_to = word + line.count(" ", counted_to, start), start
@@ -191,6 +219,7 @@ class NoticeScanner:
                     "word": word,
                     "start": spans[word][0],
                     "end": spans[word + line.count(" ", start, end)][1],
+                    "is_part": (start, end) in parts,
                 }
             )
         return matches

@@ -72,7 +72,8 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that each document mentions.
 
     The ``base`` columns count only the exact names of the four common families. ``labels`` adds
-    further and misspelt notices, and ``score`` is that of the best match, or 0.
+    further and misspelt notices, but none that is only part of a longer one. ``score`` is that of
+    the best match, or 0.
     """
 
     def labels(matches: Column) -> Column:
@@ -87,7 +88,7 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_min(base["word"]).alias("first_word"),
         F.array_max(base["word"]).alias("last_word"),
         labels(base).alias("base_labels"),
-        labels(matches).alias("labels"),
+        labels(F.concat(base, F.filter(matches, lambda match: ~match.is_part))).alias("labels"),
         F.coalesce(F.array_max(matches["score"]), F.lit(0.0)).alias("score"),
         F.to_json(matches).alias("spans"),
     )

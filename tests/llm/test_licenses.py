@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmine.llm.licenses import NOTICES, Notice, NoticeScanner, scan_licenses
+from reelmine.llm.queries import license_notices
 from tests.llm.corpus import DOCS, odd_documents, prose, with_clashing_columns
 
 
@@ -63,6 +64,32 @@ def test_matches_have_their_edits_word_and_span(text, expected):
     assert found == expected
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.text("ab ", max_size=9), st.integers(0, 3), st.integers(0, 1))
+def test_a_name_and_its_rest_each_keep_their_bound(run, edits, name_edits):
+    splits = (
+        (edit_distance(run[:cut], "aba"), edit_distance(run[cut:], " bba"))
+        for cut in range(len(run) + 1)
+    )
+    fits = any(name <= name_edits and name + rest <= edits for name, rest in splits)
+    assert bool(Notice("x", "aba bba", 3, name_edits).pattern(edits).fullmatch(run)) == fits
+
+
+def test_labels_name_the_stricter_variant_and_ignore_lookalikes(spark, tmp_path):
+    labels = {
+        "Creative Commons Attribution 4.0": "cc-by",
+        "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc",
+        "Creative Commons Attribution-NoDerivatives 4.0": "cc-by-nd",
+        "Creative Comons Attribution Non-Commercial Share Alike": "cc-by-nc-sa",
+        "CC BY-NC-ND": "cc-by,cc-by-nc-nd",
+        "Apche Licence or BSD licence": "apache,bsd",
+        "It is a bad license. Does it license the cache license?": "",
+    }
+    spark.createDataFrame([*enumerate(labels)], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(license_notices(spark, str(tmp_path)).collect())
+    assert [row.labels for row in found] == [*labels.values()]
+
+
 def test_a_phrase_must_be_longer_than_its_edits():
     with pytest.raises(ValueError, match="more characters"):
         Notice("x", "ab", 2)
