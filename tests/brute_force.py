@@ -210,3 +210,40 @@ def splits(levels):
 
 def best_cut(levels):
     return max(cuts(levels), key=lambda cut: cut[1])
+
+
+def alternating_least_squares(ratings, users, iterations, regularisation):
+    """The factors of the users and of the movies, from the users' starting ``{id: vector}``."""
+
+    def solved(by, fixed):
+        result = {}
+        for entity, own in profiles(ratings, by).items():
+            known = np.array([fixed[other] for other in own])
+            penalty = regularisation * len(own) * np.eye(known.shape[1])
+            result[entity] = np.linalg.solve(known.T @ known + penalty, [*own.values()] @ known)
+        return result
+
+    for _ in range(iterations):
+        movies = solved("movie", users)
+        users = solved("user", movies)
+    return users, movies
+
+
+def blocks(edges):
+    """Each biconnected block as ``{edge: (weight of src, weight of dst)}``.
+
+    Two edges share a block unless the removal of some vertex parts them. A vertex stands for all of
+    its component that its removal parts from the edge, and for itself.
+    """
+    vertices, whole = set(adjacency(edges)), components(edges)
+    without = {v: components([e for e in edges if v not in e], vertices - {v}) for v in vertices}
+
+    def weight(vertex, other):
+        n_with_other = [*without[vertex].values()].count(without[vertex][other])
+        return [*whole.values()].count(whole[vertex]) - n_with_other
+
+    found = defaultdict(dict)
+    for a, b in edges:
+        sides = tuple(without[v][b if v == a else a] for v in vertices)
+        found[sides][a, b] = weight(a, b), weight(b, a)
+    return list(found.values())
