@@ -1,16 +1,24 @@
-"""From a file of labelled points to a report of named clusters."""
+"""From a file of labelled points to named clusters, as a report or as a stored model."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.jobs.common import FileOptions, Input, JobResult, JobRun, TextInput
+from reelmine.operators.cluster_model import ClusterModel
 from reelmine.operators.clusters import name_clusters
 from reelmine.operators.linkage import approximate_clusters, cluster_points
-from reelmine.plans.scratch import materialize, materialize_and_measure
+from reelmine.plans.scratch import materialize, materialize_and_measure, row_count, store
+from reelmine.sources import files
 from reelmine.sources.formats import points_format
 from reelmine.sources.lines import as_points
 from reelmine.sources.reports import write_clusters
+from reelmine.sources.tables import SCHEMAS
+
+
+def _read_points(run: JobRun, points: TextInput, dimensions: int) -> DataFrame:
+    [parsed] = run.read(Input("points", points, points_format(dimensions), numbered=True))
+    return as_points(parsed.rows)
 
 
 def point_clusters(
@@ -28,10 +36,36 @@ def point_clusters(
     for the quicker pre-clustering.
     """
     run = JobRun(spark, options, output)
-    [parsed] = run.read(Input("points", points, points_format(dimensions), numbered=True))
-    labelled = as_points(parsed.rows)
+    labelled = _read_points(run, points, dimensions)
     clusters = (approximate_clusters if approximate else cluster_points)(labelled, k)
     clustered = materialize(labelled.join(clusters, "point_id"))
     named, counts = materialize_and_measure(name_clusters(clustered), n_wrong="count_if(is_wrong)")
     write_clusters(named, output, options.single_file)
     return run.finish(named, n_wrong=counts.n_wrong)
+
+
+def train_clusters(
+    spark: SparkSession,
+    points: TextInput,
+    k: int,
+    output: str,
+    dimensions: int = 4,
+    options: FileOptions = FileOptions(),
+) -> JobResult:
+    """Find ``k`` centroid-linkage clusters, and store each one's id, name, centroid and radius."""
+    run = JobRun(spark, options, output)
+    labelled = _read_points(run, points, dimensions)
+    clustered = labelled.join(cluster_points(labelled, k), "point_id")
+    model = ClusterModel.of(clustered, dimensions).save(output)
+    return run.finish(model.table, n_clusters=row_count(model.table))
+
+
+def classify_points(spark: SparkSession, model: str, points: str, output: str) -> JobResult:
+    """Assign a Parquet table of ``point_id, features, label`` to the nearest stored clusters."""
+    files.require_absent(spark, output)
+    specimens = spark.read.schema(SCHEMAS["specimens"]).parquet(points)
+    assigned = store(ClusterModel.load(spark, model).classify(specimens), output)
+    counts = assigned.selectExpr(
+        "count(*) AS n_points", "count_if(is_outside) AS n_outside", "count_if(is_wrong) AS n_wrong"
+    )
+    return JobResult(assigned, {"outputs": [output], **counts.first().asDict()})

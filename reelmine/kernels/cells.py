@@ -1,0 +1,66 @@
+"""The merges that the cells of a grid propose, each from its own clusters and those of its halo."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+
+from reelmine.kernels.batches import from_matrix, group_starts, to_matrix
+from reelmine.kernels.linkage import link_groups
+from reelmine.kernels.nearest import with_ties
+
+
+def proposed_merges(rows: pa.Table, group: str, axes: Sequence[int], by_angle: bool) -> pa.Table:
+    """Link each cell up to its ``horizon``, and return the merges of which it is a witness.
+
+    ``rows`` are sorted by ``cell_key`` and ``point_id``. A merge's witnesses are the cells within
+    the horizon of the box around its two old centroids and the new one; ``n_witnesses`` counts
+    them. ``peak`` is the highest key so far and ``merge_no`` the number of merges since. Both
+    depend only on how the new cluster came about, so they are the same in all cells that get it
+    right.
+    """
+    starts, points = group_starts(rows, "cell_key"), to_matrix(rows["features"])
+    side, horizon = (rows[name].to_numpy() for name in ("side", "horizon"))
+    tree = link_groups(starts, points, rows["weight"].to_numpy(), by_angle, horizon[starts])
+
+    b = np.flatnonzero(tree.merge_no)
+    cell = starts.searchsorted(b, "right")
+    b = b[np.lexsort((tree.merge_no[b], cell))]
+    a, distance, centroid = tree.parent[b], tree.distance[b], tree.centroid[b]
+    by_key = np.lexsort((b, a, distance, cell))
+    peak = by_key[np.maximum.accumulate(by_key.argsort())]
+
+    corners = np.stack([*_centroids_before(points, a, b, centroid), centroid])[:, :, axes]
+    reach, side = with_ties(horizon[b, None]), side[b, None]
+    first, last = (
+        np.floor(edge / side).clip(-(2.0**63), 2.0**63)
+        for edge in (corners.min(axis=0) - reach, corners.max(axis=0) + reach)
+    )
+    own = to_matrix(rows["cell"])[b]
+
+    ids = rows["point_id"].to_numpy()
+    key = {"distance": distance, "cluster_a": ids[a], "cluster_b": ids[b]}
+    merges = {group: rows[group].take(b)} | key
+    merges |= {
+        "merged_size": tree.weight[b],
+        "features": from_matrix(centroid),
+        "peak": pa.StructArray.from_arrays([part[peak] for part in key.values()], list(key)),
+        "merge_no": (np.arange(len(b)) - peak).astype(np.int32),
+        "n_witnesses": (last - first + 1).prod(axis=1).astype(np.int64),
+    }
+    return pa.table(merges).filter(((first <= own) & (own <= last)).all(axis=1))
+
+
+def _centroids_before(
+    points: np.ndarray, a: np.ndarray, b: np.ndarray, centroid: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where the two clusters lay, given the merges of rows ``b`` into rows ``a`` in their order."""
+    by_cluster = np.argsort(a, kind="stable")
+    is_last = np.diff(a[by_cluster], append=-1) != 0
+    again = np.flatnonzero(~is_last)
+    before, final = points[a], points.copy()
+    before[by_cluster[again + 1]] = centroid[by_cluster[again]]
+    final[a[by_cluster[is_last]]] = centroid[by_cluster[is_last]]
+    return before, final[b]

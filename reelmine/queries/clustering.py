@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.functions.numbers import rounded
-from reelmine.jobs.clustering import point_clusters
+from reelmine.jobs.clustering import classify_points, point_clusters, train_clusters
 from reelmine.operators import clusters, linkage
+from reelmine.operators.grid import pairs_within
 from reelmine.operators.nearest import nearest_points
 from reelmine.plans.joins import lookup
 from reelmine.queries.inputs import output_path
-from reelmine.sources.tables import read_file_lines, read_table
+from reelmine.sources.tables import read_file_lines, read_table, table_path
 
 _DIMENSIONS = 4
 
@@ -41,6 +42,18 @@ def point_clustering_job(
     )
 
 
+def point_classification_job(
+    spark: SparkSession, sf_dir: str, k: int = 3, output: str | None = None
+) -> DataFrame:
+    """Store the clusters of the points file, and assign each specimen to the nearest of them.
+
+    The clusters lie in ``model`` and the result in ``assigned`` under ``output``.
+    """
+    folder, specimens = output_path(spark, output), table_path(sf_dir, "specimens")
+    train_clusters(spark, read_file_lines(spark, sf_dir, "point_lines"), k, f"{folder}/model")
+    return classify_points(spark, f"{folder}/model", specimens, f"{folder}/assigned").table
+
+
 def plot_pairwise_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Euclidean distance between every two specimens of the same plot."""
     return clusters.pairwise_distances(_plotted(spark, sf_dir), "plot_id", _DIMENSIONS)
@@ -52,6 +65,17 @@ SELECT a.point_id AS point_a, b.point_id AS point_b, plot_id, {_DISTANCE} AS dis
 FROM plotted a JOIN plotted b USING (plot_id) WHERE a.point_id < b.point_id"""
 
 
+def close_specimen_pairs(spark: SparkSession, sf_dir: str, max_distance: float = 0.02) -> DataFrame:
+    """The specimens of any plots whose measurements nearly coincide, as double entries would."""
+    return pairs_within(_measured(spark, sf_dir), [], _DIMENSIONS, max_distance)
+
+
+CLOSE_SPECIMEN_PAIRS_SQL = f"""
+WITH {_MEASURED_CTES}
+SELECT a.point_id AS point_a, b.point_id AS point_b, {_DISTANCE} AS distance
+FROM measured a JOIN measured b ON a.point_id < b.point_id WHERE round(distance, 9) <= 0.02"""
+
+
 def nearest_specimen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each specimen's nearest other one in any plot, which shows double entries and odd labels."""
     points = _measured(spark, sf_dir)

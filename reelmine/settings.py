@@ -31,7 +31,9 @@ TILE_SIDE = Limit("spark.reelmine.tileSide", 256)
 #: The most rows of one group that a task holds in memory. Larger groups are split across tasks.
 TASK_ROWS = Limit("spark.reelmine.taskRows", 500_000)
 #: The most points of one group that a task clusters. Beyond it, the work is spread over tasks.
-LINKAGE_POINTS = Limit("spark.reelmine.linkagePoints", 40_000)
+LINKAGE_POINTS = Limit("spark.reelmine.linkagePoints", 20_000)
+#: A group with more points is first clustered in cells of this size, as far as these get on.
+LINKAGE_CELL_POINTS = Limit("spark.reelmine.linkageCellPoints", 8_000)
 #: The memory that a task may give to a component whose betweenness it computes.
 SEARCH_BYTES = Limit("spark.reelmine.searchBytes", 1 << 30)
 #: A component with more edges is taken apart at its cut vertices before it is searched.

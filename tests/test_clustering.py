@@ -1,6 +1,8 @@
 """Nearest points and centroid linkage against searches of all pairs."""
 
+import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,8 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmine.kernels.linkage import link_groups
-from reelmine.operators import clusters, linkage
+from reelmine.operators import clusters, linkage, linkage_cells
+from reelmine.operators.cluster_model import ClusterModel
+from reelmine.operators.linkage_cells import merges_in_cells
+from reelmine.operators.linkage_islands import merges_in_islands
 from reelmine.operators.nearest import nearest_points
+from reelmine.plans.scratch import materialize
 from reelmine.settings import LINKAGE_POINTS
 from tests import brute_force
 from tests.helpers import POINTS, assert_rows, configured, rows
@@ -116,6 +122,101 @@ def test_groups_beyond_one_task_get_the_same_dendrogram(spark):
         assert_rows(linkage.merge_history(_grouped(spark, plots), "plot"), _histories(plots))
 
 
+def _merges_in_one_piece(vectors):
+    tree = link_groups(np.array([0]), vectors, np.ones(len(vectors), dtype=np.int64))
+    return [(int(tree.parent[row]), int(row)) for row in tree.merge_no.argsort()[1:]]
+
+
+def _phase(spark, vectors, next_merges, limit):
+    points = spark.createDataFrame(list(enumerate(vectors.tolist())), POINTS)
+    points = materialize(points.selectExpr("7 AS plot", "*", "1L AS weight"))
+    with configured(spark, {LINKAGE_POINTS.key: limit}):
+        merges = next_merges(points, "plot", False).orderBy("peak", "merge_no")
+        return merges.select("cluster_a", "cluster_b").collect()
+
+
+@pytest.mark.parametrize("next_merges", [merges_in_cells, merges_in_islands])
+@pytest.mark.parametrize("dimensions, decimals", [(1, 9), (2, 2), (3, 9)])
+def test_a_phase_makes_many_of_the_first_merges(spark, next_merges, dimensions, decimals):
+    vectors = np.random.default_rng(dimensions).uniform(-0.4, 0.5, (4_000, dimensions))
+    made = _phase(spark, vectors.round(decimals), next_merges, 1_500)
+    assert made == _merges_in_one_piece(vectors.round(decimals))[: len(made)]
+    assert len(made) > 800
+
+
+@pytest.mark.parametrize("decimals", [9, 2])
+def test_cells_stop_at_their_first_dispute(spark, monkeypatch, decimals):
+    # With a horizon nearly as wide as the halo, errors from its edge are sure to reach a cell.
+    monkeypatch.setattr(linkage_cells, "_HORIZON", 0.19)
+    vectors = np.random.default_rng(5).uniform(0, 1, (3_000, 2)).round(decimals)
+    made = _phase(spark, vectors, merges_in_cells, 200)
+    assert made == _merges_in_one_piece(vectors)[: len(made)]
+    assert len(made) < 2_500
+
+
+def test_a_horizon_stops_groups_alone_and_side_by_side_alike():
+    vectors = np.random.default_rng(6).normal(0, 1, (300, 2))
+    whole = link_groups(np.array([0]), vectors, np.ones(300))
+    n_within = whole.merge_no[whole.distance > 0.2].min() - 1
+    for n in (1, 4):
+        copies = np.tile(vectors, (n, 1))
+        cut = link_groups(np.arange(n) * 300, copies, np.ones(n * 300), horizons=0.2)
+        assert cut.merge_no[:300].tolist() == [no * (no <= n_within) for no in whole.merge_no]
+
+
+@pytest.mark.parametrize("by_angle, k", [(False, 5), (False, 5_900), (True, 12)])
+def test_cells_alone_bring_a_large_group_down_to_one_task(spark, caplog, by_angle, k):
+    vectors = np.random.default_rng(7).normal(0, 1, (6_000, 3 if by_angle else 2))
+    lengths = np.linalg.norm(vectors, axis=1) if by_angle else np.ones(len(vectors))
+    tree = link_groups(np.array([0]), vectors / lengths[:, None], lengths, by_angle)
+    points = spark.createDataFrame(list(enumerate(vectors.tolist())), POINTS)
+    with configured(spark, {LINKAGE_POINTS.key: 900}), caplog.at_level("INFO", "reelmine"):
+        assert rows(linkage.cluster_points(points, k, by_angle)) == [*enumerate(tree.leaders(k))]
+    assert {log.args[0] for log in caplog.records if "clusters" in log.msg} == {"merges_in_cells"}
+
+
+@pytest.mark.parametrize("radius", [0, 0.3])
+def test_close_pairs_equal_comparing_all_pairs(spark, any_limits, radius):
+    far_out = {900: [1e200] * 3, 901: [1e200] * 3, 902: [-1e200, 0.0, 0.0]}
+    plots = {"a": _cloud(1, 400, decimals=1) | far_out, "b": _cloud(2, 200, 0, first_id=1_000)}
+    assert_rows(
+        clusters.pairwise_distances(_grouped(spark, plots), "plot", 3, radius),
+        [
+            (a, b, plot, distance)
+            for plot, cloud in plots.items()
+            for a, b in combinations(sorted(cloud), 2)
+            if round(distance := math.dist(cloud[a], cloud[b]), 9) <= radius
+        ],
+    )
+
+
+def test_close_pairs_of_a_huge_plot_take_no_quadratic_step(spark):
+    # Comparing all pairs of this lattice would take 8e10 steps.
+    lattice = "array(double(id % 640), 7D, double(id DIV 640), 0D, 0D, 0D) AS features"
+    points = spark.range(640**2).selectExpr("'p' AS plot", "id AS point_id", lattice)
+    assert clusters.pairwise_distances(points, "plot", 6, 1).count() == 2 * 640 * 639
+
+
+@pytest.mark.parametrize("n_clusters", [3, 70])
+def test_stored_clusters_classify_new_points(spark, tiny_limits, tmp_path, n_clusters):
+    known, new = _cloud(1, 140, decimals=0), _cloud(2, 90, decimals=0)
+    members = [(n, own, f"kind {n % n_clusters}", n % n_clusters) for n, own in known.items()]
+    labelled = spark.createDataFrame(members, f"{POINTS}, label string, cluster_id long")
+    ClusterModel.of(labelled, 3).save(str(tmp_path / "model"))
+
+    clouds = [[own for _, own, _, c in members if c == cluster] for cluster in range(n_clusters)]
+    centres, expected = [np.mean(cloud, axis=0) for cloud in clouds], []
+    for point, own in new.items():
+        distance, best = min((round(math.dist(own, c), 9), i) for i, c in enumerate(centres))
+        radius = max(round(math.dist(member, centres[best]), 9) for member in clouds[best])
+        is_wrong = best != 1 if point % 2 else None
+        expected.append((point, best, f"kind {best}", distance, distance > radius, is_wrong))
+    asked = [(point, own, "kind 1" if point % 2 else None) for point, own in new.items()]
+    asked += [(-1, [1.0], None), (-2, None, "kind 1"), (-3, [0.0, 0.0, math.nan], None)]
+    model = ClusterModel.load(spark, str(tmp_path / "model"))
+    assert_rows(model.classify(spark.createDataFrame(asked, f"{POINTS}, label string")), expected)
+
+
 def test_clusters_when_islands_keep_outgrowing_a_task(spark):
     plots = {"line": {i: [float(i), 0.0] for i in range(6)}}
     with configured(spark, {LINKAGE_POINTS.key: 2}):
