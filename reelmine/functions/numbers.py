@@ -11,6 +11,8 @@ DECIMALS = 9
 TIE_MARGIN = 2 * 10.0**-DECIMALS
 #: Scaling by this moves an exact half just past the midpoint, so that it rounds away from zero.
 HALF_UP = 1 + 2.0**-51
+#: Sums of half stars are exact. For other ratings, a spread this far below the sums is mere noise.
+SPREAD_NOISE = 1e-13
 
 
 def rounded(expression: str, decimals: int = DECIMALS) -> Column:

@@ -1,38 +1,44 @@
 """Pair statistics where several blockbusters share their audience.
 
 Setting one key aside per entity, as ``overlap`` does, is not enough then: everyone still meets
-everyone on the second hit. But entities that have the same values on the few *hot* keys are
-interchangeable there. They form a *group*, and two groups are scored once for all their members.
-Only the pairs that also meet on an ordinary key are treated one by one.
-
-The number of groups is bounded by the hot keys and their possible values, whatever the audience.
+everyone on the second hit. So the *hot* keys are taken out of the pair search altogether. Each
+entity carries its values on them as a short, dense *profile*, and those with equal profiles form a
+*group*. Only the pairs that also meet on an ordinary key get a row. All others are dealt with
+inside tasks: by ``profile_search`` where the best are sought, and by ``group_pulls`` where all
+count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.kernels.profiles import Profiles, pair_sums, row_by_row
 from reelmine.operators.overlap import Crowds, attributes_of, overlaps, value_sums
-from reelmine.plans.joins import lookup, tiled_pairs
-from reelmine.plans.scratch import materialize, materialize_and_measure
+from reelmine.plans.joins import lookup
+from reelmine.plans.scratch import materialize
 
-_MAX_HOT_KEYS = 12
+# Further blockbusters are treated as ordinary keys, which costs more but loses nothing.
+_MAX_HOT_KEYS = 128
+# A matrix product scores about this many pairs in the time that a join takes for one.
+_MATRIX_SPEEDUP = 16
 
 
 class HotGroups:
     """Entities grouped by their values on the hot keys. Get one from ``if_cheaper``."""
 
     def __init__(self, entries: DataFrame, keys: list[int], profiles: DataFrame) -> None:
-        self._entries, self._keys = entries, keys
-        profiles = profiles.withColumn("hot", F.slice("hot", 1, len(keys))).where(
-            " OR ".join(f"hot[{slot}] IS NOT NULL" for slot in range(len(keys)))
-        )
-        self._groups = materialize(profiles.groupBy("hot").agg(F.expr("min(entity) AS group_id")))
+        self._entries, self.keys = entries, keys
+        self._sums = ["n_common", *value_sums(entries)]
+        profiles = profiles.withColumn("hot", F.slice("hot", 1, len(keys)))
+        profiles = profiles.where("array_max(hot) IS NOT NULL")
+        groups = profiles.groupBy("hot").agg(F.expr("min(entity) AS group_id"))
         #: Each entity on a hot key: its attributes, its values there as ``hot``, and ``group_id``.
-        self.members = materialize(lookup(profiles, self._groups, "hot"))
+        self.members = materialize(lookup(profiles, groups, "hot"))
 
     @classmethod
     def if_cheaper(cls, entries: DataFrame, crowds: Crowds, n_aside: int = 1) -> HotGroups | None:
@@ -45,44 +51,31 @@ class HotGroups:
             return None
         by_crowd = crowds.sizes.orderBy(F.desc("crowd"), F.desc("key"))
         hits = by_crowd.take(min(crowds.n_blockbusters, _MAX_HOT_KEYS))
-        keys, slots = [hit.key for hit in hits], range(len(hits))
-        value = F.col("value") if value_sums(entries) else F.lit(1)
-        hot = F.array(*(F.max(F.when(F.col("key") == key, value)) for key in keys))
-        n_held = [" + ".join(f"int(hot[{i}] IS NOT NULL)" for i in range(n + 1)) for n in slots]
-        is_kept = [f"hot[{n}] IS NOT NULL AND {n_held[n]} > {n_aside}" for n in slots]
-        profiles, totals = materialize_and_measure(
+        keys, value = [hit.key for hit in hits], "double(value)" if value_sums(entries) else "1D"
+        profiles = materialize(
             entries.where(F.col("key").isin(keys))
             .groupBy("entity", *attributes_of(entries))
-            .agg(hot.alias("hot")),
-            **{f"kept{n}": f"count_if({is_kept[n]})" for n in slots},
+            .agg(F.expr(f"map_from_entries(collect_list(struct(key, {value}))) AS hot"))
+            .withColumn("hot", F.array(*(F.col("hot")[key] for key in keys)))
         )
-        cost_aside = sum(totals[f"kept{n}"] ** 2 for n in slots)
-        if cost_aside <= crowds.n_entries:
-            return None
-        counts = (f"approx_count_distinct(string(slice(hot, 1, {n + 1})))" for n in slots)
-        n_groups = profiles.selectExpr(*counts).first()
-        costs = [n_groups[n] ** 2 + sum(hit.crowd**2 for hit in hits[n + 1 :]) for n in slots]
-        n_hot = costs.index(min(costs)) + 1
-        return cls(entries, keys[:n_hot], profiles) if min(costs) < cost_aside else None
-
-    @cached_property
-    def group_pairs(self) -> DataFrame:
-        """Statistics over the hot keys of each ``group_id_a, group_id_b`` that share one.
-
-        Pairs come in both orders, and every group is paired with itself.
-        """
-        holders = self._groups.selectExpr("*", "posexplode(hot) AS (slot, held)").dropna()
-        first_shared = " ".join(f"WHEN {self._share(i)} THEN {i}" for i in range(len(self._keys)))
-        ends = ["group_id_a", "hot_a", "group_id_b", "hot_b"]
-        both_orders = f"stack(2, {', '.join(ends + ends[2:] + ends[:2])}) AS ({', '.join(ends)})"
-        pairs = (
-            tiled_pairs(holders.drop("held"), ["slot"], "group_id")
-            .where(f"slot = CASE {first_shared} END")
-            .selectExpr(both_orders)
-            .union(self._groups.select("group_id", "hot", "group_id", "hot"))
+        # Per number of hot keys: the groups, and the entities that could not set the last aside.
+        prefixes = sorted(
+            profiles.selectExpr("hot", f"explode(sequence(1, {len(keys)})) AS n")
+            .withColumn("hot", F.expr("slice(hot, 1, n)"))
+            .groupBy("n")
+            .agg(
+                F.expr("approx_count_distinct(string(hot), 0.2D) AS n_groups"),
+                F.expr(f"count(if(size(array_compact(hot)) > {n_aside}, hot[n - 1], NULL)) n_kept"),
+            )
+            .collect()
         )
-        sums = (f"{total} AS {name}" for name, total in self._hot_sums().items())
-        return materialize(pairs.selectExpr("group_id_a", "group_id_b", *sums))
+        cost_aside = sum(prefix.n_kept**2 for prefix in prefixes)
+        cost, n_hot = min(
+            (n_groups**2 / _MATRIX_SPEEDUP + sum(hit.crowd**2 for hit in hits[n:]), n)
+            for n, n_groups, _ in prefixes
+        )
+        pays = cost_aside > max(cost, crowds.n_entries)
+        return cls(entries, keys[:n_hot], profiles) if pays else None
 
     @cached_property
     def meeting_pairs(self) -> DataFrame:
@@ -90,29 +83,30 @@ class HotGroups:
 
         The statistics range over all keys. Their part from the hot ones is prefixed ``hot_``.
         """
-        pairs = overlaps(materialize(self._entries.where(~F.col("key").isin(self._keys))), 1)
+        pairs = overlaps(materialize(self._entries.where(~F.col("key").isin(self.keys))), 1)
+        names, no_keys = self._sums, F.array_repeat(F.lit(None).cast("double"), len(self.keys))
+        added = ", ".join(f"hot_{name} double" for name in names)
+        schema = f"{pairs.schema.toNullable().toDDL()}, {added}"
         for side in "ab":
             named = self.members.selectExpr(f"entity AS entity_{side}", f"hot AS hot_{side}")
             pairs = lookup(pairs, named, f"entity_{side}", "left")
-        sums = self._hot_sums()
+            pairs = pairs.withColumn(f"hot_{side}", F.coalesce(f"hot_{side}", no_keys))
+
+        def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                a, b = Profiles.of(batch, "hot_a"), Profiles.of(batch, "hot_b")
+                sums = pair_sums(a, b, row_by_row)
+                batch = batch.drop_columns(["hot_a", "hot_b"])
+                for name in names:
+                    batch = batch.append_column(f"hot_{name}", pa.array(sums[name]))
+                yield batch
+
         return materialize(
-            pairs.withColumns({f"hot_{name}": F.expr(total) for name, total in sums.items()})
-            .withColumns({name: F.expr(f"{name} + hot_{name}") for name in sums})
-            .drop("hot_a", "hot_b")
+            pairs.mapInArrow(add_sums, schema)
+            .withColumn("hot_n_common", F.expr("bigint(hot_n_common)"))
+            .withColumns({name: F.expr(f"{name} + hot_{name}") for name in names})
         )
 
     def hot_part(self, pairs: DataFrame) -> DataFrame:
         """Some ``meeting_pairs`` with the statistics that their two groups have."""
-        return pairs.withColumns({name: F.col(f"hot_{name}") for name in self._hot_sums()})
-
-    def _share(self, slot: int) -> str:
-        return f"hot_a[{slot}] IS NOT NULL AND hot_b[{slot}] IS NOT NULL"
-
-    def _hot_sums(self) -> dict[str, str]:
-        def at(slot: int, term: str) -> str:
-            term = term.replace("value_a", f"hot_a[{slot}]").replace("value_b", f"hot_b[{slot}]")
-            return f"if({self._share(slot)}, {term}, 0)"
-
-        terms = {"n_common": "1L"} | value_sums(self._entries)
-        slots = range(len(self._keys))
-        return {name: " + ".join(at(slot, term) for slot in slots) for name, term in terms.items()}
+        return pairs.withColumns({name: F.col(f"hot_{name}") for name in self._sums})

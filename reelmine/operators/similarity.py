@@ -12,12 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.functions.numbers import rounded
+from reelmine.functions.numbers import SPREAD_NOISE, TIE_MARGIN, rounded
+from reelmine.kernels.profiles import Cosine, Geometry, Jaccard, Pearson
 from reelmine.operators.blockbusters import HotGroups
+from reelmine.operators.cosine_join import likely_similar
 from reelmine.operators.overlap import Crowds, around, overlaps
+from reelmine.operators.profile_search import ProfileIndex
 from reelmine.operators.ratings import sides
 from reelmine.plans.joins import lookup
 from reelmine.plans.scratch import materialize, select_stored
+from reelmine.settings import require_positive
 
 
 @dataclass(frozen=True)
@@ -32,8 +36,8 @@ class Measure:
     spare neighbour searches the pairs of a blockbuster's audience by giving the ``strength`` of an
     entry, and the ``lone_score`` of two entities whose only common key has strengths ``{a}`` and
     ``{b}``. That score must rise with either strength, and no slower when the other is higher.
-    Where several blockbusters share an audience, a measure that uses profiles is spared their pairs
-    by naming its ``norm``: the one profile column in its score, which must fall as that rises.
+    Where several blockbusters share an audience, a measure is spared their pairs if it also comes
+    as a ``geometry``, and names as its ``norm`` the one profile column that its score uses, if any.
     """
 
     name: str
@@ -43,12 +47,13 @@ class Measure:
     strength: str | None = None
     lone_score: str | None = None
     norm: str | None = None
+    geometry: Geometry | None = None
 
 
 _SPREAD_A = "(n_common * sum_aa - sum_a * sum_a)"
 _SPREAD_B = "(n_common * sum_bb - sum_b * sum_b)"
-# Sums of half stars are exact. For other ratings, a spread this far below the sums is mere noise.
-_BOTH_VARY = f"{_SPREAD_A} > 1E-13 * sum_a * sum_a AND {_SPREAD_B} > 1E-13 * sum_b * sum_b"
+_BOTH_VARY = f"""{_SPREAD_A} > {SPREAD_NOISE}D * sum_a * sum_a
+    AND {_SPREAD_B} > {SPREAD_NOISE}D * sum_b * sum_b"""
 
 #: Correlation over the common keys, centred on the means over those keys; 0 if a side is constant.
 PEARSON = Measure(
@@ -56,6 +61,7 @@ PEARSON = Measure(
     f"if({_BOTH_VARY}, (n_common * sum_ab - sum_a * sum_b) / sqrt({_SPREAD_A} * {_SPREAD_B}), 0D)",
     min_common=2,
     uses_profiles=False,
+    geometry=Pearson(),
 )
 #: Dot product over the norms of both whole profiles; -1 if a norm is 0. Neighbour searches
 #: by it expect positive ratings.
@@ -65,6 +71,7 @@ COSINE = Measure(
     strength="try_divide(value * value, squares)",
     lone_score="sqrt({a} * {b})",
     norm="squares",
+    geometry=Cosine(),
 )
 #: Cosine with unsquared ratings under the roots, which favours high ratings and may exceed 1.
 COSINE_SQRT_SUM = Measure(
@@ -73,6 +80,7 @@ COSINE_SQRT_SUM = Measure(
     strength="try_divide(value * value, total)",
     lone_score="sqrt({a} * {b})",
     norm="total",
+    geometry=Cosine(),
 )
 #: Common keys over keys of either entity; ratings play no part.
 JACCARD = Measure(
@@ -81,6 +89,7 @@ JACCARD = Measure(
     strength="-size",
     lone_score="-1 / ({a} + {b} + 1)",
     norm="size",
+    geometry=Jaccard(),
 )
 
 MEASURES = {measure.name: measure for measure in (PEARSON, COSINE, COSINE_SQRT_SUM, JACCARD)}
@@ -136,10 +145,22 @@ def pearson_similarity(
     )
 
 
-def cosine_similarity(ratings: DataFrame, by: str, min_common: int = 1) -> DataFrame:
-    """``<by>_a, <by>_b, n_common, similarity, similarity_sqrt_sum``: the cosine by both norms."""
+def cosine_similarity(
+    ratings: DataFrame, by: str, min_common: int = 1, min_similarity: float | None = None
+) -> DataFrame:
+    """``<by>_a, <by>_b, n_common, similarity, similarity_sqrt_sum``: the cosine by both norms.
+
+    Listing every pair is quadratic in the most crowded key. With a positive ``min_similarity``,
+    compared at 9 decimals, that key makes no pairs other than those returned.
+    """
     entries = as_entries(ratings, by, with_profiles=True)
-    return _named(overlaps(entries, min_common), by).selectExpr(
+    if min_similarity is None:
+        pairs = overlaps(entries, min_common)
+    else:
+        require_positive(min_common=min_common, min_similarity=min_similarity)
+        pairs = likely_similar(entries, min_similarity).where(F.col("n_common") >= min_common)
+        pairs = pairs.where(rounded(COSINE.score) >= min_similarity)
+    return _named(pairs, by).selectExpr(
         f"{by}_a",
         f"{by}_b",
         "n_common",
@@ -182,18 +203,19 @@ def _similar_by_groups(groups: HotGroups, min_common: int, min_similarity: float
 
     The latter depends only on the two groups and sizes, so no pair is listed that does not qualify.
     """
-    ends, is_enough = ["entity_a", "entity_b"], F.col("n_common") >= min_common
+    ends, kind = ["entity_a", "entity_b"], ["hot", "norm"]
     members = groups.members.where(F.size("hot") / F.col("size") >= min_similarity)
-    by_side = [
-        members.selectExpr(*(f"{name} AS {name}_{side}" for name in ("group_id", "size", "entity")))
-        for side in "ab"
-    ]
-    alike = groups.group_pairs.where(is_enough)
-    for side in by_side:
-        alike = lookup(alike, side.drop(*ends).distinct(), side.columns[0])
-    alike = alike.where(F.expr(JACCARD.score) >= min_similarity)
-    for side in by_side:
-        alike = lookup(alike, side, side.columns[:2])
+    members = members.withColumn("norm", F.col("size"))
+    kinds = materialize(members.groupBy(*kind).agg(F.expr("min(entity) AS seeker")))
+    offers = kinds.withColumnRenamed("seeker", "neighbor_id")
+    index = ProfileIndex(offers, Jaccard(min_common), len(groups.keys))
+    alike = index.reaching(kinds, min_similarity - TIE_MARGIN)
+    members = lookup(members, kinds, kind)
+    for side, end in zip("ab", ("seeker", "neighbor_id")):
+        named = members.selectExpr(f"seeker {end}", f"entity entity_{side}", f"size size_{side}")
+        alike = lookup(alike, named, end)
+    n_common = F.expr("bigint(rint((size_a + size_b) * similarity / (1 + similarity)))")
     columns, met = [*ends, "size_a", "size_b", "n_common"], groups.meeting_pairs
     unmet = alike.where("entity_a < entity_b").join(met, ends, "left_anti")
-    return met.where(is_enough).select(*columns).union(unmet.select(*columns))
+    unmet = unmet.withColumn("n_common", n_common).select(*columns)
+    return met.where(F.col("n_common") >= min_common).select(*columns).union(unmet)

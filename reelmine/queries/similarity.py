@@ -95,6 +95,14 @@ WITH {CURRENT_CTE}
 SELECT * RENAME (a AS movie_a, b AS movie_b) FROM {cosine_sql("latest")} WHERE a < b"""
 
 
+def similar_movie_pairs(spark: SparkSession, sf_dir: str, min_similarity: float = 0.7) -> DataFrame:
+    """Only the movies with a high cosine, found without pairing up all that a heavy user rated."""
+    return cosine_similarity(read_current(spark, sf_dir), "movie", min_similarity=min_similarity)
+
+
+SIMILAR_MOVIE_PAIRS_SQL = f"{MOVIE_COSINE_SIMILARITY_SQL} AND round(similarity, 9) >= 0.7"
+
+
 def movie_jaccard_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far the audiences of two movies overlap, whatever their ratings."""
     return jaccard_similarity(read_pairs(spark, sf_dir), "movie")

@@ -117,3 +117,27 @@ def skewed_ratings(seed, n_users=30, n_movies=24):
 def ratings_frame(spark, ratings):
     """A DataFrame of a ``{(user, movie): rating}`` dictionary."""
     return spark.createDataFrame([(*pair, float(r)) for pair, r in ratings.items()], RATINGS)
+
+
+@contextmanager
+def rows_shuffled():
+    """Collect the rows that each shuffle writes on the way to a table stored in the block."""
+    counts = []
+
+    def visit(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            visit(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            visit(node.plan())
+        elif node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        for number in range(node.children().size()):
+            visit(node.children().apply(number))
+
+    def run_again(frame, _):
+        execution = frame._jdf.queryExecution()
+        execution.toRdd().count()
+        visit(execution.executedPlan())
+
+    with watching_tables(run_again):
+        yield counts

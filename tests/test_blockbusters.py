@@ -9,8 +9,9 @@ from reelmine.operators import neighbors, predictors, similarity
 from reelmine.operators.blockbusters import HotGroups
 from reelmine.operators.overlap import Crowds
 from reelmine.operators.ratings import PAIR
+from reelmine.plans.scratch import materialize, row_count
 from tests import brute_force
-from tests.helpers import PAIRS, assert_rows, ratings_frame, rows_written
+from tests.helpers import PAIRS, assert_rows, ratings_frame, rows_shuffled, rows_written
 
 
 def _ratings():
@@ -90,3 +91,69 @@ def test_twice_the_audience_of_three_hits_takes_twice_the_rows(spark):
         return sum(counts)
 
     assert work(40_000) < 2.1 * work(20_000)
+
+
+def _half_stars(n_hits, n_users=110):
+    """Most users rate each hit, and a few share a rare movie. Some never vary; some are twins."""
+    rng, hits = random.Random(n_hits), range(-n_hits, 0)
+    pairs = [(u, m) for u in range(n_users) for m in (*hits, u // 3) if rng.random() < 0.85]
+    rated = {(u, m): 3.0 if u % 20 == 0 else rng.randint(1, 10) / 2 for u, m in pairs}
+    return rated | {(2**60 + n, m): rated[1, m] for m in hits if (1, m) in rated for n in range(9)}
+
+
+@pytest.mark.parametrize("n_hits", [6, 20])
+def test_many_hits_change_no_neighbor_or_similar_pair(spark, tiny_limits, n_hits):
+    rated = _half_stars(n_hits)
+    users, frame = brute_force.profiles(rated, "user"), ratings_frame(spark, rated)
+    entries = similarity.as_entries(frame, "user")
+    assert len(HotGroups.if_cheaper(entries, Crowds.of(entries), n_aside=2).keys) == n_hits
+    assert_rows(
+        neighbors.neighbors_by_measure(frame, "user", list(brute_force.MEASURES), 3),
+        [
+            (measure, user, rank, other, score)
+            for measure in brute_force.MEASURES
+            for user, best in brute_force.neighbors(rated, "user", measure, 3).items()
+            for rank, (score, other) in enumerate(best, 1)
+        ],
+    )
+    assert_rows(
+        similarity.jaccard_similarity(frame, "user", 3, 0.75).drop("n_a", "n_b"),
+        [
+            (a, b, n_common, score)
+            for a, b in combinations(sorted(users), 2)
+            if (n_common := len(users[a].keys() & users[b])) >= 3
+            and (score := brute_force.jaccard(users[a], users[b])) >= 0.75
+        ],
+    )
+
+
+@pytest.mark.parametrize("n_hits", [6, 20])
+def test_many_hits_change_no_prediction(spark, tiny_limits, n_hits):
+    rated = _half_stars(n_hits)
+    asked = [(u, m) for u in range(110) for m in (-1, -2, u % 7, 999) if (u, m) not in rated]
+    requests = spark.createDataFrame(asked, PAIRS)
+    found = predictors.predict_user_based(ratings_frame(spark, rated), requests)
+    assert_rows(
+        found.select(*PAIR, "raw_prediction"),
+        [(*pair, brute_force.user_based_estimate(rated, *pair)) for pair in asked],
+    )
+
+
+@pytest.mark.parametrize("n_hits, watch", [(6, rows_shuffled), (20, rows_written)])
+@pytest.mark.parametrize("task", ["neighbors", "predictions"])
+def test_twice_the_audience_of_many_hits_takes_twice_the_rows(spark, task, n_hits, watch):
+    def work(n_users):
+        movies = f"explode(sequence(-{n_hits}L, -1L) || array(id DIV 2)) AS movie_id"
+        log = spark.range(n_users).selectExpr("id AS user_id", movies)
+        log = log.selectExpr("*", "(1 + pmod(hash(user_id, movie_id), 10)) / 2 AS rating")
+        is_held_out = "pmod(xxhash64(user_id, movie_id), 10) = 0"
+        train, requests = log.where(f"NOT {is_held_out}"), log.where(is_held_out).select(*PAIR)
+        with watch() as counts:
+            if task == "predictions":
+                result = predictors.predict_user_based(train, requests)
+            else:
+                result = neighbors.neighbors_by_measure(train, "user", ["pearson", "jaccard"], 3)
+            assert row_count(materialize(result)) > n_users / 2
+        return sum(counts)
+
+    assert work(8_000) < 2.3 * work(4_000)

@@ -8,7 +8,7 @@ from reelmine.operators import neighbors, similarity
 from reelmine.operators.overlap import PrefixSearch, overlaps
 from reelmine.operators.similarity import Measure, as_entries
 from tests import brute_force
-from tests.helpers import PAIRS, assert_rows, ratings_frame, rows, skewed_ratings
+from tests.helpers import PAIRS, assert_rows, ratings_frame, rows, rows_written, skewed_ratings
 
 RATED = skewed_ratings(seed=1)
 
@@ -121,6 +121,33 @@ def test_a_tie_made_by_rounding_goes_to_the_larger_id(spark, tiny_limits):
     assert rows(found) == [(0, 1, 9, 0.000005), (0, 2, 8, 0.000005)]
 
 
+@pytest.mark.parametrize(
+    "by, least, min_common", [("movie", 0.3, 1), ("user", 0.7, 2), ("user", 1, 1)]
+)
+def test_a_cosine_threshold_loses_no_pair(spark, tiny_limits, by, least, min_common):
+    # Two users whose ratings are in proportion, and one whose norm is 0.
+    rated = RATED | {(1000 + n, movie): n * (0.5 + movie) for n in (0, 1, 3) for movie in (0, 1)}
+    everyone = brute_force.profiles({pair: r for pair, r in rated.items() if r}, by)
+    found = similarity.cosine_similarity(ratings_frame(spark, rated), by, min_common, least)
+    expected = [
+        (a, b, score, brute_force.cosine(everyone[a], everyone[b], power=1))
+        for a, b in combinations(sorted(everyone), 2)
+        if len(everyone[a].keys() & everyone[b]) >= min_common
+        and round(score := brute_force.cosine(everyone[a], everyone[b]), 9) >= least
+    ]
+    assert expected
+    assert_rows(found.drop("n_common"), expected)
+
+
+def test_a_user_with_a_third_of_all_ratings_makes_no_pairs_below_a_cosine_threshold(spark):
+    # Through that user every two movies have a cosine of a third, which just misses the threshold.
+    raters = "explode(array(-1, id DIV 2, 1000000 + id)) AS user_id"
+    ratings = spark.range(100_000).selectExpr(raters, "id AS movie_id", "4D AS rating")
+    with rows_written() as counts:
+        found = similarity.cosine_similarity(ratings, "movie", min_similarity=0.334)
+    assert found.count() == 50_000 and max(counts) <= 400_000
+
+
 def test_a_measure_of_ones_own(spark):
     shared = Measure("shared", "double(n_common)", min_common=4, uses_profiles=False)
     found = neighbors.nearest_neighbors(ratings_frame(spark, RATED), "user", shared)
