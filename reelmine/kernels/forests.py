@@ -28,6 +28,40 @@ def smallest_connected(edges: pa.Table) -> pa.Table:
     return pa.table({"vertex": vertices, "root": vertices[root]})
 
 
+def spanning_rows(edges: pa.Table) -> np.ndarray:
+    """The rows of a spanning forest. Each tree hooks onto its least neighbour, again and again."""
+    vertices, src, dst = number_vertices(edges)
+    root, rows, chosen = np.arange(len(vertices)), np.arange(edges.num_rows), []
+    while len(rows := rows[root[src[rows]] != root[dst[rows]]]):
+        low, high = np.sort([root[src[rows]], root[dst[rows]]], axis=0)
+        by_low = np.argsort(low)
+        hooks = by_low[np.unique(high[by_low], return_index=True)[1]]
+        root[high[hooks]] = low[hooks]
+        chosen.append(rows[hooks])
+        while not np.array_equal(above := root[root], root):
+            root = above
+    return np.concatenate([rows, *chosen])
+
+
+def range_extremes(stretches: pa.Table, values: pa.Table) -> pa.Table:
+    """``vertex, low, high`` over the values placed from each one's ``first`` to its ``last``.
+
+    Runs of doubling length are combined, and a stretch is covered by two runs of one length.
+    """
+    values = values.sort_by("place")
+    places = values["place"].to_numpy()
+    start = places.searchsorted(stretches["first"].to_numpy())
+    end = places.searchsorted(stretches["last"].to_numpy(), "right")
+    runs = np.stack([values["low"].to_numpy(), -values["high"].to_numpy()])
+    found, length = np.zeros((2, len(start)), np.int64), 1
+    while runs.size:
+        due = np.flatnonzero((end - start) // length == 1)
+        found[:, due] = np.minimum(runs[:, start[due]], runs[:, end[due] - length])
+        runs, length = np.minimum(runs[:, :-length], runs[:, length:]), 2 * length
+    answers = pa.table({"vertex": stretches["vertex"], "low": found[0], "high": -found[1]})
+    return answers.filter(end > start)
+
+
 def merges_by_level(edges: pa.Table) -> pa.Table:
     """Add edges by rising ``level`` (Kruskal) and describe each merge of two vertex sets.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.kernels.blocks import biconnected_blocks
+from reelmine.operators.biconnected import split_into_blocks
 from reelmine.operators.components import (
     both_directions,
     connected_components,
@@ -153,23 +154,23 @@ class Graph:
         """Like ``split_at_hubs``, but at every vertex whose removal would part a component.
 
         The pieces are the biconnected blocks, so trees and chains fall into single edges. A task
-        finds them in one pass; components too large for that are first split at their hubs. Those
-        of up to ``HUB_SPLIT_EDGES`` edges are quicker to search as they are.
+        finds them in one pass, and joins do for a component that no task could search. Other
+        components of up to ``HUB_SPLIT_EDGES`` edges are quicker to search as they are.
         """
-        limit, worthwhile = self.searchable_edges, HUB_SPLIT_EDGES.of(self.edges)
-        graph = self.split_at_hubs() if self.most_edges > limit else self
-        if graph.most_edges <= worthwhile:
-            return graph
-        chosen = graph.sizes.where(f"n_edges > {worthwhile} AND n_edges <= {limit}")
-        edges = with_weights(graph.edges)
-        blocks = (
-            lookup(edges, chosen, "component_id", "left_semi")
-            .repartition(parallelism(edges), "component_id")
+        limit = self.searchable_edges
+        worthwhile = min(limit, HUB_SPLIT_EDGES.of(self.edges))
+        if self.most_edges <= worthwhile:
+            return self
+        whole, chosen = self.divide(with_weights(self.edges), worthwhile)
+        in_tasks, by_joins = self.divide(chosen, limit)
+        pieces = whole.unionByName(
+            in_tasks.repartition(parallelism(chosen), "component_id")
             .groupBy("component_id")
             .applyInArrow(biconnected_blocks, _PIECES)
         )
-        others = lookup(edges, chosen, "component_id", "left_anti")
-        return self._of_pieces(blocks.unionByName(others))
+        if by_joins is not None:
+            pieces = pieces.unionByName(split_into_blocks(by_joins))
+        return self._of_pieces(pieces)
 
     @classmethod
     def _of_pieces(cls, pieces: DataFrame) -> Graph:
