@@ -8,11 +8,13 @@ from pyspark.sql import SparkSession
 
 from reelmine.jobs.common import FileOptions, Input, JobResult, JobRun, TextInput
 from reelmine.operators.baskets import build_baskets
-from reelmine.operators.itemsets import frequent_itemsets, partitioned_itemsets
+from reelmine.operators.itemsets import flatten_itemsets, frequent_itemsets
+from reelmine.operators.partitioned_mining import nominated_itemsets, partitioned_itemsets
 from reelmine.operators.ratings import cohort_ratings
-from reelmine.plans.scratch import materialize, row_count
-from reelmine.sources import formats
+from reelmine.plans.scratch import materialize, materialize_and_measure, row_count
+from reelmine.sources import files, formats
 from reelmine.sources.reports import write_itemsets
+from reelmine.sources.tables import SCHEMAS
 
 #: Each case's gender and the side that forms its baskets.
 CASES = {1: ("M", "user"), 2: ("F", "movie")}
@@ -69,3 +71,27 @@ def basket_sets(
     itemsets = materialize(partitioned_itemsets(baskets, support))
     write_itemsets(itemsets, output, blank_lines=True, single_file=options.single_file)
     return run.finish(itemsets, support=support, n_sets=row_count(itemsets))
+
+
+def partitioned_sets(
+    spark: SparkSession,
+    ratings: str,
+    support: int,
+    output: str,
+    chunks: int = 2,
+    single_file: bool = False,
+) -> JobResult:
+    """Find the frequent movie sets of a Parquet rating log in two passes over chunks of its users.
+
+    An empty line follows each size. The result holds all that the chunks nominated, and the report
+    tells how many of those the recount rejected, which shows whether there are too many chunks.
+    """
+    files.require_absent(spark, output)
+    baskets = build_baskets(spark.read.schema(SCHEMAS["ratings"]).parquet(ratings), "user")
+    candidates, counts = materialize_and_measure(
+        nominated_itemsets(baskets, support, chunks), n_sets="count_if(is_frequent)"
+    )
+    frequent = candidates.where("is_frequent").select("items", "support")
+    write_itemsets(frequent, output, blank_lines=True, single_file=single_file)
+    report = {"outputs": [output], "n_sets": counts.n_sets, "n_rejected": counts[0] - counts.n_sets}
+    return JobResult(flatten_itemsets(candidates, "movie_ids"), report)

@@ -1,4 +1,7 @@
-"""Depth-first mining of a bounded set of baskets, with one bit per basket (Eclat; Zaki 2000)."""
+"""Mining and counting in a bounded set of baskets, with one bit per basket (Eclat; Zaki 2000).
+
+A *path* is an itemset in the order in which it was built up, from the rarest item on.
+"""
 
 from __future__ import annotations
 
@@ -10,42 +13,59 @@ import pyarrow as pa
 
 _BATCH_ROWS = 10_000
 _WORDS_PER_STEP = 1 << 20
-_ITEMSETS = pa.schema({"items": pa.list_(pa.int64()), "support": pa.int64()})
+_PATHS = pa.schema({"path": pa.list_(pa.int64()), "support": pa.int64()})
 
 
 def mine(
     entries: pa.Table, support: int, prefix: list[int], min_added: int = 1
 ) -> Iterator[pa.RecordBatch]:
-    """``items, support`` of ``prefix`` plus each frequent set of the ``basket, item`` rows."""
+    """``path, support`` of ``prefix`` plus each frequent set of the ``basket, item`` rows."""
     found = (
-        (sorted(prefix + added), count)
+        (prefix + added, count)
         for added, count in _extend([], _bitsets(entries, support), support)
         if len(added) >= min_added
     )
     while batch := list(islice(found, _BATCH_ROWS)):
         items, counts = zip(*batch)
-        yield pa.record_batch([list(items), list(counts)], schema=_ITEMSETS)
+        yield pa.record_batch([list(items), list(counts)], schema=_PATHS)
 
 
-def count_support(candidates: pa.Table, entries: pa.Table) -> pa.Table:
-    """``items, support``: how many baskets of the ``basket, item`` rows hold each candidate."""
-    items, item_row = np.unique(entries["item"].to_numpy(), return_inverse=True)
-    baskets, position = np.unique(entries["basket"].to_numpy(), return_inverse=True)
-    # The last row stays empty, for items that none of these baskets holds.
-    bits = np.zeros((len(items) + 1, len(baskets) // 64 + 1), dtype=np.uint64)
-    np.bitwise_or.at(bits, (item_row, position // 64), 1 << (position % 64).astype(np.uint64))
-
-    itemsets = candidates["items"].combine_chunks()
-    sizes, counts = itemsets.value_lengths().to_numpy(), np.zeros(len(itemsets), dtype=np.int64)
-    for size in np.unique(sizes).tolist():
-        alike = np.flatnonzero(sizes == size)
-        members = itemsets.take(alike).flatten().to_numpy().reshape(-1, size)
-        rows = np.where(np.isin(members, items), np.searchsorted(items, members), len(items))
-        step = max(1, _WORDS_PER_STEP // (size * bits.shape[1]))
-        for start in range(0, len(alike), step):
-            common = np.bitwise_and.reduce(bits[rows[start : start + step]], axis=1)
-            counts[alike[start : start + step]] = np.bitwise_count(common).sum(axis=1)
-    return pa.table({"items": itemsets, "support": counts})
+def count_along_trie(entries: pa.Table, candidates: pa.Table) -> pa.Table:
+    """``path, support``: how many baskets of the ``basket, item`` rows hold each candidate.
+
+    Each node of the paths' trie gets the baskets of its parent that also hold its item, so a common
+    prefix is intersected once. Baskets go through in slices that bound the memory of a level.
+    """
+    paths = candidates["path"].combine_chunks()
+    items, steps = np.unique(paths.flatten().to_numpy(), return_inverse=True)
+    levels = list(_trie_levels(steps, paths.value_lengths().to_numpy(), len(items)))
+    item = items.searchsorted(entries["item"].to_numpy())
+    word, bit = np.divmod(np.unique(entries["basket"].to_numpy(), return_inverse=True)[1], 64)
+    mask = 1 << bit.astype(np.uint64)
+    n_words, counts = word.max(initial=-1) + 1, np.zeros(len(paths), dtype=np.int64)
+    width = max(1, min(n_words, _WORDS_PER_STEP // max(len(items), len(paths))))
+    for part in range(-(-n_words // width)):
+        here = word // width == part
+        holders = np.zeros((len(items), width), dtype=np.uint64)
+        np.bitwise_or.at(holders, (item[here], word[here] % width), mask[here])
+        nodes = ~np.zeros((1, width), dtype=np.uint64)
+        for parent, added, ending, last_node in levels:
+            nodes = nodes[parent] & holders[added]
+            counts[ending] += np.bitwise_count(nodes[last_node]).sum(axis=1, dtype=np.int64)
+    return pa.table({"path": paths, "support": counts})
+
+
+def _trie_levels(
+    steps: np.ndarray, lengths: np.ndarray, n_items: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per depth: each node's parent and item, the paths that end there, and their nodes."""
+    starts = lengths.cumsum() - lengths
+    going, node = np.arange(len(lengths)), np.zeros(len(lengths), dtype=np.int64)
+    for depth in range(lengths.max()):
+        edges, node = np.unique(node * n_items + steps[starts[going] + depth], return_inverse=True)
+        ends = lengths[going] == depth + 1
+        yield *np.divmod(edges, n_items), going[ends], node[ends]
+        going, node = going[~ends], node[~ends]
 
 
 def _bitsets(entries: pa.Table, support: int) -> list[tuple[int, int]]:

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.arrays import id_list
-from reelmine.kernels.itemsets import count_support, mine
+from reelmine.kernels.itemsets import mine
 from reelmine.operators.overlap import overlaps, shared_keys
-from reelmine.plans.joins import apply_in_shards, lookup, union_all
+from reelmine.plans.joins import lookup, union_all
 from reelmine.plans.ranking import top_per_group
 from reelmine.plans.scratch import (
     materialize,
@@ -30,11 +30,8 @@ from reelmine.settings import TASK_ROWS, parallelism, require_positive
 
 logger = logging.getLogger(__name__)
 
-_ITEMSETS = "items array<long>, support long"
 # A task intersects every two of its items, so their number is bounded as well as its rows.
 _TASK_ITEMS = 1000
-# Below this local support nearly every subset of every basket would become a candidate.
-_MIN_CHUNK_SUPPORT = 3
 # Given sets of up to this many items are held as arrays, so that equal ones are counted once.
 _LISTED_ITEMS = 256
 
@@ -71,8 +68,41 @@ def frequent_itemsets(
     one is divided in the same way, with its item added to a common ``prefix``.
     """
     entries = _frequent_entries(baskets, support, strict_singletons)
-    found = [entries.selectExpr("array(entity) AS items", "size AS support").distinct()]
-    scope, prefix = [], "CAST(array() AS ARRAY<LONG>)"
+    singles = entries.selectExpr("array(entity) AS path", "size AS support").distinct()
+    paths = singles.union(_longer_paths(entries, support))
+    return paths.selectExpr("sort_array(path) AS items", "support")
+
+
+def frequent_paths_by_chunk(baskets: DataFrame, support: int) -> DataFrame:
+    """``chunk, path, support`` of the sets that are frequent within a ``chunk`` of baskets.
+
+    Chunks are of similar size and have long numbers from 0. Each is a class with its number as the
+    prefix, so it need not fit a task. A path lists a set's items from the rarest on.
+    """
+    item = ["chunk", "item"]
+    counts, totals = materialize_and_measure(
+        baskets.groupBy(*item).agg(F.expr("count(*) AS size")).where(F.col("size") >= support),
+        n_chunks="coalesce(max(chunk) + 1, 1)",
+        n_entries="coalesce(sum(size), 0)",
+    )
+    entries = lookup(baskets, counts, item).selectExpr(
+        "array(chunk) AS prefix", "item AS entity", "basket AS key", "size"
+    )
+    n_items, n_entries = totals.n_rows / totals.n_chunks, totals.n_entries / totals.n_chunks
+    if n_items <= _TASK_ITEMS and n_entries <= TASK_ROWS.of(baskets):
+        longer = _mine_classes(entries, support)
+    else:
+        logger.info("dividing %d chunks that are too large for a task", totals.n_chunks)
+        longer = _longer_paths(materialize(entries), support)
+    found = longer.union(counts.selectExpr("array(chunk, item)", "size"))
+    return found.selectExpr("path[0] AS chunk", "slice(path, 2, size(path)) AS path", "support")
+
+
+def _longer_paths(entries: DataFrame, support: int) -> DataFrame:
+    """``path, support`` of the frequent sets of two or more entities, after their ``prefix``."""
+    scope, prefix, found = ["prefix"], "prefix", []
+    if "prefix" not in entries.columns:
+        scope, prefix = [], "CAST(array() AS ARRAY<LONG>)"
     while True:
         pairs = materialize(
             overlaps(entries, support, scope).selectExpr(
@@ -82,14 +112,12 @@ def frequent_itemsets(
                 "n_common AS support",
             )
         )
-        found.append(
-            pairs.selectExpr(f"sort_array({prefix} || array(rare, other)) AS items", "support")
-        )
+        found.append(pairs.selectExpr(f"{prefix} || array(rare, other) AS path", "support"))
         small, large = materialize_split(
             pairs.groupBy("rare", *scope)
             .agg(F.expr("count(*) AS n_items"), F.expr("sum(support) AS n_entries"))
             .where("n_items >= 2"),
-            f"n_entries <= {TASK_ROWS.of(baskets)} AND n_items <= {_TASK_ITEMS}",
+            f"n_entries <= {TASK_ROWS.of(entries)} AND n_items <= {_TASK_ITEMS}",
         )
         if row_count(small):
             found.append(_mine_classes(_project(entries, pairs, small, scope, prefix), support))
@@ -119,54 +147,8 @@ def _mine_classes(entries: DataFrame, support: int) -> DataFrame:
         entries.selectExpr("prefix", "entity AS item", "key AS basket")
         .repartition(parallelism(entries), "prefix")
         .groupBy("prefix")
-        .applyInArrow(mine_class, _ITEMSETS)
-    )
-
-
-def partitioned_itemsets(baskets: DataFrame, support: int, chunks: int | None = None) -> DataFrame:
-    """The result of ``frequent_itemsets`` in two passes (Savasere, Omiecinski and Navathe 1995).
-
-    Baskets are hashed into chunks. A frequent set reaches its share of the support in at least one
-    of them, so the first pass mines each chunk for candidates, and the second counts all candidates
-    in every chunk. This suits many small baskets over few items. If chunks would be too large for a
-    task, or their share of the support too low, ``frequent_itemsets`` does the work instead.
-
-    Small chunks nominate sets by chance, so by default there are as few as the data allows,
-    whatever the size of the cluster.
-    """
-    require_positive(support=support)
-    baskets = materialize(baskets)
-    items, totals = materialize_and_measure(
-        frequent_items(baskets, support), n_entries="coalesce(sum(support), 0)"
-    )
-    task_rows = TASK_ROWS.of(baskets)
-    needed = max(2, math.ceil(totals.n_entries / task_rows))
-    chunks = min(max(chunks or 0, needed), support // _MIN_CHUNK_SUPPORT)
-    if chunks < needed or row_count(items) > _TASK_ITEMS:
-        return frequent_itemsets(baskets, support)
-    chunk_support = math.ceil(support / chunks)
-
-    def mine_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from mine(pa.Table.from_batches(list(batches)), chunk_support, [])
-
-    # There are at most _TASK_ITEMS items, as checked above.
-    chunked = baskets.join(F.broadcast(items), "item", "left_semi").withColumn(
-        "chunk", F.expr(f"int(pmod(xxhash64(basket), {chunks}))")
-    )
-    mined = chunked.repartitionById(chunks, "chunk").groupBy("chunk")
-    candidates = materialize(mined.applyInArrow(mine_chunk, _ITEMSETS).select("items").distinct())
-    logger.info("%d chunks nominate %d candidates", chunks, row_count(candidates))
-    counts = apply_in_shards(
-        candidates.withColumn("chunk", F.expr(f"explode(sequence(0, {chunks - 1}))")),
-        chunked,
-        ["chunk"],
-        work_id="items",
-        shard_rows=task_rows,
-        task=count_support,
-        schema=_ITEMSETS,
+        .applyInArrow(mine_class, "path array<long>, support long")
     )
-    counted = counts.groupBy("items").agg(F.sum("support").alias("support"))
-    return counted.where(F.col("support") >= support)
 
 
 def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.functions.arrays import id_list
-from reelmine.jobs.itemsets import basket_sets, cohort_sets
+from reelmine.jobs.itemsets import basket_sets, cohort_sets, partitioned_sets
 from reelmine.operators import baskets, itemsets
 from reelmine.operators.itemsets import flatten_itemsets, frequent_itemsets
 from reelmine.plans.joins import union_all
@@ -15,7 +15,7 @@ from reelmine.queries import inputs
 from reelmine.queries.inputs import PAIRS_CTE, output_path
 from reelmine.sources.formats import BASKETS_CSV
 from reelmine.sources.lines import parse_lines
-from reelmine.sources.tables import read_file_lines, read_table
+from reelmine.sources.tables import read_file_lines, read_table, table_path
 
 
 def _read_baskets(spark: SparkSession, sf_dir: str, by: str) -> DataFrame:
@@ -174,6 +174,40 @@ _MOVIE_SETS = f"WITH RECURSIVE {PAIRS_CTE}, {_sets_ctes('pairs', 'movie_id', 'us
 FREQUENT_MOVIE_SETS_SQL = f"{_MOVIE_SETS} SELECT {_listed('movie_ids')} FROM sets"
 
 
+def partitioned_mining_job(
+    spark: SparkSession, sf_dir: str, support: int = 12, chunks: int = 2, output: str | None = None
+) -> DataFrame:
+    """The movie sets that chunks of the users nominate, and whether the recount keeps them."""
+    ratings = table_path(sf_dir, "ratings")
+    return partitioned_sets(spark, ratings, support, output_path(spark, output), chunks).table
+
+
+PARTITIONED_MINING_JOB_SQL = f"""
+WITH RECURSIVE {PAIRS_CTE},
+dealt AS MATERIALIZED (
+    SELECT user_id, (row_number() OVER (ORDER BY user_id) - 1) % 2 AS chunk, count(*) OVER () AS n
+    FROM (SELECT DISTINCT user_id FROM pairs)),
+bars AS MATERIALIZED (
+    SELECT chunk, (9 * 12 * count(*) + 10 * n - 1) // (10 * n) AS bar, list(user_id) AS holders
+    FROM dealt GROUP BY chunk, n),
+sets AS (
+    SELECT chunk, bar, []::BIGINT[] AS items, holders FROM bars
+    UNION ALL
+    SELECT chunk, bar, list_append(items, movie_id), list(user_id)
+    FROM (SELECT chunk, bar, items, unnest(holders) AS user_id FROM sets) JOIN pairs USING (user_id)
+    WHERE coalesce(movie_id > items[-1], true)
+    GROUP BY chunk, bar, items, movie_id HAVING count(*) >= bar),
+nominated AS MATERIALIZED (
+    SELECT items, count(*)::INT AS n_chunks, sum(len(holders))::BIGINT AS local_support
+    FROM sets WHERE len(items) > 0 GROUP BY ALL),
+holders AS (
+    SELECT items FROM (SELECT items, unnest(items) AS movie_id FROM nominated)
+    JOIN pairs USING (movie_id) GROUP BY items, user_id HAVING count(*) = len(items))
+SELECT array_to_string(items, ',') AS movie_ids, len(items)::INT AS set_size, n_chunks,
+    local_support, count(*) AS support, count(*) >= 12 AS is_frequent
+FROM nominated JOIN holders USING (items) GROUP BY items, n_chunks, local_support"""
+
+
 def closed_movie_sets(spark: SparkSession, sf_dir: str, support: int = 12) -> DataFrame:
     """The frequent movie sets, leaving out those whose users all rated one more movie as well."""
     frequent = frequent_itemsets(_read_baskets(spark, sf_dir, "user"), support)

@@ -2,11 +2,15 @@
 
 import random
 from collections import defaultdict
+from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
+from reelmine.kernels import itemsets as kernel
 from reelmine.operators import itemsets
 from reelmine.operators.baskets import prune_baskets
+from reelmine.operators.partitioned_mining import nominated_itemsets, partitioned_itemsets
 from tests import brute_force
 from tests.helpers import assert_rows, configured, rows
 
@@ -50,7 +54,7 @@ def test_sets_of_every_size(spark, any_limits):
 @pytest.mark.parametrize("support, chunks", [(20, 2), (20, 6), (4, 6)])
 def test_partitioned_mining_does_not_depend_on_the_chunks(spark, support, chunks):
     baskets = _random_baskets(150)
-    found = itemsets.partitioned_itemsets(_frame(spark, baskets), support, chunks)
+    found = partitioned_itemsets(_frame(spark, baskets), support, chunks)
     _assert_sets(found, brute_force.itemsets(baskets, support))
 
 
@@ -58,12 +62,49 @@ def test_the_candidates_do_not_depend_on_the_cluster(spark, caplog):
     baskets = _frame(spark, _random_baskets(150))
     for n_partitions in (4, 200):
         with configured(spark, {"spark.sql.shuffle.partitions": n_partitions}):
-            with caplog.at_level("INFO", itemsets.__name__):
-                itemsets.partitioned_itemsets(baskets, 20)
+            with caplog.at_level("INFO", "reelmine"):
+                partitioned_itemsets(baskets, 20)
     few, many = (log.args for log in caplog.records if "nominate" in log.msg)
     assert few == many
 
 
+def test_both_passes_run_on_thousands_of_frequent_items(spark, caplog):
+    rng = random.Random(1)
+    themes = [range(4 * theme, 4 * theme + 4) for theme in range(1_400) for _ in range(14)]
+    baskets = [[item for item in (-1, *theme) if rng.random() < 0.8] for theme in themes]
+    expected = brute_force.itemsets(baskets, 8)
+    assert sum(len(items) == 1 for items in expected) > 5_000
+    with caplog.at_level("INFO", "reelmine"):
+        _assert_sets(partitioned_itemsets(_frame(spark, baskets), 8), expected)
+    [(n_chunks, n_nominated, n_recounted)] = (r.args for r in caplog.records if "nominate" in r.msg)
+    assert n_chunks == 2 and n_nominated > len(expected) and n_recounted > 5_000
+
+
+@pytest.mark.parametrize("n_baskets, support, chunks", [(61, 9, 2), (50, 10, 3), (3, 2, 7)])
+def test_nominations_follow_each_chunks_threshold(spark, any_limits, n_baskets, support, chunks):
+    baskets, nominations = [basket for basket in _random_baskets(n_baskets) if basket], {}
+    for chunk in filter(None, (baskets[first::chunks] for first in range(chunks))):
+        needed = Fraction(9 * support * len(chunk), 10 * len(baskets))
+        for items, n in brute_force.itemsets(chunk, needed).items():
+            nominations.setdefault(items, []).append(n)
+    counts = brute_force.itemsets(baskets, 1)
+    assert {items for items, n in counts.items() if n >= support} <= nominations.keys()
+    assert rows(nominated_itemsets(_frame(spark, baskets), support, chunks)) == sorted(
+        ([*items], len(local), sum(local), counts[items], counts[items] >= support)
+        for items, local in nominations.items()
+    )
+
+
+def test_a_trie_is_counted_alike_in_slices_of_baskets(monkeypatch):
+    monkeypatch.setattr(kernel, "_WORDS_PER_STEP", 1)
+    baskets = _random_baskets(200)
+    counts = brute_force.itemsets(baskets, 1)
+    entries = [{"basket": n, "item": item} for n, basket in enumerate(baskets) for item in basket]
+    paths = pa.table({"path": [items[::-1] for items in counts]})
+    found = kernel.count_along_trie(pa.Table.from_pylist(entries), paths)
+    assert found["support"].to_pylist() == list(counts.values())
+
+
 def test_a_support_beyond_all_baskets_finds_nothing(spark):
     assert itemsets.frequent_itemsets(_frame(spark, FIVE_BASKETS), 6).isEmpty()
     with pytest.raises(ValueError, match="support"):
