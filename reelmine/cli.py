@@ -11,7 +11,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass
 from typing import get_type_hints
 
-from reelmine.jobs import clustering, graphs, itemsets, loading, means, models, predictions, tables
+from reelmine.jobs import (
+    clustering,
+    graphs,
+    itemsets,
+    loading,
+    means,
+    models,
+    predictions,
+    tables,
+    tracking,
+)
 from reelmine.jobs.common import JobResult
 from reelmine.operators.paths import SPLITS
 from reelmine.operators.similarity import MEASURES
@@ -31,6 +41,7 @@ COMMANDS: dict[str, Job] = {
     "genres-means": means.genres_means,
     "cohort-sets": itemsets.cohort_sets,
     "basket-sets": itemsets.basket_sets,
+    "partitioned-sets": itemsets.partitioned_sets,
     "predict-factors": predictions.factor_predictions,
     "predict-user-based": predictions.user_based_predictions,
     "predict-item-based": predictions.item_based_predictions,
@@ -38,10 +49,13 @@ COMMANDS: dict[str, Job] = {
     "fold-in-users": models.fold_in,
     "score-factors": models.score_pairs,
     "cluster-points": clustering.point_clusters,
+    "train-clusters": clustering.train_clusters,
+    "classify-points": clustering.classify_points,
     "betweenness": graphs.betweenness,
     "communities": graphs.communities,
     "betweenness-and-communities": graphs.betweenness_and_communities,
     "communities-at": models.communities_at,
+    "track-communities": tracking.track_communities,
     "query": tables.run_query,
     "follow": tables.follow_inbox,
 }
@@ -57,6 +71,7 @@ _CHOICES = {
 
 _HELP = {
     "approximate": "pre-cluster the points, which is quicker but not exact",
+    "chunks": "number of chunks into which the users are dealt",
     "dimensions": "numbers on each line before the label",
     "encoding": "character set of the inputs",
     "interval": "time between batches, such as '1 minute'",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.arrays import id_list
 from reelmine.jobs import graphs as graph_jobs
+from reelmine.jobs.tracking import track_communities, user_communities
 from reelmine.operators import communities, paths
 from reelmine.operators.bridges import bridge_edges
 from reelmine.operators.components import (
@@ -23,9 +24,10 @@ from reelmine.operators.graph import (
 )
 from reelmine.operators.summaries import genre_profiles
 from reelmine.operators.sweep import split_history
+from reelmine.operators.tracking import CommunityStore
 from reelmine.plans.scratch import materialize, store
 from reelmine.queries.inputs import CSV_PAIRS_CTE, PAIRS_CTE, output_path, read_pairs
-from reelmine.sources.tables import read_file_lines, read_table
+from reelmine.sources.tables import read_file_lines, read_table, table_path
 
 _ARCS_CTE = """arcs AS MATERIALIZED (
     SELECT x.user_id AS src, y.user_id AS dst, count(*) AS n_common
@@ -246,6 +248,23 @@ def community_split_history(
     return store(split_history(*_scored_graph(spark, sf_dir)), output_path(spark, output))
 
 
+def community_tracking_job(
+    spark: SparkSession,
+    sf_dir: str,
+    old_before: str = "2023-07-01T00:00:00Z",
+    output: str | None = None,
+) -> DataFrame:
+    """Store the communities of the ratings before a time, update them, and tell who moved.
+
+    The communities lie in ``communities`` and the result in ``changes`` under ``output``.
+    """
+    log, folder = read_table(spark, sf_dir, "ratings"), output_path(spark, output)
+    old = user_communities(log.where(F.col("rated_at") < F.to_timestamp(F.lit(old_before))))
+    CommunityStore(spark, f"{folder}/communities").apply(old)
+    ratings = table_path(sf_dir, "ratings")
+    return track_communities(spark, f"{folder}/communities", ratings, f"{folder}/changes").table
+
+
 def communities_per_component(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best betweenness cut within each component, so that small communities still show."""
     return _of_users(communities.best_communities_per_component(*_scored_graph(spark, sf_dir)))

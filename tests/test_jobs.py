@@ -9,6 +9,7 @@ from itertools import count
 import pytest
 
 from reelmine.cli import main
+from reelmine.operators.tracking import CommunityStore
 from reelmine.streaming.models import PredictionService
 from tests.helpers import PAIRS, assert_rows, rows, rows_written, text_of, write_file
 from tests.odd_tables import write_tables
@@ -201,6 +202,53 @@ def test_a_query_keeps_what_it_stores_for_later_commands(spark, run, tmp_path, o
     assert rows(spark.read.parquet(str(out))) == [(u, 3 * (u >= 3)) for u in (0, 1, 2, 3, 4, 5, 10)]
 
 
+def test_two_pass_mining_writes_the_sets_that_the_recount_confirms(run, tmp_path, out):
+    # Movie 9 is nominated by the chunk of the even users alone.
+    pairs = [*((user, movie) for user in range(4) for movie in (2, 10)), (0, 9), (2, 9), (1, None)]
+    write_tables(tmp_path, {"ratings": [(n, *pair, None, None) for n, pair in enumerate(pairs)]})
+    report = run("partitioned-sets", tmp_path / "ratings.parquet", 4, out)
+    assert (report["n_sets"], report["n_rejected"]) == (3, 4)
+    assert text_of(out) == "(2), (10)\n\n(2, 10)\n\n"
+
+
+def test_one_command_stores_clusters_and_another_classifies_by_them(spark, run, tmp_path, out):
+    specimens = [(1, None, [2.0, 0, 0, 0], "a"), (2, 5, [13.0, 0, 0, 0], "c"), (3, 5, [1.0], "a")]
+    write_tables(tmp_path, {"specimens": specimens})
+    assert run("train-clusters", POINTS, 3, tmp_path / "model")["skipped_lines"] == 2
+    report = run("classify-points", tmp_path / "model", tmp_path / "specimens.parquet", out)
+    assert [report[name] for name in ("n_points", "n_outside", "n_wrong")] == [2, 1, 1]
+    expected = [(1, 1, "a", 2 / 3, False, False), (2, 5, "b", 2.25, True, True)]
+    assert_rows(spark.read.parquet(str(out)), expected)
+
+
+def test_stored_communities_follow_the_ratings_and_a_rerun_changes_nothing(spark, run, tmp_path):
+    def track(name, *groups):
+        pairs = [(u, 3 * n + m) for n, group in enumerate(groups) for u in group for m in range(3)]
+        (folder := tmp_path / name).mkdir()
+        write_tables(folder, {"ratings": [(n, *pair, None, None) for n, pair in enumerate(pairs)]})
+        report = run("track-communities", stored, folder / "ratings.parquet", folder / "changes")
+        return report["n_updated"], rows(spark.read.parquet(str(folder / "changes")))
+
+    stored, later = tmp_path / "communities", [(0, 2, 3), (1, 5, 6)]
+    assert track("first", (1, 2, 3), (5, 6, 7))[0] == 6
+    assert track("second", *later) == (
+        6,
+        [
+            (0, 0, None, None, "joined"),
+            (1, 1, 1, 0, "moved"),
+            (2, 0, 1, 0, "stayed"),
+            (3, 0, 1, 0, "stayed"),
+            (5, 1, 5, 1, "stayed"),
+            (6, 1, 5, 1, "stayed"),
+            (7, None, 5, 1, "left"),
+        ],
+    )
+    communities, batches = CommunityStore(spark, str(stored)), sorted(stored.iterdir())
+    assert communities.apply(spark.read.parquet(str(tmp_path / "second/changes"))) == 0
+    assert track("third", *later)[0] == 0 and sorted(stored.iterdir()) == batches
+    assert rows(communities.read()) == sorted((u, min(group)) for group in later for u in group)
+
+
 def test_following_an_inbox_builds_the_model_once_and_resumes(spark, run, tmp_path, out):
     write_tables(tmp_path, {"ratings": [(1, 1, 7, 2.0, None)]})
     inbox = str(tmp_path / "inbox")

@@ -138,6 +138,19 @@ def test_community_split_history(data):
     assert_rows(data.rows("community_split_history"), brute_force.splits(data.levels()))
 
 
+def test_community_tracking_job(data):
+    earlier = "FROM (FROM ratings WHERE epoch(rated_at) < epoch(TIMESTAMP '2023-07-01'))"
+    old_graph = graphs.CORATING_GRAPH_SQL.replace("FROM ratings", earlier)
+    old, new = _best_communities(data.levels(source=old_graph)), _best_communities(data.levels())
+    expected = [(user, new[user], None, None, "joined") for user in new.keys() - old.keys()]
+    for user, community in old.items():
+        heirs = Counter(new[other] for other in old if old[other] == community)
+        successor = min(heirs, key=lambda heir: (-heirs[heir], heir))
+        kind = "stayed" if new[user] == successor else "moved"
+        expected.append((user, new[user], community, successor, kind))
+    assert_rows(data.rows("community_tracking_job"), expected)
+
+
 def test_communities_per_component(data):
     levels = data.levels()
     component, expected = brute_force.components(levels), []
@@ -238,15 +251,40 @@ def test_plot_cluster_profiles(data):
     assert_rows(data.rows("plot_cluster_profiles"), expected)
 
 
-def test_point_clustering_job(data):
+def _named_clusters(data):
+    """The id, the name and ``{line: (*features, label)}`` of each cluster of the points file."""
     points = {row[0]: row[1:] for row in data.sql(DEFINITIONS["load_labelled_points"])}
-    expected = []
     _, clusters = brute_force.linkage({line: row[:4] for line, row in points.items()}, 3)
     for cluster, members in clusters.items():
         counts = Counter(points[i][4] for i in members)
         name = min((-n, len(label), label) for label, n in counts.items())[2]
-        expected += [(i, points[i][4], cluster, name, points[i][4] != name) for i in members]
-    assert_rows(data.rows("point_clustering_job"), expected)
+        yield cluster, name, {line: points[line] for line in members}
+
+
+def test_point_clustering_job(data):
+    assert_rows(
+        data.rows("point_clustering_job"),
+        [
+            (line, point[4], cluster, name, point[4] != name)
+            for cluster, name, members in _named_clusters(data)
+            for line, point in members.items()
+        ],
+    )
+
+
+def test_point_classification_job(data):
+    model, expected = [], []
+    for cluster, name, members in _named_clusters(data):
+        centre = np.mean([point[:4] for point in members.values()], axis=0)
+        radius = max(round(math.dist(point[:4], centre), 9) for point in members.values())
+        model.append((centre, cluster, name, radius))
+    for point, features, label in data.sql("SELECT point_id, features, label FROM specimens"):
+        if len(features or []) == 4 and np.isfinite(np.array(features, dtype=float)).all():
+            offers = ((round(math.dist(features, centre), 9), *rest) for centre, *rest in model)
+            distance, cluster, name, radius = min(offers)
+            is_wrong = None if label is None else label != name
+            expected.append((point, cluster, name, distance, distance > radius, is_wrong))
+    assert_rows(data.rows("point_classification_job"), expected)
 
 
 def _current(data):
