@@ -1,12 +1,16 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and is
-stored as Parquet for the next. All but the last return the columns of the documents.
+stored as Parquet for the next. All but the last return the columns of the documents, further ones
+included. Texts of any length are read whole, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,31 +22,53 @@ from reelmine.llm.quality import clean_documents
 from reelmine.llm.simhash import drop_near_duplicates
 from reelmine.plans.scratch import scratch_path, scratch_scope, store
 from reelmine.session import get_session
-from reelmine.sources.files import require_absent
+from reelmine.sources import files
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines, and the documents that are too short, too repetitive or mostly bad."""
+    """Remove bad lines, and the documents that are too short, too repetitive or mostly bad.
+
+    Null and empty texts are too short. Each row is judged alone, so null ids and repeated rows stay
+    if their text does. ``n_chars`` becomes the length of the cleaned text.
+    """
     return clean_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the document with the largest id."""
-    return DigestIndex(spark, scratch_path(spark, "digests")).keep_new(docs)
+def drop_exact_copies(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, index: str | None = None
+) -> DataFrame:
+    """Of identical texts, keep the document with the largest id.
+
+    A null text equals an empty one, a null id loses to any other, and of repeated rows one stays.
+    With an ``index`` folder, texts that an earlier batch kept under another id go too.
+    """
+    return DigestIndex(spark, index or scratch_path(spark, "digests")).keep_new(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of close fingerprints, keep the document with the smallest id."""
+    """Of each group of close fingerprints, keep the document with the smallest id.
+
+    All texts without a word, null ones too, form one group. A null id loses to any other, a hash of
+    the text decides between equal ids, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or omit documents until each source has its share. A repeat keeps its ``doc_id``."""
+    """Repeat or omit documents until each source has its share. A repeat keeps its ``doc_id``.
+
+    The null source counts as the last one, and a text without a word is never taken. Repeated rows
+    all count, and are taken equally often.
+    """
     return mix_documents(docs, queries.standard_mixture(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and return its pieces with their ids and their places in sequences."""
+    """Tokenize every row, and return its pieces with their ids and their places in sequences.
+
+    A null or empty text is a piece of just the end id. Null ids and repeated rows are packed like
+    any other, and further columns are dropped.
+    """
     return queries.standard_packing(docs)
 
 
@@ -55,23 +81,48 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, index: str | None = None
+) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir`` and return the packed pieces.
 
-    With ``output``, each stage's result stays in a new folder of its name there.
+    With ``output``, each stage's result stays in a folder of its name there, and a run that was
+    stopped goes on after its last finished stage. With ``index``, the digests of all texts stay in
+    that folder, so that each batch of a crawl loses the exact copies of those before it.
     """
-    docs = queries.read_documents(spark, sf_dir)
     folder = output or scratch_path(spark, "corpus")
-    require_absent(spark, *(f"{folder}/{name}" for name, _ in STAGES))
+    if output:
+        _require_same_inputs(spark, output, sf_dir, index)
+    docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        options = {"index": index} if stage is drop_exact_copies else {}
+        docs = _once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir, **options))
     return docs
 
 
+def _once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The finished table at ``path``. An unfinished one is left there, and ``path-2`` is tried."""
+    for attempt in count(1):
+        place = path if attempt == 1 else f"{path}-{attempt}"
+        if files.exists(spark, f"{place}/_SUCCESS"):
+            return spark.read.parquet(place)
+        if not files.exists(spark, place):
+            with scratch_scope(spark):
+                return store(compute(), place)
+
+
+def _require_same_inputs(spark: SparkSession, output: str, *inputs: str | None) -> None:
+    """Record what an output is made from, so that no other batch takes its stages for finished."""
+    paths = [files.absolute(spark, path) for path in inputs if path]
+    record = spark.range(1, numPartitions=1).select(F.lit(paths).alias("paths"))
+    if (known := _once(spark, f"{output}/inputs", lambda: record).first().paths) != paths:
+        raise FileExistsError(f"{output} belongs to a run on {known}")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("sf_dir", metavar="tables", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="folder for the result of each stage")
+    parser.add_argument("output", help="folder for each stage's result; give it again to resume")
+    parser.add_argument("--index", help="folder that remembers the texts of all batches")
     arguments = parser.parse_args()
-    run(get_session("corpus pipeline"), arguments.sf_dir, arguments.output)
+    run(get_session("corpus pipeline"), **vars(arguments))
