@@ -66,7 +66,7 @@ class Fragment:
 
     @classmethod
     def of(cls, a: np.ndarray, b: np.ndarray, sizes: TokenSizes, start: int, end: int) -> Fragment:
-        """The fragment of the bytes from ``start`` to ``end``, given the ids of a text around it."""
+        """The fragment of the bytes from ``start`` to ``end``, given the ids around them."""
         a, a_stops = _ending_within(a, sizes.a, start, end)
         b, b_stops = _ending_within(b, sizes.b, start, end)
         n_ending = np.zeros(end + 1, np.uint8)

@@ -89,7 +89,7 @@ class Links:
         self.add(len(block.text), block.link_chars, 1, block.link_chars / len(block.text))
 
     def weight(self) -> float:
-        """Near 0 for a menu. One long link in a list, or many short ones beside prose, do little."""
+        """Near 0 for a menu. One long link in a list, or many short ones by prose, do little."""
         if not self.n_linked:
             return 1.0
         density = min(self.n_linked / self.n_chars, self.shares / self.n_blocks)

@@ -60,8 +60,8 @@ def summarize_alignments(alignments: DataFrame, sizes: TokenSizes) -> DataFrame:
 
     The result has ``doc_id``, the numbers ``n_a, n_b, n_groups, n_links``, how many links join a
     best pair as ``n_best``, and the sum of their pairs' counts as ``count_sum``. ``groups_sha256``
-    is the checksum of the ``GroupLister``'s text. Without tokens, these are zeros and ''. A repeated
-    row counts as a document of its own.
+    is the checksum of the ``GroupLister``'s text. Without tokens, these are zeros and ''. A
+    repeated row counts as a document of its own.
     """
     numbered = alignments.selectExpr("monotonically_increasing_id() AS row_no", "doc_id", *_ALIGNED)
     numbered = materialize(numbered)

@@ -190,12 +190,12 @@ PARTS_OF_AN_ARTICLE = {
         for name in ("discussion", "related-work", "side-effects", "social-impact")
     },
     "untitled section": (f'<section class="discussion"><p>{OWN}</p></section>', [OWN]),
-    "id from heading": (f'<div id="cookie-dough"><h2>Cookie dough<p>{OWN}</div>', ["Cookie dough", OWN]),
+    "id from heading": (f'<div id="cookie-jar"><h2>Cookie jar<p>{OWN}</div>', ["Cookie jar", OWN]),
     "linked heading": (f'<h2><a href="#m">Methods</a></h2><p>{OWN}', ["Methods", OWN]),
-    "linked item": ('<ul><li>Silt<li><a href="/r">A report on rain</a></ul>', ["Silt", "A report on rain"]),
-    "source of a quote": (f"<blockquote><p>{OWN}<footer>A. Poet</footer></blockquote>", [OWN, "A. Poet"]),
+    "linked item": ('<ul><li>Silt<li><a href="/r">A long study</a></ul>', ["Silt", "A long study"]),
+    "quotation": (f"<blockquote><p>{OWN}<footer>A. Poet</footer></blockquote>", [OWN, "A. Poet"]),
     "comment in code": ('<pre>x = 1 <span class="comment"># one</span></pre>', ["x = 1 # one"]),
-    "text around an advert": ('<p>Before <span class="advert">Buy.</span> after.', ["Before after."]),
+    "around an advert": ('<p>Before <span class="advert">Buy.</span> after.', ["Before after."]),
 }
 INTRUDERS = {
     "advert": f'<ins class="adsbygoogle ad">{OWN}</ins>',
@@ -220,9 +220,9 @@ def test_an_article_keeps_its_parts_and_loses_intruders(name):
 @pytest.mark.parametrize(
     "layout",
     [
-        '<article class="post comments-open">{body}</article><div class="comments">{comments}</div>',
+        '<article class="post comments-open">{body}</article><div id="comments">{comments}</div>',
         '<div class="content-sidebar-wrap"><article>{body}</article><aside>{teaser}</aside></div>',
-        '<div class="content-sidebar-wrap"><div>{body}</div><div class="sidebar">{teaser}</div></div>',
+        '<div class="content-sidebar-wrap"><div>{body}</div><div id="sidebar">{teaser}</div>',
     ],
     ids=["article", "wrapped article", "wrapped division"],
 )

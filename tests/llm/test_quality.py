@@ -67,6 +67,20 @@ def test_each_rule_removes_its_lines_and_no_others(spark):
         assert (row.failed_rules, row.clean_text) == expected and row.kept
 
 
+def test_the_verdict_equals_a_count_of_the_lost_characters(spark):
+    rng, documents, expected = random.Random(1), [], []
+    for n in range(300):
+        lines = rng.choices([*BAD_LINES, *GOOD_LINES, prose(n, 25)], k=rng.randint(1, 12))
+        text, clean = "\n".join(lines), "\n".join(line for line in lines if line not in BAD_LINES)
+        _, n_chars, *_, base_failed = base_figures(text)
+        documents.append((n, text))
+        is_intact = 100 * base_figures(clean)[1] >= 60 * n_chars
+        expected.append((n, is_intact and not base_failed, clean))
+    assert 50 < sum(kept for _, kept, _ in expected) < 250
+    verdicts = assess_quality(spark.createDataFrame(documents, DOCS))
+    assert verdicts.select("doc_id", "kept", "clean_text").collect() == expected
+
+
 def test_a_document_may_lose_exactly_the_limit(spark):
     lines = {"x": lambda line, _: line.startswith("x")}
     rules = QualityRules(lines, max_lost_percent=40, min_words=1)
