@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from reelmine.llm.columns import WORD, whole_text
 from reelmine.plans.joins import lookup
-from reelmine.plans.ranking import numbered, running_totals
+from reelmine.plans.ranking import numbered, running_totals, top_per_group
 from reelmine.plans.scratch import materialize, materialize_and_measure
 from reelmine.settings import require_positive
 
+# So many of a source's next documents are tried for the gap that whole documents leave.
+_GAP_FILLERS = 64
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -50,9 +53,9 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """How often the mix takes each row: ``doc_id, source, size, source_size, target, copies``.
 
     Sizes are in words. Every document is taken once per whole epoch of its source. For the
-    remaining fraction, the source's documents are taken in a seeded order until the target is
-    reached, so a source misses its target by at most half a document. The result depends on the
-    rows and the seed only.
+    remaining fraction, the source's documents are taken in a seeded order while they fit the
+    target. The next few then fill the gap as well as they can, so a source never misses its target
+    by more than half a document. The result depends on the rows and the seed only.
 
     A null or wordless text has size 0 and is never taken. Rows equal in id, source and text all
     count, and are taken equally often. Other columns are ignored.
@@ -88,11 +91,15 @@ def _placement() -> list[Column]:
 
 
 def _copies() -> Column:
-    return F.expr("epochs + if(xxhash64(seed, row_hash) <= last_draw, 1, 0)")
+    draw = "xxhash64(seed, row_hash)"
+    return F.expr(f"epochs + if({draw} < cutoff OR array_contains(fillers, {draw}), 1, 0)")
 
 
 def _quotas(sized: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per source: its size and target, its whole ``epochs``, and the last draw taken once more."""
+    """Per source: its size and target, its whole ``epochs``, and which draws are taken once more.
+
+    Those are all before the ``cutoff``, and some ``fillers`` from there on.
+    """
     weights = mixture.weights.groupBy(_source_key()).agg(F.expr("double(sum(weight)) AS weight"))
     sources, corpus = materialize_and_measure(
         sized.groupBy("source_key")
@@ -112,13 +119,39 @@ def _quotas(sized: DataFrame, mixture: Mixture) -> DataFrame:
     draws = sized.groupBy("source_key", F.xxhash64(seed, "row_hash").alias("draw")).agg(
         F.expr("sum(size) AS size")
     )
-    last_draws = (
+    beyond = (
         lookup(running_totals(draws, ["source_key"], ["draw"], taken="size"), targets, "source_key")
-        .where("taken - size / 2 < target - epochs * source_size")
+        .withColumn("gap", F.expr("target - epochs * source_size - (taken - size)"))
+        .where("size > gap AND size > 0")
+    )
+    ends = (
+        top_per_group(beyond, ["source_key"], ["draw"], _GAP_FILLERS)
         .groupBy("source_key")
-        .agg(F.expr("max(draw) AS last_draw"))
+        .agg(F.expr("sort_array(collect_list(struct(draw, size, gap))) AS next"))
+        .select("source_key", F.expr("next[0].draw AS cutoff"), _fillers(F.col("next")))
     )
-    return materialize(targets.join(last_draws, "source_key", "left"))
+    return materialize(targets.join(ends, "source_key", "left"))
+
+
+def _fillers(offers: Column) -> Column:
+    """Take each offer that still fits the gap. A last one may overshoot, if that comes nearer."""
+
+    def state(*values: Column) -> Column:
+        names = "gap", "taken", "miss", "best"
+        return F.struct(*(value.alias(name) for value, name in zip(values, names)))
+
+    def consider(now: Column, offer: Column) -> Column:
+        left, more = now.gap - offer["size"], F.concat(now.taken, F.array(offer.draw))
+        fits, is_nearest = left >= 0, F.abs(left) < now.miss
+        return state(
+            F.when(fits, left).otherwise(now.gap),
+            F.when(fits, more).otherwise(now.taken),
+            F.least(F.abs(left), now.miss),
+            F.when(is_nearest, more).otherwise(now.best),
+        )
+
+    gap, none = offers[0].gap, F.array().cast("array<long>")
+    return F.aggregate(offers, state(gap, none, gap, none), consider).best.alias("fillers")
 
 
 def _water_level(sources: DataFrame, budget: float) -> float:

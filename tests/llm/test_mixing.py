@@ -55,6 +55,13 @@ def test_sources_meet_their_water_filled_targets(spark, docs, budget, max_epochs
     assert totals(plan, lambda row: row.size * row.copies) == pytest.approx(targets, abs=9)
 
 
+def test_short_documents_fill_the_gap_that_a_long_one_would_overshoot(spark):
+    documents = [(n, "w " * (10 if n % 31 else 1_000), f"s{n // 31}") for n in range(12 * 31)]
+    docs = spark.createDataFrame(documents, SOURCED)
+    plan = plan_mix(docs, Mixture(cycled_weights(docs, (1,)), budget=1.2)).collect()
+    assert set(totals(plan, lambda row: row.size * row.copies).values()) == {1_560}
+
+
 def test_the_seed_alone_decides_the_sample(docs):
     weights = cycled_weights(docs, (1,))
     first = rows(plan_mix(docs, Mixture(weights, seed=1)))
