@@ -14,6 +14,10 @@ The n-grams that one block has in one bucket travel as a single row of packed nu
 several times cheaper than a row each. A common n-gram leaves each block only once, and a task holds
 only one bucket's distinct n-grams while those rows stream past. Nothing is sampled, broadcast or
 collected. N-grams are identified by 64-bit hashes.
+
+With very many buckets, those rows would shrink to single n-grams. So a block is dealt into a
+bounded number of coarse buckets only. There the rows of as many blocks are merged, and dealt on
+into finer buckets. The counts return the same way. Two such levels serve a petabyte.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ from reelmine.llm.ngram_blocks import (
     Block,
     join_counts,
     make_block,
+    merge_runs,
+    share_matches,
     single_rows,
     split_counts,
     sum_counts,
@@ -45,6 +51,7 @@ from reelmine.plans.scratch import (
     materialize,
     materialize_and_measure,
     releasing_shuffles,
+    row_count,
     scratch_path,
     scratch_scope,
     store,
@@ -56,6 +63,8 @@ from reelmine.sources.files import require_absent
 BLOCK_BYTES = Limit("spark.reelmine.ngramBlockBytes", 6 << 20)
 #: The words of the corpus per bucket of a count table.
 BUCKET_WORDS = Limit("spark.reelmine.ngramBucketWords", 1_000_000)
+#: The most buckets into which a block's n-grams are dealt at once.
+FAN_OUT = Limit("spark.reelmine.ngramFanOut", 16_384)
 
 
 def score_documents(
@@ -80,9 +89,9 @@ def score_documents(
 
     blocks, n_words = _blocks(docs)
 
-    def counts(n: int) -> DataFrame:
+    def counts(ngrams: _NGrams) -> DataFrame:
         # An n-gram that occurs once is in no other document, so its entry would change nothing.
-        return materialize(_count_table(blocks, n, n_words, min_count=2))
+        return materialize(ngrams.count_table(min_count=2))
 
     return _score(blocks, n_words, counts, n_words, order, backoff, leave_out=True)
 
@@ -99,7 +108,8 @@ def write_ngram_counts(corpus: DataFrame, folder: str, order: int = 3) -> None:
     with scratch_scope(spark), releasing_shuffles(spark):
         blocks, n_words = _blocks(corpus)
         for n in range(1, order + 1):
-            _count_table(blocks, n, n_words, min_count=1).write.parquet(f"{folder}/order-{n}")
+            table = _NGrams(blocks, n, n_words).count_table(min_count=1)
+            table.write.parquet(f"{folder}/order-{n}")
     summary = spark.range(1).select(F.lit(order).alias("order"), F.lit(n_words).alias("n_words"))
     summary.write.parquet(f"{folder}/summary")
 
@@ -110,8 +120,8 @@ def score_by_stored_counts(docs: DataFrame, folder: str, backoff: float = 0.4) -
     spark = docs.sparkSession
     order, corpus_words = spark.read.parquet(f"{folder}/summary").first()
 
-    def counts(n: int) -> DataFrame:
-        return spark.read.schema(COUNTS).parquet(f"{folder}/order-{n}")
+    def counts(ngrams: _NGrams) -> DataFrame:
+        return spark.read.schema(COUNTS).parquet(f"{folder}/order-{ngrams.n}")
 
     return _score(*_blocks(docs), counts, corpus_words, order, backoff, leave_out=False)
 
@@ -119,26 +129,20 @@ def score_by_stored_counts(docs: DataFrame, folder: str, backoff: float = 0.4) -
 def _score(
     blocks: DataFrame,
     n_words: int,
-    counts: Callable[[int], DataFrame],
+    counts: Callable[[_NGrams], DataFrame],
     corpus_words: int,
     order: int,
     backoff: float,
     leave_out: bool,
 ) -> DataFrame:
     """Join the blocks to the ``counts`` of one order at a time, which bounds the disk in use."""
-    spark, n_buckets = blocks.sparkSession, _n_buckets(blocks, max(n_words, corpus_words))
+    spark = blocks.sparkSession
 
     def matches(n: int) -> DataFrame:
         path = scratch_path(spark, "matches")
         with scratch_scope(spark), releasing_shuffles(spark):
-            table = counts(n).mapInArrow(lambda rows: split_counts(rows, n_buckets), RUNS)
-            joined = (
-                table.unionByName(_explode(blocks, n, n_buckets))
-                .repartition("bucket")
-                .sortWithinPartitions("bucket", F.asc_nulls_first("block"))
-                .mapInArrow(join_counts, MATCHES)
-            )
-            return store(joined.withColumn("n", F.lit(n)), path)
+            ngrams = _NGrams(blocks, n, max(n_words, corpus_words))
+            return store(ngrams.joined_to(counts(ngrams)).withColumn("n", F.lit(n)), path)
 
     def score(block: pa.Table, runs: pa.Table) -> pa.Table:
         by_order = [runs.filter(runs["n"].to_numpy() == n) for n in range(1, order + 1)]
@@ -149,10 +153,6 @@ def _score(
     return scores.withColumn("perplexity", F.expr("pow(10, try_divide(-log10_score, n_words))"))
 
 
-def _n_buckets(blocks: DataFrame, n_words: int) -> int:
-    return max(math.ceil(n_words / BUCKET_WORDS.of(blocks)), parallelism(blocks))
-
-
 def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     """The documents as stored, numbered blocks, and the total of their words."""
     block_bytes = BLOCK_BYTES.of(docs)
@@ -168,16 +168,52 @@ def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     return blocks, total.n_words
 
 
-def _explode(blocks: DataFrame, n: int, n_buckets: int) -> DataFrame:
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (Block(row).explode(n, n_buckets) for row in single_rows(batches))
-
-    return blocks.drop("doc_ids").mapInArrow(explode, RUNS)
-
-
-def _count_table(blocks: DataFrame, n: int, n_words: int, min_count: int) -> DataFrame:
-    def total(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return sum_counts(runs, min_count)
-
-    ngrams = _explode(blocks, n, _n_buckets(blocks, n_words))
-    return ngrams.groupBy("bucket").applyInArrow(total, COUNTS)
+class _NGrams:
+    """The n-grams of one order in stored blocks, as runs in buckets that suit so many words."""
+
+    def __init__(self, blocks: DataFrame, n: int, n_words: int) -> None:
+        needed = max(math.ceil(n_words / BUCKET_WORDS.of(blocks)), parallelism(blocks))
+        n_levels = max(1, math.ceil(math.log(needed, max(2, FAN_OUT.of(blocks)))))
+        fan_out = math.ceil(needed ** (1 / n_levels))
+
+        def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (Block(row).explode(n, fan_out) for row in single_rows(batches))
+
+        self.n, self._fan_out, self._n_buckets = n, fan_out, fan_out
+        self._runs, self._coarser = blocks.drop("doc_ids").mapInArrow(explode, RUNS), []
+        for _ in range(n_levels - 1):
+            self._refine(n_parents=max(1, math.ceil(row_count(blocks) / self._n_buckets)))
+
+    def count_table(self, min_count: int) -> DataFrame:
+        """The ``COUNTS`` of the n-grams that occur so often."""
+
+        def total(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return sum_counts(runs, min_count)
+
+        return self._runs.groupBy("bucket").applyInArrow(total, COUNTS)
+
+    def joined_to(self, counts: DataFrame) -> DataFrame:
+        """The blocks' ``MATCHES`` in a count table."""
+        n_buckets = self._n_buckets
+        matches = (
+            counts.mapInArrow(lambda rows: split_counts(rows, n_buckets), RUNS)
+            .unionByName(self._runs)
+            .repartition("bucket")
+            .sortWithinPartitions("bucket", F.asc_nulls_first("block"))
+            .mapInArrow(join_counts, MATCHES)
+        )
+        for runs in reversed(self._coarser):
+            found = matches.withColumnsRenamed({"block": "parent", "bucket": "finer"})
+            found = found.withColumn("bucket", F.expr(f"finer DIV {self._fan_out}"))
+            both = runs.groupBy("parent", "bucket").cogroup(found.groupBy("parent", "bucket"))
+            matches = both.applyInArrow(share_matches, MATCHES)
+        return matches
+
+    def _refine(self, n_parents: int) -> None:
+        n_buckets = self._n_buckets = self._n_buckets * self._fan_out
+        runs = self._runs.withColumn("parent", F.expr(f"pmod(xxhash64(block), {n_parents})"))
+        merged = runs.groupBy("parent", "bucket").applyInArrow(
+            lambda own: merge_runs(own, n_buckets), RUNS
+        )
+        self._coarser.append(runs)
+        self._runs = materialize(merged)

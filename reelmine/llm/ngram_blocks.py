@@ -134,6 +134,22 @@ def sum_counts(runs: Batches, min_count: int) -> Batches:
         )
 
 
+def merge_runs(runs: pa.Table, n_buckets: int) -> pa.Table:
+    """Some blocks' ``RUNS`` of one bucket, as those of their ``parent`` in finer buckets."""
+    ngrams, row = np.unique(_unpack_ngrams(runs), return_inverse=True)
+    totals = np.zeros(len(ngrams), np.int64)
+    np.add.at(totals, row, _unpack_counts(runs))
+    return pa.table(_runs(ngrams, totals, n_buckets, runs["parent"][0].as_py()))
+
+
+def share_matches(runs: pa.Table, matches: pa.Table) -> pa.Table:
+    """The ``MATCHES`` of runs that ``merge_runs`` merged, from those of what it made of them."""
+    ngrams, offsets = unpack(runs["ngrams"], np.uint64)
+    counts = _unpack_counts(matches.sort_by("finer"))[np.unique(ngrams, return_inverse=True)[1]]
+    packed = _pack_counts(counts, offsets)
+    return pa.table({"block": runs["block"], "bucket": runs["bucket"], **packed})
+
+
 def split_counts(table: Batches, n_buckets: int) -> Batches:
     """``COUNTS`` as ``RUNS`` without a block, whatever number of buckets they were summed in."""
     for row in single_rows(table):

@@ -9,11 +9,12 @@ from reelmine.llm import ngram_blocks
 from reelmine.llm.lm_scoring import (
     BLOCK_BYTES,
     BUCKET_WORDS,
+    FAN_OUT,
     score_by_stored_counts,
     score_documents,
     write_ngram_counts,
 )
-from tests.helpers import assert_rows, configured
+from tests.helpers import assert_rows, configured, rows_written
 from tests.llm.corpus import DOCS, odd_documents, prose, with_clashing_columns
 
 #: Many blocks and buckets, and every bucket spread over many batches.
@@ -48,7 +49,7 @@ def score_by_definition(text, counts, order):
     return len(words), n_unseen, n_backoffs, score + n_backoffs * math.log10(0.4)
 
 
-@pytest.mark.parametrize("limits", [{}, SMALL_STEPS])
+@pytest.mark.parametrize("limits", [{}, SMALL_STEPS, SMALL_STEPS | {FAN_OUT.key: 3}])
 def test_each_row_is_scored_by_all_others(spark, limits):
     documents = [*odd_documents(), *((20 + n, prose(n, n, n_distinct=6)) for n in range(1, 20))]
     docs = with_clashing_columns(spark.createDataFrame(documents, DOCS))
@@ -61,6 +62,15 @@ def test_each_row_is_scored_by_all_others(spark, limits):
         assert_rows(score_documents(docs).drop("perplexity"), expected, tolerance=1e-6)
 
 
+def test_more_buckets_do_not_break_a_block_into_more_rows(spark):
+    docs = spark.createDataFrame([(n, prose(n, 2_000, n_distinct=9_000)) for n in range(40)], DOCS)
+    for bucket_words in (10_000, 1_300):
+        limits = {BLOCK_BYTES.key: 300, BUCKET_WORDS.key: bucket_words, FAN_OUT.key: 8}
+        with configured(spark, limits), rows_written() as counts:
+            score_documents(docs, order=1)
+        assert max(counts) == 40 * 8
+
+
 def test_counts_beyond_one_byte_are_exact(spark):
     documents = [(n, "a " * count) for n, count in enumerate((254, 255, 256, 70_000))]
     counts = ngram_counts((text for _, text in documents), 2)
