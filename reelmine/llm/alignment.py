@@ -15,10 +15,10 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.llm.buffers import map_rows, regrouped, rows_of
+from reelmine.llm.buffers import map_rows, offsets_of, regrouped, rows_of, unpack
 from reelmine.llm.columns import id_and_text
 from reelmine.llm.fragments import FRAGMENT, Fragment
-from reelmine.llm.token_pairs import PairEncoder, TokenizerPair, common_cuts
+from reelmine.llm.token_pairs import PairEncoder, TokenizerPair, TokenSizes, common_cuts
 from reelmine.plans.joins import lookup, union_all
 from reelmine.plans.scratch import materialize_split, releasing_shuffles, row_count
 from reelmine.settings import Limit, parallelism
@@ -27,6 +27,7 @@ from reelmine.settings import Limit, parallelism
 ALIGNMENT_CHUNK_BYTES = Limit("spark.reelmine.alignmentChunkBytes", 1 << 15)
 
 _GROUPS = "a_ids binary, b_ids binary, a_ends binary, b_ends binary"
+_LISTED = "doc_id long, group_no long, start long, end long, a_ids array<long>, b_ids array<long>"
 _PLACE = "digest binary, part int, n_parts int"
 _FAN_IN = 16
 _SLICE_BYTES = 2 << 20
@@ -58,6 +59,35 @@ def align_documents(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     return map_rows(short, align_whole, f"doc_id long, {_GROUPS}").union(by_tree.drop("digest"))
 
 
+def list_groups(alignments: DataFrame, sizes: TokenSizes) -> DataFrame:
+    """The rows of ``align_documents`` spelt out: ``doc_id, group_no, start, end, a_ids, b_ids``.
+
+    Groups count from 0, and their ids are arrays. ``start`` and ``end`` are offsets in the UTF-8
+    bytes of a space and the text. A text without tokens has no row.
+    """
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in regrouped(batches, "a_ids", _SLICE_BYTES):
+            lists = {}
+            for side in "ab":
+                ids = unpack(batch[f"{side}_ids"], sizes.id_type)[0].astype(np.int64)
+                borders = np.flatnonzero(np.r_[1, unpack(batch[f"{side}_ends"], np.uint8)[0]])
+                lists[f"{side}_ids"] = pa.ListArray.from_arrays(borders, ids)
+            borders = lists["a_ids"].offsets.to_numpy()
+            offsets = offsets_of(sizes.a[lists["a_ids"].values.to_numpy()])[borders]
+            firsts = borders.searchsorted(unpack(batch["a_ends"], np.uint8)[1])
+            row = np.arange(len(batch)).repeat(np.diff(firsts))
+            places = {
+                "doc_id": batch["doc_id"].take(row),
+                "group_no": np.arange(len(row)) - firsts[row],
+                "start": offsets[:-1] - offsets[firsts[row]],
+                "end": offsets[1:] - offsets[firsts[row]],
+            }
+            yield pa.record_batch(places | lists)
+
+    return alignments.mapInArrow(spell_out, _LISTED)
+
+
 def cut_ranges(text: bytes, n_bytes: int) -> list[tuple[bytes, int, int]]:
     """Ranges that cover a text, each as a ``window`` of whole words and its place in that.
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.llm.columns import ascii_lower, whole_text
+from reelmine.llm.columns import ascii_lower, row_key, whole_text
 from reelmine.llm.gram_lists import near_words
 from reelmine.plans.joins import lookup
 from reelmine.plans.scratch import materialize, materialize_and_measure, releasing_shuffles
 from reelmine.settings import require_positive
 
+_LETTERS = "A-Za-zÀ-ÿ"
+
 
 def letter_runs(docs: DataFrame, min_length: int = 1) -> DataFrame:
     """``doc_id, word`` of each whole run of A-Z, a-z and U+00C0 to U+00FF, with A-Z lowered.
@@ -18,7 +22,7 @@ def letter_runs(docs: DataFrame, min_length: int = 1) -> DataFrame:
     A null or empty text has none, and a repeated row has its runs again.
     """
     require_positive(min_length=min_length)
-    pattern = F.lit(f"[a-zÀ-ÿ]{{{min_length},}}")
+    pattern = F.lit(f"[{_LETTERS}]{{{min_length},}}")
     runs = F.regexp_extract_all(ascii_lower(whole_text()), pattern, 0)
     return docs.select("doc_id", F.explode(runs).alias("word"))
 
@@ -63,6 +67,34 @@ def group_spellings(
     )
 
 
+def use_root_spellings(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """All rows and columns, with each variant in ``text`` replaced by its root in ``groups``.
+
+    A variant that begins with one of A-Z hands that capital on. All else stays as it is, also null
+    texts, null ids and repeated rows. A text gets only the roots of its own variants, by a join, so
+    the groups may be of any size.
+    """
+    key, text = ["key_id", "key_hash"], F.col("row.text")
+    variants = groups.where("root != word").select("word", "root")
+    runs = F.regexp_extract_all(ascii_lower(whole_text()), F.lit(f"[{_LETTERS}]+"), 0)
+    uses = docs.select(*row_key(), F.explode(runs).alias("word"))
+    roots = (
+        lookup(uses, variants, "word")
+        .groupBy(*key)
+        .agg(F.expr("map_from_entries(collect_set(struct(word, root))) AS roots"))
+    )
+
+    def respelt(piece: Column) -> Column:
+        root = F.col("roots")[ascii_lower(piece)]
+        capital = F.translate(F.left(root, F.lit(1)), ascii_lowercase, ascii_uppercase)
+        return F.coalesce(F.when(piece.rlike("^[A-Z]"), F.overlay(root, capital, 1)), root, piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(f"[{_LETTERS}]+|[^{_LETTERS}]+"), 0)
+    mended = F.nvl2("roots", F.array_join(F.transform(pieces, respelt), ""), text)
+    rows = lookup(docs.select(F.struct("*").alias("row"), *row_key()), roots, key, "left")
+    return rows.select(F.col("row").withField("text", mended).alias("row")).select("row.*")
+
+
 def _with_roots(forms: DataFrame) -> DataFrame:
     """Each pass doubles the steps taken. Counts multiply along a chain, so chains are short."""
     forms = materialize(forms.withColumn("root", F.col("form")))

@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 from functools import cache, reduce
 from hashlib import sha256
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from operator import add
 
 import numpy as np
@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from reelmine.llm.alignment import ALIGNMENT_CHUNK_BYTES, align_documents, cut_ranges
+from reelmine.llm.alignment import ALIGNMENT_CHUNK_BYTES, align_documents, cut_ranges, list_groups
 from reelmine.llm.fragments import Fragment
 from reelmine.llm.queries import PIECE_MODEL_FILE, TOKENIZER_FILE
 from reelmine.llm.token_links import (
@@ -139,6 +139,18 @@ def test_summaries_of_odd_documents_equal_their_definition(spark, pair, limits):
     assert_rows(found, summaries_by_definition(_DOCUMENTS))
 
 
+def test_listed_groups_tile_their_texts(spark, pair):
+    texts = dict(enumerate(text for _, text in _DOCUMENTS))
+    alignments = align_documents(spark.createDataFrame([*texts.items()], DOCS), pair)
+    groups = sorted(list_groups(alignments, pair.sizes).collect())
+    for doc_id, text in texts.items():
+        own = [group for group in groups if group.doc_id == doc_id]
+        sides = ("|".join(",".join(map(str, ids)) for ids in group[-2:]) for group in own)
+        assert ";".join(sides) == align_by_definition(text)[0]
+        ends = np.cumsum([pair.sizes.b[group.b_ids].sum() for group in own]).tolist()
+        assert [group[1:4] for group in own] == [*zip(range(len(own)), [0, *ends], ends)]
+
+
 def test_id_pairs_are_counted_once_per_document(spark, pair):
     documents = [(1, "the the"), (2, "the"), (3, "there")]
     [the], [there] = (set(align_by_definition(word)[1]) for word in ("the", "there"))
