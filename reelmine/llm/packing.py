@@ -7,8 +7,10 @@ et al., "Fewer Truncations Improve Language Modeling", 2024).
 from __future__ import annotations
 
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from reelmine.llm.columns import id_and_text
 from reelmine.llm.tokens import TOKEN_ID, TaskEncoder, Vocabulary
 from reelmine.settings import require_positive
 
-_PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
+_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _SLICE_BYTES = 1 << 20
 
 
@@ -66,14 +68,19 @@ class BestFit:
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, max_tokens: int = 2048, pool_docs: int = 25_000
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    max_tokens: int = 2048,
+    pool_docs: int = 25_000,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Tokenize all documents and place them in sequences of at most ``max_tokens``.
 
     The result has a row per piece: ``doc_id``, ``piece`` (from 0), ``start`` in its document,
-    ``length``, ``token_ids``, ``sequence_id`` and the gapless ``offset`` in that sequence. Only a
+    ``length``, the checksum ``ids_crc32``, ``sequence_id``, the gapless ``offset`` in that sequence
+    and ``token_ids``. Without ``with_ids`` the last are left out, and never shuffled. Only a
     document that is longer than a sequence is cut: into a first piece of what is left over, and
-    then full ones.
+    full ones.
 
     Pieces are hashed into pools of about ``pool_docs`` documents, so each pool is a fair sample of
     all lengths and copies of one text are spread out. A task streams through one pool from its
@@ -86,32 +93,36 @@ def pack_documents(
     require_positive(max_tokens=max_tokens, pool_docs=pool_docs)
     n_pools = max(1, math.ceil(docs.count() / pool_docs))
     encoder = TaskEncoder(docs.sparkSession.sparkContext, vocabulary)
-    storage_type = vocabulary.storage_type
+    storage_type, payload = vocabulary.storage_type, ["token_ids"] if with_ids else []
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids, offsets in encoder.encode(batches):
-            yield _pieces(doc_ids, ids, offsets, max_tokens)
+            pieces = _pieces(doc_ids, ids, offsets, max_tokens)
+            yield pieces if with_ids else pieces.drop_columns("token_ids")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = BestFit(max_tokens)
-        for batch in regrouped(batches, "token_ids", _SLICE_BYTES):
+        for batch in regrouped(batches, "token_ids", _SLICE_BYTES) if with_ids else batches:
             placed = [sequences.place(length) for length in batch["length"].to_pylist()]
             number, offset = np.array(placed, np.int64).reshape(-1, 2).T
-            ids, id_offsets = unpack(batch["token_ids"], storage_type)
-            yield (
-                batch.drop_columns(["token_ids", "pool"])
-                .append_column("token_ids", pack(ids.astype(TOKEN_ID), id_offsets))
+            pieces = (
+                batch.drop_columns([*payload, "pool"])
                 .append_column("sequence_id", pa.array(number * n_pools + batch["pool"].to_numpy()))
                 .append_column("offset", pa.array(offset))
             )
+            if with_ids:
+                ids, id_offsets = unpack(batch["token_ids"], storage_type)
+                pieces = pieces.append_column("token_ids", pack(ids.astype(TOKEN_ID), id_offsets))
+            yield pieces
 
+    payload_type = ", token_ids binary" if with_ids else ""
     return (
         id_and_text(docs)
-        .mapInArrow(cut, _PIECES)
-        .withColumn("pool", F.expr(f"int(pmod(xxhash64(doc_id, piece, token_ids), {n_pools}))"))
+        .mapInArrow(cut, _PIECES + payload_type)
+        .withColumn("pool", F.expr(f"int(pmod(xxhash64(doc_id, piece, ids_crc32), {n_pools}))"))
         .repartitionById(n_pools, "pool")
-        .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "start", "token_ids")
-        .mapInArrow(place, f"{_PIECES}, sequence_id long, offset long")
+        .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "start", "ids_crc32", *payload)
+        .mapInArrow(place, f"{_PIECES}, sequence_id long, offset long{payload_type}")
     )
 
 
@@ -143,12 +154,14 @@ def _pieces(
     piece = np.arange(len(doc)) - offsets_of(n_pieces)[doc]
     end = n_tokens[doc] - (n_pieces[doc] - 1 - piece) * max_tokens
     start = np.maximum(end - max_tokens, 0)
+    borders, wide = offsets_of(end - start), ids.astype(TOKEN_ID)
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(doc),
             "piece": piece.astype(np.int32),
             "start": start,
             "length": end - start,
-            "token_ids": pack(ids, offsets_of(end - start)),
+            "ids_crc32": [zlib.crc32(wide[a:b]) for a, b in pairwise(borders.tolist())],
+            "token_ids": pack(ids, borders),
         }
     )

@@ -53,13 +53,10 @@ def standard_mixture(docs: DataFrame) -> Mixture:
     return Mixture(cycled_weights(docs, (3, 1, 2)), budget=1.5, max_epochs=2, seed=42)
 
 
-def standard_packing(docs: DataFrame) -> DataFrame:
-    """Pieces in sequences of 2,048 tokens, with id 0 after each document and a checksum."""
-    pieces = pack_documents(docs, Vocabulary.load(TOKENIZER_FILE, end_id=0), SEQUENCE_TOKENS)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "token_ids"
-    )
+def standard_packing(docs: DataFrame, with_ids: bool = True) -> DataFrame:
+    """Pieces in sequences of 2,048 tokens, with id 0 after each document."""
+    vocabulary = Vocabulary.load(TOKENIZER_FILE, end_id=0)
+    return pack_documents(docs, vocabulary, SEQUENCE_TOKENS, with_ids=with_ids)
 
 
 def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,7 +136,7 @@ FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies after packing all into as few sequences as it can."""
-    return standard_packing(read_documents(spark, sf_dir)).drop("token_ids")
+    return standard_packing(read_documents(spark, sf_dir), with_ids=False)
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
