@@ -18,14 +18,14 @@ from reelmine.llm.lm_scoring import score_documents
 from reelmine.llm.mixing import Mixture, cycled_weights, plan_mix
 from reelmine.llm.packing import pack_documents
 from reelmine.llm.quality import assess_quality
-from reelmine.llm.sharding import shard_documents
+from reelmine.llm.sharding import shard_documents, text_key, text_size
 from reelmine.llm.simhash import near_duplicate_groups
 from reelmine.llm.token_links import summarize_alignments
 from reelmine.llm.token_pairs import TokenizerPair
 from reelmine.llm.token_store import read_tokens, write_tokens
 from reelmine.llm.tokens import Vocabulary
 from reelmine.llm.url_filter import UrlList, judge_urls
-from reelmine.plans.scratch import scratch_path
+from reelmine.plans.scratch import materialize, scratch_path
 from reelmine.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -198,10 +198,17 @@ def balanced_shards(spark: SparkSession, sf_dir: str, n_shards: int = 8) -> Data
 
     That law moves borders when a shard is added, so ``grown_shard`` promises nothing and is null.
     """
-    return shard_documents(read_documents(spark, sf_dir), n_shards).select(
+    summaries = read_documents(spark, sf_dir).select(
         "doc_id",
-        "size",
+        text_key().alias("key"),
+        text_size().alias("size"),
         F.crc32(whole_text().cast("binary")).alias("text_crc32"),
+    )
+    placed = shard_documents(materialize(summaries), n_shards, key=F.col("key"), size=F.col("size"))
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -5,7 +5,7 @@ ranges per shard. The ranges are then weighed exactly, and each overfull one is
 again. A shard is a run of consecutive ranges, and a task handles one range, never a whole shard.
 
 The submitting process holds only the splitters and one total per range. Their number follows the
-shard count and the parallelism, not the number of rows.
+shard count, the parallelism and, up to a bound, the total size.
 """
 
 from __future__ import annotations
@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, IntegerType, LongType
 
 from reelmine.llm.columns import let, whole_text
-from reelmine.plans.scratch import materialize, scratch_scope
+from reelmine.plans.scratch import materialize_and_measure, scratch_scope
 from reelmine.settings import parallelism, require_positive
 from reelmine.sources import files
 
 _RANGES_PER_SHARD = 4
+# A range should not be larger than this, unless that takes more than so many.
+_RANGE_SIZE, _MAX_RANGES_BY_SIZE = 128 << 20, 100_000
 _SAMPLES_PER_PART = 32
 _PARTS_AT_A_BORDER = 8
 _EXACT_JSON = {
@@ -43,6 +45,16 @@ class _Range:
     has_one_key: bool = False
 
 
+def text_key(seed: int = 0) -> Column:
+    """The default key: a hash of the text."""
+    return F.xxhash64(F.lit(seed), whole_text())
+
+
+def text_size() -> Column:
+    """The default size: the text's UTF-8 bytes and one more."""
+    return F.octet_length(whole_text()) + 1
+
+
 def shard_documents(
     docs: DataFrame,
     n_shards: int,
@@ -63,15 +75,15 @@ def shard_documents(
     a task. Rows equal in both key and id are never parted, and take adjacent slots.
     """
     require_positive(n_shards=n_shards, tolerance=tolerance)
-    key = F.xxhash64(F.lit(seed), whole_text()) if key is None else key
-    size = F.octet_length(whole_text()) + 1 if size is None else size
+    key = text_key(seed) if key is None else key
+    size = text_size() if size is None else size
     rows = docs.select(
         F.struct("*").alias("row"),
         _point(key, 0, F.col("doc_id")).alias("point"),
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
     )
     with scratch_scope(docs.sparkSession):
-        splitters, ranges = _choose_ranges(materialize(rows.drop("row")), n_shards, tolerance, seed)
+        splitters, ranges = _choose_ranges(rows.drop("row"), n_shards, tolerance, seed)
 
     shards, first_slots = _deal(ranges, n_shards)
     rank = F.row_number().over(Window.partitionBy("range").orderBy("point", "size"))
@@ -128,7 +140,9 @@ def _choose_ranges(
     points: DataFrame, n_shards: int, tolerance: float, seed: int
 ) -> tuple[list[str], list[_Range]]:
     """Sorted splitters as JSON, and the ranges around them, once none can usefully be cut."""
-    n_ranges = max(_RANGES_PER_SHARD * n_shards, parallelism(points))
+    points, totals = materialize_and_measure(points, total="coalesce(sum(size), 0)")
+    by_size = min(totals.total // _RANGE_SIZE, _MAX_RANGES_BY_SIZE)
+    n_ranges = max(_RANGES_PER_SHARD * n_shards, parallelism(points), by_size)
     splitters: list[str] = []
     for attempt in count():
         ranged = _with_range(points, splitters)

@@ -1,8 +1,10 @@
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from reelmine.llm import sharding
 from reelmine.llm.sharding import shard_documents, write_shards
 from tests.helpers import rows
 from tests.llm.corpus import DOCS, odd_documents, runs_python, with_clashing_columns
@@ -36,6 +38,26 @@ def test_a_hot_text_is_spread_and_small_groups_stay_together(spark):
     assert not runs_python(sharded)
 
 
+def test_shards_equal_a_full_sort_cut_at_exact_quantiles(spark):
+    documents = [(n, f"{n * 37 % 211:03} " * (1 + n % 13)) for n in range(1_500)]
+    in_order = sorted((text, doc_id) for doc_id, text in documents)
+    ends, expected, n_rows = [*accumulate(len(text) + 1 for text, _ in in_order)], [], Counter()
+    for (text, doc_id), end in zip(in_order, ends):
+        shard = int((end - (len(text) + 1) / 2) * 5 / ends[-1])
+        expected.append((doc_id, shard, n_rows[shard]))
+        n_rows[shard] += 1
+    docs = spark.createDataFrame(documents, DOCS)
+    sharded = shard_documents(docs, 5, key=F.col("text"), tolerance=1e-9)
+    assert rows(sharded.select("doc_id", "shard", "slot")) == sorted(expected)
+
+
+def test_a_larger_corpus_gets_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_RANGE_SIZE", 1_000)
+    sharded = shard_documents(spark.range(8_000).selectExpr("id AS doc_id", "string(id) text"), 2)
+    sizes = sharded.groupBy(F.spark_partition_id()).sum("size").collect()
+    assert max(size for _, size in sizes) <= 2_100
+
+
 def test_written_shards_follow_a_chosen_key(spark, tmp_path):
     documents = [(n, f'"{n * 7 % 500}é' if n % 9 else None) for n in range(500)]
     docs = spark.createDataFrame(documents, DOCS)
