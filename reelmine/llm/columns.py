@@ -8,6 +8,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmine.plans.joins import lookup
+from reelmine.plans.scratch import materialize_and_measure
+
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -49,16 +52,25 @@ def row_key() -> list[Column]:
     ]
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``row_key`` in ``keys``.
+def keep_rows(docs: DataFrame, all_keys: DataFrame, kept_keys: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each distinct ``row_key`` in ``kept_keys``.
 
-    The window and the join share one shuffle, and repeated rows are thinned out before it.
+    ``all_keys`` has the key of every row. Only the keys that lose a row are joined to the
+    documents, so no text is shuffled as long as Spark finds those few enough to broadcast.
     """
     key = ["key_id", "key_hash"]
-    return (
-        docs.select(F.struct("*").alias("row"), *row_key())
-        .withColumn("copy", F.row_number().over(Window.partitionBy(*key).orderBy("key_id")))
-        .where("copy = 1")
-        .join(keys.select(*key), key, "left_semi")
-        .select("row.*")
+    losing, found = materialize_and_measure(
+        all_keys.groupBy(*key)
+        .count()
+        .join(kept_keys.selectExpr(*key, "true AS keeps_one"), key, "left")
+        .where("count > 1 OR keeps_one IS NULL")
+        .drop("count"),
+        n_repeated="count(keeps_one)",
     )
+    rows = docs.select(F.struct("*").alias("row"), *row_key())
+    kept = lookup(rows, losing, key, "left_anti")
+    if found.n_repeated:
+        repeated = lookup(rows, losing.where("keeps_one"), key, "left_semi")
+        copy = F.row_number().over(Window.partitionBy(*key).orderBy("key_id"))
+        kept = kept.union(repeated.withColumn("copy", copy).where("copy = 1").drop("copy"))
+    return kept.select("row.*")

@@ -54,7 +54,8 @@ class DigestIndex:
 
     def keep_new(self, docs: DataFrame) -> DataFrame:
         """Add a batch as ``add`` does, and return the rows that stay, with all their columns."""
-        return keep_rows(docs, self._verdicts(docs).where("kept"))
+        verdicts = materialize(self._verdicts(docs).select("key_id", "key_hash", "kept"))
+        return keep_rows(docs, verdicts, verdicts.where("kept"))
 
     def compact(self, folder: str, n_buckets: int | None = None) -> DigestIndex:
         """A copy in a new folder, with one sorted file per bucket and optionally other buckets.

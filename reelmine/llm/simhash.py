@@ -72,8 +72,9 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, seed: int = 42
 ) -> DataFrame:
     """Of each of the ``near_duplicate_groups``, the whole row with the smallest id."""
-    leaders = _leaders(_fingerprints(docs, shingle_words, seed), max_distance)
-    return keep_rows(docs, leaders.where("first = leader").select("leader.*"))
+    prints = _fingerprints(docs, shingle_words, seed)
+    leaders = _leaders(prints, max_distance)
+    return keep_rows(docs, prints, leaders.where("first = leader").select("leader.*"))
 
 
 def close_fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
