@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reelmine.kernels.batches import chunks, to_matrix
 from reelmine.kernels.profile_tree import ProfileTree, highest_scores
 from reelmine.kernels.profiles import Geometry, Profiles
-from reelmine.plans.joins import apply_in_shards
+from reelmine.plans.joins import lookup
 from reelmine.plans.ranking import top_per_group
 from reelmine.plans.scratch import materialize, row_count
 from reelmine.settings import TASK_ROWS, parallelism
@@ -45,11 +45,6 @@ def task_profiles(frame: DataFrame, width: int) -> int:
     return max(1, _VALUES_PER_TASK_ROW * TASK_ROWS.of(frame) // max(width, _LEAST_WIDTH))
 
 
-def best_first(offers: DataFrame, owner: str, depth: int) -> DataFrame:
-    """Each owner's ``depth`` best rows by ``similarity``, ties to the larger ``neighbor_id``."""
-    return top_per_group(offers, [owner], [F.desc("similarity"), F.desc("neighbor_id")], depth)
-
-
 class ProfileIndex:
     """Offers of ``neighbor_id, hot, norm``, to be searched by rows of ``seeker, hot, norm``.
 
@@ -90,7 +85,8 @@ class ProfileIndex:
             "branch",
         )
         abroad = self._search(self._routed(travelling), search, depth)
-        return best_first(found.union(abroad), "seeker", depth).drop("rank")
+        best_first = [F.desc("similarity"), F.desc("neighbor_id")]
+        return top_per_group(found.union(abroad), ["seeker"], best_first, depth).drop("rank")
 
     def reaching(self, seekers: DataFrame, least: float) -> DataFrame:
         """All offers that score at least so much."""
@@ -131,27 +127,30 @@ class ProfileIndex:
         search: Callable[[ProfileTree, pa.Table], Iterable[Found]],
         depth: int = 0,
     ) -> DataFrame:
-        geometry = self._geometry
+        """Deal each branch's visitors into shards, which get a copy of it. Results stream out."""
+        geometry, n_tasks, shard = self._geometry, parallelism(visitors), ["branch", "shard"]
 
-        def task(asking: pa.Table, offers: pa.Table) -> pa.Table:
-            found = [_FOUND.empty_table()]
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(list(batches))
+            asking = rows.filter(rows["seeker"].is_valid())
+            offers = rows.filter(rows["seeker"].is_null()).sort_by("neighbor_id")
             if asking.num_rows and offers.num_rows:
-                offers = offers.sort_by("neighbor_id")
                 tree = ProfileTree(Profiles.of(offers), offers["neighbor_id"].to_numpy(), geometry)
-                for rows, ids, scores in search(tree, asking):
-                    seekers = asking["seeker"].take(rows)
-                    found.append(pa.table([seekers, ids, scores], schema=_FOUND))
-            return pa.concat_tables(found).combine_chunks()
-
-        fair_share = max(_MIN_SHARD_ROWS, row_count(self._offers) // (2 * parallelism(visitors)))
-        return apply_in_shards(
-            visitors,
-            self._offers,
-            ["branch"],
-            work_id="seeker",
-            shard_rows=min(fair_share, task_profiles(visitors, self._n_keys + depth)),
-            task=task,
-            schema="seeker long, neighbor_id long, similarity double",
+                for places, *found in search(tree, asking):
+                    seekers = asking["seeker"].take(places)
+                    yield from pa.table([seekers, *found], schema=_FOUND).to_batches()
+
+        fair_share = max(_MIN_SHARD_ROWS, row_count(visitors) // (2 * n_tasks))
+        shard_rows = min(fair_share, task_profiles(visitors, self._n_keys + depth))
+        n_shards = visitors.groupBy("branch").agg(F.expr(f"ceil(count(*) / {shard_rows}) AS n"))
+        own, every = F.expr("pmod(xxhash64(seeker), n)"), F.expr("explode(sequence(0, n - 1))")
+        dealt = lookup(visitors, n_shards, "branch").withColumn("shard", own)
+        copies = lookup(self._offers, n_shards, "branch").withColumn("shard", every)
+        return (
+            dealt.unionByName(copies, allowMissingColumns=True)
+            .repartition(n_tasks, *shard)
+            .groupBy(*shard)
+            .applyInArrow(task, "seeker long, neighbor_id long, similarity double")
         )
 
 
