@@ -32,7 +32,7 @@ _SURROUNDING_WORD = re.compile(
 # Words that name such areas too, but can as well be the topic of a chapter.
 _AMBIGUOUS_WORDS = frozenset(
     "banner consent copyright discussion foot menu notice related replies reply share sharing side"
-    " social".split()
+    " social thread".split()
 )
 _HEADER_WORDS = frozenset("header masthead topbar".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
@@ -102,13 +102,20 @@ def weigh_elements(page: Page) -> tuple[dict[Element, float], Block | None]:
     Whatever encloses the heart of the article weighs 1, however it is named: a page-wide form, or a
     wrapper that is called after the sidebar within it.
     """
-    declared, apparent = _declared(page), _apparent(page)
+    outline = _Outline(page)
+    declared, apparent = _declared(page), _apparent(page, outline)
     visible = _unweighted_blocks(page, declared)
-    spine = _wrappers(page, visible, _headline(page, visible), apparent)
-    weights = {
-        element: 1.0 if element in spine else min(declared[element], apparent[element])
-        for element in page.elements
-    }
+    title = _headline(page, visible)
+    spine = _wrappers(page, visible, title, apparent)
+    # A headline and its byline are often links, without being a menu.
+    titled = set(ancestry(title and title.element))
+
+    def weight(element: Element) -> float:
+        links = outline.links[element]
+        by_links = links.weight() if links.n_blocks > 1 and element not in titled else 1.0
+        return 1.0 if element in spine else min(declared[element], apparent[element], by_links)
+
+    weights = {element: weight(element) for element in page.elements}
     return weights, _headline(page, _unweighted_blocks(page, weights))
 
 
@@ -148,9 +155,9 @@ def _in_article(page: Page) -> set[Element]:
     return _with_descendants(page, set(named))
 
 
-def _apparent(page: Page) -> dict[Element, float]:
-    """The weights by names, links and place."""
-    outline, in_article, captioned = _Outline(page), _in_article(page), set(_captioned(page))
+def _apparent(page: Page, outline: _Outline) -> dict[Element, float]:
+    """The weights by names and place."""
+    in_article, captioned = _in_article(page), set(_captioned(page))
     weights = {}
     for element in page.elements:
         words = set() if element.tag in HEADINGS else _words(element.names) - outline.topic(element)
@@ -163,11 +170,9 @@ def _apparent(page: Page) -> dict[Element, float]:
         ):
             weights[element] = UNLIKELY
         elif words & _AMBIGUOUS_WORDS:
-            weights[element] = DOUBTFUL if outline.is_chapter(element) else UNLIKELY
+            weights[element] = outline.weight_as_chapter(element)
         else:
             weights[element] = 1.0
-        if outline.links[element].n_blocks > 1:
-            weights[element] = min(weights[element], outline.links[element].weight())
     return weights
 
 
@@ -211,12 +216,17 @@ class _Outline:
         """The words of an id that was made from the element's heading, as a link target."""
         heading = element.anchor and self._heading(element)
         words = _words((element.anchor,)) if heading else set()
-        return words if len(words) > 1 and words <= _words((heading.lower(),)) else set()
-
-    def is_chapter(self, element: Element) -> bool:
-        """Whether a section, or an element with only an id, is mostly paragraphs of its own."""
-        is_titled = element.tag == "section" or element.names == (element.anchor,)
-        return is_titled and 4 * self._own_chars[element] > self.links[element].n_chars
+        is_title = len(words) > 1 or element.tag == "section"
+        return words if is_title and words <= _words((heading.lower(),)) else set()
+
+    def weight_as_chapter(self, element: Element) -> float:
+        """How much it reads like a chapter: a section or link target with a heading over prose."""
+        if 4 * self._own_chars[element] <= self.links[element].n_chars:
+            return UNLIKELY
+        if element.tag == "section":
+            return 1.0 if self._heading(element) else DOUBTFUL
+        kinds = _words(tuple(name for name in element.names if name != element.anchor))
+        return 1.0 if self._heading(element) and not kinds & _AMBIGUOUS_WORDS else UNLIKELY
 
     def is_attached(self, element: Element) -> bool:
         """Whether it comes with a text rather than being part of it, as reader comments do.
@@ -303,6 +313,6 @@ def _headline(page: Page, blocks: list[Block]) -> Block | None:
             title_share = len(block.text) / len(page.title) if block.text in page.title else 0
             heads_much = 3 * chars[block.element.parent] > chars[None]
             if tag == "h1" or title_share > 0.25 or (tag == "h2" and leads_in and heads_much):
-                merit = block.element in in_landmark, leads_in, title_share, tag == "h1"
-                merits.setdefault(block, merit)
+                standing = (block.element in in_landmark) * (2 if tag == "h1" else 1)
+                merits.setdefault(block, (standing, leads_in, title_share, tag == "h1"))
     return max(merits, key=merits.get, default=None)

@@ -52,6 +52,8 @@ LAYOUTS = {
     "misleading name": '<div class="sidebar">{h1}{body}</div><div class="j">{comments}</div>',
     "wrapped headline": '<div class="p"><div class="t">{h1}</div><div class="b">{body}</div></div>'
     '<div class="s">{teaser}</div>',
+    "linked headline": '<article><header><h1><a href="/p">A river changes course</a></h1><div>'
+    '<a href="/a">Kim</a></div></header>{body}</article>',
     "bare body": "{menu}{h1}{body}<div>{notice}</div>",
 }
 
@@ -203,6 +205,7 @@ INTRUDERS = {
     "custom dialog": f'<cookie-banner role="dialog">{OWN}<p>{OWN}</p></cookie-banner>',
     "list of comments": f'<ol class="commentlist"><li><p>{OWN}<li><p>{OWN}</ol>',
     "embedded thread": f'<div id="disqus_thread"><p>{OWN}</p></div>',
+    "appended widget": f'<div id="kx"><p>{OWN}</p></div>',
     "nested articles": f"<section><article><p>{OWN}</article><article><p>{OWN}</article></section>",
     "readers' discussion": '<section id="discussion">{comments}</section>'.format(**PARTS),
     "list of links": '<section id="related-work"><h2>More</h2>{menu}</section>'.format(**PARTS),
@@ -215,6 +218,16 @@ def test_an_article_keeps_its_parts_and_loses_intruders(name):
     markup, blocks = PARTS_OF_AN_ARTICLE.get(name) or (INTRUDERS[name], [])
     page = "<nav>{menu}</nav><article>{h1}{body}</p>{0}</article><footer>{notice}</footer>"
     assert main_text(page.format(markup, **PARTS)).split("\n\n") == BLOCKS + blocks
+    if name != "appended widget":
+        short = f"<article><h1>{TITLE}</h1><p>It rained.</p>{markup}<p>{BLOCKS[1]}</p></article>"
+        assert main_text(short).split("\n\n") == [TITLE, "It rained.", *blocks, BLOCKS[1]]
+
+
+def test_chapters_keep_their_names_without_an_article_element():
+    chapter = '<div class="section" id="{0}"><h2>Part</h2><p>{1}</p></div>'
+    chapters = "".join(chapter.format(name, OWN) for name in ("results", "discussion", "end"))
+    page = f"<div>{PARTS['menu']}</div><div><h1>{TITLE}</h1>{chapters}</div>"
+    assert main_text(page).split("\n\n") == [TITLE, *["Part", OWN] * 3]
 
 
 @pytest.mark.parametrize(
