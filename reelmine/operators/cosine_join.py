@@ -4,8 +4,8 @@ Keys are ordered from the most crowded to the rarest. An entry's *reach* is the
 unit vector up to and including that key. Two entities have all their common keys at or before the
 rarest one, so their cosine is at most the product of their reaches there (Bayardo, Ma and Srikant
 2007; Anastasiu and Karypis 2014). A pair is made only on a key where that product is high enough.
-On the most crowded key the product is the pair's share of the cosine itself, so every pair made
-there is part of the result.
+On the most crowded key the product is the pair's share of the cosine itself, so with positive
+values every pair made there is part of the result.
 """
 
 from __future__ import annotations
