@@ -6,17 +6,22 @@ A key belongs to one block of 64 bytes, a cache line, and sets one bit in each o
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.llm.columns import let
-from reelmine.plans.scratch import row_count
+from reelmine.plans.scratch import materialize, row_count
 from reelmine.settings import Limit
 
 #: The size at which a filter stops growing. More keys then only raise its false positives.
-BLOOM_BYTES = Limit("spark.reelmine.bloomBytes", 16 << 20)
+BLOOM_BYTES = Limit("spark.reelmine.bloomBytes", 32 << 20)
+
+#: True for every key of a filter, and for few others.
+Probe = Callable[[Column], Column]
 
 _WORDS, _BLOCK_BYTES = 8, 64
 # This lets about one absent key in a thousand pass.
@@ -25,9 +30,10 @@ _BYTES_PER_KEY = 2
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The bits of a filter. They travel with the plan, so ``BLOOM_BYTES`` bounds them."""
+    """A stored table with all ``bits`` in one value. Every task gets it, so it has a size limit."""
 
-    bits: bytes
+    table: DataFrame
+    n_blocks: int
 
     @classmethod
     def of(cls, keys: DataFrame) -> BloomFilter:
@@ -38,33 +44,42 @@ class BloomFilter:
             f"lpad(hex(bit_or(shiftleft(1L, int(shiftright(picks, {6 * word}) & 63)))), 16, '0')"
             for word in range(_WORDS)
         )
-        blocks = (
+        filled = (
             keys.select(*_place(F.col("key"), n_blocks))
-            .groupBy("start")
-            .agg(F.expr(f"unhex(concat({', '.join(words)}))"))
+            .groupBy("block")
+            .agg(F.expr(f"unhex(concat({', '.join(words)})) AS bits"))
         )
-        bits = bytearray(n_blocks * _BLOCK_BYTES)
-        for start, block in blocks.collect():
-            bits[start : start + _BLOCK_BYTES] = block
-        return cls(bytes(bits))
-
-    def may_hold(self, key: Column) -> Column:
-        """True for every key of the filter, and for few others."""
-
+        blocks = keys.sparkSession.range(n_blocks).toDF("block").join(filled, "block", "left")
+        in_order = f"listagg(nvl(bits, X'{'00' * _BLOCK_BYTES}')) WITHIN GROUP (ORDER BY block)"
+        return cls(materialize(blocks.selectExpr(f"{in_order} AS bits")), n_blocks)
+
+    def with_column(self, rows: DataFrame, name: str, make: Callable[[Probe], Column]) -> DataFrame:
+        """Add a column that may probe the filter any number of times, also within array functions.
+
+        The bits come from a subquery, since Spark would print and hash a literal again and again
+        while it plans. Array functions may not name a subquery, so it is a column at first. Spark
+        inlines that, instead of copying it per row, as long as no other expression is merged into
+        its projection; the generator sees to that.
+        """
+        fenced = rows.select(F.inline(F.array(F.struct("*"))))
+        value = let(F.col(name), lambda bits: make(partial(self._may_hold, bits)))
+        return fenced.withColumn(name, self.table.scalar()).withColumn(name, value)
+
+    def _may_hold(self, bits: Column, key: Column) -> Column:
         def is_set(place: Column, word: Column) -> Column:
             bit = F.call_function("shiftright", place.picks, 6 * word).bitwiseAND(63).cast("int")
-            position = place.start + 8 * word + 8 - F.shiftright(bit, 3)
-            byte = F.conv(F.hex(F.substring(F.lit(self.bits), position, 1)), 16, 10)
+            position = place.block * _BLOCK_BYTES + 8 * word + 8 - F.shiftright(bit, 3)
+            byte = F.conv(F.hex(F.substring(bits, position, 1)), 16, 10)
             return F.getbit(byte.cast("int"), bit.bitwiseAND(7)) == 1
 
         words = F.lit(list(range(_WORDS)))
         return let(
-            F.struct(*_place(key, len(self.bits) // _BLOCK_BYTES)),
+            F.struct(*_place(key, self.n_blocks)),
             lambda place: F.forall(words, lambda word: is_set(place, word)),
         )
 
 
 def _place(key: Column, n_blocks: int) -> list[Column]:
-    """The ``start`` of a key's block, and as ``picks`` six bits per word that name a bit in it."""
-    start = F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int") * _BLOCK_BYTES
-    return [start.alias("start"), F.xxhash64(key, F.lit("picks")).alias("picks")]
+    """A key's ``block``, and as ``picks`` six bits per word that name a bit in it."""
+    block = F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")
+    return [block.alias("block"), F.xxhash64(key, F.lit("picks")).alias("picks")]

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.llm.bloom import BloomFilter
+from reelmine.llm.bloom import BloomFilter, Probe
 from reelmine.llm.columns import ascii_lower, let
 from reelmine.llm.urls import canonical_url, host_of, path_of
 from reelmine.plans.joins import lookup
@@ -57,7 +57,7 @@ class UrlList:
             entries = entries.union(blocked.select(whole, F.lit("block")))
         self.entries = materialize(entries.groupBy("key").agg(F.max("verdict").alias("verdict")))
         hosts = rules.select(F.concat(F.lit(_BARE_HOST), host))
-        self._filter = BloomFilter.of(self.entries.select("key").union(hosts))
+        self.filter = BloomFilter.of(self.entries.select("key").union(hosts))
         lengths = (F.collect_set(F.length(part)) for part in (host, path))
         self._host_lengths, self._path_lengths = (
             F.lit(found).cast("array<int>") for found in rules.agg(*lengths).first()
@@ -72,20 +72,20 @@ class UrlList:
         rows = F.explode(items.cast("map<string, string>")).alias("rule", "verdict")
         return cls(spark.range(1, numPartitions=1).select(rows), blocked)
 
-    def possible_hits(self, written: Column, canonical: Column) -> Column:
-        """The ``way, key`` pairs of an address that pass the Bloom filter."""
+    def possible_hits(self, written: Column, canonical: Column, may_hold: Probe) -> Column:
+        """The ``way, key`` pairs of an address that pass a probe of the ``filter``."""
         without_query = F.substring_index(canonical, "?", 1)
         spellings = F.array(
             _hit(_RULE_AS_WRITTEN, written),
             _hit(_RULE_WHEN_CANONICAL, F.when(without_query != written, without_query)),
         )
         keys = F.array_append(
-            F.flatten(F.transform(spellings, lambda spelling: self._rule_keys(spelling))),
+            F.flatten(F.transform(spellings, lambda one: self._rule_keys(one, may_hold))),
             _hit(_LISTED_URL, F.concat(F.lit(_WHOLE_URL), canonical)),
         )
-        return F.filter(keys, lambda hit: hit.key.isNotNull() & self._filter.may_hold(hit.key))
+        return F.filter(keys, lambda hit: hit.key.isNotNull() & may_hold(hit.key))
 
-    def _rule_keys(self, spelling: Column) -> Column:
+    def _rule_keys(self, spelling: Column, may_hold: Probe) -> Column:
         """Domains of the host that may have rules, each with the starts of the path.
 
         Only the lengths that occur among the rules are tried.
@@ -97,7 +97,7 @@ class UrlList:
             self._host_lengths,
             lambda n: (n <= F.length(host))
             & F.right(dotted, n + 1).startswith(".")
-            & self._filter.may_hold(F.concat(F.lit(_BARE_HOST), F.right(host, n))),
+            & may_hold(F.concat(F.lit(_BARE_HOST), F.right(host, n))),
         )
         path_lengths = F.filter(self._path_lengths, lambda n: n <= F.length(path))
 
@@ -140,19 +140,24 @@ def _hit(way: Column | int, key: Column) -> Column:
 def _judged(pages: DataFrame, listed: UrlList, default: str) -> DataFrame:
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}, got {default!r}")
-    url = F.col("url").cast("string")
+    url = F.col("page.url").cast("string")
     parts = F.struct(
         host_of(url).alias("host"),
         path_of(url).alias("path"),
         canonical_url(url).alias("canonical_url"),
     )
 
-    def with_hits(address: Column) -> Column:
-        written = F.concat(address.host, address.path)
-        return address.withField("hits", listed.possible_hits(written, address.canonical_url))
+    def probed_address(may_hold: Probe) -> Column:
+        def with_hits(address: Column) -> Column:
+            spellings = F.concat(address.host, address.path), address.canonical_url
+            return address.withField("hits", listed.possible_hits(*spellings, may_hold))
 
+        return let(parts, with_hits)
+
+    rows = pages.select(F.struct("*").alias("page"))
+    rows = listed.filter.with_column(rows, "address", probed_address)
     # Filters are not pushed through a generator, where they would probe everything a second time.
-    probed = pages.select(F.struct("*").alias("page"), F.inline(F.array(let(parts, with_hits))))
+    probed = rows.select("page", F.inline(F.array("address")))
     suspect, clear = probed.where("size(hits) > 0"), probed.where("size(hits) = 0")
     decided = lookup(suspect, _decisions(suspect, listed), "hits", "left")
     return decided.unionByName(clear, allowMissingColumns=True).selectExpr(

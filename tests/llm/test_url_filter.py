@@ -1,6 +1,7 @@
 """URL rules and lists against trying every entry. All addresses are made up for the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,11 +57,21 @@ def test_the_longest_rule_is_found_however_many_false_positives_pass(spark, filt
 def test_a_filter_passes_all_its_keys_and_few_others(spark):
     keys = spark.range(120_000).selectExpr("'key ' || id AS key", "id < 20000 AS is_listed")
     bloom = BloomFilter.of(keys.where("is_listed"))
-    passed = dict(rows(keys.where(bloom.may_hold(F.col("key"))).groupBy("is_listed").count()))
-    assert len(bloom.bits) == 40_000
+    probed = bloom.with_column(keys, "passes", lambda may_hold: may_hold(F.col("key")))
+    passed = dict(rows(probed.where("passes").groupBy("is_listed").count()))
+    assert len(bloom.table.first().bits) == 40_000
     assert passed[True] == 20_000 and 0 < passed[False] < 300
 
 
+def test_a_large_filter_is_neither_in_the_plan_nor_copied_per_row(spark, monkeypatch):
+    pages = spark.range(5_000).selectExpr("'http://a.' || if(id % 10 = 0, 'io', 'net') AS url")
+    for bytes_per_key in (2, 1 << 20):
+        monkeypatch.setattr("reelmine.llm.bloom._BYTES_PER_KEY", bytes_per_key)
+        plan = plan_of(kept := drop_blocked(pages, UrlList.of(spark, RULES)))
+        assert len(re.findall(r"transform\(array\(\w*Subquery", plan)) == 2 and len(plan) < 200_000
+        assert kept.count() == 4_500
+
+
 def test_spellings_of_an_address_become_one(spark):
     spellings = {
         "HTTP://user:pw@Shop.Example.COM.:8080": "shop.example.com/",
