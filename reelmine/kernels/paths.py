@@ -2,7 +2,9 @@
 
 All roots of a batch advance together. A *state* is one vertex as seen from one root, numbered
 ``root position * number of vertices + vertex position``. If edges have a ``src_weight`` and a
-``dst_weight``, each vertex counts that many times, both as a root and as the end of a path.
+``dst_weight``, each vertex counts that many times, both as a root and as the end of a path. If they
+have ``src_twins`` and ``dst_twins``, each vertex is that many with the same neighbours, which paths
+may also pass through. An arc's credit is then that of each single edge that it stands for.
 """
 
 from __future__ import annotations
@@ -34,10 +36,12 @@ class _Arcs:
 
     def __init__(self, edges: pa.Table) -> None:
         self.vertices, src, dst = number_vertices(edges)
-        self.weight = np.ones(len(self.vertices))
-        if "src_weight" in edges.column_names:
-            self.weight[src] = edges["src_weight"].to_numpy()
-            self.weight[dst] = edges["dst_weight"].to_numpy()
+        self.weight, self.twins = np.ones((2, len(self.vertices)))
+        for name, values in (("weight", self.weight), ("twins", self.twins)):
+            if f"src_{name}" in edges.column_names:
+                values[src] = edges[f"src_{name}"].to_numpy()
+                values[dst] = edges[f"dst_{name}"].to_numpy()
+        self._has_twins = (self.twins > 1).any()
         self.order = np.argsort(np.concatenate([src, dst]), kind="stable")
         self.tail = np.concatenate([src, dst])[self.order]
         self.head = np.concatenate([dst, src])[self.order]
@@ -55,16 +59,24 @@ class _Arcs:
     def levels(self, roots: np.ndarray, split: str) -> Iterator[_Level]:
         """Search outwards from the roots, then pass credit back, the deepest level first."""
         n_paths, links = self._search(roots)
-        worth = np.outer(self.weight[roots], self.weight).ravel()
+        worth = np.outer(self.weight[roots] * self.twins[roots], self.weight).ravel()
         received = np.zeros(len(n_paths))
         for depth, (arc, parent, child) in reversed(list(enumerate(links, 1))):
             through = n_paths[parent]
-            share = 1 / np.bincount(child)[child] if split == "equal" else through / n_paths[child]
+            if split == "equal":
+                n_parents = self._for_all_twins(np.ones(len(arc)), self.tail, arc)
+                share = 1 / np.bincount(child, n_parents)[child]
+            else:
+                share = through / n_paths[child]
             own, scale = (1 / depth, 2 * depth - 1) if split == "scaled" else (1, 1)
             passed = share * (own * worth[child] + received[child])
-            np.add.at(received, parent, passed)
+            np.add.at(received, parent, self._for_all_twins(passed, self.head, arc))
             yield _Level(depth, arc, child, through, passed * scale)
 
+    def _for_all_twins(self, values: np.ndarray, ends: np.ndarray, arc: np.ndarray) -> np.ndarray:
+        """A value per arc, times the number of twins at one of its ends."""
+        return values * self.twins[ends[arc]] if self._has_twins else values
+
     def _search(self, roots: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
         """Each state's number of shortest paths, and the ``arc, parent, child`` links by depth.
 
@@ -82,7 +94,7 @@ class _Arcs:
             else:
                 back, child, parent = self._steps(np.flatnonzero(unseen), ~unseen)
                 arc = self._reverse[back]
-            np.add.at(n_paths, child, n_paths[parent])
+            np.add.at(n_paths, child, self._for_all_twins(n_paths[parent], self.tail, arc))
             links.append((arc, parent, child))
             frontier = np.flatnonzero(unseen & (n_paths > 0))
             n_unseen -= len(frontier)

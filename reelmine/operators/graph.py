@@ -106,6 +106,11 @@ class Graph:
         """The most edges whose packed adjacency one task may hold."""
         return SEARCH_BYTES.of(self.edges) // _SEARCH_BYTES_PER_EDGE
 
+    @property
+    def quickly_searched_edges(self) -> int:
+        """The most edges of a component that is not worth shrinking before it is searched."""
+        return min(self.searchable_edges, HUB_SPLIT_EDGES.of(self.edges))
+
     def divide(
         self, rows: DataFrame, max_edges: int | None = None
     ) -> tuple[DataFrame, DataFrame | None]:
@@ -148,7 +153,7 @@ class Graph:
             for end in ("src", "dst")
         )
         placed = lookup(edges.withColumn("vertex", F.expr(inner_src)), members, "vertex")
-        return self._of_pieces(placed.selectExpr("src", "dst", "component_id", *weights))
+        return self.of_pieces(placed.selectExpr("src", "dst", "component_id", *weights))
 
     def split_at_cut_vertices(self) -> Graph:
         """Like ``split_at_hubs``, but at every vertex whose removal would part a component.
@@ -157,8 +162,7 @@ class Graph:
         finds them in one pass, and joins do for a component that no task could search. Other
         components of up to ``HUB_SPLIT_EDGES`` edges are quicker to search as they are.
         """
-        limit = self.searchable_edges
-        worthwhile = min(limit, HUB_SPLIT_EDGES.of(self.edges))
+        limit, worthwhile = self.searchable_edges, self.quickly_searched_edges
         if self.most_edges <= worthwhile:
             return self
         whole, chosen = self.divide(with_weights(self.edges), worthwhile)
@@ -170,10 +174,11 @@ class Graph:
         )
         if by_joins is not None:
             pieces = pieces.unionByName(split_into_blocks(by_joins))
-        return self._of_pieces(pieces)
+        return self.of_pieces(pieces)
 
     @classmethod
-    def _of_pieces(cls, pieces: DataFrame) -> Graph:
+    def of_pieces(cls, pieces: DataFrame) -> Graph:
+        """The graph of weighted edges whose ``component_id`` names their piece."""
         pieces = materialize(pieces)
         ends = "stack(2, src, src_weight, dst, dst_weight) AS (vertex, weight)"
         return cls._of(materialize(pieces.selectExpr(ends, "component_id").distinct()), pieces)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from reelmine.kernels.paths import path_links, summed_credits
 from reelmine.operators.graph import Graph, with_weights
+from reelmine.operators.twins import merge_twins
 from reelmine.plans.joins import apply_in_shards, lookup, union_all
 from reelmine.plans.scratch import iterate, materialize, row_count
 from reelmine.settings import TASK_ROWS, parallelism
@@ -76,22 +77,43 @@ def edge_betweenness(graph: Graph, split: str = "paths") -> DataFrame:
     With ``paths`` it sums, over unordered pairs of vertices, the share of their shortest paths that
     use the edge. With ``equal`` it is the credit that ``dst`` passes to ``src``, not halved. The
     two agree wherever shortest paths are unique.
+
+    Large components are first split at their cut vertices, and large pieces lose their twins.
     """
     pieces = graph.split_at_cut_vertices()
-    if pieces is graph:
+    is_dense = pieces.most_edges > pieces.quickly_searched_edges
+    if is_dense and (merged := merge_twins(pieces)):
+        scores = _scores(merged.spread(_credits_of_pieces(merged.graph, split)), split)
+    elif pieces is graph:
         return betweenness_from(graph, graph.vertices, split)
-    # A piece of one edge carries all pairs between its two sides, and needs no search.
+    else:
+        scores = _scores(_credits_of_pieces(pieces, split), split)
+    return scores.drop("component_id").join(graph.edges, ["src", "dst"])
+
+
+def betweenness_from(graph: Graph, roots: DataFrame, split: str) -> DataFrame:
+    """The part of ``edge_betweenness`` that comes from some rows of ``graph.vertices``."""
+    return _scores(_credits_from(graph, roots, split), split)
+
+
+def _scores(credits: DataFrame, split: str) -> DataFrame:
+    score = "to_src" if split == "equal" else "(to_src + to_dst) / 2"
+    return credits.selectExpr("src", "dst", f"{score} AS betweenness", "component_id")
+
+
+def _credits_of_pieces(pieces: Graph, split: str) -> DataFrame:
+    """A piece of one edge carries all pairs between its two sides, and needs no search."""
     lone = pieces.sizes.where("n_edges = 1")
+    all_pairs = (f"double(src_weight) * dst_weight AS to_{end}" for end in ("src", "dst"))
     bridges = lookup(pieces.edges, lone, "component_id", "left_semi").selectExpr(
-        "src", "dst", "double(src_weight) * dst_weight AS betweenness"
+        "component_id", "src", "dst", *all_pairs
     )
     roots = lookup(pieces.vertices, lone, "component_id", "left_anti")
-    scores = betweenness_from(pieces, roots, split).drop("component_id").unionByName(bridges)
-    return scores.join(graph.edges, ["src", "dst"])
+    return _credits_from(pieces, roots, split).unionByName(bridges)
 
 
-def betweenness_from(graph: Graph, roots: DataFrame, split: str) -> DataFrame:
-    """The part of ``edge_betweenness`` that comes from some rows of ``graph.vertices``."""
+def _credits_from(graph: Graph, roots: DataFrame, split: str) -> DataFrame:
+    """One ``_CREDITS`` row per edge, summed over the roots."""
     roots = roots.selectExpr("vertex AS root", "component_id")
     small_roots, large_roots = graph.divide(roots, graph.searchable_edges)
     small_edges, large_edges = graph.divide(graph.edges, graph.searchable_edges)
@@ -100,12 +122,8 @@ def betweenness_from(graph: Graph, roots: DataFrame, split: str) -> DataFrame:
     credits = _search_in_tasks(small_roots, small_edges, summed_credits, split, _CREDITS, copies)
     if large_edges is not None:
         credits = credits.unionByName(_credits_by_joins(large_roots, large_edges, split))
-    score = "to_src" if split == "equal" else "(to_src + to_dst) / 2"
-    return (
-        credits.groupBy("src", "dst", "component_id")
-        .agg(F.expr(f"sum({score}) AS betweenness"))
-        .select("src", "dst", "betweenness", "component_id")
-    )
+    sums = F.expr("sum(to_src) AS to_src"), F.expr("sum(to_dst) AS to_dst")
+    return credits.groupBy("src", "dst", "component_id").agg(*sums)
 
 
 def _located(graph: Graph, roots: DataFrame | None) -> DataFrame:
@@ -176,9 +194,13 @@ def _credits_by_joins(roots: DataFrame, edges: DataFrame, split: str) -> DataFra
 
 
 def _arcs(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge, with the number of vertices that each end stands for."""
-    both_ways = """stack(2, src, src_weight, dst, dst_weight, dst, dst_weight, src, src_weight)
-        AS (parent, parent_weight, child, child_weight)"""
+    """Both directions of every edge, with each end's weight and number of twins."""
+    if "src_twins" not in edges.columns:
+        edges = edges.selectExpr("*", "1L AS src_twins", "1L AS dst_twins")
+    src, dst, parent, child = (
+        f"{end}, {end}_weight, {end}_twins" for end in ("src", "dst", "parent", "child")
+    )
+    both_ways = f"stack(2, {src}, {dst}, {dst}, {src}) AS ({parent}, {child})"
     return materialize(with_weights(edges).selectExpr("component_id", both_ways))
 
 
@@ -190,15 +212,15 @@ def _search_by_joins(roots: DataFrame, arcs: DataFrame, split: str) -> list[Data
     credited = []
     for depth, links in reversed(list(enumerate(levels, 1))):
         own, scale = (1 / depth, 2 * depth - 1) if split == "scaled" else (1, 1)
-        claims = links.groupBy(*_STATE).agg(F.expr(f"sum({claim}) AS claims"))
+        claims = links.groupBy(*_STATE).agg(F.expr(f"sum({claim} * parent_twins) AS claims"))
         held = f"{own}D * root_weight * child_weight + coalesce(received, 0)"
         passed = materialize(
             lookup(links, claims.join(received, _STATE, "left"), _STATE).selectExpr(
-                *_STATE, "parent", "n_paths", f"{claim} / claims * ({held}) AS passed"
+                *_STATE, "parent", "child_twins", "n_paths", f"{claim} / claims * ({held}) passed"
             )
         )
         received = passed.groupBy("component_id", "root", F.col("parent").alias("child")).agg(
-            F.expr("sum(passed) AS received")
+            F.expr("sum(passed * child_twins) AS received")
         )
         shown = f"{depth} AS depth", "n_paths", f"passed * {scale} AS credit"
         credited.append(passed.selectExpr("root", "parent", "child", *shown))
@@ -216,11 +238,12 @@ def _links_by_depth(roots: DataFrame, arcs: DataFrame) -> list[DataFrame]:
         seen = frontier.select(*_STATE).union(behind.select(*_STATE))
         parents = frontier.withColumnRenamed("child", "parent")
         steps = lookup(parents, arcs, ["component_id", "parent"]).withColumn(
-            "root_weight", F.coalesce("root_weight", "parent_weight")
+            "root_weight", F.expr("coalesce(root_weight, parent_weight * parent_twins)")
         )
         links = materialize(lookup(steps.drop("parent_weight"), seen, _STATE, "left_anti"))
         if not row_count(links):
             return levels
         levels.append(links)
         behind = frontier
-        frontier = links.groupBy(*_STATE, "root_weight").agg(F.expr("sum(n_paths) AS n_paths"))
+        n_paths = F.expr("sum(n_paths * parent_twins) AS n_paths")
+        frontier = links.groupBy(*_STATE, "root_weight").agg(n_paths)

@@ -36,7 +36,7 @@ LINKAGE_POINTS = Limit("spark.reelmine.linkagePoints", 20_000)
 LINKAGE_CELL_POINTS = Limit("spark.reelmine.linkageCellPoints", 8_000)
 #: The memory that a task may give to a component whose betweenness it computes.
 SEARCH_BYTES = Limit("spark.reelmine.searchBytes", 1 << 30)
-#: A component with more edges is taken apart at its cut vertices before it is searched.
+#: A component with more edges is split at its cut vertices and rid of twins before it is searched.
 HUB_SPLIT_EDGES = Limit("spark.reelmine.hubSplitEdges", 50_000)
 
 
