@@ -47,6 +47,7 @@ COMMANDS: dict[str, Job] = {
     "predict-item-based": predictions.item_based_predictions,
     "train-factors": models.train_model,
     "fold-in-users": models.fold_in,
+    "refresh-factors": models.refresh_model,
     "score-factors": models.score_pairs,
     "cluster-points": clustering.point_clusters,
     "train-clusters": clustering.train_clusters,

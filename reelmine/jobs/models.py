@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.jobs.common import JobResult
 from reelmine.operators.communities import communities_from_history
-from reelmine.operators.factors import FactorModel, FactorSettings, fold_in_users, train_factors
+from reelmine.operators.factors import (
+    FactorModel,
+    FactorSettings,
+    continue_training,
+    fold_in_users,
+    train_factors,
+)
 from reelmine.operators.ratings import current_ratings, distinct_pairs
 from reelmine.operators.sweep import SPLIT_HISTORY
 from reelmine.plans.scratch import row_count, store
@@ -41,6 +47,21 @@ def fold_in(
     return _result(fitted.save(output).table, output)
 
 
+def refresh_model(
+    spark: SparkSession,
+    model: str,
+    ratings: str,
+    output: str,
+    iterations: int = 5,
+    regularisation: float = 0.01,
+) -> JobResult:
+    """Go on training a stored factor model on a Parquet rating log, as a new stored model."""
+    files.require_absent(spark, output)
+    old = FactorModel.load(spark, model)
+    refreshed = continue_training(old, _read_ratings(spark, ratings), iterations, regularisation)
+    return _result(refreshed.save(output).table, output)
+
+
 def score_pairs(spark: SparkSession, model: str, pairs: str, output: str) -> JobResult:
     """Score a Parquet table of users and movies from a stored factor model, without training.
 

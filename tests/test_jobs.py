@@ -194,6 +194,18 @@ def test_one_command_trains_the_next_folds_in_and_another_scores(spark, run, tmp
     assert_rows(spark.read.parquet(str(out)), [(3, 2, 3.0), (3, 9, None)], tolerance=0.2)
 
 
+def test_a_refreshed_model_scores_a_movie_that_the_stored_one_lacks(spark, run, tmp_path, out):
+    log = [(3 * u + m, u, m, m + 1.0, None) for m in range(3) for u in range(4)]
+    for name, ratings in (("old", log[:8]), ("new", log)):
+        (tmp_path / name).mkdir()
+        write_tables(tmp_path / name, {"ratings": ratings, "test_pairs": [(3, 2)]})
+    model, refreshed = tmp_path / "model", tmp_path / "refreshed"
+    run("train-factors", tmp_path / "old/ratings.parquet", model, "--rank", 2, "--iterations", 2)
+    run("refresh-factors", model, tmp_path / "new/ratings.parquet", refreshed, "--iterations", 1)
+    run("score-factors", refreshed, tmp_path / "new/test_pairs.parquet", out)
+    assert_rows(spark.read.parquet(str(out)), [(3, 2, 3.0)], tolerance=0.2)
+
+
 def test_a_query_keeps_what_it_stores_for_later_commands(spark, run, tmp_path, out):
     pairs = [(u, 3 * n + m) for n, edge in enumerate(TWO_GROUPS) for u in edge for m in range(3)]
     write_tables(tmp_path, {"ratings": [(n, *pair, 3.0, None) for n, pair in enumerate(pairs)]})

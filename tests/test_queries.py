@@ -328,6 +328,19 @@ def test_folded_in_users_solve_their_least_squares(data):
     assert about == expected
 
 
+def test_a_refreshed_model_covers_and_fits_all_current_ratings(data):
+    vectors, is_new = defaultdict(list), {}
+    for *key, _, _, flag, value in sorted(data.rows("factor_refresh_job")):
+        vectors[tuple(key)].append(value)
+        is_new[tuple(key)] = flag
+    ratings = _current(data)
+    old = {row[:2] for row in data.rows("factor_fold_in_job") if not row[4]}
+    rated = {key for pair in ratings for key in zip(("user", "movie"), pair)}
+    assert is_new == {key: key not in old for key in rated}
+    errors = [np.dot(vectors["user", u], vectors["movie", m]) - r for (u, m), r in ratings.items()]
+    assert np.square(errors).sum() <= 0.2**2 * len(ratings)
+
+
 def test_factor_recommendations_are_unseen_and_in_order(data):
     ratings, lists = _current(data), defaultdict(list)
     for user, _, movie, score in sorted(data.rows("factor_top_movies")):
