@@ -46,6 +46,7 @@ COMMANDS: dict[str, Job] = {
     "predict-user-based": predictions.user_based_predictions,
     "predict-item-based": predictions.item_based_predictions,
     "train-factors": models.train_model,
+    "train-best-factors": models.train_best_model,
     "fold-in-users": models.fold_in,
     "refresh-factors": models.refresh_model,
     "score-factors": models.score_pairs,
@@ -75,12 +76,14 @@ _HELP = {
     "chunks": "number of chunks into which the users are dealt",
     "dimensions": "numbers on each line before the label",
     "encoding": "character set of the inputs",
+    "every": "iterations between two checkups on the held-out pairs",
     "interval": "time between batches, such as '1 minute'",
     "iterations": "passes of alternating least squares",
     "k": "number of clusters",
     "max_percent": "lower the support to this share of the baskets; 0 never does",
     "min_common": "movies that two users must share to be linked",
     "n_neighbors": "nearest movies kept for each movie",
+    "patience": "checkups in a row without a new best that end training",
     "rank": "factors per user and per movie",
     "regularisation": "penalty on the factors, per rating",
     "seed": "seed of the starting factors",

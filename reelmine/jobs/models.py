@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.jobs.common import JobResult
 from reelmine.operators.communities import communities_from_history
+from reelmine.operators.factor_validation import train_validated
 from reelmine.operators.factors import (
     FactorModel,
     FactorSettings,
@@ -13,7 +14,7 @@ from reelmine.operators.factors import (
     fold_in_users,
     train_factors,
 )
-from reelmine.operators.ratings import current_ratings, distinct_pairs
+from reelmine.operators.ratings import current_ratings, distinct_pairs, holdout_from_log
 from reelmine.operators.sweep import SPLIT_HISTORY
 from reelmine.plans.scratch import row_count, store
 from reelmine.sources import files
@@ -24,8 +25,8 @@ def _read_ratings(spark: SparkSession, path: str) -> DataFrame:
     return current_ratings(spark.read.schema(SCHEMAS["ratings"]).parquet(path))
 
 
-def _result(table: DataFrame, output: str) -> JobResult:
-    return JobResult(table, {"outputs": [output], "n_rows": row_count(table)})
+def _result(table: DataFrame, output: str, **figures: object) -> JobResult:
+    return JobResult(table, {"outputs": [output], "n_rows": row_count(table), **figures})
 
 
 def train_model(
@@ -37,6 +38,31 @@ def train_model(
     return _result(model.save(output).table, output)
 
 
+def train_best_model(
+    spark: SparkSession,
+    ratings: str,
+    pairs: str,
+    output: str,
+    settings: FactorSettings = FactorSettings(),
+    every: int = 5,
+    patience: int = 2,
+) -> JobResult:
+    """Train a factor model without some Parquet pairs, and store the state that predicts them best.
+
+    Training ends early once checkups stop getting better. The report lists them all.
+    """
+    files.require_absent(spark, output)
+    log = spark.read.schema(SCHEMAS["ratings"]).parquet(ratings)
+    held_out = spark.read.schema(SCHEMAS["test_pairs"]).parquet(pairs)
+    trained = train_validated(holdout_from_log(log, held_out), settings, every, patience)
+    return _result(
+        trained.model.save(output).table,
+        output,
+        best_iterations=trained.best.iterations,
+        checkups=[checkup._asdict() for checkup in trained.checkups],
+    )
+
+
 def fold_in(
     spark: SparkSession, model: str, ratings: str, output: str, regularisation: float = 0.01
 ) -> JobResult:

@@ -387,6 +387,13 @@ def test_tuning_marks_the_lowest_error(data):
     assert all(row[3] is None or row[3] >= best[3] for row in trials)
 
 
+def test_the_objective_falls_along_the_learning_curve(data):
+    iterations, objectives, _, n_pairs, _, is_best = zip(*data.rows("factor_learning_curve"))
+    assert iterations == (5, 10, 15, 20) and sum(is_best) == 1
+    assert list(objectives) == sorted(objectives, reverse=True)
+    assert set(n_pairs) == {_rmse_of_user_means(data)[0]}
+
+
 def test_predictors_are_compared_on_the_same_pairs(data):
     found = {row["predictor"]: row for row in data.table("predictor_comparison").to_pylist()}
     n_pairs, baseline = _rmse_of_user_means(data)
