@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.plans.concurrent import run_together
+from reelmine.plans.scratch import row_count
 from reelmine.sources import files
 from reelmine.sources.formats import LineFormat
-from reelmine.sources.lines import ParsedFile, parse_in_passing, parse_lines, read_lines
+from reelmine.sources.lines import ParsedFile, PassingFile, parse_lines, read_lines
 
 #: The path of a text file, folder or glob, or a DataFrame of ``line_id, line``.
 TextInput = str | DataFrame
@@ -58,29 +59,37 @@ class JobRun:
     def __init__(self, spark: SparkSession, options: FileOptions, *outputs: str) -> None:
         files.require_absent(spark, *outputs)
         self._spark, self._options, self._outputs = spark, options, list(outputs)
-        self._lines: dict[str, dict[str, int]] = {}
+        self._files: dict[str, ParsedFile | PassingFile] = {}
 
-    def read(self, *inputs: Input) -> list[ParsedFile]:
+    def read(self, *inputs: Input) -> list[ParsedFile | PassingFile]:
         """Parse the inputs side by side."""
         parsed = run_together(self._spark, [partial(self._parse, each) for each in inputs])
-        self._lines |= {each.name: file.counts for each, file in zip(inputs, parsed)}
+        self._files |= {each.name: file for each, file in zip(inputs, parsed)}
         return parsed
 
     def finish(self, table: DataFrame, **figures: object) -> JobResult:
         """Log the report and return it with the result."""
+        lines = {name: _line_counts(file, table) for name, file in self._files.items()}
         report = {
             "outputs": self._outputs,
-            "skipped_lines": sum(sum(n.values()) - n["ok"] for n in self._lines.values()),
-            "lines": self._lines,
+            "skipped_lines": sum(sum(n.values()) - n["ok"] for n in lines.values()),
+            "lines": lines,
             **figures,
         }
         logger.info("job finished: %s", report)
         return JobResult(table, report)
 
-    def _parse(self, file: Input) -> ParsedFile:
+    def _parse(self, file: Input) -> ParsedFile | PassingFile:
         lines, strict = file.source, self._options.strict
         if not isinstance(lines, DataFrame):
             lines = read_lines(self._spark, lines, self._options.encoding, file.numbered or strict)
         if file.read_once and not strict:
-            return parse_in_passing(lines, file.line_format)
+            return PassingFile(lines, file.line_format)
         return parse_lines(lines, file.line_format, strict)
+
+
+def _line_counts(file: ParsedFile | PassingFile, result: DataFrame) -> dict[str, int]:
+    """Spark may find that a result is empty without reading all of its inputs."""
+    if isinstance(file, ParsedFile):
+        return file.counts
+    return file.count_lines(was_read=row_count(result) > 0)

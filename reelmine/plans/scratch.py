@@ -158,12 +158,12 @@ def _store_and_measure(
     observation = Observation()
     frame.observe(observation, *measures).write.parquet(path, partitionBy=partition_by or None)
     table = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    values = _wait_for(observation) or table.agg(*measures).first()
+    values = observed_values(observation) or table.agg(*measures).first()
     _stored_row_counts[table] = values.n_rows
     return table, values
 
 
-def _wait_for(observation: Observation) -> Row | None:
+def observed_values(observation: Observation) -> Row | None:
     """Observed values arrive as an event, which a busy cluster may drop, so the wait is limited."""
     arrived: SimpleQueue[dict[str, object]] = SimpleQueue()
     Thread(target=lambda: arrived.put(observation.get), daemon=True).start()

@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.plans.ranking import running_totals
-from reelmine.plans.scratch import materialize, materialize_and_measure
+from reelmine.plans.scratch import materialize, materialize_and_measure, observed_values
 from reelmine.sources.formats import HEADER_WORD, LineFormat
 
 STATUSES = ("ok", "empty", "header", "malformed")
 
+# Spark numbers the rows of a task in the lower 33 bits of their ids.
+_IDS_PER_TASK = 1 << 33
+
 
 class MalformedInputError(ValueError):
     """Strict reading met a line that is neither well-formed, empty nor a header."""
@@ -122,11 +125,33 @@ def parse_lines(lines: DataFrame, line_format: LineFormat, strict: bool = False)
     return parsed
 
 
-def parse_in_passing(lines: DataFrame, line_format: LineFormat) -> ParsedFile:
-    """Like ``parse_lines`` for rows that are read only once: they are counted, but not copied."""
-    classified = classify_lines(lines, line_format)
-    counts = classified.selectExpr(*(f"count_if(status = '{status}')" for status in STATUSES))
-    return ParsedFile(classified, dict(zip(STATUSES, counts.first())))
+class PassingFile:
+    """Like ``parse_lines`` for ``rows`` that one action reads: it counts them, with no copy."""
+
+    def __init__(self, lines: DataFrame, line_format: LineFormat) -> None:
+        self._classified, self._observation = classify_lines(lines, line_format), Observation()
+        # Each task leaves its number once, on its first line.
+        task = F.when(F.monotonically_increasing_id() % _IDS_PER_TASK == 0, F.spark_partition_id())
+        marked = self._classified.drop("line").withColumn("task", task)
+        observed = marked.observe(
+            self._observation, F.collect_list("task").alias("tasks"), *_status_counts()
+        )
+        self.rows = observed.where("status = 'ok'").drop("status", "task")
+
+    def count_lines(self, was_read: bool) -> dict[str, int]:
+        """The count of each status. ``was_read`` tells that an action has read all ``rows``.
+
+        If not, the lines are scanned for it. So they are if a task ran twice, as after the loss of
+        an executor, because Spark then observes its lines twice.
+        """
+        counts = observed_values(self._observation) if was_read else None
+        if not counts or len(set(counts.tasks)) < len(counts.tasks):
+            counts = self._classified.agg(*_status_counts()).first()
+        return {status: counts[status] for status in STATUSES}
+
+
+def _status_counts() -> list[Column]:
+    return [F.count_if(F.col("status") == status).alias(status) for status in STATUSES]
 
 
 def as_points(rows: DataFrame) -> DataFrame:

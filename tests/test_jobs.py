@@ -68,6 +68,11 @@ def test_movie_means(run, out):
     assert "already exists" in run("movie-means", USERS_DAT, RATINGS_DAT, out, status=1)
 
 
+def test_ratings_are_counted_although_no_user_is_listed(run, out):
+    report = run("movie-means", ["x::M"], RATINGS_DAT, out)
+    assert report["lines"]["ratings"] == {"ok": 6, "empty": 1, "header": 0, "malformed": 1}
+
+
 def test_genres_means(run, out):
     run("genres-means", USERS_DAT, RATINGS_DAT, MOVIES_DAT, out)
     assert text_of(out) == "Comedy,F,4.0\nComedy,M,2.0\nComedy|Drama,F,5.0\nComedy|Drama,M,3.5\n"

@@ -4,10 +4,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmine.sources import formats
 from reelmine.sources.lines import (
     MalformedInputError,
+    PassingFile,
     classify_lines,
     parse_lines,
     read_lines,
@@ -113,6 +115,26 @@ def test_latin_files_and_windows_line_ends_are_read(spark, tmp_path):
     assert rows(movies) == [(1, 1, "Amélie", "Comedy")]
 
 
+@pytest.mark.parametrize(
+    "action, n_scans",
+    [
+        (lambda pairs: pairs.groupBy("user_id").count().collect(), 1),
+        # Sampling for the ranges runs every task twice, as the loss of an executor would.
+        (lambda pairs: pairs.repartitionByRange(2, "user_id").collect(), 3),
+        (lambda pairs: [], 1),
+    ],
+    ids=["read once", "tasks run twice", "never read"],
+)
+def test_lines_in_passing_are_counted_exactly(spark, action, n_scans):
+    texts, n_read = ["userId,movieId", "1,2", "", "1,x", "?"] * 4, spark.sparkContext.accumulator(0)
+    text_at = F.udf(lambda number: n_read.add(1) or texts[number]).asNondeterministic()
+    lines = spark.range(len(texts), numPartitions=3).toDF("line_id")
+    file = PassingFile(lines.withColumn("line", text_at("line_id")), formats.PAIRS_CSV)
+    counts = file.count_lines(was_read=bool(action(file.rows)))
+    assert counts == {"ok": 4, "empty": 4, "header": 4, "malformed": 8}
+    assert n_read.value == n_scans * len(texts)
+
+
 def test_strict_mode_names_the_first_malformed_line(spark, tmp_path):
     path = write_file(tmp_path, "t.csv", ["userId,movieId", "1,2", "", "1,x", "?"])
     lines = read_lines(spark, path)
