@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from reelmine.kernels.paths import path_links, summed_credits
 from reelmine.operators.graph import Graph, with_weights
+from reelmine.operators.shared_search import LANES, batch_credits, deal_roots
 from reelmine.operators.twins import merge_twins
 from reelmine.plans.joins import apply_in_shards, lookup, union_all
-from reelmine.plans.scratch import iterate, materialize, row_count
+from reelmine.plans.scratch import iterate, materialize, materialize_and_measure, row_count
 from reelmine.settings import TASK_ROWS, parallelism
 
 logger = logging.getLogger(__name__)
@@ -167,27 +168,23 @@ def _links(graph: Graph, roots: DataFrame, split: str) -> DataFrame:
 
 
 def _credits_by_joins(roots: DataFrame, edges: DataFrame, split: str) -> DataFrame:
-    """A search keeps a row per root and edge, so the roots go in waves that bound its tables."""
-    arcs, roots = _arcs(edges), materialize(roots)
-    most_roots = roots.groupBy("component_id").count().agg(F.max("count")).first()[0] or 0
+    """Batches of roots search together, in waves that bound the shuffles and tables on disk."""
+    arcs = _arcs(edges)
+    roots, most = materialize_and_measure(deal_roots(roots, arcs), batches="nvl(max(batch) + 1, 0)")
     wave_rows = parallelism(arcs) * TASK_ROWS.of(arcs) * _STREAMED_ROWS_FACTOR
-    n_waves = min(most_roots, math.ceil(most_roots * row_count(arcs) / wave_rows))
+    n_waves = min(most.batches, math.ceil(most.batches * LANES * row_count(arcs) / wave_rows))
 
     def add_wave(totals: DataFrame, wave: int) -> DataFrame:
         logger.info("searching large components by joins: wave %d of %d", wave + 1, n_waves)
-        some_roots = roots.where(f"pmod(xxhash64(root), {n_waves}) = {wave}")
-        credits = (
-            links.selectExpr(
-                "NULL AS component_id",
-                "least(parent, child) AS src",
-                "greatest(parent, child) AS dst",
-                "if(parent < child, credit, 0) AS to_src",
-                "if(parent < child, 0, credit) AS to_dst",
-            )
-            for links in _search_by_joins(some_roots, arcs, split)
+        credits = batch_credits(roots.where(f"batch % {n_waves} = {wave}"), arcs, split).selectExpr(
+            "NULL AS component_id",
+            "least(parent, child) AS src",
+            "greatest(parent, child) AS dst",
+            "if(parent < child, credit, 0) AS to_src",
+            "if(parent < child, 0, credit) AS to_dst",
         )
         sums = "max(component_id) AS component_id", "sum(to_src) AS to_src", "sum(to_dst) AS to_dst"
-        return union_all([totals, *credits]).groupBy("src", "dst").agg(*map(F.expr, sums))
+        return totals.unionByName(credits).groupBy("src", "dst").agg(*map(F.expr, sums))
 
     no_credit = edges.selectExpr("src", "dst", "component_id", "0D AS to_src", "0D AS to_dst")
     return iterate(no_credit, add_wave, n_waves)
