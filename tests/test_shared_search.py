@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from reelmine.operators.graph import Graph
 from reelmine.operators.paths import betweenness_from
 from reelmine.operators.shared_search import LANES
@@ -16,13 +18,23 @@ KNIT = random.Random(0).sample(list(combinations(range(N_VERTICES), 2)), 500)
 KITE = [(-4, -3), (-4, -2), (-3, -2), (-2, 2**40)]
 
 
-def test_batches_in_several_waves_give_exact_scores_and_store_no_edge_per_root(spark, caplog):
+@pytest.fixture(scope="module")
+def graph(spark):
     placed = [(*edge, min(own)[0], 1, 1) for own in (KNIT, KITE) for edge in own]
     schema = f"{EDGES}, component_id long, src_weight long, dst_weight long"
-    graph = Graph.of_pieces(spark.createDataFrame(placed, schema))
+    return Graph.of_pieces(spark.createDataFrame(placed, schema))
+
+
+def test_several_waves_give_exact_scores_and_store_no_edge_per_root(spark, graph, caplog):
     limits = configured(spark, {SEARCH_BYTES.key: 256, TASK_ROWS.key: 200})
     with limits, rows_written() as counts, caplog.at_level("INFO", "reelmine"):
         scores = betweenness_from(graph, graph.vertices, "scaled")
     expected = brute_force.betweenness(KNIT + KITE, "paths").items()
     assert_rows(scores.drop("component_id"), [(*edge, score) for edge, score in expected])
-    assert "wave 2 of 2" in caplog.text and max(counts) == 2 * len(placed)
+    assert "wave 2 of 2" in caplog.text and max(counts) == 2 * len(KNIT + KITE)
+
+
+def test_without_roots_every_edge_scores_zero(spark, graph):
+    with configured(spark, {SEARCH_BYTES.key: 256}):
+        scores = betweenness_from(graph, graph.vertices.where("weight > 1"), "paths")
+    assert_rows(scores.drop("component_id"), [(*edge, 0.0) for edge in KNIT + KITE])
