@@ -18,18 +18,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.plans.joins import lookup, tiled_pairs
+from reelmine.plans.joins import lookup, tiled_pairs, union_all
 from reelmine.plans.ranking import top_per_group
 from reelmine.plans.scratch import materialize, materialize_and_measure, row_count
-from reelmine.settings import CROWDED_KEY_ROWS, require_positive
+from reelmine.plans.shuffles import go_in_parcels, totals_by
+from reelmine.settings import CROWDED_KEY_ROWS, SHUFFLE_ROWS, require_positive
 
 # Entities set aside as many keys as there are blockbusters, within these bounds and as far as the
 # overlap sought allows. Each key set aside costs one more lookup per pair.
 _MIN_SET_ASIDE, _MAX_SET_ASIDE = 2, 12
 
+# Meetings are counted beforehand if this many per entry would be too many for one task.
+_MEETINGS_PER_ENTRY = 10
+
 # What one shared key adds to the sums of a pair.
 _VALUE_SUMS = {
     "sum_a": "value_a",
@@ -61,7 +65,8 @@ def overlaps(
     # Here either every meeting is part of the result, or the crowded keys add too few to matter.
     key_sizes = crowds.sizes.withColumnRenamed("crowd", "group_size")
     meetings = _meet(entries, scope, key_sizes).where(where)
-    return _sum_by_pair(meetings, entries, scope).where(f"n_common >= {min_common}")
+    n_meetings = _count_meetings(entries) if _are_many(entries, scope, crowds) else 0
+    return _sum_by_pair(meetings, n_meetings, entries, scope).where(f"n_common >= {min_common}")
 
 
 def around(entries: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -105,6 +110,21 @@ def _meet(entries: DataFrame, scope: Sequence[str], key_sizes: DataFrame) -> Dat
     return tiled_pairs(entries, ["key", *scope], "entity", key_sizes, active)
 
 
+def _are_many(entries: DataFrame, scope: Sequence[str], crowds: Crowds) -> bool:
+    """Whether these entries form one problem that is large enough to plan its shuffle."""
+    return not scope and _MEETINGS_PER_ENTRY * crowds.n_entries > SHUFFLE_ROWS.of(entries)
+
+
+def _count_meetings(entries: DataFrame, aside: DataFrame | None = None) -> int:
+    """How often two entities meet on a key, if the entries ``aside`` take no part."""
+    wanted = "wanted" if "wanted" in entries.columns else "true AS wanted"
+    present = entries.selectExpr("key", wanted, "1 AS n")
+    if aside is not None:
+        present = present.union(aside.selectExpr("key", wanted, "-1"))
+    sizes = present.groupBy("key").agg(F.expr("sum(n) n"), F.expr("sum(n * int(wanted)) n_wanted"))
+    return round(sizes.selectExpr("nvl(sum(n_wanted * (n - (n_wanted + 1) / 2)), 0)").first()[0])
+
+
 def value_sums(entries: DataFrame) -> dict[str, str]:
     """The sums that pairs of these entries get, each with what one shared key adds to it."""
     return _VALUE_SUMS if "value" in entries.columns else {}
@@ -116,14 +136,22 @@ def attributes_of(entries: DataFrame, scope: Sequence[str] = ()) -> list[str]:
 
 
 def _sum_by_pair(
-    meetings: DataFrame, entries: DataFrame, scope: Sequence[str], carry: Sequence[str] = ()
+    meetings: DataFrame,
+    n_meetings: int,
+    entries: DataFrame,
+    scope: Sequence[str],
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     attributes = [f"{name}_{side}" for name in attributes_of(entries, scope) for side in "ab"]
-    return meetings.groupBy(*scope, "entity_a", "entity_b").agg(
-        F.expr("count(key) AS n_common"),
-        *(F.expr(f"sum({term}) AS {name}") for name, term in value_sums(entries).items()),
-        *(F.expr(f"max({name}) AS {name}") for name in [*attributes, *carry]),
-    )
+    pair, kept = [*scope, "entity_a", "entity_b"], [*attributes, *carry]
+    sums = {"n_common": "bigint(key IS NOT NULL)"} | value_sums(entries)
+    terms = meetings.selectExpr(*pair, *(f"{term} AS {name}" for name, term in sums.items()), *kept)
+    functions = dict.fromkeys(sums, "sum") | dict.fromkeys(kept, "max")
+    return totals_by(terms, n_meetings, pair, **functions)
+
+
+def _signature_bit(key: str) -> str:
+    return f"shiftleft(1L, pmod(hash({key}), 64))"
 
 
 class PrefixSearch:
@@ -143,6 +171,7 @@ class PrefixSearch:
         self._slots = range(1, n_aside + 1)
         self._held = [name for name in ("key", "value") if name in entries.columns]
         crowds = crowds or Crowds.of(entries, scope)
+        self._is_large = _are_many(entries, scope, crowds)
         #: The entries of crowded keys, with the number of entries on that key as ``crowd``.
         self.crowded = materialize(lookup(entries, crowds.sizes, ["key", *scope]))
         popularity = [F.desc("crowd"), F.desc("key")]
@@ -156,7 +185,11 @@ class PrefixSearch:
         Invited pairs are rows of ``entity_a < entity_b`` that share a crowded key. They may repeat.
         """
         meetings = self._meetings()
+        n_meetings = _count_meetings(self._entries, self._aside) if self._is_large else 0
         if invited is not None:
+            if self._is_large:
+                invited = materialize(invited)
+                n_meetings += row_count(invited)
             meetings = meetings.unionByName(self._with_slots(invited), allowMissingColumns=True)
 
         # The entity whose slots reach further down the popularity order leads: every common key on
@@ -170,15 +203,57 @@ class PrefixSearch:
             .selectExpr("*", *(f"if(a_leads, {name}_a, {name}_b) AS {name}" for name in probes))
         )
         n_probes = " + ".join(f"int(key{slot} IS NOT NULL)" for slot in self._slots)
-        pairs = _sum_by_pair(meetings, self._entries, self._scope, ["a_leads", *probes])
+        carry = ["a_leads", *probes]
+        if go_in_parcels(meetings, n_meetings):
+            pairs = self._sum_with_slots(meetings, n_meetings, carry)
+            settled, pairs = [pairs.where(f"{n_probes} = 0")], pairs.where(f"{n_probes} > 0")
+        else:
+            settled, pairs = [], _sum_by_pair(meetings, 0, self._entries, self._scope, carry)
         pairs = pairs.where(f"n_common + {n_probes} >= {min_common}")
         for slot in self._slots:
             pairs = self._probe(pairs, slot)
-        return pairs.drop("a_leads", *probes).where(f"n_common >= {min_common}")
+        return union_all([pairs, *settled]).drop(*carry).where(f"n_common >= {min_common}")
+
+    def _sum_with_slots(self, meetings: DataFrame, n_meetings: int, carry: list[str]) -> DataFrame:
+        """Sum by pair, and empty those of the leader's slots that need no lookup.
+
+        None is needed if the other has the key in a slot too, or if its signature rules it out.
+        """
+
+        def others(name: str) -> str:
+            return f"if(a_leads, {name}_b, {name}_a)"
+
+        def found(slot: int) -> str:
+            cases = (
+                f"WHEN {others(f'key{own}')} THEN {others(f'{self._held[-1]}{own}')}"
+                for own in self._slots
+            )
+            return f"CASE key{slot} {' '.join(cases)} END AS found{slot}"
+
+        def still_open(slot: int) -> Column:
+            may_have = f"{others('signature')} & {_signature_bit(f'key{slot}')} != 0"
+            return F.expr(f"if(found{slot} IS NULL AND {may_have}, key{slot}, NULL)")
+
+        answered = meetings.selectExpr("*", *map(found, self._slots)).withColumns(
+            {f"key{slot}": still_open(slot) for slot in self._slots}
+        )
+        carry = [*carry, *(f"found{slot}" for slot in self._slots)]
+        pairs = _sum_by_pair(answered, n_meetings, self._entries, self._scope, carry)
+        for slot in self._slots:
+            pairs = self._count_found(pairs.withColumnRenamed(f"found{slot}", "found"), slot)
+        return pairs
 
     def _slot_table(self, *attributes: str) -> DataFrame:
-        """Each entity's slots, and as ``reach`` the crowd of the last one, or 0 if it is empty."""
-        return self._aside.groupBy("entity", *self._scope, *attributes).agg(
+        """Each entity's slots, and as ``reach`` the crowd of the last one, or 0 if it is empty.
+
+        In a large search, its ``signature`` has a bit set for each of its crowded keys.
+        """
+        held, signature = self._aside, []
+        if self._is_large:
+            held = held.unionByName(self.crowded, allowMissingColumns=True)
+            signature = [F.expr(f"bit_or({_signature_bit('key')}) AS signature")]
+        return held.groupBy("entity", *self._scope, *attributes).agg(
+            *signature,
             F.expr(f"max(if(slot = {self._slots[-1]}, crowd, 0)) AS reach"),
             *(
                 F.expr(f"max(if(slot = {slot}, {name}, NULL)) AS {name}{slot}")
@@ -209,7 +284,6 @@ class PrefixSearch:
 
     def _probe(self, pairs: DataFrame, slot: int) -> DataFrame:
         """Count the leader's key in ``slot`` for the pairs whose other entity has it too."""
-        sums = value_sums(self._entries)
         holders = self.crowded.selectExpr(
             *self._scope, "entity AS other", f"key AS key{slot}", f"{self._held[-1]} AS found"
         )
@@ -219,6 +293,11 @@ class PrefixSearch:
             ["other", f"key{slot}", *self._scope],
             "left",
         )
+        return self._count_found(probed.drop("other"), slot)
+
+    def _count_found(self, probed: DataFrame, slot: int) -> DataFrame:
+        """Add the leader's key in ``slot`` to the pairs where the other's value was ``found``."""
+        sums, columns = value_sums(self._entries), probed.drop("found").columns
         if sums:
             probed = probed.selectExpr(
                 "*",
@@ -227,7 +306,7 @@ class PrefixSearch:
             )
         terms = {"n_common": "1"} | sums
         return probed.selectExpr(
-            *(name for name in pairs.columns if name not in terms),
+            *(name for name in columns if name not in terms),
             *(f"nvl({name}, 0) + nvl2(found, {term}, 0) AS {name}" for name, term in terms.items()),
         )
 

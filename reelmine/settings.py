@@ -30,6 +30,8 @@ CROWDED_KEY_ROWS = Limit("spark.reelmine.crowdedKeyRows", 64)
 TILE_SIDE = Limit("spark.reelmine.tileSide", 256)
 #: The most rows of one group that a task holds in memory. Larger groups are split across tasks.
 TASK_ROWS = Limit("spark.reelmine.taskRows", 500_000)
+#: An aggregate over many distinct keys gives each task about this many rows.
+SHUFFLE_ROWS = Limit("spark.reelmine.shuffleRows", 1_000_000)
 #: The most partial sums of one hot user or movie that a task adds up while factors are trained.
 PARTIAL_SUMS = Limit("spark.reelmine.partialSums", 4_096)
 #: The most points of one group that a task clusters. Beyond it, the work is spread over tasks.
