@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.llm.buffers import offsets_of, pack, regrouped, unpack
+from reelmine.llm.buffers import offsets_of, pack, regrouped, unpack, use_small_batches
 from reelmine.llm.columns import id_and_text
 from reelmine.llm.tokens import TOKEN_ID, TaskEncoder, Vocabulary
 from reelmine.settings import require_positive
@@ -91,6 +91,7 @@ def pack_documents(
     lengths are placed by ``doc_id``, nulls first. Other columns are ignored.
     """
     require_positive(max_tokens=max_tokens, pool_docs=pool_docs)
+    use_small_batches(docs.sparkSession)
     n_pools = max(1, math.ceil(docs.count() / pool_docs))
     encoder = TaskEncoder(docs.sparkSession.sparkContext, vocabulary)
     storage_type, payload = vocabulary.storage_type, ["token_ids"] if with_ids else []
