@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.plans.joins import lookup
-from reelmine.plans.scratch import materialize_split, select_stored
+from reelmine.plans.scratch import materialize_split, row_count, select_stored
+from reelmine.plans.shuffles import spread
 
 PAIR = ["user_id", "movie_id"]
 HAS_PAIR = "user_id IS NOT NULL AND movie_id IS NOT NULL"
@@ -29,7 +30,8 @@ def distinct_pairs(log: DataFrame) -> DataFrame:
 
 def current_ratings(log: DataFrame, order: str = "rating_id") -> DataFrame:
     """``user_id, movie_id, rating`` of each pair's last complete row by column ``order``."""
-    return log.where(IS_COMPLETE).groupBy(*PAIR).agg(F.expr(f"max_by(rating, {order}) AS rating"))
+    complete = spread(log.where(IS_COMPLETE), row_count(log), PAIR)
+    return complete.groupBy(*PAIR).agg(F.expr(f"max_by(rating, {order}) AS rating"))
 
 
 def cohort_ratings(log: DataFrame, users: DataFrame, gender: str) -> DataFrame:
