@@ -12,9 +12,12 @@ from reelmine.operators.ratings import PAIR
 from reelmine.plans.joins import lookup, union_all
 from reelmine.plans.ranking import numbered, top_per_group
 from reelmine.plans.scratch import materialize, materialize_split, row_count
+from reelmine.plans.shuffles import spread
 from reelmine.settings import CROWDED_KEY_ROWS, require_positive
 
 _RANKING_DECIMALS = 6
+# About how many votes a rating casts. It only decides the number of tasks.
+_VOTES_PER_RATING = 5
 _VOTE = [*PAIR, "neighbor_id", "similarity", "rating"]
 
 
@@ -38,7 +41,8 @@ def recommend_item_based(ratings: DataFrame, model: DataFrame, count: int = 5) -
     if row_count(hub_links):
         votes = votes.unionByName(_hub_votes(voters, plain_links, hub_links, count))
     candidates = (
-        votes.groupBy(*PAIR)
+        spread(votes, _VOTES_PER_RATING * row_count(ratings), PAIR)
+        .groupBy(*PAIR)
         .agg(rounded(ITEM_BASED_ESTIMATE, _RANKING_DECIMALS).alias("prediction"))
         .join(ratings, PAIR, "left_anti")
     )
