@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.numbers import TIE_MARGIN
-from reelmine.plans.joins import lookup
+from reelmine.plans.joins import lookup, union_all
 from reelmine.plans.ranking import running_totals
-from reelmine.plans.scratch import materialize
+from reelmine.plans.scratch import materialize, materialize_split, row_count
 from reelmine.settings import TILE_SIDE, parallelism
 
 _PROFILE = ["size", "total", "squares"]
@@ -28,12 +28,39 @@ def likely_similar(entries: DataFrame, min_similarity: float) -> DataFrame:
     ``entries`` are stored with their profiles, as ``as_entries`` gives them. The result has
     ``entity_a < entity_b``, both profiles, ``n_common`` and ``sum_ab``.
     """
-    pairs = _candidates(entries, max(min_similarity - TIE_MARGIN, min_similarity / 2))
-    profiles = entries.select("entity", *_PROFILE).distinct()
+    least = max(min_similarity - TIE_MARGIN, min_similarity / 2)
+    pairs = _candidates(entries, least)
+    # An entity with few keys carries them all in one row, so two of them compare without a join.
+    is_short = f"size <= {TILE_SIDE.of(entries)}"
+    held = f"map_from_entries(collect_list(if({is_short}, struct(key, value), NULL))) AS held"
+    listed = entries.where(is_short).repartition("entity")
+    profiles = materialize(
+        union_all(
+            rows.groupBy("entity", *_PROFILE).agg(F.expr(held))
+            for rows in (listed, entries.where(f"NOT {is_short}"))
+        )
+    )
     for side in "ab":
         named = profiles.toDF(*(f"{name}_{side}" for name in profiles.columns))
         pairs = lookup(pairs, named, f"entity_{side}")
-    # Only the keys of the smaller entity are listed; those of the other are merely probed.
+    compared = (
+        pairs.selectExpr("*", "array_intersect(map_keys(held_a), map_keys(held_b)) AS common")
+        .selectExpr(
+            *pairs.drop("held_a", "held_b").columns,
+            "bigint(size(common)) AS n_common",
+            "aggregate(common, 0D, (total, key) -> total + held_a[key] * held_b[key]) AS sum_ab",
+        )
+        .where(f"n_common = 0 OR sum_ab >= {least}D * sqrt(squares_a) * sqrt(squares_b)")
+    )
+    # Every candidate shares a key, so finding none means that one of the two carries no keys.
+    unknown, known = materialize_split(compared, "n_common = 0")
+    if not row_count(unknown):
+        return known
+    return known.unionByName(_sums_by_join(unknown.drop("n_common", "sum_ab"), entries))
+
+
+def _sums_by_join(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``n_common, sum_ab``. The smaller entity's keys are listed, the other's merely probed."""
     ordered = pairs.selectExpr(
         "*",
         "if(size_a <= size_b, entity_a, entity_b) AS smaller",
