@@ -20,6 +20,9 @@ from reelmine.plans.ranking import top_per_group
 from reelmine.plans.scratch import materialize
 from reelmine.streaming.base import StreamJob
 
+# After a batch that brings this share of all ratings, nearly all are nearby anyway.
+_LARGE_BATCH_SHARE = 0.2
+
 
 class _RatedSoFar(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -40,9 +43,13 @@ class _RatedSoFar(StreamJob):
         """The ratings of these users' movies, by all who may share ``min_common`` with one of them.
 
         Whoever does has rated one that is not among that user's ``min_common - 1`` most popular. So
-        the audience of a blockbuster is counted, but never copied or searched.
+        the audience of a blockbuster is counted, but never copied or searched. After a large batch,
+        singling these out would cost more than it saves, and all ratings are returned instead.
         """
         end = batch_no + 1
+        n_before, n_after = (self.baskets.read(number).count() for number in (batch_no, end))
+        if n_after - n_before > _LARGE_BATCH_SHARE * n_after:
+            return self.baskets.read(end)
         own = materialize(self.baskets.read(end, keys=users))
         movies = own.select("movie_id").distinct()
         crowds = materialize(self.audiences.read(end, keys=movies).groupBy("movie_id").count())

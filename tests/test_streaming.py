@@ -217,3 +217,17 @@ def test_a_refreshed_model_equals_a_new_one(spark, tmp_path):
     assert kinds == {"added", "removed", "updated", "kept"}
     assert_rows(model.read(), rows(item_model(new)))
     assert {row.change_kind for row in model.refresh(new, old).collect()} == {"kept"}
+
+
+def test_a_large_batch_skips_the_narrowing_and_finds_the_same_edges(spark, tmp_path, monkeypatch):
+    log = spark.range(600).selectExpr("id % 100 user_id", "pmod(xxhash64(id), 30) movie_id", "id")
+    edges, n_tables = [], []
+    for share in (0.2, 1):
+        monkeypatch.setattr("reelmine.streaming.pairs._LARGE_BATCH_SHARE", share)
+        job = CoratingEdges(spark, str(tmp_path / str(share)))
+        with rows_written() as counts:
+            job.apply(log.where("id < 450"), 0)
+            job.apply(log.where("id >= 450"), 1)
+        edges.append(rows(job.result()))
+        n_tables.append(len(counts))
+    assert edges[0] and edges[0] == edges[1] and n_tables[0] < n_tables[1]
