@@ -1,11 +1,13 @@
 """Watching a factor model while it trains, and keeping the state that predicts best.
 
 The objective falls with every iteration, but the error on held-out ratings need not. The ratings
-are laid out once for the whole run, and checkups do not disturb it.
+are laid out once for the whole run, and checkups do not disturb it. Training errors are added up in
+the blocks, where ratings and factors already meet.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,8 +18,10 @@ from reelmine.functions.arrays import dot_product
 from reelmine.operators.evaluation import rmse
 from reelmine.operators.factors import FactorModel, predict_with_factors
 from reelmine.operators.least_squares import BlockSolver, FactorSettings
-from reelmine.operators.ratings import Holdout
+from reelmine.operators.ratings import Holdout, user_means
 from reelmine.plans.concurrent import run_together
+from reelmine.plans.joins import lookup, screened
+from reelmine.plans.scratch import materialize, releasing_shuffles, row_count
 from reelmine.settings import require_positive
 
 _CURVE = """iterations int, objective double, training_rmse double, n_pairs long, rmse double,
@@ -67,13 +71,15 @@ def train_validated(
     if patience is not None:
         require_positive(patience=patience)
     checkups: list[Checkup] = []
-    with BlockSolver(holdout.train, [settings]) as solver:
+    spark = holdout.train.sparkSession
+    with releasing_shuffles(spark), BlockSolver(holdout.train, [settings]) as solver:
+        means = materialize(user_means(holdout.train))
         for iterations, table in solver.fit_in_steps(every):
             model = FactorModel(table, settings.rank)
-            checkups.append(_check(model, holdout, iterations, settings.regularisation))
+            checkups.append(_check(model, holdout, means, iterations, settings.regularisation))
             best = _best_of(checkups)
             if best is checkups[-1]:
-                best_model = model
+                best_model = FactorModel(table.drop("squared_error"), settings.rank)
             elif len(checkups) - 1 - checkups.index(best) == patience:
                 break
     return ValidatedModel(best_model, best, checkups)
@@ -84,13 +90,25 @@ def _best_of(checkups: list[Checkup]) -> Checkup:
     return min(scored, key=lambda own: round(own.rmse, _RMSE_DECIMALS), default=checkups[-1])
 
 
-def _check(model: FactorModel, holdout: Holdout, iterations: int, regularisation: float) -> Checkup:
+def _check(
+    model: FactorModel, holdout: Holdout, means: DataFrame, iterations: int, regularisation: float
+) -> Checkup:
     weighted_norm = F.col("n_ratings") * dot_product("factors", "factors", model.rank)
+    is_hot = F.expr("entity = 'user' AND squared_error IS NULL")
     figures = (
-        model.table.agg(F.sum(weighted_norm).alias("total")),
-        rmse(model.score(holdout.train.withColumnRenamed("rating", "actual"))),
-        rmse(predict_with_factors(holdout.train, holdout.truth, model)),
+        model.table.agg(
+            F.sum(weighted_norm), F.expr("nvl(sum(squared_error), 0)"), F.count_if(is_hot)
+        ),
+        rmse(predict_with_factors(holdout.train, holdout.truth, model, means)),
     )
-    norms, fit, held_out = run_together(model.table.sparkSession, [own.first for own in figures])
-    objective = fit.n_pairs * fit.rmse**2 + regularisation * norms.total if fit.n_pairs else 0.0
-    return Checkup(iterations, objective, fit.rmse, held_out.n_pairs, held_out.rmse)
+    totals, held_out = run_together(model.table.sparkSession, [own.first for own in figures])
+    norms, squares, n_hot = totals
+    if n_hot:
+        hot = model.table.where(is_hot).selectExpr("entity_id AS user_id")
+        rated = lookup(screened(holdout.train, hot, "user_id"), hot, "user_id", "left_semi")
+        fit = rmse(model.score(rated.withColumnRenamed("rating", "actual"))).first()
+        squares += fit.n_pairs * fit.rmse**2
+    if not (n_ratings := row_count(holdout.train)):
+        return Checkup(iterations, 0.0, None, *held_out)
+    objective = squares + regularisation * norms
+    return Checkup(iterations, objective, math.sqrt(squares / n_ratings), *held_out)
