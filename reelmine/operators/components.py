@@ -47,7 +47,7 @@ def _contract(edges: DataFrame) -> DataFrame:
     if row_count(sightings) <= TASK_ROWS.of(edges):
         return _local_roots(sightings.toDF("src", "dst").coalesce(1))
 
-    lowest = sightings.groupBy("vertex").agg(F.expr("min(root) AS lowest"))
+    lowest = materialize(sightings.groupBy("vertex").agg(F.expr("min(root) AS lowest")))
     links = materialize(
         lookup(sightings, lowest, "vertex")
         .where("root != lowest")

@@ -42,6 +42,12 @@ _VALUE_SUMS = {
     "sum_bb": "value_b * value_b",
     "sum_ab": "value_a * value_b",
 }
+# The sums that follow from two others, as long as a pair has met only once.
+_PRODUCTS = {f"sum_{a}{b}": (f"sum_{a}", f"sum_{b}") for a, b in ("aa", "bb", "ab")}
+
+# An entity is heavy if its entries are this share of a task's rows. It then has about so many of
+# them in a sample. Beyond the heaviest, none holds enough of all entries to matter.
+_HEAVY_SHARE, _HEAVY_SAMPLE_ENTRIES, _MAX_HEAVY = 1 / 1000, 20, 2048
 
 
 def overlaps(
@@ -147,7 +153,17 @@ def _sum_by_pair(
     sums = {"n_common": "bigint(key IS NOT NULL)"} | value_sums(entries)
     terms = meetings.selectExpr(*pair, *(f"{term} AS {name}" for name, term in sums.items()), *kept)
     functions = dict.fromkeys(sums, "sum") | dict.fromkeys(kept, "max")
-    return totals_by(terms, n_meetings, pair, **functions)
+    home = _home_of_pair(entries) if go_in_parcels(terms, n_meetings) else None
+    return totals_by(terms, n_meetings, pair, home, _PRODUCTS, **functions)
+
+
+def _home_of_pair(entries: DataFrame) -> Column:
+    """The pairs of a first entity stay together, unless it is heavy and may have too many."""
+    stride = max(1, int(_HEAVY_SHARE * SHUFFLE_ROWS.of(entries) / _HEAVY_SAMPLE_ENTRIES))
+    sizes = entries.where(f"pmod(xxhash64(entity, key), {stride}) = 0").groupBy("entity").count()
+    heaviest = sizes.where(f"count >= {_HEAVY_SAMPLE_ENTRIES}").orderBy(F.desc("count"))
+    is_heavy = F.col("entity_a").isin([row.entity for row in heaviest.take(_MAX_HEAVY)])
+    return F.xxhash64("entity_a", F.when(is_heavy, F.col("entity_b")))
 
 
 def _signature_bit(key: str) -> str:

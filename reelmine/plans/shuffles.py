@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import chain, pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmine.kernels.batches import chunks, group_starts
 from reelmine.settings import SHUFFLE_ROWS, parallelism
 
 # With more buckets, a parcel would hold too few rows to pay for its header.
-_MAX_BUCKETS = 1024
+_MAX_BUCKETS = 2048
 # Less than this share of one task's rows is not worth the way through Python.
 _MIN_SHARE = 0.1
+# Whole numbers with more values than this are smaller when split into bytes than in a dictionary.
+_DICTIONARY_VALUES = 1024
 
 
 def spread(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
@@ -33,59 +38,111 @@ def go_in_parcels(rows: DataFrame, n_rows: int) -> bool:
     return _MIN_SHARE < n_rows / SHUFFLE_ROWS.of(rows) <= _MAX_BUCKETS
 
 
-def totals_by(rows: DataFrame, n_rows: int, keys: Sequence[str], **functions: str) -> DataFrame:
+def totals_by(
+    rows: DataFrame,
+    n_rows: int,
+    keys: Sequence[str],
+    home: Column | None = None,
+    products: Mapping[str, tuple[str, str]] | None = None,
+    **functions: str,
+) -> DataFrame:
     """Group about ``n_rows`` by ``keys``, and take the 'sum' or the 'max' of each named column.
 
     Spark shuffles eight bytes per value before it compresses them. So where there are many rows,
     tasks add them up in chunks and send each bucket its share as one parcel of encoded columns.
+
+    Two hints make parcels smaller and change no result. Rows with the same ``home``, a function of
+    the keys, travel together, so that what they share is sent once. ``products`` names the columns
+    that mostly equal the product of two others.
     """
-    limit, keys = SHUFFLE_ROWS.of(rows), list(keys)
+    keys, types = list(keys), dict(rows.dtypes)
     plain = rows.groupBy(*keys).agg(functions)
     plain = plain.selectExpr(*keys, *(f"`{f}({name})` AS {name}" for name, f in functions.items()))
     if not go_in_parcels(rows, n_rows):
         return plain
-    n_buckets = min(max(math.ceil(n_rows / limit), parallelism(rows)), _MAX_BUCKETS)
-    ids = [name for name, kind in rows.dtypes if name in keys and kind == "bigint"]
+    products = {
+        name: factors
+        for name, factors in (products or {}).items()
+        if all(types.get(own) == "double" for own in (name, *factors))
+    }
 
     def added_up(table: pa.Table, *by: str) -> pa.Table:
         sums = table.group_by([*by, *keys], use_threads=False).aggregate(list(functions.items()))
         named = {name: sums[f"{name}_{function}"] for name, function in functions.items()}
         return pa.table({name: sums[name] for name in [*by, *keys]} | named)
 
-    def parcel(table: pa.Table) -> bytes:
+    def before(chunk: pa.Table) -> pa.Table:
+        sums = added_up(chunk, "bucket").sort_by([("bucket", "ascending"), (keys[0], "ascending")])
+        return _against_products(sums, products, pa.int64())
+
+    def after(shares: Iterator[pa.Table]) -> pa.Table:
+        return added_up(_against_products(pa.concat_tables(shares), products, pa.float64()))
+
+    homes = keys if home is None else [home]
+    return _in_parcels(rows.select(*keys, *functions), n_rows, homes, before, after, plain.schema)
+
+
+def _against_products(
+    table: pa.Table, products: Mapping[str, tuple[str, str]], kind: pa.DataType
+) -> pa.Table:
+    """Flip the bits of each product in its column. Doing so again restores the column."""
+    for name, factors in products.items():
+        product = pc.multiply(*(table[factor] for factor in factors)).fill_null(0.0)
+        # The bits of a NaN may differ between machines.
+        product = pc.if_else(pc.is_nan(product), 0.0, product)
+        both = (column.combine_chunks().view(pa.int64()) for column in (table[name], product))
+        place = table.column_names.index(name)
+        table = table.set_column(place, name, pc.bit_wise_xor(*both).view(kind))
+    return table
+
+
+def _in_parcels(
+    rows: DataFrame,
+    n_rows: int,
+    homes: Sequence[Column | str],
+    before: Callable[[pa.Table], pa.Table],
+    after: Callable[[Iterator[pa.Table]], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Shuffle what ``before`` makes of each chunk, sorted by ``bucket``, and apply ``after``."""
+    limit = SHUFFLE_ROWS.of(rows)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_buckets = min(max(math.ceil(n_rows / limit), n_cores), _MAX_BUCKETS)
+    ids = [name for name, kind in rows.dtypes if kind == "bigint"]
+
+    def parcel(table: pa.Table, varied: list[str]) -> bytes:
         sink = pa.BufferOutputStream()
         pq.write_table(
             table,
             sink,
             compression="zstd",
-            use_dictionary=list(functions),
-            column_encoding=dict.fromkeys(ids, "BYTE_STREAM_SPLIT"),
+            use_dictionary=[name for name in table.column_names if name not in varied],
+            column_encoding=dict.fromkeys(varied, "BYTE_STREAM_SPLIT"),
             write_statistics=False,
             store_schema=False,
         )
         return sink.getvalue().to_pybytes()
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, math.ceil(limit / 2)):
-            sums = added_up(chunk, "bucket")
-            sums = sums.sort_by([("bucket", "ascending"), (keys[0], "ascending")])
-            starts, shares = group_starts(sums, "bucket"), sums.drop_columns("bucket")
-            parcels = [parcel(shares[a:b]) for a, b in pairwise([*starts, len(sums)])]
-            yield pa.record_batch({"bucket": sums["bucket"].to_numpy()[starts], "parcel": parcels})
+        for chunk in map(before, chunks(batches, math.ceil(limit / 2))):
+            starts, shares = group_starts(chunk, "bucket"), chunk.drop_columns("bucket")
+            varied = [name for name in ids if len(chunk[name].unique()) > _DICTIONARY_VALUES]
+            parcels = [parcel(shares[a:b], varied) for a, b in pairwise([*starts, len(chunk)])]
+            yield pa.record_batch({"bucket": chunk["bucket"].to_numpy()[starts], "parcel": parcels})
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shares = [
+        shares = (
             pq.ParquetFile(pa.BufferReader(own.as_buffer())).read(use_threads=False)
             for batch in batches
             for own in batch["parcel"]
-        ]
-        if shares:
-            yield from added_up(pa.concat_tables(shares)).to_batches(1 << 15)
+        )
+        if (first := next(shares, None)) is not None:
+            yield from after(chain([first], shares)).to_batches(1 << 15)
 
-    bucket = f"int(pmod(xxhash64({', '.join(keys)}), {n_buckets})) AS bucket"
+    bucket = F.pmod(F.xxhash64(*homes), F.lit(n_buckets)).cast("int").alias("bucket")
     return (
-        rows.selectExpr(bucket, *keys, *functions)
+        rows.select(bucket, "*")
         .mapInArrow(send, "bucket int, parcel binary")
         .repartitionById(n_buckets, "bucket")
-        .mapInArrow(receive, plain.schema.toNullable())
+        .mapInArrow(receive, schema.toNullable())
     )
