@@ -13,12 +13,17 @@ from reelmine.operators.ratings import sides
 from reelmine.plans.joins import lookup
 from reelmine.plans.ranking import numbered
 from reelmine.plans.scratch import materialize
+from reelmine.plans.shuffles import spread
 
 
-def build_baskets(pairs: DataFrame, by: str) -> DataFrame:
-    """One basket per user or per movie, as ``by`` says. Repeats and null ids are dropped."""
+def build_baskets(pairs: DataFrame, by: str, n_rows: int = 0) -> DataFrame:
+    """One basket per user or per movie, as ``by`` says. Repeats and null ids are dropped.
+
+    Given about how many rows there are, tasks keep their size however large the input is.
+    """
     basket, item = sides(by)
-    return pairs.selectExpr(f"{basket} AS basket", f"{item} AS item").dropna().distinct()
+    entries = pairs.selectExpr(f"{basket} AS basket", f"{item} AS item").dropna()
+    return spread(entries, n_rows, entries.columns).distinct()
 
 
 def basket_sizes(baskets: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from reelmine.sources.tables import read_file_lines, read_table, table_path
 
 
 def _read_baskets(spark: SparkSession, sf_dir: str, by: str) -> DataFrame:
-    return baskets.build_baskets(read_table(spark, sf_dir, "ratings"), by)
+    log = read_table(spark, sf_dir, "ratings")
+    return baskets.build_baskets(log, by, log.count())
 
 
 def _sets_ctes(rows: str, item: str, basket: str, support: int | str, strict: bool = False) -> str:

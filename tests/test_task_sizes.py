@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from reelmine.operators.baskets import build_baskets
 from reelmine.operators.ratings import current_ratings
 from reelmine.settings import SHUFFLE_ROWS
 from tests.helpers import configured
@@ -12,3 +13,10 @@ def test_no_task_holds_more_current_ratings_as_the_log_grows(spark):
     with configured(spark, {SHUFFLE_ROWS.key: 500}):
         sizes = current_ratings(log).groupBy(F.spark_partition_id()).count().collect()
     assert sum(size for _, size in sizes) == 8000 and max(size for _, size in sizes) < 650
+
+
+def test_no_task_holds_more_basket_entries_as_the_log_grows(spark):
+    log = spark.range(9000).selectExpr("id % 8000 AS user_id", "id % 2 AS movie_id")
+    with configured(spark, {SHUFFLE_ROWS.key: 500}):
+        sizes = build_baskets(log, "movie", 9000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == 8000 and max(size for _, size in sizes) < 650
